@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradewright.functions.numbers import finite, is_finite
-from gradewright.functions.sql import all_of, array_of, literal, quote, struct_of
+from gradewright.functions.rows import is_complete
+from gradewright.functions.sql import array_of, literal, quote, struct_of
 
 # Summaries have a row per column, class, term or model. Anything longer points at a wrong grouping column.
 MAX_SUMMARY_ROWS = 100_000
@@ -33,6 +34,11 @@ def aggregate_columns(
     return aggregate(df, by, _rows=rows).selectExpr(*map(quote, by), "inline(_rows)")
 
 
+def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The named columns in the given order, whatever characters the names have."""
+    return df.selectExpr(*map(quote, columns))
+
+
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection."""
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
@@ -40,13 +46,19 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
 
 def where_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which all the columns hold finite numbers."""
-    return df.where(all_of(is_finite(quote(column)) for column in columns))
+    types = dict(df.dtypes)
+    return df.where(is_complete([(column, types[column]) for column in columns], infinite_too=True))
+
+
+def finite_columns(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the columns as doubles, with null in place of NaN and infinities."""
+    return df.selectExpr(*map(quote, keep), *(f"{finite(name)} AS {name}" for name in map(quote, columns)))
 
 
-def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def finite_values(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot to ``(*keep, position, value)``: a row per finite number, with its column's place in ``columns``."""
-    values = array_of(finite(quote(column)) for column in columns)
-    return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (position, value)").where("value IS NOT NULL")
+    values = array_of(f"double({quote(column)})" for column in columns)
+    return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (position, value)").where(is_finite("value"))
 
 
 def finite_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:

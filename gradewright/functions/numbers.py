@@ -19,6 +19,17 @@ def clamp(value: str, low: float, high: float) -> str:
     return f"IF({value} <= double('inf'), {bounded}, NULL)"
 
 
-def equal_width_bin(value: str, low: str, high: str, count: str) -> str:
+def round_small(value: str, places: int) -> str:
+    """Round a value of modest size. The built-in ``round`` builds a decimal number for every row."""
+    return f"(rint({value} * {10**places}) / {10**places})"
+
+
+def leading_bits(value: str, bits: int) -> str:
+    """The value rounded to so many significant bits, by Veltkamp's splitting. It must be below 1e290 in size."""
+    scaled = f"({value} * {literal(2.0 ** (53 - bits) + 1)})"
+    return f"({scaled} - ({scaled} - {value}))"
+
+
+def equal_width_bin(value: str, low: str, high: str, count: str | int) -> str:
     """Which of ``count`` equal bins from ``low`` to ``high`` holds the value. The last bin is closed."""
     return f"int(IF({high} = {low}, 0, least(floor(({value} - {low}) * {count} / ({high} - {low})), {count} - 1)))"

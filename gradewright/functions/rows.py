@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from gradewright.functions.numbers import finite
-from gradewright.functions.sql import quote, quote_all
+from gradewright.functions.numbers import is_finite
+from gradewright.functions.sql import any_of, quote, quote_all
 
 FLOATING_TYPES = ("float", "double")
 
@@ -14,16 +14,16 @@ def missing_cells(dtypes: Sequence[tuple[str, str]], infinite_too: bool = False)
     def is_missing(value: str, data_type: str) -> str:
         if data_type not in FLOATING_TYPES:
             return f"{value} IS NULL"
-        return f"{finite(value)} IS NULL" if infinite_too else f"({value} IS NULL OR isnan({value}))"
+        return any_of([f"{value} IS NULL", f"NOT {is_finite(value)}" if infinite_too else f"isnan({value})"])
 
     return {column: is_missing(quote(column), data_type) for column, data_type in dtypes}
 
 
-def fingerprint(columns: Sequence[str]) -> str:
-    """Sixteen bytes that stand for the row. Among 10^12 different rows, the odds of any clash are 10^-15.
+def is_complete(dtypes: Sequence[tuple[str, str]], infinite_too: bool = False) -> str:
+    return f"(NOT {any_of(missing_cells(dtypes, infinite_too).values())})"
 
-    The hash skips nulls, so it is also told which columns are null.
-    """
-    cells = quote_all(columns) + "".join(f", {quote(column)} IS NULL" for column in columns)
-    halves = (f"lpad(hex(xxhash64({seed}, {cells})), 16, '0')" for seed in (1, 2))
-    return f"unhex({' || '.join(halves)})"
+
+def row_hash(columns: Sequence[str], seed: int) -> str:
+    """64 bits that depend only on the row's values. The hash skips nulls, so it is told where they are."""
+    nulls = ", ".join(f"{quote(column)} IS NULL" for column in columns)
+    return f"xxhash64({seed}, {quote_all(columns)}, {nulls})"

@@ -4,6 +4,8 @@ Merging partial results can leave a constant column with a variance near 1e-30,
 nonsense. Comparing the minimum with the maximum tells for certain.
 """
 
+SETTLED_PLACES = 12
+
 
 def is_constant(value: str) -> str:
     return f"min({value}) = max({value})"
@@ -28,6 +30,16 @@ def pearson(x: str, y: str) -> str:
     return f"IF({is_constant(x)} OR {is_constant(y)}, NULL, {r} / greatest(abs({r}), 1D))"
 
 
+def group_pearson(x: str, y: str) -> str:
+    """``pearson`` to nine places. Small groups often tie or hit a threshold exactly, and noise must not decide."""
+    return f"round({pearson(x, y)}, 9)"
+
+
+def settled(statistic: str) -> str:
+    """The statistic without the last digits that depend on summation order, for ties and thresholds."""
+    return f"round({statistic}, {SETTLED_PLACES})"
+
+
 def bias(prediction: str, label: str) -> str:
     return f"avg({prediction} - {label})"
 

@@ -40,6 +40,11 @@ def parse_number(text: str, data_type: str = "double") -> str:
     return f"IF({text} RLIKE {literal(_INTEGER)}, {number}, NULL)"
 
 
+def condensed(text: str) -> str:
+    """At most 64 bytes that compare like the whole text: short text itself, and the SHA-256 of anything longer."""
+    return f"IF(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+
+
 def without_prefix(text: str, prefix: str) -> str:
     return f"IF(startswith({text}, {literal(prefix)}), substring({text}, {len(prefix) + 1}), {text})"
 

@@ -10,12 +10,19 @@ from gradewright.operators.skew import SLICE, ordered_slices, split_hot
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, tie_break: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    tie_break: str,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every left row the right row with the same keys and the latest time up to its own, or nulls.
 
     Among right rows of the same time, the greatest ``tie_break`` wins. Null keys and times match nothing.
     Both sides go onto one timeline per key, which is read once in order, so no pairs of rows are formed.
+    ``census`` is as in ``split_hot``.
     """
     others = [column for column in right.columns if column not in (*keys, right_time, tie_break)]
     offers = right.dropna(subset=[*map(quote, keys), quote(right_time)]).selectExpr(
@@ -27,7 +34,7 @@ def asof_join(
     timeline = left.selectExpr("*", f"{quote(left_time)} AS _time", "true AS _is_left").unionByName(
         offers, allowMissingColumns=True
     )
-    short, long = split_hot(timeline, keys)
+    short, long = split_hot(timeline, keys, census)
     matched = _match(short, keys, left.columns)
     if long is None:
         return matched

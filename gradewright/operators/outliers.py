@@ -10,30 +10,28 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradewright.frames import small_table, where_finite
-from gradewright.functions.sql import all_of, literal, quote, quote_all
-from gradewright.operators.quantiles import Distribution, bucket_counts, collect_distributions, column_quantiles
+from gradewright.frames import aggregate, collect_summary, compute_summary, small_table, where_finite
+from gradewright.functions.sql import all_of, array_of, first_name_where, literal, pick, quote, quote_all
+from gradewright.operators.quantiles import Distribution, bucket_counts, column_quantiles, read_distributions
 from gradewright.operators.ranking import group_quantiles, value_counts
-from gradewright.operators.skew import lookup_join, split_hot
+from gradewright.operators.skew import join_on, split_hot
+from gradewright.sources.scratch import stage
 
 FENCE_FACTOR = 1.5
 
-# The rank error that is accepted where fences need not be exact.
-QUICK_RANK_ERROR = 0.01
-
 _OUTER_QUARTILES = (0.25, 0.75)
 
-# Columns counted per pass of ``sequential_fences``. More would save few passes and waste work on wrong guesses.
-_LOOKAHEAD = 4
+# Keeps a pass of ``sequential_fences`` over a very wide table from counting far beyond what it can settle.
+_COLUMNS_PER_PASS = 16
+
+_FENCE_COLUMNS = "q1 double, q3 double, iqr double, lo double, hi double"
 
 
 @dataclass(frozen=True)
 class Fence:
-    """The fence of one column, learned from ``n`` values."""
-
     column: str
-    n: int
     q1: float
     q3: float
     k: float = FENCE_FACTOR
@@ -55,6 +53,10 @@ class Fence:
         """The condition that a row is kept."""
         return _within(self.column, self.lo, self.hi)
 
+    @property
+    def figures(self) -> tuple[float, ...]:
+        return self.q1, self.q3, self.iqr, self.lo, self.hi
+
 
 def _within(column: str, lo: float, hi: float) -> str:
     return f"({quote(column)} >= {literal(lo)} AND {quote(column)} <= {literal(hi)})"
@@ -64,12 +66,26 @@ def apply_fences(df: DataFrame, fences: Iterable[Fence]) -> DataFrame:
     return df.where(all_of(fence.inside for fence in fences))
 
 
+def first_breach(fences: Iterable[Fence]) -> str:
+    """The name of the first column whose fence excludes the row, or null."""
+    return first_name_where({fence.column: f"NOT {fence.inside}" for fence in fences})
+
+
 def independent_fences(
     df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR, rank_error: float = 0.0
 ) -> list[Fence]:
     """Each column's fence over all its finite values. A column without any gets none."""
     quartiles = column_quantiles(df, columns, _OUTER_QUARTILES, rank_error)
-    return [Fence(column, own.n, *own.observed, k) for column, own in quartiles.items() if own.n]
+    return [Fence(column, *own.observed, k) for column, own in quartiles.items() if own.n]
+
+
+def fence_table(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR, rank_error: float = 0.0) -> DataFrame:
+    """``independent_fences`` as a row per column, with the number of values behind each."""
+    rows = [
+        (column, own.n, *(Fence(column, *own.observed, k).figures if own.n else [None] * 5))
+        for column, own in column_quantiles(df, columns, _OUTER_QUARTILES, rank_error).items()
+    ]
+    return small_table(df.sparkSession, rows, f"feature string, n bigint, {_FENCE_COLUMNS}")
 
 
 def remove_outliers(df: DataFrame, column: str, k: float = FENCE_FACTOR, rank_error: float = 0.0) -> DataFrame:
@@ -77,78 +93,83 @@ def remove_outliers(df: DataFrame, column: str, k: float = FENCE_FACTOR, rank_er
     return apply_fences(where_finite(df, [column]), independent_fences(df, [column], k, rank_error))
 
 
-def sequential_fences(
-    df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR, rank_error: float = 0.0
-) -> list[Fence]:
-    """Fences for rows without null or NaN, each learned from the rows inside all earlier ones.
+def sequential_fences(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR) -> list[Fence]:
+    """Exact fences for rows without null or NaN, each learned from the rows inside all earlier ones.
+
+    Although every step depends on the one before, a pass counts all unsettled columns at once, each over the rows
+    inside the current guesses for the earlier fences. The counts also bound how many rows those guesses may have
+    misjudged. Each such row moves a quartile by at most one rank, so a fence is settled if its quartiles are the
+    same that many ranks up and down. Codes and scores settle early, and a dozen columns take about three passes.
 
-    Although every step depends on the one before, a pass counts several columns, each under the current guesses
-    for the fences ahead of it. Its counts are accepted only if those guesses turn out to keep exactly the right
-    rows; otherwise they become the next guess. Removing a few rows seldom moves the quartiles of a code or a
-    score, so twelve columns take about six passes. The list ends early if no rows are left.
+    The list ends early if no rows are left.
     """
-    fences: list[Fence] = []
     guesses: dict[str, Fence] = {}
-    while ahead := columns[len(fences) : len(fences) + _LOOKAHEAD]:
-        counted_right_rows = True
-        for column, distribution in zip(ahead, _count_ahead(apply_fences(df, fences), ahead, guesses)):
+    unsettled = list(columns)
+    while counted := unsettled[:_COLUMNS_PER_PASS]:
+        misjudged = 0
+        for column, distribution in zip(counted, _count_inside_guesses(df, columns, counted, guesses)):
             if not distribution.n:
-                if counted_right_rows:
-                    return fences
-                break
-            fence, is_certain = _read_fence(column, distribution, k, rank_error)
-            if counted_right_rows and is_certain:
-                fences.append(fence)
-            counted_right_rows &= is_certain and _kept(fence, distribution) == _kept(guesses.get(column), distribution)
-            guesses[column] = fence
-    return fences
-
-
-def _count_ahead(df: DataFrame, columns: Sequence[str], guesses: Mapping[str, Fence]) -> list[Distribution]:
-    values, pivots, earlier = [], [], []
-    for column in columns:
-        guess = guesses.get(column)
-        values.append(f"IF({all_of(earlier)}, nanvl(double({quote(column)}), NULL), NULL)")
-        pivots.append((guess.q1, guess.q3) if guess else ())
-        if guess:
-            earlier.append(guess.inside)
-    return collect_distributions(bucket_counts(df, values, pivots), len(columns))
-
-
-def _read_fence(column: str, distribution: Distribution, k: float, rank_error: float) -> tuple[Fence, bool]:
-    """The fence, and whether the buckets were fine enough to be certain of it."""
-    quartiles = [distribution.value_at(distribution.rank_of(p), rank_error) for p in _OUTER_QUARTILES]
-    if None in quartiles:
-        return estimate_fence(column, distribution, k), False
-    return Fence(column, distribution.n, *quartiles, k), True
+                if misjudged:
+                    break
+                return [guesses[earlier] for earlier in columns[: columns.index(column)]]
+            narrowest, widest = _possible_fences(column, distribution, misjudged, k)
+            if narrowest == widest:
+                unsettled.remove(column)
+            misjudged += _most_misjudged(distribution, guesses.get(column), narrowest, widest)
+            guesses[column] = estimate_fence(column, distribution, k)
+    return [guesses[column] for column in columns]
+
+
+def _count_inside_guesses(
+    df: DataFrame, columns: Sequence[str], counted: Sequence[str], guesses: Mapping[str, Fence]
+) -> list[Distribution]:
+    steps = [columns.index(column) for column in counted]
+    earlier = {step: guesses[column] for step, column in enumerate(columns[: steps[-1]]) if column in guesses}
+    exits = " ".join(f"WHEN NOT {guess.inside} THEN {step}" for step, guess in earlier.items())
+    last_step = f"CASE {exits} ELSE {steps[-1]} END" if exits else steps[-1]
+    numbers = array_of(f"double({quote(column)})" for column in counted)
+    values = (
+        df.selectExpr(f"{last_step} AS last_step", f"{numbers} AS numbers")
+        .selectExpr("last_step", "posexplode(numbers) AS (position, value)")
+        .where(f"{pick(steps)} <= last_step AND value <= double('inf')")
+    )
+    pivots = [(guesses[column].q1, guesses[column].q3) if column in guesses else () for column in counted]
+    return read_distributions(bucket_counts(values, pivots).toArrow(), len(counted))
 
 
-def estimate_fence(column: str, distribution: Distribution, k: float = FENCE_FACTOR) -> Fence:
-    """The fence as well as the buckets tell it, without another pass."""
-    quartiles = (distribution.estimate_at(distribution.rank_of(p)) for p in _OUTER_QUARTILES)
-    return Fence(column, distribution.n, *quartiles, k)
+def _possible_fences(column: str, distribution: Distribution, misjudged: int, k: float) -> tuple[Fence, Fence]:
+    """The narrowest and the widest that the true fence can be."""
+    ranks = map(distribution.rank_of, _OUTER_QUARTILES)
+    (q1_low, q1_high), (q3_low, q3_high) = (distribution.span(rank - misjudged, rank + misjudged) for rank in ranks)
+    return Fence(column, q1_high, q3_low, k), Fence(column, q1_low, q3_high, k)
+
 
+def _most_misjudged(distribution: Distribution, guess: Fence | None, narrowest: Fence, widest: Fence) -> int:
+    """On how many of the counted rows the guess and the true fence can disagree."""
+    lows = (guess.lo if guess else -math.inf, narrowest.lo, widest.lo)
+    highs = (guess.hi if guess else math.inf, narrowest.hi, widest.hi)
+    if any(map(math.isnan, (*lows, *highs))):
+        return distribution.n
+    return sum(distribution.most_between(min(ends), max(ends)) for ends in (lows, highs) if min(ends) < max(ends))
 
-def _kept(fence: Fence | None, distribution: Distribution) -> tuple[float, float]:
-    """The part of the column's range that a fence keeps."""
-    if fence is None:
-        return distribution.minimum, distribution.maximum
-    return max(fence.lo, distribution.minimum), min(fence.hi, distribution.maximum)
+
+def estimate_fence(column: str, distribution: Distribution, k: float = FENCE_FACTOR) -> Fence:
+    """The fence as well as the buckets tell it, without another pass."""
+    return Fence(column, *(distribution.estimate_at(distribution.rank_of(p)) for p in _OUTER_QUARTILES), k)
 
 
 def outlier_steps(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """What each of the ``sequential_fences`` of ``df`` removes. ``pct`` relates to the rows before the first."""
-    sizes = [*(fence.n for fence in fences), apply_fences(df, fences).count()]
-    rows = [
-        (step, f.column, f.n, f.q1, f.q3, f.iqr, f.lo, f.hi, f.n - sizes[step], 100 * (f.n - sizes[step]) / sizes[0])
-        for step, f in enumerate(fences, start=1)
-    ]
-    return small_table(
-        df.sparkSession,
-        rows,
-        "step int, feature string, n_before bigint, q1 double, q3 double, iqr double, lo double, hi double,"
-        "n_outliers bigint, pct double",
-    )
+    breaches = df.selectExpr(f"{first_breach(fences)} AS feature")
+    removed = dict(collect_summary(aggregate(breaches, ["feature"], n="count(*)")))
+    total = remaining = sum(removed.values())
+    rows = []
+    for step, fence in enumerate(fences, start=1):
+        n_outliers = removed.get(fence.column, 0)
+        rows.append((step, fence.column, remaining, *fence.figures, n_outliers, 100 * n_outliers / total))
+        remaining -= n_outliers
+    schema = f"step int, feature string, n_before bigint, {_FENCE_COLUMNS}, n_outliers bigint, pct double"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def trim_repeatedly(
@@ -168,7 +189,7 @@ def trim_repeatedly(
         sizes.append(quartiles[columns[0]].n)
         if not sizes[-1]:
             break
-        fences = {column: Fence(column, own.n, *own.observed, k) for column, own in quartiles.items()}
+        fences = {column: Fence(column, *own.observed, k) for column, own in quartiles.items()}
         if all(fences[c].lo <= own.minimum and own.maximum <= fences[c].hi for c, own in quartiles.items()):
             sizes.append(sizes[-1])
             break
@@ -179,14 +200,19 @@ def trim_repeatedly(
 
 
 def remove_group_outliers(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], k: float = FENCE_FACTOR
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    k: float = FENCE_FACTOR,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Remove outliers column by column within each group, by the exact quartiles of the group's remaining rows.
 
     Groups that fit a task are shuffled once and pass through one window per column. The rows of larger groups
-    stay where they are, and their quartiles come from distributed value counts.
+    stay where they are, and their quartiles come from distributed value counts. ``census`` is as in ``split_hot``.
     """
-    small, large = split_hot(where_finite(df, columns), keys)
+    small, large = split_hot(where_finite(df, columns), keys, census)
+    large = None if large is None else stage(large)
     reach = f"{literal(float(k))} * (_q3 - _q1)"
     for value in map(quote, columns):
         inside = f"{value} >= _q1 - {reach} AND {value} <= _q3 + {reach}"
@@ -201,6 +227,7 @@ def _with_window_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> Da
     return df.selectExpr("*", f"percentile_disc(0.25) {of_group} AS _q1", f"percentile_disc(0.75) {of_group} AS _q3")
 
 
-def _with_counted_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = value_counts(df.selectExpr(*map(quote, keys), f"double({value}) AS value"), keys)
-    return lookup_join(df, group_quantiles(counts, keys, {"_q1": 0.25, "_q3": 0.75}).drop("n"), keys, "inner")
+def _with_counted_quartiles(hot_rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    counts = value_counts(hot_rows.selectExpr(*map(quote, keys), f"double({value}) AS value"), keys)
+    quartiles = compute_summary(group_quantiles(counts, keys, {"_q1": 0.25, "_q3": 0.75}).drop("n"))
+    return join_on(hot_rows, F.broadcast(quartiles), keys)

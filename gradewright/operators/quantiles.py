@@ -10,23 +10,25 @@ are usual. The result does not depend on how the rows are ordered or partitioned
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate
-from gradewright.functions.numbers import finite
-from gradewright.functions.sql import array_of, pick, quote
+from gradewright.frames import aggregate, finite_values
+from gradewright.functions.numbers import leading_bits
+from gradewright.functions.sql import pick
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_BUCKETS_PER_LOG_UNIT = 256
+COUNTS_SCHEMA = "position int, pivot int, bucket double, n bigint, low double, high double"
 
-# The natural logarithm of a positive double lies between -745 and 710.
-_LOG_BOUND = 746
+# Values share a bucket if their distances from the pivot agree in this many leading bits.
+_BUCKET_BITS = 9
 
 
 @dataclass(frozen=True)
@@ -35,19 +37,11 @@ class Distribution:
 
     lows: np.ndarray
     highs: np.ndarray
-    last_ranks: np.ndarray
+    sizes: np.ndarray
 
     @property
     def n(self) -> int:
-        return int(self.last_ranks[-1]) if len(self.last_ranks) else 0
-
-    @property
-    def minimum(self) -> float:
-        return float(self.lows[0])
-
-    @property
-    def maximum(self) -> float:
-        return float(self.highs[-1])
+        return int(self.sizes.sum())
 
     def rank_of(self, p: float) -> int:
         return max(1, math.ceil(p * self.n))
@@ -67,14 +61,27 @@ class Distribution:
     def estimate_at(self, rank: int) -> float:
         """A guess at the value of a rank that always lies in the right bucket."""
         low, high, first, last = self._bucket_of(rank)
-        if low == high or math.isinf(high - low):
-            return min(low, high, key=abs)
-        return low + (high - low) * ((rank - first) / (last - first))
+        if low == high:
+            return low
+        low, high = max(low, -sys.float_info.max), min(high, sys.float_info.max)
+        share = (rank - first) / (last - first)
+        return min(max(low * (1 - share) + high * share, low), high)
+
+    def span(self, first_rank: int, last_rank: int) -> tuple[float, float]:
+        """A range that holds the values of all ranks from the first to the last."""
+        low = self._bucket_of(first_rank)[0] if first_rank >= 1 else -math.inf
+        high = self._bucket_of(last_rank)[1] if last_rank <= self.n else math.inf
+        return low, high
+
+    def most_between(self, low: float, high: float) -> int:
+        """The largest number of values that can lie in the range."""
+        return int(self.sizes[(self.highs >= low) & (self.lows <= high)].sum())
 
     def _bucket_of(self, rank: int) -> tuple[float, float, int, int]:
-        place = int(np.searchsorted(self.last_ranks, rank))
-        first = int(self.last_ranks[place - 1]) + 1 if place else 1
-        return float(self.lows[place]), float(self.highs[place]), first, int(self.last_ranks[place])
+        last_ranks = np.cumsum(self.sizes)
+        place = int(np.searchsorted(last_ranks, rank))
+        last = int(last_ranks[place])
+        return float(self.lows[place]), float(self.highs[place]), last - int(self.sizes[place]) + 1, last
 
 
 @dataclass(frozen=True)
@@ -88,35 +95,45 @@ class Quantiles:
     interpolated: tuple[float | None, ...]
 
 
-def bucket_counts(df: DataFrame, values: Sequence[str], pivots: Sequence[Sequence[float]]) -> DataFrame:
-    """``(position, bucket, n, low, high)`` for the non-null results of each double expression in ``values``.
+def bucket_counts(values: DataFrame, pivots: Sequence[Sequence[float]], by: Sequence[str] = ()) -> DataFrame:
+    """Count ``(position, value)`` rows in buckets around the pivots of their position.
 
-    Counts that were taken with the same pivots can be added up.
+    Returns the ``by`` columns and those of ``COUNTS_SCHEMA``.
     """
     usable = [sorted({pivot for pivot in own if math.isfinite(pivot)}) or [0.0] for own in pivots]
     width = max(map(len, usable))
     padded = [own + [math.inf] * (width - len(own)) for own in usable]
-    midpoints = [[left / 2 + right / 2 for left, right in pairwise(own)] for own in padded]
-    nearest = " + ".join([f"position * {width}", *(f"int(value > {pick(cuts)})" for cuts in zip(*midpoints))])
+    cuts = [[_cut_between(left, right) for left, right in pairwise(own)] for own in padded]
+    nearest = " + ".join([f"position * {width}", *(f"int(value > {pick(cut)})" for cut in zip(*cuts))])
     offset = f"value - {pick((pivot for own in padded for pivot in own), 'pivot')}"
-    distance = f"floor((least(ln(abs(offset)), {_LOG_BOUND}) + {_LOG_BOUND}) * {_BUCKETS_PER_LOG_UNIT})"
-    buckets_per_pivot = 4 * _LOG_BOUND * _BUCKETS_PER_LOG_UNIT + 1
     bucketed = (
-        df.selectExpr(f"posexplode({array_of(values)}) AS (position, value)")
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"{nearest} AS pivot")
-        .selectExpr("*", f"{offset} AS offset")
-        .selectExpr("*", f"pivot * {buckets_per_pivot}L + int(sign(offset)) * {distance} AS bucket")
+        values.selectExpr("*", f"{nearest} AS pivot")
+        .selectExpr("*", f"greatest(-1e290, least(1e290, {offset})) AS offset")
+        .selectExpr("*", f"{leading_bits('offset', _BUCKET_BITS)} AS bucket")
     )
-    return aggregate(bucketed, ["position", "bucket"], n="count(*)", low="min(value)", high="max(value)")
+    keys = [*by, "position", "pivot", "bucket"]
+    return aggregate(bucketed, keys, n="count(*)", low="min(value)", high="max(value)")
+
+
+def _cut_between(left: float, right: float) -> float:
+    """Where one pivot's values end and the next one's begin. Each pivot stays on its own side."""
+    middle = left / 2 + right / 2
+    return middle if left <= middle < right or math.isinf(right) else left
+
+
+def add_counts(first: pa.Table, second: pa.Table) -> pa.Table:
+    """Combine fetched ``bucket_counts`` of different rows that were taken with the same pivots."""
+    buckets = pa.concat_tables([first, second], promote_options="default").group_by(["position", "pivot", "bucket"])
+    added = buckets.aggregate([("n", "sum"), ("low", "min"), ("high", "max")])
+    return added.rename_columns({"n_sum": "n", "low_min": "low", "high_max": "high"}).select(first.column_names)
 
 
-def collect_distributions(counts: DataFrame, n_columns: int) -> list[Distribution]:
-    """Fetch ``bucket_counts`` as one distribution per position."""
-    table = counts.toArrow().sort_by("low")
+def read_distributions(counts: pa.Table, n_columns: int) -> list[Distribution]:
+    """One distribution per position, from fetched ``bucket_counts``."""
+    table = counts.sort_by("low")
     positions, lows, highs, sizes = (table[name].to_numpy() for name in ("position", "low", "high", "n"))
     masks = (positions == position for position in range(n_columns))
-    return [Distribution(lows[own], highs[own], np.cumsum(sizes[own])) for own in masks]
+    return [Distribution(lows[own], highs[own], sizes[own]) for own in masks]
 
 
 def column_quantiles(
@@ -134,8 +151,8 @@ def column_quantiles(
     pivots = {column: (hints or {}).get(column, ()) for column in columns}
     found: dict[str, Quantiles] = {}
     while pending := [column for column in columns if column not in found]:
-        counts = bucket_counts(df, [finite(quote(c)) for c in pending], [pivots[c] for c in pending])
-        for column, distribution in zip(pending, collect_distributions(counts, len(pending))):
+        counts = bucket_counts(finite_values(df, pending), [pivots[column] for column in pending])
+        for column, distribution in zip(pending, read_distributions(counts.toArrow(), len(pending))):
             if quantiles := _read_quantiles(distribution, probabilities, rank_error):
                 found[column] = quantiles
             else:
@@ -156,4 +173,4 @@ def _read_quantiles(distribution: Distribution, probabilities: Sequence[float],
         share = p * (distribution.n - 1) % 1
         observed.append(distribution.value_at(distribution.rank_of(p), rank_error))
         interpolated.append(lower + (upper * share - lower * share))
-    return Quantiles(distribution.n, distribution.minimum, distribution.maximum, tuple(observed), tuple(interpolated))
+    return Quantiles(distribution.n, *distribution.span(1, distribution.n), tuple(observed), tuple(interpolated))

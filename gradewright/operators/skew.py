@@ -1,6 +1,7 @@
 """Joins and shuffles that hold up when one key has a large share of the rows.
 
-In all of them null is a key like any other.
+In all of them null is a key like any other. Whether a key counts as hot decides only how its rows are spread over
+tasks, never what comes out.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from gradewright.frames import aggregate
-from gradewright.functions.sql import all_of, quote
+from gradewright.frames import MAX_SUMMARY_ROWS, aggregate, small_table, with_expressions
+from gradewright.functions.sql import all_of, quote, quote_all
 from gradewright.session import broadcast_bytes, rows_per_task
 from gradewright.sources.scratch import stage
 
 # Bounds the list of hot keys, which is broadcast. A key that is not among the largest 100,000 has less than a
 # 100,000th of the rows, and is processed whole like any small key.
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = MAX_SUMMARY_ROWS
+
+# Key sizes are estimated from this many rows of each task's worth, which is right to about a tenth.
+_PROBES_PER_TASK = 100
 
 SLICE = "_slice"
 
@@ -24,21 +28,28 @@ SLICE = "_slice"
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take and how many ``_tasks`` each needs, or None."""
     limit = rows_per_task(df.sparkSession)
-    tasks = aggregate(df, keys, _tasks=f"int(ceil(count(*) / {limit}))").where("_tasks > 1")
-    largest = tasks.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(df.sparkSession.createDataFrame(largest, tasks.schema)) if largest.num_rows else None
+    probes = min(_PROBES_PER_TASK, limit)
+    probed = df.select(*map(quote, keys)).sample(fraction=probes / limit, seed=0)
+    tasks = aggregate(probed, keys, _tasks=f"int(ceil(count(*) / {probes}))").where("_tasks > 1")
+    largest = tasks.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS).collect()
+    return F.broadcast(small_table(df.sparkSession, largest, tasks.schema)) if largest else None
 
 
-def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key fits one task, and the others, or None if there are no others."""
-    hot = hot_keys(df, keys)
+def split_hot(
+    df: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key fits one task, and the others, or None if there are no others.
+
+    Keys are measured in ``census`` if it is given: a table that is cheaper to read and has each key at least as often.
+    """
+    hot = hot_keys(df if census is None else census, keys)
     if hot is None:
         return df, None
     return join_on(df, hot, keys, "anti"), join_on(df, hot, keys, "semi")
 
 
 def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each key into one task, or into a few if the key is hot.
+    """Bring the rows of each key into one task, or into several if the key is hot.
 
     When small groups are scattered over many files, partial aggregation finds nothing to combine and every row
     swells to a whole aggregation buffer. Moving the narrow rows first is then much cheaper.
@@ -49,13 +60,26 @@ def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _salt(df, hot, keys).repartition(*map(quote, keys), "_salt").drop("_salt")
 
 
+def with_group_aggregates(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Add to every row the named aggregates of its group. Each must be a single aggregate function.
+
+    Small groups pass through a window. The rows of hot groups stay where they are and get their few results
+    by broadcast.
+    """
+    small, large = split_hot(df, keys)
+    of_group = f"OVER (PARTITION BY {quote_all(keys)})"
+    windowed = with_expressions(small, {name: f"{function} {of_group}" for name, function in aggregates.items()})
+    if large is None:
+        return windowed
+    return windowed.unionByName(join_on(large, F.broadcast(aggregate(large, keys, **aggregates)), keys))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    """Join rows to a stored or staged table with one row per key. ``how`` is left, inner, semi or anti.
 
-    The lookup is computed once and measured. If it is small it is broadcast and the rows stay where they are.
-    Otherwise both sides are shuffled, each hot key spread over several tasks that all get its lookup row.
+    The lookup is measured first. If it is small it is broadcast and the rows stay where they are. Otherwise both
+    sides are shuffled, each hot key spread over several tasks that all get its lookup row.
     """
-    lookup = stage(lookup)
     if _bytes_in_memory(lookup) <= broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
     hot = hot_keys(rows, keys)
@@ -79,6 +103,8 @@ def ordered_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The keys are taken from the left side."""
+    if not keys:
+        raise ValueError("a join needs at least one key")
     renamed = {key: f"_right_{place}" for place, key in enumerate(keys)}
     condition = all_of(f"{quote(key)} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

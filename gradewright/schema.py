@@ -71,4 +71,11 @@ TABLE_TYPES = {
         **dict.fromkeys(FEATURES, "string"),
     },
     "courses": {"course_id": "bigint", "title": "string", "subject": "string"},
+    "saved_models": {
+        "run": "bigint",
+        "features": "array<string>",
+        "coefficients": "array<double>",
+        "intercept": "double",
+    },
+    "saved_scaler": {"feature": "string", "mean": "double", "std": "double"},
 }

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.gradewright.rowsPerTask"
 BROADCAST_BYTES = "spark.gradewright.broadcastBytes"
+BYTES_PER_BATCH = "spark.gradewright.bytesPerBatch"
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -34,6 +35,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much input a stream takes in one batch: by default 1 GiB for each core."""
+    return int(spark.conf.get(BYTES_PER_BATCH, None) or spark.sparkContext.defaultParallelism * 1024**3)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

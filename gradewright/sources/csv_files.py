@@ -1,15 +1,15 @@
-"""CSV exports for spreadsheets, one-file reports, and uploaded files as numbered lines."""
+"""CSV exports for spreadsheets, and uploaded files as numbered lines."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradewright.frames import aggregate, compute_summary
+from gradewright.frames import aggregate
 from gradewright.functions.sql import quote
 from gradewright.sources.scratch import stage
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Text may hold line breaks, so a file cannot be split on reading. This keeps each one a task's worth.
 ROWS_PER_FILE = 500_000
@@ -52,13 +52,6 @@ def _without_mark(df: DataFrame) -> DataFrame:
     return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
 
 
-def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Replace the report at ``path`` by one CSV file without a byte-order mark, and return its rows."""
-    report = compute_summary(df)
-    write_csv(report.coalesce(1), path, byte_order_mark=False)
-    return report
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in a folder as ``(file_id, line_no, raw_line)``, with the path as ``file_id``.
 

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system interface."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace one small UTF-8 file."""
     system, location = _locate(spark, path)
-    return system.isFile(location)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -30,8 +33,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
-    system, marker = _locate(spark, f"{folder}/{_COMPLETE}")
-    system.create(marker).close()
+    write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+IS_ACCEPTED = f"{OUTCOME} = '{ACCEPTED}'"
 
 
 def with_outcome(df: DataFrame, accept_when: str) -> DataFrame:

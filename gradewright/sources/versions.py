@@ -14,6 +14,7 @@ from gradewright.frames import small_table
 from gradewright.operators.ranking import latest_per_key
 from gradewright.operators.skew import lookup_join
 from gradewright.sources import filesystem
+from gradewright.sources.scratch import scratch_scope, stage
 
 
 class VersionedTable:
@@ -92,7 +93,8 @@ class KeyedTable:
         if snapshot is None:
             self._snapshots.write(rows, version)
         elif self._is_outweighed(snapshot):
-            self._snapshots.write(self._replace(self.read(), rows), version)
+            with scratch_scope():
+                self._snapshots.write(self._replace(self.read(), stage(rows)), version)
         else:
             self._upserts_after(snapshot).write(rows, version)
 
@@ -106,7 +108,7 @@ class KeyedTable:
             return stored
         newer = upserts.read(versions)
         if len(versions) > 1:
-            newer = latest_per_key(newer, self.keys, ["version"])
+            newer = stage(latest_per_key(newer, self.keys, ["version"]))
         return self._replace(stored, newer.drop("version"))
 
     def _is_outweighed(self, snapshot: int) -> bool:
