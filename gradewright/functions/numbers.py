@@ -25,9 +25,19 @@ def round_small(value: str, places: int) -> str:
 
 
 def leading_bits(value: str, bits: int) -> str:
-    """The value rounded to so many significant bits, by Veltkamp's splitting. It must be below 1e290 in size."""
-    scaled = f"({value} * {literal(2.0 ** (53 - bits) + 1)})"
-    return f"({scaled} - ({scaled} - {value}))"
+    """The value rounded to so many significant bits, by Veltkamp's splitting. Infinities stay as they are."""
+
+    def rounded(number: str) -> str:
+        spread = f"({number} * {literal(2.0 ** (53 - bits) + 1)})"
+        return f"({spread} - ({spread} - {number}))"
+
+    # Huge values would overflow on the way. Dividing by a power of two changes none of their bits.
+    headroom = literal(2.0**64)
+    return f"""CASE
+        WHEN abs({value}) < 1e280 THEN {rounded(value)}
+        WHEN {is_finite(value)} THEN {rounded(f"{value} / {headroom}")} * {headroom}
+        ELSE {value}
+    END"""
 
 
 def equal_width_bin(value: str, low: str, high: str, count: str | int) -> str:

@@ -17,7 +17,8 @@ def _bins(source: str) -> str:
                 ceil(greatest(1 + log2(total), by_spread)) AS wanted
             FROM cells GROUP BY feature),
         bins AS (
-            SELECT *, greatest(1, if(feature = 'exam_score', least(wanted, extent), wanted))::INT AS k FROM shapes)"""
+            SELECT *, if(extent = 0, 1, if(feature = 'exam_score', least(wanted, extent), wanted))::INT AS k
+            FROM shapes)"""
 
 
 def _histograms(source: str) -> str:

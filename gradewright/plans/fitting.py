@@ -45,8 +45,8 @@ def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = table_moments(read_records(spark, data_dir), [*MEASURES, LABEL])
     rows = []
     if moments is not None:
-        fit = fit_elastic_net(moments)
-        rows = zip([*MEASURES, INTERCEPT], [*(fit.coefficients * moments.std[:-1]), fit.intercept])
+        weights = fit_elastic_net(moments).coefficients * moments.std[:-1]
+        rows = [*zip(MEASURES, weights), (INTERCEPT, moments.mean[-1])]
     return small_table(spark, rows, "feature string, weight double")
 
 

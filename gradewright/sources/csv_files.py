@@ -14,8 +14,14 @@ BYTE_ORDER_MARK = "\ufeff"
 # Text may hold line breaks, so a file cannot be split on reading. This keeps each one a task's worth.
 ROWS_PER_FILE = 500_000
 
-# RFC 4180 quoting, with outer spaces kept.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, with outer spaces kept. Unless told otherwise, the parser takes NUL for a second escape character.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> None:

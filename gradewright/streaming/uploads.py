@@ -18,32 +18,33 @@ _IS_WAITING = f"{OUTCOME} = '{_WAITING}'"
 _LINE_TYPES = {"file_id": "bigint", "line_no": "int", "raw_line": "string", "status": "string"}
 _LAYOUT_TYPES = {"file_id": "bigint", "n_fields": "int", **{f"place_{i}": "int" for i in range(len(UPLOAD_TYPES))}}
 
+# What a batch counts for each file that it has a line of.
+_TALLIES = {
+    f"n_{kind}": f"count_if(kind = '{kind}')"
+    for kind in ("ok", "bad_header", "malformed", "bad_value", "header", _WAITING)
+}
+
 
 class UploadLedger:
-    """The headers and judged lines of every batch so far.
+    """The headers, judged lines and tallies of every batch so far.
 
     A line that comes before its file's header is stored as waiting. The batch that brings the header reads it
     again and judges it; as a header comes only once, so does that. Until then it counts as ``bad_header``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._layouts = VersionedTable(spark, f"{folder}/headers", schema_of(_LAYOUT_TYPES))
         line_types = {**_LINE_TYPES, **UPLOAD_TYPES, OUTCOME: "string"}
+        tally_types = dict.fromkeys(["file_id", *_TALLIES], "bigint")
+        self._layouts = VersionedTable(spark, f"{folder}/headers", schema_of(_LAYOUT_TYPES))
         self._lines = VersionedTable(spark, f"{folder}/lines", schema_of(line_types))
+        self._tallies = VersionedTable(spark, f"{folder}/tallies", schema_of(tally_types))
 
     def load(self, batch: DataFrame, number: int) -> None:
         self._layouts.write(header_layouts(batch, UPLOAD_TYPES), number)
-        layouts = self._layouts.read([number]).drop("version")
-        lines = data_lines(batch)
-        if number:
-            waiting = self._lines.read(range(number)).where(_IS_WAITING).select(*lines.columns)
-            released = lookup_join(waiting, layouts.select("file_id"), ["file_id"], "semi")
-            continued = self._layouts.read(range(number)).join(lines.select("file_id").distinct(), "file_id", "semi")
-            lines, layouts = lines.union(released), layouts.union(stage(continued.drop("version")))
-        joined = lookup_join(lines, layouts.selectExpr("*", "true AS has_header"), ["file_id"])
-        outcome = f"IF(has_header, IF({IS_READABLE}, '{ACCEPTED}', '{QUARANTINED}'), '{_WAITING}') AS {OUTCOME}"
-        judged = parse_by_layout(joined, UPLOAD_TYPES).selectExpr("* EXCEPT (has_header)", outcome)
-        self._lines.write(judged, number, partition_by=OUTCOME)
+        self._lines.write(self._judge(data_lines(batch), number), number, partition_by=OUTCOME)
+        judged = self._lines.read([number]).selectExpr("file_id", f"IF({_IS_WAITING}, {OUTCOME}, status) AS kind")
+        arrived = batch.selectExpr("file_id", "IF(line_no = 1, 'header', NULL) AS kind")
+        self._tallies.write(aggregate(judged.union(arrived), ["file_id"], **_TALLIES), number)
 
     def accepted(self) -> DataFrame:
         """The typed table."""
@@ -57,17 +58,26 @@ class UploadLedger:
 
     def receipts(self) -> DataFrame:
         """For every file, how many of its lines have each status."""
-        lines = self._lines.read().selectExpr("file_id", f"IF({_IS_WAITING}, {OUTCOME}, status) AS status")
-        still_waiting = f"IF(any(status = 'header'), 0, count_if(status = '{_WAITING}'))"
         return aggregate(
-            lines.union(self._layouts.read().selectExpr("file_id", "'header'")),
+            self._tallies.read(),
             ["file_id"],
-            n_ok="count_if(status = 'ok')",
-            n_bad_header=f"count_if(status = 'bad_header') + {still_waiting}",
-            n_malformed="count_if(status = 'malformed')",
-            n_bad_value="count_if(status = 'bad_value')",
+            n_ok="sum(n_ok)",
+            n_bad_header="sum(n_bad_header) + IF(sum(n_header) = 0, sum(n_waiting), 0)",
+            n_malformed="sum(n_malformed)",
+            n_bad_value="sum(n_bad_value)",
         )
 
+    def _judge(self, lines: DataFrame, number: int) -> DataFrame:
+        layouts = self._layouts.read([number]).drop("version")
+        if number:
+            waiting = self._lines.read(range(number)).where(_IS_WAITING).select(*lines.columns)
+            released = lookup_join(waiting, layouts.select("file_id"), ["file_id"], "semi")
+            continued = self._layouts.read(range(number)).join(lines.select("file_id").distinct(), "file_id", "semi")
+            lines, layouts = lines.union(released), layouts.union(stage(continued.drop("version")))
+        joined = lookup_join(lines, layouts.selectExpr("*", "true AS has_header"), ["file_id"])
+        outcome = f"IF(has_header, IF({IS_READABLE}, '{ACCEPTED}', '{QUARANTINED}'), '{_WAITING}') AS {OUTCOME}"
+        return parse_by_layout(joined, UPLOAD_TYPES).selectExpr("* EXCEPT (has_header)", outcome)
+
 
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
