@@ -5,6 +5,7 @@ from gradewright.plans import (
     charts,
     cleaning,
     courses,
+    diagnostics,
     end_to_end,
     features,
     fitting,
@@ -38,6 +39,7 @@ FILE_JOBS = (
 QUERIES = (
     preprocessing.preprocess_records,
     preprocessing.export_records_csv,
+    preprocessing.check_export_types,
     uploads.ingest_uploads,
     uploads.infer_upload_schemas,
     uploads.preprocess_uploads,
@@ -59,7 +61,9 @@ QUERIES = (
     end_to_end.records_to_forecasts,
     profiling.missing_profile,
     profiling.missing_patterns,
+    profiling.missingness_bias,
     profiling.duplicate_report,
+    profiling.conflicting_records,
     profiling.domain_violations,
     profiling.describe_columns,
     profiling.exact_quartiles,
@@ -98,6 +102,11 @@ QUERIES = (
     validation.leak_free_holdout,
     validation.penalty_search,
     validation.term_backtest,
+    diagnostics.coefficient_stability,
+    diagnostics.variance_inflation,
+    diagnostics.prediction_calibration,
+    diagnostics.learning_curve,
+    diagnostics.course_repair_gain,
     saved_models.store_models,
     saved_models.coefficient_summary,
     saved_models.predict_records,

@@ -1,6 +1,7 @@
 """Expressions over all columns of a row. ``dtypes`` is a DataFrame's list of names and types."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from gradewright.functions.numbers import is_finite
 from gradewright.functions.sql import any_of, quote, quote_all
@@ -24,6 +25,14 @@ def is_complete(dtypes: Sequence[tuple[str, str]], infinite_too: bool = False) -
 
 
 def row_hash(columns: Sequence[str], seed: int) -> str:
-    """64 bits that depend only on the row's values. The hash skips nulls, so it is told where they are."""
-    nulls = ", ".join(f"{quote(column)} IS NULL" for column in columns)
-    return f"xxhash64({seed}, {quote_all(columns)}, {nulls})"
+    """64 bits that depend only on the row's values. The hash skips nulls, so it is also told where they are."""
+    null_masks = (
+        " + ".join(f"IF({quote(column)} IS NULL, {1 << bit}L, 0L)" for bit, column in enumerate(some))
+        for some in batched(columns, 32)
+    )
+    return f"xxhash64({seed}, {quote_all(columns)}, {', '.join(null_masks)})"
+
+
+def fingerprint(columns: Sequence[str]) -> dict[str, str]:
+    """Two named hashes that together stand for the values. Among 10^12 rows, the odds of any clash are 10^-15."""
+    return {f"_hash_{seed}": row_hash(columns, seed) for seed in (1, 2)}

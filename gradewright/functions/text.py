@@ -5,13 +5,12 @@ Every quantifier is possessive, so matching takes linear time and constant stack
 
 import string
 
-from gradewright.functions.numbers import finite
 from gradewright.functions.sql import literal
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# ``\s`` stands for ASCII white space only.
+_BLANK = r"\A\s*+\z"
+_INTEGER = r"[+-]?+[0-9]++"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 # RFC 4180: a field is either enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
 _ENCLOSED = r'[^"]*+(?:""[^"]*+)*+'
@@ -21,28 +20,26 @@ _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_ENCLOSED}|{_BARE})"?+,'
 
 
-def trim_white_space(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+def is_blank(text: str) -> str:
+    return f"({text} IS NULL OR {text} RLIKE {literal(_BLANK)})"
 
 
 def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def parse_number(text: str, data_type: str = "double") -> str:
-    """Trimmed text as an ``int``, ``bigint`` or finite ``double``, or null.
+def parse_number(text: str, data_type: str = "double", padded: bool = False) -> str:
+    """The text as an ``int``, ``bigint`` or finite ``double``, or null. If ``padded``, white space may surround it.
 
     Only ASCII decimal and scientific notation count. A plain cast would also take ``1d``, ``nan`` and ``0x1p3``.
     """
-    number = f"try_cast({text} AS {data_type})"
+    notation, number = _INTEGER, f"try_cast({text} AS {data_type})"
     if data_type == "double":
-        return f"IF({text} RLIKE {literal(_DECIMAL)}, {finite(number)}, NULL)"
-    return f"IF({text} RLIKE {literal(_INTEGER)}, {number}, NULL)"
-
-
-def condensed(text: str) -> str:
-    """At most 64 bytes that compare like the whole text: short text itself, and the SHA-256 of anything longer."""
-    return f"IF(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+        # The remainder keeps a finite number and turns an overflow into NaN, without casting the text twice.
+        notation, number = _DECIMAL, f"nanvl({number} % double('inf'), NULL)"
+    padding = r"\s*+" if padded else ""
+    pattern = rf"\A{padding}{notation}{padding}\z"
+    return f"IF({text} RLIKE {literal(pattern)}, {number}, NULL)"
 
 
 def without_prefix(text: str, prefix: str) -> str:

@@ -71,18 +71,20 @@ def top_features_within(
 def rank_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Spearman's ``(feature, n, rho)`` of each feature with the label. Equal values share the mean of their ranks.
 
-    Ranks are worked out on the counts of distinct values, so the rows themselves are never sorted.
+    The rows are read once, into counts of distinct points, and the ranks are worked out on those.
     """
     pairs = finite_pairs(df, [(feature, label) for feature in features])
     centred_rank = "(below + (n - total) / 2)"
     with scratch_scope():
-        labels = with_ranks(value_counts(pairs.selectExpr("position", "y AS value"), ["position"]), ["position"])
-        label_ranks = stage(labels.selectExpr("position", "value AS y", f"{centred_rank} AS y_rank"))
+        points = stage(aggregate(pairs, ["position", "x", "y"], n="count(*)"))
+        labels = value_counts(points.withColumnRenamed("y", "value"), ["position"], n="sum(n)")
+        label_ranks = with_ranks(labels, ["position"]).selectExpr("position", "value AS y", f"{centred_rank} AS y_rank")
         values = value_counts(
-            lookup_join(pairs, label_ranks, ["position", "y"]).withColumnRenamed("x", "value"),
+            lookup_join(points, stage(label_ranks), ["position", "y"]).withColumnRenamed("x", "value"),
             ["position"],
-            y_sum="sum(y_rank)",
-            y_squares="sum(y_rank * y_rank)",
+            n="sum(n)",
+            y_sum="sum(n * y_rank)",
+            y_squares="sum(n * y_rank * y_rank)",
         )
         ranked = with_ranks(values, ["position"]).selectExpr("*", f"{centred_rank} AS x_rank")
         rho = "try_divide(sum(x_rank * y_sum), sqrt(sum(n * x_rank * x_rank) * sum(y_squares)))"

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, select_columns, with_expressions
-from gradewright.functions.rows import is_complete
-from gradewright.functions.sql import quote
-from gradewright.functions.text import condensed
+from gradewright.frames import aggregate, with_expressions
+from gradewright.functions.rows import fingerprint, is_complete
+from gradewright.functions.sql import names_where, quote
+from gradewright.operators.skew import lookup_join
+from gradewright.sources.scratch import stage
 
 COPIES = "_copies"
 
@@ -24,12 +25,12 @@ def drop_missing(df: DataFrame, infinite_too: bool = False) -> DataFrame:
 def count_copies(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each different row once, with its number of ``_copies``.
 
-    All columns are compared, but only ``keep`` are returned. Long text that is not kept is shuffled as a digest.
+    All columns are compared, but only ``keep`` are returned. The others are shuffled as a 128-bit fingerprint.
     """
     keep = df.columns if keep is None else keep
-    digests = {name: condensed(quote(name)) for name, kind in df.dtypes if kind == "string" and name not in keep}
-    counted = aggregate(with_expressions(df, digests), df.columns, **{COPIES: "count(*)"})
-    return select_columns(counted, [*keep, COPIES])
+    others = [column for column in df.columns if column not in keep]
+    hashes = fingerprint(others) if others else {}
+    return aggregate(with_expressions(df, hashes), [*keep, *hashes], **{COPIES: "count(*)"}).drop(*hashes)
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -41,3 +42,18 @@ def duplicate_counts(counted: DataFrame) -> DataFrame:
     """All, different and surplus rows, from ``count_copies``."""
     totals = aggregate(counted, n_rows=f"coalesce(sum({COPIES}), 0)", n_distinct="count(*)")
     return totals.selectExpr("*", "n_rows - n_distinct AS n_duplicates")
+
+
+def conflicts(df: DataFrame, key: str) -> DataFrame:
+    """``(key, n_versions, differing_columns)`` for every key whose rows are not all copies of one another.
+
+    Such keys are found from fingerprints, and only their rows are then compared column by column.
+    """
+    versions = aggregate(distinct_rows(df, [key]), [key], n_versions="count(*)").where("n_versions > 1")
+    differs = {
+        column: f"min({value}) != max({value}) OR count({value}) BETWEEN 1 AND count(*) - 1"
+        for column, value in zip(df.columns, map(quote, df.columns))
+        if column != key
+    }
+    disputed = lookup_join(df, stage(versions), [key], "inner")
+    return aggregate(disputed, [key, "n_versions"], differing_columns=names_where(differs))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gradewright.frames import aggregate_columns, with_expressions
 from gradewright.functions.numbers import clamp, round_small
 from gradewright.functions.sql import all_of, array_of, first_name_where, pick, quote, quote_all
-from gradewright.functions.text import parse_number, trim_white_space
+from gradewright.functions.text import is_blank, parse_number
 from gradewright.operators.outliers import Fence
 from gradewright.operators.scoring import LinearModel
 
@@ -20,13 +20,9 @@ IS_VALID = "bad_field IS NULL"
 FORECAST_PLACES = 2
 
 
-def _trimmed(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return with_expressions(requests, {field: trim_white_space(quote(field)) for field in fields})
-
-
 def parse_fields(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the text fields by their numbers, or by null where they are invalid."""
-    return with_expressions(_trimmed(requests, fields), {field: parse_number(quote(field)) for field in fields})
+    return with_expressions(requests, {field: parse_number(quote(field), padded=True) for field in fields})
 
 
 def valid_requests(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -40,10 +36,10 @@ def field_errors(requests: DataFrame, fields: Sequence[str], key: str) -> DataFr
     """``(field, n_valid, n_blank, n_malformed)``, counting rows that share their ``key`` once."""
     kinds = ("valid", "blank", "malformed")
     verdicts = (
-        f"CASE WHEN coalesce({text}, '') = '' THEN 1 WHEN {parse_number(text)} IS NULL THEN 2 ELSE 0 END AS {text}"
+        f"IF({parse_number(text, padded=True)} IS NOT NULL, 0, IF({is_blank(text)}, 1, 2)) AS {text}"
         for text in map(quote, fields)
     )
-    judged = _trimmed(requests, fields).selectExpr(quote(key), *verdicts).distinct()
+    judged = requests.selectExpr(quote(key), *verdicts).distinct()
 
     def counts(field: str) -> dict[str, str]:
         return {f"n_{kind}": f"count_if({quote(field)} = {code})" for code, kind in enumerate(kinds)}

@@ -33,6 +33,10 @@ class Holdout:
     def n_test(self) -> int:
         return 0 if self.test is None else int(self.test.n)
 
+    @property
+    def all_rows(self) -> Moments | None:
+        return pool([self.train, self.test])
+
     @cached_property
     def fit(self) -> Fit | None:
         return None if self.train is None else fit_ridge(self.train, self.penalty)

@@ -4,12 +4,13 @@ Moments of separate rows can be pooled. One pass over a table therefore serves a
 on any union of its groups. Tasks summarise Arrow batches with NumPy, which is several times faster than the
 dozens of covariance aggregates it replaces, and only summaries are shuffled.
 
-Products are taken around each batch's own mean and pooled by the formula of Chan, Golub and LeVeque (1979), so a
+Products are taken around each chunk's own mean and pooled by the formula of Chan, Golub and LeVeque (1979), so a
 large offset in a column costs no precision.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -30,6 +31,9 @@ MOMENTS_SCHEMA = "n bigint, mean array<double>, low array<double>, high array<do
 # A task hands on its summaries once it holds this many groups.
 _OPEN_GROUPS = 2048
 
+# With many groups, one Arrow batch has too few rows of each to be worth a summary.
+_BATCHES_PER_CHUNK = 5
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -133,7 +137,7 @@ def _grouped_schema(rows: DataFrame, fields: str) -> str:
 
 
 def _summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_to_batch(*groups) for groups in _fold(map(_summarise_batch, batches)))
+    return (_to_batch(*groups) for groups in _fold(map(_summarise_chunk, batched(batches, _BATCHES_PER_CHUNK))))
 
 
 def _pool_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,16 +167,15 @@ def _runs_of(keys: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, np.argsort(codes, kind="stable"), np.cumsum(sizes) - sizes
 
 
-def _summarise_batch(batch: pa.RecordBatch) -> tuple[pa.Array, Moments]:
-    keys, order, starts = _runs_of(batch["_group"])
-    values = np.stack([column.to_numpy()[order] for column in batch.columns[1:]])
+def _summarise_chunk(batches: Sequence[pa.RecordBatch]) -> tuple[pa.Array, Moments]:
+    groups, *columns = pa.concat_batches(batches).columns
+    keys, order, starts = _runs_of(groups)
+    values = np.stack([column.to_numpy()[order] for column in columns])
     n = np.diff(starts, append=len(order))
     low, high, total = (combine.reduceat(values, starts, axis=1) for combine in (np.minimum, np.maximum, np.add))
     mean = np.clip(total / n, low, high)
-    deviations = values - np.repeat(mean, n, axis=1)
-    scatter = np.empty((len(keys), len(values), len(values)))
-    for i, own in enumerate(deviations):
-        scatter[:, i, i:] = scatter[:, i:, i] = np.add.reduceat(own * deviations[i:], starts, axis=1).T
+    values -= np.repeat(mean, n, axis=1)
+    scatter = np.stack([deviations @ deviations.T for deviations in np.split(values, starts[1:], axis=1)])
     return keys, Moments(n, mean.T, low.T, high.T, scatter)
 
 

@@ -5,6 +5,7 @@ nearly constant loses all its other values.
 """
 
 import math
+import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -180,11 +181,11 @@ def trim_repeatedly(
     Returns the remaining rows and each repetition's ``(rows before, rows removed)``. The fences so far collapse
     into one range per column, so the plan stays the same size however long this takes.
     """
-    usable = remaining = where_finite(df, columns)
-    ranges = dict.fromkeys(columns, (-math.inf, math.inf))
+    ranges = dict.fromkeys(columns, (-sys.float_info.max, sys.float_info.max))
     sizes: list[int] = []
     hints = {}
     while True:
+        remaining = df.where(all_of(_within(column, lo, hi) for column, (lo, hi) in ranges.items()))
         quartiles = column_quantiles(remaining, columns, _OUTER_QUARTILES, hints=hints)
         sizes.append(quartiles[columns[0]].n)
         if not sizes[-1]:
@@ -194,7 +195,6 @@ def trim_repeatedly(
             sizes.append(sizes[-1])
             break
         ranges = {c: (max(lo, fences[c].lo), min(hi, fences[c].hi)) for c, (lo, hi) in ranges.items()}
-        remaining = usable.where(all_of(_within(column, lo, hi) for column, (lo, hi) in ranges.items()))
         hints = {column: own.observed for column, own in quartiles.items()}
     return remaining, [(before, before - after) for before, after in pairwise(sizes)]
 

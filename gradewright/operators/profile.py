@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradewright.frames import aggregate, aggregate_columns, collect_summary, finite_columns, small_table
 from gradewright.functions import statistics
-from gradewright.functions.rows import missing_cells, row_hash
+from gradewright.functions.rows import is_complete, missing_cells, row_hash
 from gradewright.functions.sql import any_of, literal, names_where, quote
 from gradewright.operators.quantiles import column_quantiles
 from gradewright.operators.skew import colocate
@@ -95,6 +95,20 @@ def collect_statistics(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     return {row.feature: row for row in collect_summary(column_statistics(df, columns))} if columns else {}
 
 
+def incomplete_row_shifts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's mean in complete and in incomplete rows, and their difference in deviations of the former."""
+    marked = df.selectExpr("*", f"{is_complete(df.dtypes)} AS _kept")
+    return aggregate(
+        column_statistics(marked, columns, ["_kept"]),
+        ["feature"],
+        n_kept="sum(IF(_kept, n, 0))",
+        n_dropped="sum(IF(_kept, 0, n))",
+        mean_kept="max(IF(_kept, mean, NULL))",
+        mean_dropped="max(IF(_kept, NULL, mean))",
+        std="max(IF(_kept, std, NULL))",
+    ).selectExpr("* EXCEPT (std)", "try_divide(mean_dropped - mean_kept, std) AS shift")
+
+
 def describe(df: DataFrame, columns: Sequence[str], rank_error: float = 1e-4, places: int = 2) -> DataFrame:
     """Range, mean, spread and quartiles of each column's finite values, rounded."""
     summaries, quartiles = run_together(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate
 from gradewright.functions.sql import literal, quote, quote_all
-from gradewright.operators.skew import SLICE, join_on, ordered_slices
+from gradewright.operators.skew import SLICE, join_on, ordered_slices, split_hot
+from gradewright.sources.scratch import stage
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,31 +26,34 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: str, k: int) -> DataF
     return df.selectExpr("*", place).where(f"place <= {k}")
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """How often (``n``) each ``value`` occurs in each group, cut into ordered slices for ``with_ranks``.
+def value_counts(df: DataFrame, keys: Sequence[str], n: str = "count(*)", **more: str) -> DataFrame:
+    """How often (``n``) each ``value`` occurs in each group, staged for ``with_ranks``.
 
     ``more`` names further aggregates over the rows that share a value.
     """
-    order = [*keys, "value"]
-    return ordered_slices(aggregate(df, order, n="count(*)", **more), order)
+    return stage(aggregate(df, [*keys, "value"], n=n, **more))
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to ``value_counts`` the group's number of rows ``below`` each value, and its ``total``.
-
-    One window sees a single slice and the other a single row per slice, so neither holds a whole group.
-    """
-    group = quote_all(keys)
-    slices = aggregate(counts, [*keys, SLICE], n="sum(n)").selectExpr(
-        *map(quote, keys),
-        SLICE,
-        f"sum(n) OVER (PARTITION BY {group} ORDER BY {SLICE}) - n AS earlier",
-        f"sum(n) OVER (PARTITION BY {group}) AS total",
+    """Add to ``value_counts`` the group's ``total`` number of rows and how many of them lie ``below`` each value."""
+    few, many = split_hot(counts, keys)
+    total = f"sum(n) OVER (PARTITION BY {quote_all(keys)}) AS total"
+    ranked = few.selectExpr("*", total, f"{_rows_before(keys, 'value')} AS below")
+    if many is None:
+        return ranked
+    # One window sees a single slice and the other a single row per slice, so neither holds a whole group.
+    sliced = ordered_slices(many, [*keys, "value"])
+    slices = aggregate(sliced, [*keys, SLICE], n="sum(n)").selectExpr(
+        *map(quote, keys), SLICE, total, f"{_rows_before(keys, SLICE)} AS earlier"
     )
-    within_slice = f"sum(n) OVER (PARTITION BY {group}, {SLICE} ORDER BY value ROWS UNBOUNDED PRECEDING) - n"
-    return join_on(counts, slices, [*keys, SLICE]).selectExpr(
-        f"* EXCEPT ({SLICE}, earlier)", f"earlier + {within_slice} AS below"
+    patched = join_on(sliced, slices, [*keys, SLICE]).selectExpr(
+        f"* EXCEPT ({SLICE}, earlier)", f"earlier + {_rows_before([*keys, SLICE], 'value')} AS below"
     )
+    return ranked.unionByName(patched)
+
+
+def _rows_before(keys: Sequence[str], order: str) -> str:
+    return f"(sum(n) OVER (PARTITION BY {quote_all(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - n)"
 
 
 def group_quantiles(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate, aggregate_columns, where_finite, with_expressions
 from gradewright.functions import statistics
-from gradewright.functions.numbers import clamp, is_finite
+from gradewright.functions.numbers import clamp, equal_width_bin, is_finite
 from gradewright.functions.sql import all_of, literal, quote
 from gradewright.operators.regression import Fit
 from gradewright.operators.scaling import Z_SUFFIX, Scale, Scaler, scaler_for, z_name
@@ -37,7 +37,7 @@ class LinearModel:
         """The raw prediction. Terms are added in order of name, so the order of the features changes no digit."""
         terms = [literal(self.intercept)]
         for feature, coefficient in sorted(self.coefficients.items()):
-            mean, std = map(literal, self._scale_of(feature))
+            mean, std = map(literal, _scale_of(self.scaler, feature))
             terms.append(f"{literal(coefficient)} * ({quote(feature)} - {mean}) / {std}")
         return f"({' + '.join(terms)})"
 
@@ -49,20 +49,25 @@ class LinearModel:
     def on_zscores(self, scaler: Scaler) -> "LinearModel":
         """Turn a model of raw values into the one that predicts the same from ``<column>_z``."""
         coefficients, intercept = self.to_fit(self.features)
-        scales = [scaler[feature] for feature in self.features]
-        weights = {z_name(f): float(b * scale.std) for f, b, scale in zip(self.features, coefficients, scales)}
-        return LinearModel(weights, float(intercept + coefficients @ [scale.mean for scale in scales]))
+        means, stds = _means_and_stds(scaler, self.features)
+        fit = Fit(coefficients * stds, intercept + coefficients @ means)
+        return LinearModel.from_fit(fit, [z_name(feature) for feature in self.features])
 
     def to_fit(self, features: Sequence[str]) -> Fit:
         """The same model in the own units of the ``features``, which must be the model's in any order."""
-        means, stds = np.reshape([self._scale_of(feature) for feature in features], (-1, 2)).T
+        means, stds = _means_and_stds(self.scaler, features)
         coefficients = np.array([self.coefficients[feature] for feature in features]) / stds
         return Fit(coefficients, self.intercept - coefficients @ means)
 
-    def _scale_of(self, feature: str) -> Scale:
-        mean, std = self.scaler[feature] if self.scaler else _UNSCALED
-        # A scaler fitted to one row has no deviation; the coefficients from that row are all 0.
-        return Scale(mean, std or 1.0)
+
+def _scale_of(scaler: Scaler | None, feature: str) -> Scale:
+    mean, std = scaler[feature] if scaler else _UNSCALED
+    # A scaler fitted to one row has no deviation; the coefficients from that row are all 0.
+    return Scale(mean, std or 1.0)
+
+
+def _means_and_stds(scaler: Scaler | None, features: Sequence[str]) -> np.ndarray:
+    return np.reshape([_scale_of(scaler, feature) for feature in features], (-1, 2)).T
 
 
 def predict(df: DataFrame, model: LinearModel) -> DataFrame:
@@ -106,6 +111,15 @@ def confusion(predicted: DataFrame, label: str, low: int, high: int, name: str =
     return counts.selectExpr("*", f"n / sum(n) OVER (PARTITION BY {quote(label)}) AS share")
 
 
+def calibration(predicted: DataFrame, label: str, low: float, high: float, bands: int) -> DataFrame:
+    """``(band, n, mean_prediction, mean_actual)`` in equal bands of the prediction, clamped to the label's scale."""
+    clamped = predicted.selectExpr(quote(label), f"{clamp('prediction', low, high)} AS prediction")
+    banded = clamped.selectExpr("*", f"{equal_width_bin('prediction', literal(low), literal(high), bands)} AS band")
+    return aggregate(
+        banded, ["band"], n="count(*)", mean_prediction="avg(prediction)", mean_actual=f"avg({quote(label)})"
+    )
+
+
 def predict_with_all(df: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Append the models' mean ``prediction``, the ``lowest`` and ``highest`` and their population ``spread``."""
     votes = {f"_vote_{place}": model.prediction for place, model in enumerate(models)}

@@ -74,15 +74,18 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], /, **aggregates: s
     return windowed.unionByName(join_on(large, F.broadcast(aggregate(large, keys, **aggregates)), keys))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a stored or staged table with one row per key. ``how`` is left, inner, semi or anti.
 
     The lookup is measured first. If it is small it is broadcast and the rows stay where they are. Otherwise both
     sides are shuffled, each hot key spread over several tasks that all get its lookup row.
+    ``census`` is as in ``split_hot``.
     """
     if _bytes_in_memory(lookup) <= broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if census is None else census, keys)
     if hot is None:
         return join_on(rows, lookup.hint("merge"), keys, how)
     copies = join_on(lookup, hot, keys, "left").selectExpr(

@@ -34,7 +34,8 @@ _MEAN_RANK = "rank() OVER (PARTITION BY feature ORDER BY {c}) + (count(*) OVER (
 
 SPEARMAN_CORRELATIONS = f"""
     WITH {cells(MEASURES)},
-    ranks (feature, x, y) AS (SELECT feature, {each(_MEAN_RANK, ["v", "final_grade"])} FROM cells WHERE final_grade IS NOT NULL)
+    ranks (feature, x, y) AS (
+        SELECT feature, {each(_MEAN_RANK, ["v", "final_grade"])} FROM cells WHERE final_grade IS NOT NULL)
     SELECT feature, count(x) AS n, {pearson("x", "y")} AS rho FROM names LEFT JOIN ranks USING (feature) GROUP BY 1"""
 
 _IF_SELECTED = "if((SELECT selected FROM ranking WHERE feature = '{c}'), {c}_z, 0) AS {c}"

@@ -4,7 +4,8 @@ from gradewright.plans.inputs_sql import REQUESTS, TRIMMED, cells, clamped, numb
 from gradewright.schema import FEATURES
 
 SCORE_REQUEST_BATCH = f"""
-    WITH {REQUESTS}, {scored("requests")} SELECT request_id, round({clamped()}, 2) AS prediction, bad_field FROM scored"""
+    WITH {REQUESTS}, {scored("requests")}
+    SELECT request_id, round({clamped()}, 2) AS prediction, bad_field FROM scored"""
 
 REQUEST_FIELD_ERRORS = union(
     f"""

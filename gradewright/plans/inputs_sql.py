@@ -111,6 +111,7 @@ def ridge(features: Sequence[str] = FEATURES) -> str:
                 FROM system_{p - 1}))"""
         for p in range(1, k + 1)
     )
+    places = f"unnest(range(1, {k + 2}))"
     mean = "if(min({c}) = max({c}), min({c}), fsum(weight * {c}) / fsum(weight))"
     return f"""
         centres AS MATERIALIZED (
@@ -120,9 +121,10 @@ def ridge(features: Sequence[str] = FEATURES) -> str:
             SELECT model, weight, [{each("{c} - mean[{i}]", columns)}] AS d FROM training JOIN centres USING (model)),
         covariances AS MATERIALIZED (
             SELECT model, i, j, fsum(weight * d[i] * d[j]) / fsum(weight) AS c
-            FROM (SELECT *, unnest(range(1, {k + 2})) AS j FROM (SELECT *, unnest(range(1, {k + 2})) AS i FROM deviations))
+            FROM (SELECT *, {places} AS j FROM (SELECT *, {places} AS i FROM deviations))
             GROUP BY ALL),
-        spreads AS (SELECT model, list(if(c > 0, sqrt(c), 1) ORDER BY i) AS s FROM covariances WHERE i = j GROUP BY ALL),
+        spreads AS (
+            SELECT model, list(if(c > 0, sqrt(c), 1) ORDER BY i) AS s FROM covariances WHERE i = j GROUP BY ALL),
         system_0 AS (
             SELECT model, i, j, if(j > {k}, c / s[i], c / s[i] / s[j] + if(i = j, penalty / s[{k + 1}], 0)) AS a
             FROM covariances JOIN spreads USING (model) JOIN centres USING (model) WHERE i <= {k}),
@@ -141,17 +143,25 @@ UNWEIGHTED = "1::DOUBLE AS weight, 0.01::DOUBLE AS penalty"
 RIDGE_PREDICTION = f"(intercept + {each('b_{c} * {c}', FEATURES, ' + ')})"
 
 
+def student_draw(seed: str) -> str:
+    return f"('0x' || left(md5(({seed}) || ':' || student_id), 8))::BIGINT"
+
+
+def trains(seed: str) -> str:
+    return f"({student_draw(seed)} < 3435973837)"
+
+
 def scored(source: str, runs: str = "run = 1") -> str:
     """``scored``: each row of the source with the ``run`` and raw ``prediction`` of every chosen saved model."""
-    term = "terms['{c}'].coefficient * ({c} - terms['{c}'].mean) / terms['{c}'].std"
+    term = "m.terms['{c}'].coefficient * ({c} - m.terms['{c}'].mean) / m.terms['{c}'].std"
     return f"""
         saved AS (
             SELECT run, intercept, map(list(feature), list(struct_pack(coefficient, mean, std))) AS terms
-            FROM (SELECT run, intercept, unnest(features) AS name, unnest(coefficients) AS coefficient FROM saved_models)
+            FROM (SELECT *, unnest(features) AS name, unnest(coefficients) AS coefficient FROM saved_models)
             JOIN saved_scaler ON name = feature || '_z'
             WHERE {runs} GROUP BY ALL),
         scored AS (
-            SELECT * EXCLUDE (m), m.run AS run, m.intercept + {each(term.replace("terms", "m.terms"), FEATURES, " + ")} AS prediction
+            SELECT * EXCLUDE (m), m.run AS run, m.intercept + {each(term, FEATURES, " + ")} AS prediction
             FROM (SELECT *, unnest((SELECT list(saved) FROM saved)) AS m FROM {source}))"""
 
 
@@ -165,7 +175,7 @@ def number(text: str, data_type: str = "double") -> str:
 TRIMMED = "trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 REQUESTS = f"""
-    typed AS (SELECT * REPLACE ({each(number(TRIMMED) + " AS {c}", FEATURES)}) FROM (SELECT DISTINCT * FROM score_requests)),
+    typed AS (SELECT DISTINCT * REPLACE ({each(number(TRIMMED) + " AS {c}", FEATURES)}) FROM score_requests),
     requests AS (SELECT *, CASE {each("WHEN {c} IS NULL THEN '{c}'", FEATURES, " ")} END AS bad_field FROM typed),
     valid AS (FROM requests WHERE bad_field IS NULL)"""
 

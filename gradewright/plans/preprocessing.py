@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewright.frames import select_columns
+from gradewright.frames import collect_summary, select_columns, small_table
 from gradewright.operators.cleaning import Cleaning
 from gradewright.operators.columns import numeric_columns, preview, snake_case_columns
 from gradewright.operators.correlation import rank_features
@@ -38,7 +38,9 @@ def preprocess(spark: SparkSession, input_path: str, output_dir: str, input_form
     raw = read_csv(spark, input_path) if input_format == "csv" else spark.read.load(input_path, input_format)
     records = snake_case_columns(raw)
     cleaning, _ = run_together(
-        spark, lambda: clean_grades(records), lambda: write_report(missing_counts(records), output_dir, "missing_values")
+        spark,
+        lambda: clean_grades(records),
+        lambda: write_report(missing_counts(records), output_dir, "missing_values"),
     )
     reports = (_report_losses, _report_classes, _report_features, _report_description)
     zscored, *_ = run_together(
@@ -96,6 +98,22 @@ def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 def export_records_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all records as CSV that spreadsheets open, and return what reads back from it."""
     records = read_records(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/records_csv"
+    return read_csv(spark, _export_records(records, output_dir), records.schema)
+
+
+def check_export_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the records and read them back without their schema, as a recipient would.
+
+    Cleaning goes by types, so an id that comes back as an int, or a measure that comes back as text, changes it.
+    """
+    records = read_records(spark, data_dir)
+    inferred = missing_counts(read_csv(spark, _export_records(records, output_dir)))
+    stored_type = dict(records.dtypes)
+    rows = [(name, stored_type[name], data_type, n_missing) for name, data_type, n_missing in collect_summary(inferred)]
+    return small_table(spark, rows, "column_name string, stored_type string, inferred_type string, n_missing bigint")
+
+
+def _export_records(records: DataFrame, output_dir: str | None) -> str:
+    path = f"{output_folder(records.sparkSession, output_dir)}/records_csv"
     write_csv(records, path)
-    return read_csv(spark, path, records.schema)
+    return path

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewright.frames import compute_summary, select_columns, small_table
 from gradewright.operators import profile
 from gradewright.operators.columns import numeric_columns, preview
-from gradewright.operators.duplicates import count_copies, duplicate_counts
+from gradewright.operators.duplicates import conflicts, count_copies, duplicate_counts
 from gradewright.operators.labels import class_report
 from gradewright.operators.outliers import fence_table
 from gradewright.operators.quantiles import QUARTILES, column_quantiles
@@ -28,11 +28,22 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_combinations(read_records(spark, data_dir))
 
 
+def missingness_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rows dropped as incomplete differ from those kept, in which case dropping them skews every result."""
+    records = read_records(spark, data_dir)
+    return profile.incomplete_row_shifts(records, numeric_columns(records))
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows there are, how many differ, and how many are surplus copies."""
     return duplicate_counts(count_copies(read_records(spark, data_dir), keep=()))
 
 
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that come in several versions, all of which survive deduplication, and where they disagree."""
+    return conflicts(read_records(spark, data_dir), "record_id")
+
+
 def domain_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the values outside the ranges of hours, percents, codes and grades, and quarantine their rows."""
     records = read_records(spark, data_dir)

@@ -1,6 +1,6 @@
 """The profiling results in DuckDB SQL."""
 
-from gradewright.plans.inputs_sql import NUMERIC, cells, each, is_missing
+from gradewright.plans.inputs_sql import INCOMPLETE, NUMERIC, cells, each, is_missing, sample_std
 from gradewright.schema import RECORD_TYPES, VALID_RANGES
 
 MISSING_PROFILE = " UNION ALL ".join(
@@ -13,6 +13,18 @@ MISSING_PATTERNS = f"""
         AS missing_columns, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
     FROM student_records GROUP BY 1"""
 
+MISSINGNESS_BIAS = f"""
+    WITH {cells(NUMERIC)},
+    sides AS (SELECT feature, if({INCOMPLETE}, NULL, v) AS kept, if({INCOMPLETE}, v, NULL) AS dropped FROM cells)
+    SELECT feature, count(kept) AS n_kept, count(dropped) AS n_dropped, avg(kept) AS mean_kept,
+        avg(dropped) AS mean_dropped, (mean_dropped - mean_kept) / nullif({sample_std("kept")}, 0) AS shift
+    FROM names LEFT JOIN sides USING (feature) WHERE EXISTS (FROM student_records) GROUP BY 1"""
+
+CONFLICTING_RECORDS = f"""
+    SELECT record_id, count(*) AS n_versions,
+        concat_ws(',', {each("if(count(DISTINCT [{c}]) > 1, '{c}', NULL)", RECORD_TYPES)}) AS differing_columns
+    FROM (SELECT DISTINCT * FROM student_records) GROUP BY 1 HAVING n_versions > 1"""
+
 DUPLICATE_REPORT = """
     SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM student_records)) AS n_distinct,
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM student_records)) AS n_duplicates

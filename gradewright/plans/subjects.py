@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradewright.functions import statistics
 from gradewright.operators.duplicates import distinct_rows, drop_missing
 from gradewright.operators.scoring import predict_labelled, regression_metrics
-from gradewright.operators.skew import lookup_join
+from gradewright.operators.skew import join_on, lookup_join
 from gradewright.plans.inputs import saved_model
 from gradewright.schema import ANCHOR, LABEL
 from gradewright.sources.tables import read_records, read_table
@@ -14,28 +14,30 @@ from gradewright.sources.tables import read_records, read_table
 UNKNOWN_SUBJECT = "unknown"
 
 
-def with_subject(records: DataFrame, courses: DataFrame) -> DataFrame:
+def with_subject(records: DataFrame, courses: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Add the course's ``subject``, trimmed and in lower case; unknown if there is no such course or subject."""
     subjects = courses.selectExpr("course_id", "nullif(lower(trim(subject)), '') AS subject")
-    return lookup_join(records, subjects, ["course_id"]).fillna({"subject": UNKNOWN_SUBJECT})
+    return lookup_join(records, subjects, ["course_id"], census=census).fillna({"subject": UNKNOWN_SUBJECT})
 
 
 def subject_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students and exam results of the distinct, complete records by subject and term, with subtotals and a total."""
-    complete = with_subject(drop_missing(read_records(spark, data_dir)), read_table(spark, data_dir, "courses"))
-    figures = {
-        "n_records": "count(*)",
-        "n_students": "count(DISTINCT student_id)",
-        "exam_mean": statistics.mean(ANCHOR),
-        "exam_std": statistics.sample_std(ANCHOR),
-        "r": statistics.pearson(ANCHOR, LABEL),
-    }
-    different = distinct_rows(complete, ["subject", "term", "student_id", ANCHOR, LABEL])
-    return different.rollup("subject", "term").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    records = read_records(spark, data_dir)
+    complete = distinct_rows(drop_missing(records), ["course_id", "term", "student_id", ANCHOR, LABEL])
+    groups = with_subject(complete, read_table(spark, data_dir, "courses"), census=records).rollup("subject", "term")
+    results = groups.agg(
+        F.expr("count(*) AS n_records"),
+        F.expr(f"{statistics.mean(ANCHOR)} AS exam_mean"),
+        F.expr(f"{statistics.sample_std(ANCHOR)} AS exam_std"),
+        F.expr(f"{statistics.pearson(ANCHOR, LABEL)} AS r"),
+    )
+    # In one aggregate, every student would drag the buffers of all other figures through the shuffle.
+    students = groups.agg(F.count_distinct("student_id").alias("n_students"))
+    summary = join_on(results, students, ["subject", "term"])
+    return summary.select("subject", "term", "n_records", "n_students", "exam_mean", "exam_std", "r")
 
 
 def subject_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's bias, RMSE and R² in each subject."""
     predicted = predict_labelled(read_records(spark, data_dir), saved_model(spark, data_dir), LABEL)
-    by_subject = with_subject(predicted.select("course_id", LABEL, "prediction"), read_table(spark, data_dir, "courses"))
-    return regression_metrics(by_subject, LABEL, ["subject"])
+    return regression_metrics(with_subject(predicted, read_table(spark, data_dir, "courses")), LABEL, ["subject"])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewright.frames import small_table
 from gradewright.functions.sql import schema_of
 from gradewright.operators.holdouts import RUNS, repeated_holdouts
-from gradewright.operators.moments import pool
 from gradewright.operators.scaling import Scaler, scaler_of, standardise, z_name
 from gradewright.operators.scoring import LinearModel
 from gradewright.plans.inputs import clean_records
@@ -43,8 +42,7 @@ def fit_runs(zscored: DataFrame, runs: Iterable[int] = RUNS) -> TrainedRuns:
     """Fit and test the runs on stored z-scored rows. The raw features beside the z-scores give the scaler."""
     spark = zscored.sparkSession
     splits = repeated_holdouts(zscored, _INPUTS[:-1], LABEL, runs)
-    first = splits[min(splits)]
-    all_rows = pool([first.train, first.test])
+    all_rows = splits[min(splits)].all_rows
     results, models = [], {}
     for run, split in splits.items():
         holdout = split.of_columns(range(len(FEATURES), len(_INPUTS)))
@@ -65,7 +63,7 @@ def report_runs(store: ModelStore, results: DataFrame) -> None:
 
 
 def train(spark: SparkSession, zscored_export: str, model_dir: str) -> DataFrame:
-    """Train on the z-scored CSV export, which is read once, and replace the model store and reports in ``model_dir``."""
+    """Train on the z-scored CSV export, reading it once, and replace the models and reports in ``model_dir``."""
     results, models, scaler = fit_runs(read_csv_columns(spark, zscored_export, dict.fromkeys(_INPUTS, "double")))
     store = ModelStore(spark, model_dir)
     store.save(models, scaler, replace_all=True)

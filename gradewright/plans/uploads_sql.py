@@ -7,15 +7,16 @@ _FIELD = '("([^"]|"")*"|[^",]*)'
 
 _SPLIT = f"""
     stripped AS (
-        SELECT file_id, line_no,
-            regexp_replace(if(line_no = 1, regexp_replace(raw_line, '^' || chr(65279), ''), raw_line), '\\r$', '') AS line
+        SELECT file_id, line_no, if(line_no = 1, regexp_replace(raw_line, '^' || chr(65279), ''), raw_line) AS unmarked,
+            regexp_replace(unmarked, '\\r$', '') AS line
         FROM upload_lines),
     split AS MATERIALIZED (
         SELECT file_id, line_no, CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD})*') THEN [
             if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
         FROM stripped WHERE line != ''),
-    headers AS (SELECT file_id, fields AS header, [lower(name) FOR name IN fields] AS names FROM split WHERE line_no = 1),
+    headers AS (
+        SELECT file_id, fields AS header, [lower(name) FOR name IN fields] AS names FROM split WHERE line_no = 1),
     data AS (FROM split LEFT JOIN headers USING (file_id) WHERE line_no != 1)"""
 
 _NAME = "replace('{c}', '_', '')"
@@ -23,7 +24,8 @@ _NUMBERS = ", ".join(f"{number(f'{column}_text', kind)} AS {column}" for column,
 
 INGEST_UPLOADS = f"""
     WITH {_SPLIT},
-    texts AS (SELECT *, {each(f"trim(fields[list_position(names, {_NAME})], ' ') AS {{c}}_text", UPLOAD_TYPES)} FROM data),
+    texts AS (
+        SELECT *, {each(f"trim(fields[list_position(names, {_NAME})], ' ') AS {{c}}_text", UPLOAD_TYPES)} FROM data),
     numbers AS (SELECT *, {_NUMBERS} FROM texts),
     judged AS (
         SELECT *, CASE
@@ -37,7 +39,8 @@ INGEST_UPLOADS = f"""
 
 INFER_UPLOAD_SCHEMAS = f"""
     WITH {_SPLIT},
-    named AS (SELECT file_id, generate_subscripts(header, 1)::INT AS position, unnest(header) AS column_name FROM headers),
+    named AS (
+        SELECT file_id, generate_subscripts(header, 1)::INT AS position, unnest(header) AS column_name FROM headers),
     entries AS (
         SELECT file_id, generate_subscripts(fields, 1)::INT AS position, trim(unnest(fields), ' ') AS entry
         FROM data WHERE len(fields) = len(header))

@@ -11,25 +11,22 @@ from gradewright.plans.inputs_sql import (
     fenced,
     repaired,
     ridge,
+    trains,
 )
 from gradewright.schema import MEASURES
 
-
-def _trains(seed: str) -> str:
-    return f"('0x' || left(md5(({seed}) || ':' || student_id), 8))::BIGINT < 3435973837"
-
-
 REPEATED_HOLDOUT_BY_STUDENT = f"""
     WITH {CLEAN},
-    sides AS (SELECT *, {_trains("42 * model")} AS trains FROM (SELECT *, unnest(range(1, 11)) AS model FROM clean)),
+    sides AS (SELECT *, {trains("42 * model")} AS trains FROM (SELECT *, unnest(range(1, 11)) AS model FROM clean)),
     training AS (SELECT *, {UNWEIGHTED} FROM sides WHERE trains), {ridge()}
     SELECT model::INT AS run, coalesce(max(n), 0) AS n_train, count(final_grade) AS n_test, {errors(RIDGE_PREDICTION)}
-    FROM range(1, 11) AS runs (model) LEFT JOIN ridge USING (model) LEFT JOIN (FROM sides WHERE NOT trains) USING (model)
+    FROM range(1, 11) AS runs (model) LEFT JOIN ridge USING (model)
+        LEFT JOIN (FROM sides WHERE NOT trains) USING (model)
     GROUP BY 1"""
 
 LEAK_FREE_HOLDOUT = f"""
     WITH {COMPLETE},
-    sides AS (SELECT *, 1 AS model, {_trains("42")} AS trains FROM complete WHERE {all_finite(MEASURES)}),
+    sides AS (SELECT *, 1 AS model, {trains("42")} AS trains FROM complete WHERE {all_finite(MEASURES)}),
     {repaired("sides", "sides WHERE trains")}, {fenced("repaired WHERE trains")},
     training AS (SELECT *, {UNWEIGHTED} FROM fenced), {ridge()}
     SELECT (SELECT count(*) FROM training) AS n_train, count(*) AS n_test, (FROM coding) AS reversed,
@@ -50,6 +47,7 @@ PENALTY_SEARCH = f"""
     SELECT penalty, n, rmse, row_number() OVER (ORDER BY round(rmse, 14), penalty DESC) = 1 AS is_best FROM pooled"""
 
 TERM_BACKTEST = f"""
-    WITH {_TERMS}, training AS (SELECT *, tested AS model, {UNWEIGHTED} FROM usable JOIN terms ON term < tested), {ridge()}
+    WITH {_TERMS},
+    training AS (SELECT *, tested AS model, {UNWEIGHTED} FROM usable JOIN terms ON term < tested), {ridge()}
     SELECT term, n AS n_train, count(*) AS n_test, {errors(RIDGE_PREDICTION)}
     FROM usable JOIN ridge ON term = model GROUP BY 1, 2"""

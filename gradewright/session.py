@@ -20,6 +20,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
@@ -27,7 +28,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given. Larger keys are split."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

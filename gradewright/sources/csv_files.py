@@ -1,12 +1,13 @@
 """CSV exports for spreadsheets, and uploaded files as numbered lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradewright.frames import aggregate
-from gradewright.functions.sql import quote
+from gradewright.frames import aggregate, select_columns
+from gradewright.functions.sql import quote, schema_of
+from gradewright.operators.skew import lookup_join
 from gradewright.sources.scratch import stage
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -41,21 +42,26 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header, with or without a byte-order mark. Types are inferred unless given."""
-    df = spark.read.options(**_DIALECT, multiLine=True).csv(path, schema=schema, inferSchema=schema is None)
-    return _without_mark(df)
+    """Read CSV files that share one header, with or without a byte-order mark.
+
+    Types are inferred unless a ``schema`` is given, in which case a value that does not fit it is an error.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    df = reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema, mode="FAILFAST")
+    return df.toDF(*_without_mark(df.columns))
 
 
 def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read the named columns as the given types, wherever they stand, without a pass to infer the others."""
-    text = _without_mark(spark.read.options(**_DIALECT, multiLine=True).csv(path))
-    if absent := [column for column in types if column not in text.columns]:
+    header = _without_mark(spark.read.options(**_DIALECT, multiLine=True).csv(path).columns)
+    if absent := [column for column in types if column not in header]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return text.selectExpr(*(f"cast({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in types.items()))
+    schema = schema_of({column: types.get(column, "string") for column in header})
+    return select_columns(read_csv(spark, path, schema), types)
 
 
-def _without_mark(df: DataFrame) -> DataFrame:
-    return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
+def _without_mark(header: Sequence[str]) -> list[str]:
+    return [column.removeprefix(BYTE_ORDER_MARK) for column in header]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,4 +81,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     blocks = aggregate(lines, ["file_id", "block"], first_id="min(row_id)", n="count(*)").selectExpr(
         "file_id", "block", "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first_id + 1 AS shift"
     )
-    return lines.join(blocks, ["file_id", "block"]).selectExpr("file_id", "row_id + shift AS line_no", "raw_line")
+    shifted = lookup_join(lines, stage(blocks), ["file_id", "block"])
+    return shifted.selectExpr("file_id", "row_id + shift AS line_no", "raw_line")

@@ -16,6 +16,9 @@ from gradewright.operators.skew import lookup_join
 from gradewright.sources import filesystem
 from gradewright.sources.scratch import scratch_scope, stage
 
+# Beyond this many, listing and opening the upserts of a table costs more than a new snapshot.
+_MAX_UPSERTS = 200
+
 
 class VersionedTable:
     """A series of numbered tables with one schema, such as the outputs of a stream's batches."""
@@ -112,8 +115,9 @@ class KeyedTable:
         return self._replace(stored, newer.drop("version"))
 
     def _is_outweighed(self, snapshot: int) -> bool:
-        upserted = filesystem.size_in_bytes(self.spark, self._upserts_after(snapshot).path)
-        return upserted > filesystem.size_in_bytes(self.spark, self._snapshots.folder(snapshot))
+        upserts = self._upserts_after(snapshot)
+        stored = filesystem.size_in_bytes(self.spark, self._snapshots.folder(snapshot))
+        return len(upserts.versions()) >= _MAX_UPSERTS or filesystem.size_in_bytes(self.spark, upserts.path) > stored
 
     def _replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup_join(stored, rows.select(*self.keys), self.keys, "anti").unionByName(rows)

@@ -26,7 +26,7 @@ from gradewright.streaming.runtime import read_arrivals, run_batches
 # A measure has no fence until this many of its values have been seen.
 WARM_UP_VALUES = 100
 
-_FENCES_SCHEMA = "month date, lo map<string, double>, hi map<string, double>"
+_FENCES_SCHEMA = "month date, " + ", ".join(f"{column}_lo double, {column}_hi double" for column in MEASURES)
 
 
 def stream_adaptive_outliers(
@@ -68,15 +68,15 @@ def _learn(counts: pa.Table, batch: DataFrame) -> tuple[pa.Table, dict[date, lis
 
 
 def _fence_table(spark: SparkSession, by_month: Mapping[date, Sequence[Fence]]) -> DataFrame:
-    rows = [
-        (month, {fence.column: fence.lo for fence in fences}, {fence.column: fence.hi for fence in fences})
-        for month, fences in by_month.items()
-    ]
+    rows = []
+    for month, fences in by_month.items():
+        ends = {fence.column: (fence.lo, fence.hi) for fence in fences}
+        rows.append((month, *(end for column in MEASURES for end in ends.get(column, (None, None)))))
     return small_table(spark, rows, _FENCES_SCHEMA)
 
 
 def _judge(records: DataFrame, monthly_fences: DataFrame) -> DataFrame:
-    outside = {column: f"nanvl({column}, NULL) NOT BETWEEN lo['{column}'] AND hi['{column}']" for column in MEASURES}
+    outside = {c: f"({c} < {c}_lo OR {c} > {c}_hi) AND NOT isnan({c})" for c in MEASURES}
     fenced = records.join(F.broadcast(monthly_fences), "month", "left")
-    named = fenced.selectExpr("* EXCEPT (month, lo, hi)", f"{names_where(outside)} AS outlier_columns")
+    named = fenced.selectExpr("*", f"{names_where(outside)} AS outlier_columns").drop(*monthly_fences.columns)
     return with_outcome(named, "outlier_columns = ''")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewright.frames import aggregate
+from gradewright.frames import aggregate, with_expressions
 from gradewright.functions import statistics
-from gradewright.functions.rows import is_complete, missing_cells, row_hash
+from gradewright.functions.rows import fingerprint, is_complete, missing_cells
 from gradewright.functions.sql import first_name_where, quote
 from gradewright.operators.labels import group_codings
 from gradewright.operators.scaling import apply_scaler, z_name
@@ -22,12 +22,11 @@ def stream_clean_records(
 ) -> DataFrame:
     """Drop copies however late they come, quarantine incomplete rows, and standardise the rest by the saved scaler.
 
-    A row is remembered by its id and a 128-bit hash of all its values: 24 bytes, however long its remark is.
+    A row is remembered by its id and a 128-bit fingerprint of all its values: 24 bytes, however long its remark is.
     """
     records = read_arrivals(spark, data_dir, "student_records")
-    hashes = {f"_hash_{seed}": row_hash(records.columns, seed) for seed in (1, 2)}
-    hashed = records.selectExpr("*", *(f"{value} AS {name}" for name, value in hashes.items()))
-    different = hashed.dropDuplicates(["record_id", *hashes]).drop(*hashes)
+    hashes = fingerprint(records.columns)
+    different = with_expressions(records, hashes).dropDuplicates(["record_id", *hashes]).drop(*hashes)
     first_missing = first_name_where(missing_cells(records.dtypes, infinite_too=True))
     checked = apply_scaler(different, saved_scaler(spark, data_dir)).selectExpr("*", f"{first_missing} AS bad_column")
     stored = run_appends(checked, "bad_column IS NULL", output_folder(spark, output_dir), "records", interval)

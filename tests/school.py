@@ -1,4 +1,4 @@
-"""Small tables of an imaginary school. Every row, including the deliberately corrupted text, is made up for the tests."""
+"""Tables of an imaginary school. Every row, including the deliberately corrupted text, is made up for the tests."""
 
 import math
 import random
@@ -36,7 +36,7 @@ ODD_TEXTS = (
     "tab\there",
     "nul\x00byte",
     "\ufeffmarked",
-    "café",
+    "caf\u00e9",
     "cafe\u0301",
     "\U0001f393",
     "long " * 5000 + "a",
@@ -167,10 +167,10 @@ def one_row_tables() -> dict[str, list[dict]]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """Tables with every kind of dirt, in which one row, one course, one file and one student each hold a large share."""
+    """Tables with every kind of dirt. One row, one course, one file and one student each hold a large share."""
     rng = random.Random(3)
     records = _awkward_records(rng)
-    subjects = ["Maths", " maths ", "MATHS", "ÉCONOMIE", "économie", "\tart", "", " ", None, "Unknown"]
+    subjects = ["Maths", " maths ", "MATHS", "\u00c9CONOMIE", "\u00e9conomie", "\tart", "", " ", None, "Unknown"]
     values = [*(rng.expovariate(0.1) for _ in range(60)), None, math.nan, math.inf, -math.inf, -0.0, 0.0, -500.0]
     return {
         "student_records": records,
@@ -180,8 +180,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "courses": [{"course_id": course, "subject": subjects[course % 10]} for course in (*range(1, 40), 999)],
         "events": [{"event_id": place // 2, "value": value} for place, value in enumerate(values)] * 2,
         "lineitem": [
-            {"l_orderkey": 1, "l_linenumber": i % 3 or None, "l_quantity": v, "l_discount": 0.1, "l_tax": None if i else 1}
-            for i, v in enumerate(values)
+            {"l_orderkey": 1, "l_tax": 0.05},
+            *({"l_orderkey": 1, "l_linenumber": i, "l_quantity": v, "l_discount": 0.1} for i, v in enumerate(values)),
         ],
     }
 
@@ -224,7 +224,8 @@ def _awkward_changes(rng: random.Random) -> list[dict]:
     for change_id, record_id in enumerate([0, 1, *rng.choices(range(690, 720), k=70), *range(1080, 1100)]):
         is_removal = rng.random() < 0.3 or 1080 <= record_id < 1090
         state = record(rng, record_id, study_hours=rng.choice([12.5, None, math.nan]))
-        stamp = {"change_id": change_id, "changed_at": START + timedelta(days=rng.randrange(3)), "is_removal": is_removal}
+        changed_at = START + timedelta(days=rng.randrange(3))
+        stamp = {"change_id": change_id, "changed_at": changed_at, "is_removal": is_removal}
         rows.append(stamp | ({"record_id": record_id} if is_removal else state))
     rows += rng.choices(rows, k=10)
     return rng.sample(rows, len(rows))

@@ -15,7 +15,8 @@ from gradewright.plans.charts_sql import BUILD_CHART_TABLES
 from gradewright.plans.cleaning_sql import CLEAN_RECORDS_EXACT, CLEANING_FUNNEL
 from gradewright.plans.forecasts import forecast, forecast_grades, score_request_batch
 from gradewright.plans.inputs_sql import CLEAN
-from gradewright.plans.preprocessing import CLEAN_EXPORT, ZSCORED_EXPORT, preprocess_records
+from gradewright.plans.preprocessing import CLEAN_EXPORT, ZSCORED_EXPORT, check_export_types, preprocess_records
+from gradewright.plans.preprocessing_sql import EXPORT_RECORDS_CSV
 from gradewright.plans.training import Z_FEATURES, train, train_grade_models
 from gradewright.plans.uploads import ingest_uploads, preprocess_upload_folder
 from gradewright.plans.uploads_sql import PREPROCESS_UPLOADS
@@ -64,6 +65,17 @@ def test_preprocessing_reports_every_step(awkward_dir, preprocessed):
     assert len(read_report(folder, "zscore_preview")) == 5
 
 
+@pytest.mark.parametrize(
+    ("data_dir", "short_ids"), [("small", []), ("awkward", ["record_id", "course_id"])], indirect=["data_dir"]
+)
+def test_type_check_finds_what_inference_changes(spark, data_dir, short_ids):
+    rows = check_export_types(spark, data_dir).collect()
+    changed = {"recorded_at": "timestamp", "received_at": "timestamp", **dict.fromkeys(short_ids, "int")}
+    assert {row.column_name: row.stored_type for row in rows} == RECORD_TYPES
+    assert {row.column_name: row.inferred_type for row in rows} == RECORD_TYPES | changed
+    assert [row.n_missing for row in rows] == [column.null_count for column in run_sql(data_dir, EXPORT_RECORDS_CSV)]
+
+
 def test_charts_and_training_take_over_from_the_exports(spark, awkward_dir, preprocessed, tmp_path):
     folder, zscored = preprocessed
     drawn = charts.explore(spark, str(folder / CLEAN_EXPORT), str(tmp_path))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from gradewright.operators.classifier import BandClassifier
-from gradewright.plans import features, fitting, validation
+from gradewright.plans import diagnostics, features, fitting, validation
 from gradewright.plans.cleaning_sql import DISTINCT_COMPLETE_RECORDS
 from gradewright.plans.inputs_sql import NUMERIC, USABLE, all_finite
 from gradewright.schema import MEASURES
@@ -54,6 +54,14 @@ def test_forward_selection_equals_refitting_on_the_rows(spark, data_dir):
     assert all(rmse([*chosen, place]) >= current * 0.9999 for place in range(len(MEASURES)) if place not in chosen)
 
 
+@on_filled_tables
+def test_variance_inflation_is_the_diagonal_of_the_inverse_correlations(spark, data_dir):
+    *varying, constant = diagnostics.variance_inflation(spark, data_dir).collect()
+    correlations = np.corrcoef(measures_and_grade(data_dir)[:, : len(varying)].T)
+    assert [row.inflation for row in varying] == pytest.approx(np.diag(np.linalg.inv(correlations)))
+    assert tuple(constant) == ("term_weeks", None, None)
+
+
 @on_filled_tables
 def test_random_split_is_complete_even_and_repeatable(spark, data_dir):
     split = validation.random_holdout_split(spark, data_dir)
@@ -124,6 +132,7 @@ def test_classifier_never_sees_the_test_grades(spark, tmp_path):
     [
         (fitting.elastic_net_fit, 13),
         (features.forward_selection, 0),
+        (diagnostics.variance_inflation, 12),
         (fitting.balanced_resample, 1),
         (fitting.grade_classifier, 0),
         (validation.random_holdout_split, 1),

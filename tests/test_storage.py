@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -97,7 +97,8 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 def test_changes_may_arrive_over_several_merges_in_any_order(spark, awkward_dir, tmp_path):
     tables = school.awkward_tables()
     for part in range(3):
-        delivery = school.write_tables(tmp_path / str(part), tables | {"record_changes": tables["record_changes"][part::3]})
+        some_changes = {"record_changes": tables["record_changes"][part::3]}
+        delivery = school.write_tables(tmp_path / str(part), tables | some_changes)
         merged = merge_record_changes(spark, delivery, str(tmp_path / "out"))
     expected = run_sql(awkward_dir, sql_of(merge_record_changes))
     assert_same_rows(merged, expected)

@@ -95,7 +95,7 @@ def test_fences_follow_the_records_seen_so_far(spark, tmp_path):
     for measure in ("exam_score", "platform_minutes"):
         values = [row[measure] for delivery in deliveries for row in delivery]
         q1, q3 = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
-        assert last.hi[measure] == pytest.approx(q3 + 1.5 * (q3 - q1), rel=0.01)
+        assert last[f"{measure}_hi"] == pytest.approx(q3 + 1.5 * (q3 - q1), rel=0.01)
 
 
 def test_forecasts_switch_to_a_new_model_only_after_drift(spark, tmp_path):
