@@ -33,6 +33,6 @@ def row_hash(columns: Sequence[str], seed: int) -> str:
     return f"xxhash64({seed}, {quote_all(columns)}, {', '.join(null_masks)})"
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, str]:
+def fingerprint(columns: Sequence[str], seed: int = 0) -> dict[str, str]:
     """Two named hashes that together stand for the values. Among 10^12 rows, the odds of any clash are 10^-15."""
-    return {f"_hash_{seed}": row_hash(columns, seed) for seed in (1, 2)}
+    return {f"_hash_{half}": row_hash(columns, 2 * seed + half) for half in (1, 2)}

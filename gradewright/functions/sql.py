@@ -1,5 +1,6 @@
 """Names, literals and connectives."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 
@@ -19,7 +20,7 @@ def literal(value: str | float | int | bool | None) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, float):
-        return f"double('{value}')"
+        return f"({value}D)" if math.isfinite(value) else f"double('{value}')"
     return str(value)
 
 

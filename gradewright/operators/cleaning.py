@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from gradewright.frames import aggregate, compute_summary, small_table
+from gradewright.frames import aggregate, collect_summary, compute_summary, small_table
 from gradewright.functions.rows import missing_cells
-from gradewright.functions.sql import all_of, array_of, first_name_where, literal, struct_of
+from gradewright.functions.sql import array_of, first_name_where, literal, struct_of
 from gradewright.operators.columns import numeric_columns
 from gradewright.operators.duplicates import COPIES, count_copies
 from gradewright.operators.labels import check_coding, original_of, reverse_code
-from gradewright.operators.outliers import Fence, apply_fences, first_breach, sequential_fences
+from gradewright.operators.outliers import Fence, apply_fences, first_breach, outlier_steps, sequential_fences
 from gradewright.operators.profile import WHOLE_ROW
 from gradewright.session import run_together
 from gradewright.sources.scratch import stage
@@ -25,27 +26,38 @@ _IS_COMPLETE = f"{_FIRST_MISSING} IS NULL"
 class Cleaning:
     """The clean ``rows`` and how they came about.
 
-    ``counted``   every different input row, with its number of copies.
-    ``complete``  those of them without a null or NaN.
-    ``coding``    the one-row verdict on the label's direction.
-    ``fences``    the outlier fences, in the order in which they apply.
+    ``counted``  every different input row, with its number of copies.
+    ``coding``   the one-row verdict on the label's direction.
+    ``fences``   the outlier fences, in the order in which they apply.
     """
 
     rows: DataFrame
     counted: DataFrame
-    complete: DataFrame
     coding: DataFrame
     fences: Sequence[Fence]
 
+    @cached_property
+    def _fates(self) -> list[Row]:
+        """The different rows, and the input rows that they stand for, by what becomes of them."""
+        fates = self.counted.selectExpr(COPIES, f"{_IS_COMPLETE} AS complete", f"{first_breach(self.fences)} AS breach")
+        return collect_summary(aggregate(fates, ["complete", "breach"], n="count(*)", n_input=f"sum({COPIES})"))
+
+    @property
+    def _breaches(self) -> dict[str | None, int]:
+        return {fate.breach: fate.n for fate in self._fates if fate.complete}
+
+    def steps(self) -> DataFrame:
+        """The quartiles, fences and rows lost for each measure in turn."""
+        return outlier_steps(self.rows.sparkSession, self.fences, self._breaches)
+
     def funnel(self) -> DataFrame:
         """How many rows enter and leave each stage."""
-        sizes = aggregate(
-            self.counted,
-            raw=f"coalesce(sum({COPIES}), 0)",
-            different="count(*)",
-            complete=f"count_if({_IS_COMPLETE})",
-            clean=f"count_if({all_of([_IS_COMPLETE, *(fence.inside for fence in self.fences)])})",
-        ).first()
+        sizes = (
+            sum(fate.n_input for fate in self._fates),
+            sum(fate.n for fate in self._fates),
+            sum(self._breaches.values()),
+            self._breaches.get(None, 0),
+        )
         rows = [
             (name, before, after, before - after, 100 * (before - after) / before if before else None)
             for name, (before, after) in zip(("duplicates", "missing", "outliers"), pairwise(sizes))
@@ -92,4 +104,4 @@ def clean(df: DataFrame, label: str, anchor: str, top: int, keep: Sequence[str]
         lambda: sequential_fences(complete, measures),
     )
     rows = reverse_code(apply_fences(complete, fences), label, top, coding.first().reversed)
-    return Cleaning(rows, counted, complete, coding, fences)
+    return Cleaning(rows, counted, coding, fences)

@@ -10,11 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewright.frames import aggregate, collect_summary, compute_summary, small_table, where_finite
-from gradewright.functions.sql import all_of, array_of, first_name_where, literal, pick, quote, quote_all
+from gradewright.frames import compute_summary, small_table, where_finite
+from gradewright.functions.sql import all_of, array_of, first_name_where, literal, quote, quote_all
 from gradewright.operators.quantiles import Distribution, bucket_counts, column_quantiles, read_distributions
 from gradewright.operators.ranking import group_quantiles, value_counts
 from gradewright.operators.skew import join_on, split_hot
@@ -23,6 +23,7 @@ from gradewright.sources.scratch import stage
 FENCE_FACTOR = 1.5
 
 _OUTER_QUARTILES = (0.25, 0.75)
+_NO_BOUNDS = (-math.inf, math.inf)
 
 # Keeps a pass of ``sequential_fences`` over a very wide table from counting far beyond what it can settle.
 _COLUMNS_PER_PASS = 16
@@ -52,17 +53,13 @@ class Fence:
     @property
     def inside(self) -> str:
         """The condition that a row is kept."""
-        return _within(self.column, self.lo, self.hi)
+        return f"({quote(self.column)} >= {literal(self.lo)} AND {quote(self.column)} <= {literal(self.hi)})"
 
     @property
     def figures(self) -> tuple[float, ...]:
         return self.q1, self.q3, self.iqr, self.lo, self.hi
 
 
-def _within(column: str, lo: float, hi: float) -> str:
-    return f"({quote(column)} >= {literal(lo)} AND {quote(column)} <= {literal(hi)})"
-
-
 def apply_fences(df: DataFrame, fences: Iterable[Fence]) -> DataFrame:
     return df.where(all_of(fence.inside for fence in fences))
 
@@ -125,17 +122,33 @@ def _count_inside_guesses(
     df: DataFrame, columns: Sequence[str], counted: Sequence[str], guesses: Mapping[str, Fence]
 ) -> list[Distribution]:
     steps = [columns.index(column) for column in counted]
-    earlier = {step: guesses[column] for step, column in enumerate(columns[: steps[-1]]) if column in guesses}
-    exits = " ".join(f"WHEN NOT {guess.inside} THEN {step}" for step, guess in earlier.items())
-    last_step = f"CASE {exits} ELSE {steps[-1]} END" if exits else steps[-1]
-    numbers = array_of(f"double({quote(column)})" for column in counted)
+    ranges = [(guesses[column].lo, guesses[column].hi) if column in guesses else _NO_BOUNDS for column in columns]
+    pivots = [(guesses[column].q1, guesses[column].q3) if column in guesses else (0.0, 0.0) for column in columns]
+    numbers = array_of(f"double({quote(column)})" for column in columns)
     values = (
-        df.selectExpr(f"{last_step} AS last_step", f"{numbers} AS numbers")
-        .selectExpr("last_step", "posexplode(numbers) AS (position, value)")
-        .where(f"{pick(steps)} <= last_step AND value <= double('inf')")
+        _with_steps_passed(df, columns, ranges)
+        .selectExpr("_passed", f"{numbers} AS numbers")
+        .selectExpr("*", f"explode({array_of(map(literal, steps))}) AS position")
+        .selectExpr("position", "IF(position <= _passed, numbers[position], NULL) AS value")
+        .where("value <= double('inf')")
     )
-    pivots = [(guesses[column].q1, guesses[column].q3) if column in guesses else () for column in counted]
-    return read_distributions(bucket_counts(values, pivots).toArrow(), len(counted))
+    distributions = read_distributions(bucket_counts(values, pivots).toArrow(), len(columns))
+    return [distributions[step] for step in steps]
+
+
+def _with_steps_passed(df: DataFrame, columns: Sequence[str], ranges: Iterable[tuple[float, float]]) -> DataFrame:
+    """Add ``_passed``: how many of the columns, from the first on, lie inside their ranges.
+
+    The ranges come in as a column and not as literals. Passes that differ only in their ranges then share one
+    piece of generated code, which is compiled and warmed up once.
+    """
+    ends = array_of(literal(end) for own in ranges for end in own)
+    exits = " ".join(
+        f"WHEN ({value} >= _ends[{2 * step}] AND {value} <= _ends[{2 * step + 1}]) IS NOT true THEN {step}"
+        for step, value in enumerate(map(quote, columns))
+    )
+    bounded = df.selectExpr("*", f"explode(array({ends})) AS _ends")
+    return bounded.selectExpr("* EXCEPT (_ends)", f"CASE {exits} ELSE {len(columns)} END AS _passed")
 
 
 def _possible_fences(column: str, distribution: Distribution, misjudged: int, k: float) -> tuple[Fence, Fence]:
@@ -159,18 +172,19 @@ def estimate_fence(column: str, distribution: Distribution, k: float = FENCE_FAC
     return Fence(column, *(distribution.estimate_at(distribution.rank_of(p)) for p in _OUTER_QUARTILES), k)
 
 
-def outlier_steps(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    """What each of the ``sequential_fences`` of ``df`` removes. ``pct`` relates to the rows before the first."""
-    breaches = df.selectExpr(f"{first_breach(fences)} AS feature")
-    removed = dict(collect_summary(aggregate(breaches, ["feature"], n="count(*)")))
-    total = remaining = sum(removed.values())
+def outlier_steps(spark: SparkSession, fences: Sequence[Fence], breaches: Mapping[str | None, int]) -> DataFrame:
+    """What each of the ``sequential_fences`` removes, given the number of rows with each ``first_breach``.
+
+    ``pct`` relates to the rows before the first step.
+    """
+    total = remaining = sum(breaches.values())
     rows = []
     for step, fence in enumerate(fences, start=1):
-        n_outliers = removed.get(fence.column, 0)
+        n_outliers = breaches.get(fence.column, 0)
         rows.append((step, fence.column, remaining, *fence.figures, n_outliers, 100 * n_outliers / total))
         remaining -= n_outliers
     schema = f"step int, feature string, n_before bigint, {_FENCE_COLUMNS}, n_outliers bigint, pct double"
-    return small_table(df.sparkSession, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def trim_repeatedly(
@@ -185,7 +199,7 @@ def trim_repeatedly(
     sizes: list[int] = []
     hints = {}
     while True:
-        remaining = df.where(all_of(_within(column, lo, hi) for column, (lo, hi) in ranges.items()))
+        remaining = _with_steps_passed(df, columns, ranges.values()).where(f"_passed = {len(columns)}").drop("_passed")
         quartiles = column_quantiles(remaining, columns, _OUTER_QUARTILES, hints=hints)
         sizes.append(quartiles[columns[0]].n)
         if not sizes[-1]:

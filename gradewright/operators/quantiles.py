@@ -101,7 +101,7 @@ def bucket_counts(values: DataFrame, pivots: Sequence[Sequence[float]], by: Sequ
     Returns the ``by`` columns and those of ``COUNTS_SCHEMA``.
     """
     usable = [sorted({pivot for pivot in own if math.isfinite(pivot)}) or [0.0] for own in pivots]
-    width = max(map(len, usable))
+    width = max(map(len, [*pivots, *usable]))
     padded = [own + [math.inf] * (width - len(own)) for own in usable]
     cuts = [[_cut_between(left, right) for left, right in pairwise(own)] for own in padded]
     nearest = " + ".join([f"position * {width}", *(f"int(value > {pick(cut)})" for cut in zip(*cuts))])

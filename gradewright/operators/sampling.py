@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import select_columns
-from gradewright.functions.rows import row_hash
+from gradewright.frames import select_columns, with_expressions
+from gradewright.functions.rows import fingerprint
 from gradewright.functions.splits import SEED
 from gradewright.functions.sql import quote, quote_all
 from gradewright.operators.labels import class_counts, imbalance
@@ -16,23 +16,31 @@ from gradewright.sources.scratch import stage
 def undersample(df: DataFrame, label: str, seed: int = SEED) -> DataFrame:
     """From distinct rows, draw exactly as many of each class as the smallest has, uniformly without replacement.
 
-    Every row gets a ticket from a hash of its values, and a class keeps its lowest tickets. Tickets are counted
-    in about the square root of n ranges; only the one range in which a class reaches its quota has to be sorted.
+    Every row's ticket is a seeded fingerprint of its values, and a class keeps its lowest tickets.
     """
-    ticketed = stage(df.selectExpr("*", f"{row_hash(df.columns, seed)} AS _ticket"))
+    hashes = fingerprint(df.columns, seed)
+    ticketed = stage(with_expressions(df, hashes)).selectExpr("*", f"struct({quote_all(hashes)}) AS _ticket")
     sizes = imbalance(class_counts(ticketed, label)).first()
     if not sizes.n_classes:
         return df.where("false")
     range_bits = max(1, math.ceil(math.log2(sizes.max_n) / 2))
-    ranged = ticketed.selectExpr("*", f"shiftright(_ticket, {64 - range_bits}) AS _range")
+    ranged = ticketed.selectExpr("*", f"shiftright({next(iter(hashes))}, {64 - range_bits}) AS _range")
+    marked = lookup_join(ticketed, stage(_nth_tickets(ranged, label, sizes.min_n)), [label], "inner")
+    return select_columns(marked.where("_ticket <= _last_ticket"), df.columns)
+
+
+def _nth_tickets(ranged: DataFrame, label: str, n: int) -> DataFrame:
+    """Each class's n-th lowest ticket. Only the range that holds it is sorted: about the root of the class's size."""
     of_class = f"PARTITION BY {quote(label)}"
     last_ranges = (
         class_counts(ranged, label, by=["_range"])
-        .selectExpr("*", f"{sizes.min_n} - (sum(n) OVER ({of_class} ORDER BY _range) - n) AS _wanted")
+        .selectExpr("*", f"{n} - (sum(n) OVER ({of_class} ORDER BY _range) - n) AS _wanted")
         .where("_wanted BETWEEN 1 AND n")
-        .selectExpr(quote(label), "_range AS _last_range", "_wanted")
+        .drop("n")
+    )
+    return (
+        lookup_join(ranged, stage(last_ranges), [label, "_range"], "inner")
+        .selectExpr("*", f"row_number() OVER ({of_class} ORDER BY _ticket) AS _place")
+        .where("_place = _wanted")
+        .selectExpr(quote(label), "_ticket AS _last_ticket")
     )
-    marked = lookup_join(ranged, stage(last_ranges), [label], "inner")
-    place = f"row_number() OVER ({of_class} ORDER BY _ticket, {quote_all(df.columns)})"
-    last = marked.where("_range = _last_range").selectExpr("*", f"{place} AS _place").where("_place <= _wanted")
-    return select_columns(marked.where("_range < _last_range"), df.columns).union(select_columns(last, df.columns))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from gradewright.frames import aggregate, select_columns, with_expressions
 from gradewright.functions.sql import all_of, any_of, literal, pick, quote
 from gradewright.functions.text import (
+    BYTE_ORDER_MARK,
     ascii_lower,
     csv_fields,
     csv_unescape,
@@ -20,7 +21,6 @@ from gradewright.functions.text import (
     without_suffix,
 )
 from gradewright.operators.skew import lookup_join
-from gradewright.sources.csv_files import BYTE_ORDER_MARK
 from gradewright.sources.scratch import stage
 
 IS_READABLE = "status = 'ok'"

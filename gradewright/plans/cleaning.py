@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewright.frames import aggregate, small_table
 from gradewright.operators.duplicates import distinct_rows, drop_missing
 from gradewright.operators.labels import check_coding, repair_coding
-from gradewright.operators.outliers import outlier_steps, remove_outliers, sequential_fences, trim_repeatedly
+from gradewright.operators.outliers import remove_outliers, trim_repeatedly
 from gradewright.plans.inputs import clean_grades, clean_records
 from gradewright.schema import ANCHOR, HIGHEST_GRADE, LABEL, MEASURES
 from gradewright.sources.scratch import output_folder, scratch_scope, stage
@@ -36,8 +36,7 @@ def filter_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles, fences and rows lost at each step of removing outliers measure by measure."""
     with scratch_scope():
-        complete = stage(distinct_rows(drop_missing(read_records(spark, data_dir)), MEASURES))
-        return outlier_steps(complete, sequential_fences(complete, MEASURES))
+        return clean_grades(drop_missing(read_records(spark, data_dir)), keep=()).steps()
 
 
 def clean_records_exact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

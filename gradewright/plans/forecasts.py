@@ -7,11 +7,13 @@ from gradewright.functions import statistics
 from gradewright.functions.numbers import clamp
 from gradewright.operators import forms
 from gradewright.operators.asof import asof_join
+from gradewright.operators.columns import snake_case_columns
 from gradewright.operators.outliers import independent_fences
 from gradewright.operators.scoring import LinearModel, predict_with_all
 from gradewright.plans.inputs import LIVE_RUN, saved_model, saved_models
 from gradewright.schema import FEATURES, HIGHEST_GRADE, LABEL, LOWEST_GRADE
 from gradewright.sources import filesystem
+from gradewright.sources.csv_files import read_csv_text
 from gradewright.sources.models import ModelStore
 from gradewright.sources.quarantine import OUTCOME, write_with_quarantine
 from gradewright.sources.scratch import output_folder
@@ -25,9 +27,14 @@ def forecast_grades(requests: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def forecast(
-    spark: SparkSession, requests_path: str, model_dir: str, output_dir: str, run: int = LIVE_RUN
+    spark: SparkSession,
+    requests_path: str,
+    model_dir: str,
+    output_dir: str,
+    run: int = LIVE_RUN,
+    input_format: str = "parquet",
 ) -> DataFrame:
-    """Answer every request in a Parquet table, replacing ``forecasts`` and the quarantine inside it.
+    """Answer every request in a table of ids and typed features, replacing ``forecasts`` and its quarantine.
 
     ``model_dir`` is a model store, or a folder with the tables ``saved_models`` and ``saved_scaler``. Nothing is
     written if the model or the scaler lacks a feature.
@@ -36,7 +43,9 @@ def forecast(
         model = saved_model(spark, model_dir, run)
     else:
         model = ModelStore(spark, model_dir).load_model(run)
-    answers = forecast_grades(spark.read.parquet(requests_path), model).distinct()
+    raw = read_csv_text(spark, requests_path) if input_format == "csv" else spark.read.load(requests_path, input_format)
+    requests = with_expressions(snake_case_columns(raw), {"request_id": "bigint(request_id)"})
+    answers = forecast_grades(requests, model).distinct()
     write_with_quarantine(answers, f"{output_dir}/forecasts", forms.IS_VALID)
     return read_answers(spark, output_dir)
 

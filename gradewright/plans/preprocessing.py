@@ -11,7 +11,6 @@ from gradewright.operators.columns import numeric_columns, preview, snake_case_c
 from gradewright.operators.correlation import rank_features
 from gradewright.operators.duplicates import duplicate_counts
 from gradewright.operators.labels import class_report, original_of
-from gradewright.operators.outliers import outlier_steps
 from gradewright.operators.profile import describe, missing_counts
 from gradewright.operators.scaling import standardise, z_name
 from gradewright.plans.features import selection_summary, strongest
@@ -66,7 +65,7 @@ def export_clean(rows: DataFrame, output_dir: str) -> DataFrame:
 
 def _report_losses(cleaning: Cleaning, output_dir: str) -> None:
     write_report(duplicate_counts(cleaning.counted), output_dir, "duplicates")
-    write_report(outlier_steps(cleaning.complete, cleaning.fences), output_dir, "outliers")
+    write_report(cleaning.steps(), output_dir, "outliers")
     write_report(cleaning.funnel(), output_dir, "funnel")
 
 

@@ -41,7 +41,8 @@ class TrainedRuns(NamedTuple):
 def fit_runs(zscored: DataFrame, runs: Iterable[int] = RUNS) -> TrainedRuns:
     """Fit and test the runs on stored z-scored rows. The raw features beside the z-scores give the scaler."""
     spark = zscored.sparkSession
-    splits = repeated_holdouts(zscored, _INPUTS[:-1], LABEL, runs)
+    # A table of one row has no z-scores, but is still a table to split.
+    splits = repeated_holdouts(zscored.fillna(0.0, Z_FEATURES), _INPUTS[:-1], LABEL, runs)
     all_rows = splits[min(splits)].all_rows
     results, models = [], {}
     for run, split in splits.items():

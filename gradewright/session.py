@@ -28,7 +28,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given. Larger keys are split."""
-    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -1,17 +1,17 @@
 """CSV exports for spreadsheets, and uploaded files as numbered lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gradewright.frames import aggregate, select_columns
 from gradewright.functions.sql import quote, schema_of
+from gradewright.functions.text import BYTE_ORDER_MARK
 from gradewright.operators.skew import lookup_join
+from gradewright.sources.filesystem import check_replaceable
 from gradewright.sources.scratch import stage
 
-BYTE_ORDER_MARK = "\ufeff"
-
 # Text may hold line breaks, so a file cannot be split on reading. This keeps each one a task's worth.
 ROWS_PER_FILE = 500_000
 
@@ -30,6 +30,7 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> None:
 
     All values survive ``read_csv`` except empty text, which CSV cannot tell from null.
     """
+    check_replaceable(df.sparkSession, path)
     header = df.columns
     if byte_order_mark:
         if set(header[0]) & set(',"\r\n'):
@@ -48,20 +49,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """
     reader = spark.read.options(**_DIALECT, multiLine=True)
     df = reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema, mode="FAILFAST")
-    return df.toDF(*_without_mark(df.columns))
+    return _without_mark(df)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read every column as text."""
+    return _without_mark(spark.read.options(**_DIALECT, multiLine=True).csv(path))
 
 
 def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read the named columns as the given types, wherever they stand, without a pass to infer the others."""
-    header = _without_mark(spark.read.options(**_DIALECT, multiLine=True).csv(path).columns)
+    header = read_csv_text(spark, path).columns
     if absent := [column for column in types if column not in header]:
         raise ValueError(f"{path} lacks the columns {absent}")
     schema = schema_of({column: types.get(column, "string") for column in header})
     return select_columns(read_csv(spark, path, schema), types)
 
 
-def _without_mark(header: Sequence[str]) -> list[str]:
-    return [column.removeprefix(BYTE_ORDER_MARK) for column in header]
+def _without_mark(df: DataFrame) -> DataFrame:
+    return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

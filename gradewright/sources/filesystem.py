@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system interface."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -7,9 +8,13 @@ from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
 
+# What Spark leaves in a folder: part files, partitions, markers, work in progress, and checksums of these.
+_OUTPUT_NAME = re.compile(r"\.?(part-|_|spark-staging-).*|\w+=.*")
+_ENTRIES_CHECKED = 100
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +23,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path whose contents are not an earlier output, so that a mistyped one costs nobody their files."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    entries = system.listStatusIterator(location)
+    for _ in range(_ENTRIES_CHECKED):
+        if not entries.hasNext():
+            return
+        if not _OUTPUT_NAME.fullmatch(name := entries.next().getPath().getName()):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -74,6 +74,7 @@ class ModelStore:
 
     def save(self, table: DataFrame, scaler: Scaler | None = None, replace_all: bool = False) -> None:
         """Store a model table. Its runs replace earlier ones of the same number, or with ``replace_all`` all."""
+        filesystem.check_replaceable(self.spark, self._runs_path)
         if scaler is not None:
             rows = [(feature, *scale) for feature, scale in scaler.items()]
             write_table(small_table(self.spark, rows, _SCALER_SCHEMA).coalesce(1), f"{self.path}/scaler")

@@ -6,6 +6,8 @@ but one commit covers both, and the input is neither read twice nor cached.
 
 from pyspark.sql import DataFrame
 
+from gradewright.sources.tables import write_table
+
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -18,6 +20,4 @@ def with_outcome(df: DataFrame, accept_when: str) -> DataFrame:
 
 def write_with_quarantine(df: DataFrame, path: str, accept_when: str) -> DataFrame:
     """Replace both tables under ``path`` and return all rows as stored, with their ``outcome``."""
-    judged = with_outcome(df, accept_when)
-    judged.write.parquet(path, mode="overwrite", partitionBy=OUTCOME)
-    return df.sparkSession.read.schema(judged.schema).parquet(path)
+    return write_table(with_outcome(df, accept_when), path, partition_by=OUTCOME)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.functions.sql import schema_of
 from gradewright.schema import TABLE_TYPES
+from gradewright.sources.filesystem import check_replaceable
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -20,7 +21,8 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "student_records")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it as stored, so that later steps do not compute it again."""
-    df.write.parquet(path, mode="overwrite")
+    check_replaceable(df.sparkSession, path)
+    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -76,6 +76,7 @@ def _fence_table(spark: SparkSession, by_month: Mapping[date, Sequence[Fence]])
 
 
 def _judge(records: DataFrame, monthly_fences: DataFrame) -> DataFrame:
+    """The fences have one row per calendar month, however many records there are, so they can be broadcast."""
     outside = {c: f"({c} < {c}_lo OR {c} > {c}_hi) AND NOT isnan({c})" for c in MEASURES}
     fenced = records.join(F.broadcast(monthly_fences), "month", "left")
     named = fenced.selectExpr("*", f"{names_where(outside)} AS outlier_columns").drop(*monthly_fences.columns)

@@ -1,5 +1,6 @@
 """Reading tables as streams, running queries, and sinks that are safe to replay."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,6 +24,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table's files as a stream, oldest first, in batches of bounded size."""
@@ -34,7 +37,7 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     """Run until the input is used up or, given an ``interval``, until the query is stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -72,11 +72,12 @@ _ARROW_TYPES = {
 
 
 def add_file(folder: str | Path, table: str, rows: Sequence[Mapping]) -> None:
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table. It gets its name only once it is whole, as a running stream requires."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _TYPES[table].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"part-{len(list(path.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / "_incoming")
+    (path / "_incoming").rename(path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
 def write_tables(folder: str | Path, tables: Mapping[str, Sequence[Mapping]], files: int = 3) -> str:

@@ -26,7 +26,16 @@ from gradewright.sources.csv_files import read_csv
 from gradewright.sources.models import ModelStore, collect_models
 from gradewright.sources.tables import read_table, table_path
 from tests import school
-from tests.helpers import as_matrix, assert_same_rows, file_stamps, least_squares, read_report, run_sql, settings
+from tests.helpers import (
+    as_matrix,
+    assert_same_rows,
+    file_stamps,
+    least_squares,
+    read_report,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 def clean_matrix(data_dir: str) -> np.ndarray:
@@ -113,11 +122,11 @@ def test_training_fits_saves_and_reports_ten_runs(spark, medium_dir, tmp_path):
     assert [float(row["coefficient_std"]) for row in summary] == pytest.approx(spread)
 
 
-@pytest.mark.parametrize("data_dir", ["one_row", "empty"], indirect=True)
-def test_training_on_too_few_rows_replaces_earlier_models_and_leaves_metrics_null(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(("data_dir", "n"), [("one_row", 1), ("empty", 0)], indirect=["data_dir"])
+def test_training_on_too_few_rows_replaces_earlier_models_and_leaves_metrics_null(spark, data_dir, n, tmp_path):
     saved_models.store_models(spark, data_dir, str(tmp_path))
     results = train_grade_models(spark, data_dir, str(tmp_path)).collect()
-    assert [(run.rmse, run.r2) for run in results] == [(None, None)] * 10
+    assert [(run.n_train + run.n_test, run.rmse, run.r2) for run in results] == [(n, None, None)] * 10
     assert ModelStore(spark, str(tmp_path / "models")).runs() == [run.run for run in results if run.n_train]
 
 
@@ -247,7 +256,7 @@ def test_the_selected_model_is_saved_ready_to_score(spark, small_dir, tmp_path):
     assert list(model.scaler) == model.features
 
 
-def test_command_line_takes_a_plain_csv_file_to_trained_models(spark, tmp_path: Path, caplog, capsys):
+def test_command_line_takes_a_plain_csv_file_to_forecasts(spark, tmp_path: Path, caplog, capsys):
     rng = random.Random(5)
     records = [school.record(rng, 0) for _ in range(400)]
     lines = [school.csv_line(row) for place, row in enumerate(records) if row[LABEL] or place % 4 == 0]
@@ -260,3 +269,9 @@ def test_command_line_takes_a_plain_csv_file_to_trained_models(spark, tmp_path:
     cli.main(["train", str(tmp_path / ZSCORED_EXPORT), str(tmp_path / "models"), "--save", str(tmp_path / "runs")])
     runs = spark.read.parquet(str(tmp_path / "runs")).collect()
     assert len(runs) == 10 and all(run.b_exam_score > 0.5 for run in runs)
+
+    form = school.HEADER.replace("StudentId", "RequestId").removesuffix(",FinalGrade")
+    (tmp_path / "asked.csv").write_text(f"{form}\n1,20,80,120,75,1,1,1\n2,20,80%,70,75,1,1,1\n")
+    paths = [str(tmp_path / name) for name in ("asked.csv", "models", "out")]
+    cli.main(["forecast", *paths, "--input-format", "csv", "--run", "2", "--save", str(tmp_path / "answers")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answers"))) == [(1, 3.0, None), (2, None, "attendance")]

@@ -17,6 +17,7 @@ from gradewright.sources.csv_files import read_csv, read_csv_columns, write_csv
 from gradewright.sources.models import ModelStore, collect_models, model_table
 from gradewright.sources.reports import write_report
 from gradewright.sources.scratch import scratch_scope, shared_folder, stage
+from gradewright.sources.tables import write_table
 from gradewright.sources.versions import KeyedTable
 from tests import school
 from tests.helpers import assert_same_rows, file_stamps, rows_of, run_sql, sql_of
@@ -50,6 +51,14 @@ def test_an_export_replaces_the_earlier_one_and_its_types_can_be_inferred(spark,
         read_csv_columns(spark, path, {"grade": "int"})
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "thesis.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").read_text() == "keep me"
+
+
 def test_a_report_is_one_plain_file(spark, tmp_path):
     write_report(small_table(spark, [(1, None), (2, 0.25)], "run int, rmse double"), str(tmp_path), "metrics")
     assert (tmp_path / "reports/metrics.csv").read_bytes() == b"run,rmse\n1,\n2,0.25\n"

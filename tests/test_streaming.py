@@ -2,6 +2,8 @@
 
 import math
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -54,6 +56,23 @@ def test_batches_stops_and_replays_change_nothing(spark, tmp_path, stream, table
     assert not spark.streams.active
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    rows = school.awkward_tables()["student_records"]
+    data_dir = school.write_tables(tmp_path, {"student_records": rows[::2]})
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(stream_daily_quality, spark, data_dir, interval="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        school.add_file(data_dir, "student_records", rows[1::2])
+        while query.lastProgress.batchId < 1:
+            query.processAllAvailable()
+        query.processAllAvailable()
+        query.stop()
+    assert_same_rows(job.result(), run_sql(data_dir, sql_of(stream_daily_quality)))
+
+
 def test_lines_that_come_before_their_header_are_loaded_once(spark, tmp_path):
     lines = school.awkward_tables()["upload_lines"]
     data_dir = str(tmp_path / "data")
