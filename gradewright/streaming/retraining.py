@@ -1,18 +1,22 @@
 """Forecasts that switch to a retrained model when the live one has drifted, without a stop.
 
 Records and requests share one stream. Graded records gather as evidence, week by week of arrival. Once there are
-enough, the live model's error on them is compared with what a fresh fit would reach. If it is clearly worse, the
-fresh fit goes live for the requests that arrive from the next week, or the next batch, on.
+enough, the live model's error on them is compared with what a fresh fit would reach:
+
+- If it is hardly worse, the evidence is dropped.
+- If it is worse, but by no more than chance explains, the evidence goes on gathering.
+- Otherwise the fresh fit goes live, for the requests that arrive from the next week or the next batch on.
 
 Comparing two models on the same rows tells drift from mere noise: a hard term raises both errors and changes nothing.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gradewright.frames import small_table
 from gradewright.functions.sql import literal, pick
@@ -33,26 +37,36 @@ from gradewright.sources.scratch import output_folder, stage
 from gradewright.sources.versions import VersionedTable
 from gradewright.streaming.runtime import read_arrivals, run_batches
 
-# A check needs this many graded records.
-MIN_EVIDENCE = 200
-
-# The live model has drifted if its RMSE is this much above that expected of a fresh one.
+# The live model is suspect if its RMSE is this much above that expected of a fresh one.
 DRIFT_TOLERANCE = 0.02
 
-_LIVE_SCHEMA = "model_version int, coefficients array<double>, intercept double"
+# It has drifted if Chow's F statistic of the two models is also above this. Chance alone gives about 1.
+SIGNIFICANCE = 5
+
+_PARAMETERS = len(FEATURES) + 1
+
+# With this many graded records, a fresh model's own sampling error takes up half the tolerance.
+MIN_EVIDENCE = _PARAMETERS / DRIFT_TOLERANCE
+
+_LIVE_SCHEMA = "model_version int, n_fitted double, coefficients array<double>, intercept double"
 _CHECKS_SCHEMA = f"week date, n bigint, live_rmse double, fresh_rmse double, drifted boolean, {_LIVE_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class LiveModel:
-    """Version 0 is the saved model, and every retraining counts up."""
+    """Every retraining counts the version up. Version 0 is the saved model, which is taken to be free of noise."""
 
     version: int
+    n_fitted: float
     fit: Fit
 
     @property
     def row(self) -> tuple:
-        return self.version, self.fit.coefficients, self.fit.intercept
+        return self.version, self.n_fitted, self.fit.coefficients, self.fit.intercept
+
+    @classmethod
+    def from_row(cls, row: Row) -> "LiveModel":
+        return cls(row.model_version, row.n_fitted, Fit(np.array(row.coefficients), row.intercept))
 
 
 @dataclass(frozen=True)
@@ -63,23 +77,25 @@ class DriftCheck:
     n: int
     live_rmse: float
     fresh_rmse: float
+    suspect: bool
+    drifted: bool
     afterwards: LiveModel
 
-    @property
-    def drifted(self) -> bool:
-        return self.live_rmse > (1 + DRIFT_TOLERANCE) * self.fresh_rmse
-
     @property
     def row(self) -> tuple:
         return self.week, self.n, self.live_rmse, self.fresh_rmse, self.drifted, *self.afterwards.row
 
 
 def check_drift(week: date, live: LiveModel, evidence: Moments) -> DriftCheck:
-    fresh, n, parameters = fit_ridge(evidence), int(evidence.n), len(evidence.mean)
+    n = int(evidence.n)
+    fresh = LiveModel(live.version + 1, float(n), fit_ridge(evidence))
+    live_rmse, fresh_rmse = (evaluate(model.fit, evidence).rmse for model in (live, fresh))
     # A fit flatters its own rows. Akaike's final prediction error is what to expect on new ones.
-    fresh_rmse = evaluate(fresh, evidence).rmse * ((n + parameters) / (n - parameters)) ** 0.5
-    check = DriftCheck(week, n, evaluate(live.fit, evidence).rmse, fresh_rmse, live)
-    return replace(check, afterwards=LiveModel(live.version + 1, fresh)) if check.drifted else check
+    expected_rmse = fresh_rmse * math.sqrt((n + _PARAMETERS) / (n - _PARAMETERS))
+    gap_by_chance = _PARAMETERS * (1 / n + 1 / live.n_fitted) * fresh_rmse**2
+    suspect = live_rmse > (1 + DRIFT_TOLERANCE) * expected_rmse
+    drifted = suspect and live_rmse**2 - fresh_rmse**2 > SIGNIFICANCE * gap_by_chance
+    return DriftCheck(week, n, live_rmse, fresh_rmse, suspect, drifted, fresh if drifted else live)
 
 
 def stream_drift_retraining(
@@ -90,7 +106,7 @@ def stream_drift_retraining(
     Only records inside the valid ranges are learned from. Every check and the model after it are kept in ``checks``.
     """
     folder = output_folder(spark, output_dir)
-    first = LiveModel(0, saved_model(spark, data_dir).to_fit(FEATURES))
+    first = LiveModel(0, math.inf, saved_model(spark, data_dir).to_fit(FEATURES))
     arrivals = _records_and_requests(spark, data_dir)
     live_table = VersionedTable(spark, f"{folder}/live_model", _LIVE_SCHEMA)
     evidence_table = VersionedTable(spark, f"{folder}/evidence", MOMENTS_SCHEMA)
@@ -100,13 +116,15 @@ def stream_drift_retraining(
     def process(batch: DataFrame, number: int) -> None:
         rows = stage(batch)
         stored = live_table.before(number).first()
-        opening = live = LiveModel(stored[0], Fit(np.array(stored[1]), stored[2])) if stored else first
+        opening = live = LiveModel.from_row(stored) if stored else first
         evidence, checks = moments_from_table(evidence_table.before(number)), []
         for week, graded in sorted(moments_by(rows, [*FEATURES, LABEL], "week").items()):
             evidence = pool([evidence, graded])
             if evidence.n >= MIN_EVIDENCE:
-                checks.append(check_drift(week, live, evidence))
-                live, evidence = checks[-1].afterwards, None
+                checks.append(check := check_drift(week, live, evidence))
+                live = check.afterwards
+                if check.drifted or not check.suspect:
+                    evidence = None
         forecasts.write(_answer(rows, opening, checks), number, partition_by=OUTCOME)
         check_table.write(small_table(spark, (check.row for check in checks), _CHECKS_SCHEMA).coalesce(1), number)
         evidence_table.write(moments_to_table(spark, evidence), number)

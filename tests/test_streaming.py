@@ -139,6 +139,10 @@ def test_forecasts_switch_to_a_new_model_only_after_drift(spark, tmp_path):
     assert [row.model_version for row in by_week] == [0, *[settled] * 3, *[settled + 1] * 3]
 
 
+def test_noise_alone_does_not_keep_replacing_the_model(spark, medium_dir):
+    assert max(row.model_version for row in stream_drift_retraining(spark, medium_dir).collect()) <= 2
+
+
 def test_without_evidence_the_saved_model_answers(spark, tmp_path):
     data_dir = school.write_tables(tmp_path, {"score_requests": school.awkward_tables()["score_requests"]})
     expected = f"SELECT request_id, 0 AS model_version, prediction, bad_field FROM ({SCORE_REQUEST_BATCH})"
