@@ -93,6 +93,8 @@ def clean(df: DataFrame, label: str, anchor: str, top: int, keep: Sequence[str]
 
     The rows are shuffled once, to find the copies. Everything after that is a scan of the staged result.
     """
+    if unusable := [name for name in (label, anchor) if name not in df.columns or dict(df.dtypes)[name] == "string"]:
+        raise ValueError(f"cleaning needs numbers in the columns {unusable}")
     measures = numeric_columns(df, exclude=(label, original_of(label)))
     kept = [name for name in df.columns if keep is None or name in (*keep, *measures, label, anchor)]
     marked = df.selectExpr("*", f"{first_name_where(missing_cells(df.dtypes))} AS {_FIRST_MISSING}")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -67,18 +68,23 @@ def repeated_holdouts(
 
     Rows are grouped by the set of runs that test them, so each row is summarised once and not once per run.
     """
-    runs = list(runs)
     holdouts = {}
-    for start in range(0, len(runs), _RUNS_PER_PASS):
-        bits = {run: 1 << place for place, run in enumerate(runs[start : start + _RUNS_PER_PASS])}
-        tested_in = " + ".join(f"IF({held_out(SEED * run, key)}, {bit}, 0)" for run, bit in bits.items())
-        groups = sorted(moments_by(df, [*features, label], tested_in).items())
-        for run, bit in bits.items():
-            train = pool(moments for tested, moments in groups if not tested & bit)
-            holdouts[run] = Holdout(train, pool(moments for tested, moments in groups if tested & bit), penalty)
+    for some_runs in batched(runs, _RUNS_PER_PASS):
+        sides = _side_moments(df, [*features, label], [held_out(SEED * run, key) for run in some_runs])
+        holdouts |= {run: Holdout(train, test, penalty) for run, (train, test) in zip(some_runs, sides)}
     return holdouts
 
 
+def _side_moments(
+    df: DataFrame, columns: Sequence[str], tests: Sequence[str]
+) -> list[tuple[Moments | None, Moments | None]]:
+    """For each condition, the moments of the rows that fail it and of those that meet it."""
+    places = range(len(tests))
+    bits = " + ".join(f"IF({test}, {1 << place}, 0)" for place, test in enumerate(tests))
+    sides = moments_by(df, columns, bits, lambda met: [2 * place + (met >> place & 1) for place in places])
+    return [(sides.get(2 * place), sides.get(2 * place + 1)) for place in places]
+
+
 def leave_one_out(groups: Mapping[Any, Moments], penalty: float = PENALTY) -> dict[Any, Holdout]:
     """Test each group with a model of all the others."""
     keys = sorted(groups)

@@ -10,7 +10,7 @@ large offset in a column costs no precision.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, starmap
 from typing import Any
 
 import numpy as np
@@ -87,12 +87,25 @@ def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return pool(moments_by(df, columns, "0").values())
 
 
-def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[Any, Moments]:
-    """``table_moments`` for each value of the expression ``group``, which must have few: terms, classes, folds."""
+def moments_by(
+    df: DataFrame, columns: Sequence[str], group: str, counts_for: Callable[[Any], Iterable] = lambda value: (value,)
+) -> dict[Any, Moments]:
+    """``table_moments`` for each value of the expression ``group``, which must have few: terms, classes, folds.
+
+    Results may overlap: ``counts_for`` gives the keys, of the value's own type, of all that its rows belong to.
+    """
     rows = _grouped_rows(df, columns, group)
     schema = _grouped_schema(rows, MOMENTS_SCHEMA)
+
+    def distribute(values: pa.Array, moments: Moments) -> tuple[pa.Array, Moments]:
+        places, keys = zip(*((i, key) for i, value in enumerate(values.to_pylist()) for key in counts_for(value)))
+        return pa.array(keys, values.type), moments[list(places)]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return starmap(_to_batch, _fold(starmap(distribute, _summarise(batches))))
+
     # Rebalancing splits a group that very many tasks report on, so no one task has to pool all their summaries.
-    pooled = rows.mapInArrow(_summarise_rows, schema).hint("rebalance", "_group").mapInArrow(_pool_summaries, schema)
+    pooled = rows.mapInArrow(summarise, schema).hint("rebalance", "_group").mapInArrow(_pool_summaries, schema)
     parts: dict[Any, list[Moments]] = {}
     for key, *fields in collect_summary(pooled):
         parts.setdefault(key, []).append(_from_row(*fields))
@@ -108,12 +121,15 @@ def map_group_moments(
 ) -> DataFrame:
     """One row per ``key``, for any number of keys. ``function`` turns a stack of moments into the ``schema``."""
     rows = colocate(_grouped_rows(df, columns, quote(key)), ["_group"]).sortWithinPartitions("_group")
-    summaries = rows.mapInArrow(_summarise_rows, _grouped_schema(rows, MOMENTS_SCHEMA))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return starmap(_to_batch, _summarise(batches))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, moments in _fold(map(_from_batch, batches)):
             yield pa.record_batch({"_group": keys, **function(moments)})
 
+    summaries = rows.mapInArrow(summarise, _grouped_schema(rows, MOMENTS_SCHEMA))
     together = summaries.repartition("_group").sortWithinPartitions("_group")
     return together.mapInArrow(finish, _grouped_schema(rows, schema)).withColumnRenamed("_group", key)
 
@@ -136,12 +152,12 @@ def _grouped_schema(rows: DataFrame, fields: str) -> str:
     return f"_group {dict(rows.dtypes)['_group']}, {fields}"
 
 
-def _summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_to_batch(*groups) for groups in _fold(map(_summarise_chunk, batched(batches, _BATCHES_PER_CHUNK))))
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Moments]]:
+    return _fold(map(_summarise_chunk, batched(batches, _BATCHES_PER_CHUNK)))
 
 
 def _pool_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_to_batch(*groups) for groups in _fold(map(_from_batch, batches)))
+    return starmap(_to_batch, _fold(map(_from_batch, batches)))
 
 
 def _fold(parts: Iterable[tuple[pa.Array, Moments]]) -> Iterator[tuple[pa.Array, Moments]]:

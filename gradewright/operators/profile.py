@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradewright.frames import aggregate, aggregate_columns, collect_summary, finite_columns, small_table
 from gradewright.functions import statistics
 from gradewright.functions.rows import is_complete, missing_cells, row_hash
-from gradewright.functions.sql import any_of, literal, names_where, quote
+from gradewright.functions.sql import any_of, array_of, literal, names_where, quote
 from gradewright.operators.quantiles import column_quantiles
 from gradewright.operators.skew import colocate
 from gradewright.session import run_together
@@ -18,6 +18,9 @@ WHOLE_ROW = "*"
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 _SKETCH_BITS = 14
 
+# Sketches are merged in two steps, as those of a million tasks would be too much for one.
+_SKETCHES_PER_MERGE = 1000
+
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Every column's type and number of nulls. NaN counts as a value here."""
@@ -64,13 +67,18 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
     hashes = df.selectExpr(
         *(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quote, df.columns)),
         f"{row_hash(df.columns, seed=0)} AS {quote(WHOLE_ROW)}",
+        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _branch",
     )
 
-    def counts(column: str) -> dict[str, str]:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({quote(column)}, {_SKETCH_BITS}))"
-        return {"n_values": f"count({quote(column)})", "n_distinct": f"least({estimate}, count({quote(column)}))"}
+    def sketch(column: str) -> dict[str, str]:
+        return {"n": f"count({quote(column)})", "sketch": f"hll_sketch_agg({quote(column)}, {_SKETCH_BITS})"}
 
-    return aggregate_columns(hashes, hashes.columns, counts)
+    names = [*df.columns, WHOLE_ROW]
+    zeros = small_table(df.sparkSession, [(name, 0) for name in names], "column_name string, n bigint").coalesce(1)
+    branches = aggregate_columns(hashes, names, sketch, by=["_branch"]).unionByName(zeros, allowMissingColumns=True)
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n))"
+    merged = aggregate(branches, ["column_name"], n_values="sum(n)", n_distinct=estimate).coalesce(1)
+    return merged.sortWithinPartitions(F.expr(f"array_position({array_of(map(literal, names))}, column_name)"))
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +137,7 @@ def describe(df: DataFrame, columns: Sequence[str], rank_error: float = 1e-4, pl
 
 
 def five_number_summaries(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], rank_error: float = 1e-3
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], rank_error: float = 0.005
 ) -> DataFrame:
     """Exact size and range, and sketched quartiles, of each column's finite values in every group that has some."""
 

@@ -37,13 +37,19 @@ _COMMON_LAYOUT = {
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts in automatically chosen equal bins for study hours, attendance and exam score."""
+    """Counts in automatically chosen equal bins for study hours, attendance and exam score.
+
+    Returns a row per feature and bin, empty bins included, over all finite values of the raw records.
+    """
     records = read_records(spark, data_dir)
     return histogram(records, choose_bins(records, HISTOGRAM_COLUMNS))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact Gaussian density curves, also scaled to lie over the histograms."""
+    """Exact Gaussian density curves, also scaled to lie over the histograms.
+
+    Returns 200 points from each feature's minimum to its maximum. ``scaled`` is in rows per bin.
+    """
     records = read_records(spark, data_dir)
     curves, bins = run_together(
         spark, lambda: density(records, HISTOGRAM_COLUMNS), lambda: choose_bins(records, HISTOGRAM_COLUMNS)
@@ -52,32 +58,50 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density of the minutes online, which have too many different values to weigh one by one."""
+    """The density of the minutes online, which have too many different values to weigh one by one.
+
+    Returns 200 points from the minimum to the maximum, each off by far less than 1% of the curve's peak.
+    """
     return density(read_records(spark, data_dir), ["platform_minutes"], exact=False).drop("feature")
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the four scatter plots, with a count in place of overplotting."""
+    """The points of the four scatter plots, with a count in place of overplotting.
+
+    Returns a row per plot and distinct point. For continuous columns ``scatter_grid`` is much smaller.
+    """
     return point_counts(read_records(spark, data_dir), SCATTER_PAIRS)
 
 
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four scatter plots as grids of counts, which stay the same size however many records there are."""
+    """The four scatter plots as grids of counts, which stay the same size however many records there are.
+
+    Returns a row per non-empty cell of a 50 by 50 grid, with the mean position of its records.
+    """
     return grid_counts(read_records(spark, data_dir), SCATTER_PAIRS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and whiskers of four features for each grade."""
+    """Quartiles and whiskers of four features for each grade.
+
+    Quartiles are exact and interpolated. Whiskers end at the last value within 1.5 interquartile ranges of the box.
+    """
     return box_plots(read_records(spark, data_dir), BOX_COLUMNS, LABEL).boxes
 
 
 def box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values beyond the whiskers of each grade's boxes, and how often they occur."""
+    """The values beyond the whiskers of each grade's boxes, and how often they occur.
+
+    Returns a row per feature, grade and distinct value: the dots that go with ``box_stats``.
+    """
     return box_plots(read_records(spark, data_dir), BOX_COLUMNS, LABEL).fliers
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson matrix behind the heatmap, each pair over the rows in which both are finite."""
+    """The Pearson matrix behind the heatmap, each pair over the rows in which both are finite.
+
+    Returns a row per ordered pair of six features and the grade. ``r`` is null where a column is constant.
+    """
     return all_correlations(read_records(spark, data_dir), HEATMAP_COLUMNS)
 
 
@@ -121,7 +145,10 @@ def _in_common_layout(kind: str, table: DataFrame) -> DataFrame:
 
 
 def build_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole exploration job: clean the records, export the charted columns and build every chart from them."""
+    """The whole exploration job: clean the records, export the charted columns and build every chart from them.
+
+    Returns what ``explore`` does. A series that is named by two things joins them with a tilde.
+    """
     folder = output_folder(spark, output_dir)
     with scratch_scope():
         write_csv(clean_records(spark, data_dir, keep=()).select(*HEATMAP_COLUMNS), f"{folder}/chart_input")

@@ -13,46 +13,71 @@ from gradewright.sources.tables import read_records, read_table, write_table
 
 
 def distinct_complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record without a null or NaN, once."""
+    """Each record without a null or NaN, once.
+
+    The first step of cleaning. Infinities and empty text are values, and different rows with one id all stay.
+    """
     return distinct_rows(drop_missing(read_records(spark, data_dir)))
 
 
 def label_coding_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the grade of the distinct, complete records falls as the exam score rises."""
+    """Whether the grade of the distinct, complete records falls as the exam score rises.
+
+    Returns one row with the correlation, whether it is below -0.5, and what it would be after a reversal.
+    """
     return check_coding(distinct_rows(drop_missing(read_records(spark, data_dir)), [ANCHOR, LABEL]), LABEL, ANCHOR)
 
 
 def repair_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a reverse-coded grade the right way up, keeping the original beside it."""
+    """Turn a reverse-coded grade the right way up, keeping the original beside it.
+
+    Returns every record, judged by all rows that have both a grade and an exam score. If the grade is not reversed it
+    stays as it is, and the original is null.
+    """
     return repair_coding(read_records(spark, data_dir).select("record_id", ANCHOR, LABEL), LABEL, ANCHOR, HIGHEST_GRADE)
 
 
 def filter_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events whose value lies inside its exact fences: outlier removal on a table that is not about students."""
+    """The events whose value lies inside its exact fences: outlier removal on a table that is not about students.
+
+    Events without a finite value are dropped; repeated events stay.
+    """
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "event_type", "value")
     return remove_outliers(events, "value")
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles, fences and rows lost at each step of removing outliers measure by measure."""
+    """The quartiles, fences and rows lost at each step of removing outliers measure by measure.
+
+    Returns a row per measure, starting from the distinct, complete records. It shows which fence costs the most rows.
+    """
     with scratch_scope():
         return clean_grades(drop_missing(read_records(spark, data_dir)), keep=()).steps()
 
 
 def clean_records_exact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the clean table. Its quartiles are exact, so every rerun on any cluster keeps the same rows."""
+    """Write the clean table. Its quartiles are exact, so every rerun on any cluster keeps the same rows.
+
+    Returns the rows stored in ``clean``: distinct, complete, with the grade repaired, and inside all fences.
+    """
     with scratch_scope():
         return write_table(clean_records(spark, data_dir), f"{output_folder(spark, output_dir)}/clean")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows are lost as copies, as incomplete and as outliers."""
+    """How many rows are lost as copies, as incomplete and as outliers.
+
+    Returns a row per stage with the rows before and after it, and the percentage of the former that it removes.
+    """
     with scratch_scope():
         return clean_grades(read_records(spark, data_dir), keep=()).funnel()
 
 
 def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every row that cleaning drops, and say for each record why and how often."""
+    """Quarantine every row that cleaning drops, and say for each record why and how often.
+
+    Returns a row per ``record_id``, reason and column at fault. The whole rows go to ``rejected``.
+    """
     with scratch_scope():
         rejected = clean_grades(read_records(spark, data_dir)).rejected()
         quarantined = write_table(rejected, f"{output_folder(spark, output_dir)}/rejected")
@@ -60,7 +85,11 @@ def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def trim_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove outliers until fresh fences exclude nothing, write what remains, and report each repetition."""
+    """Remove outliers until fresh fences exclude nothing, write what remains, and report each repetition.
+
+    Unlike in cleaning, all measures are fenced at once. Returns a row per repetition; the last removes nothing or
+    everything. The remaining rows go to ``trimmed``.
+    """
     with scratch_scope():
         usable = stage(distinct_rows(drop_missing(read_records(spark, data_dir), infinite_too=True)))
         remaining, losses = trim_repeatedly(usable, MEASURES)

@@ -25,7 +25,10 @@ FEATURES_PER_COURSE = 3
 
 
 def course_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every course in the records or the catalogue, how many rows are copies, incomplete or usable."""
+    """For every course in the records or the catalogue, how many rows are copies, incomplete or usable.
+
+    Records without a course form a row of their own, and a listed course without records has zeros.
+    """
     records = read_records(spark, data_dir)
     different = count_copies(records.selectExpr("*", f"{is_complete(records.dtypes)} AS usable"), [*COURSE, "usable"])
     listed = read_table(spark, data_dir, "courses").selectExpr("course_id", "true AS is_listed")
@@ -41,7 +44,11 @@ def course_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_label_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair the grade's direction in each course by itself; store the decisions and the repaired records."""
+    """Repair the grade's direction in each course by itself; store the decisions and the repaired records.
+
+    Courses do not all code it the same way, so one verdict for the whole table turns some of them the wrong way up.
+    Returns every record with its course's correlation and verdict.
+    """
     folder = output_folder(spark, output_dir)
     records = read_records(spark, data_dir)
     codings = group_codings(records, COURSE, LABEL, ANCHOR).withColumnRenamed("r", "course_r")
@@ -52,36 +59,54 @@ def course_label_repair(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def course_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove outliers feature by feature, judging each distinct, complete record by its own course's fences."""
+    """Remove outliers feature by feature, judging each distinct, complete record by its own course's fences.
+
+    What is usual in a hard course may be an outlier in the whole table. Returns the records that stay.
+    """
     records = read_records(spark, data_dir)
     usable = distinct_rows(drop_missing(records, infinite_too=True), ["record_id", *COURSE, *FEATURES, LABEL])
     return remove_group_outliers(usable, COURSE, FEATURES, census=records)
 
 
 def course_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results as z-scores within their course and term, so that easy and hard courses compare."""
+    """Results as z-scores within their course and term, so that easy and hard courses compare.
+
+    Returns every record. A z-score is null if its value is not finite or is the only one in its group.
+    """
     keys = [*COURSE, "term"]
     results = read_records(spark, data_dir).select("record_id", *keys, *RESULTS)
     return standardise_within(results, keys, RESULTS).drop(*RESULTS)
 
 
 def course_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In every course, up to three measures that correlate most with the grade."""
+    """In every course, up to three measures that correlate most with the grade.
+
+    Only correlations above 0.1 in magnitude count, so a course may have fewer rows or none.
+    """
     return top_features_within(_in_a_course(spark, data_dir), COURSE, MEASURES, LABEL, FEATURES_PER_COURSE)
 
 
 def course_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the courses whose most frequent grade is more than three times as frequent as their rarest."""
+    """Flag the courses whose most frequent grade is more than three times as frequent as their rarest.
+
+    Returns a row per course that has a grade. Grades that a course never gives play no role.
+    """
     return imbalance(class_counts(read_records(spark, data_dir), LABEL, COURSE), COURSE)
 
 
 def course_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-number summaries of the continuous measures in every course, with sketched quartiles."""
+    """Five-number summaries of the continuous measures in every course, with sketched quartiles.
+
+    Returns a row per course and measure that has a finite value. A quartile may be off by 0.5% of the ranks.
+    """
     return five_number_summaries(_in_a_course(spark, data_dir), [*RESULTS, "platform_minutes"], COURSE)
 
 
 def course_ridge_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a grade model for every course and save them all as one table."""
+    """Fit a grade model for every course and save them all as one table.
+
+    Returns ``course_models``: a row per course with its coefficients in the features' own units and its own RMSE.
+    """
     models = fit_ridge_per_key(_in_a_course(spark, data_dir), "course_id", FEATURES, LABEL)
     return write_table(models, f"{output_folder(spark, output_dir)}/course_models")
 

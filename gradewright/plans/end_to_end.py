@@ -28,7 +28,10 @@ log = logging.getLogger(__name__)
 
 
 def records_to_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the records, train ten models on them and answer all requests with the first, resuming after a stop."""
+    """Clean the records, train ten models on them and answer all requests with the first, resuming after a stop.
+
+    Returns a row per request with its forecast on the repaired scale, or else its first bad field.
+    """
     folder = output_folder(spark, output_dir)
     prepared, models, answered = (f"{folder}/{name}" for name in ("prepared", "models", "answered"))
     _run_once(spark, prepared, lambda: _prepare(spark, data_dir, prepared))

@@ -30,12 +30,18 @@ def selection_summary(ranking: DataFrame) -> DataFrame:
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten measures of the raw records that correlate most strongly with the grade."""
+    """The ten measures of the raw records that correlate most strongly with the grade.
+
+    Returns them in order of magnitude with the signed ``r``, which is 0 for a constant measure.
+    """
     return strongest(rank_features(read_records(spark, data_dir), MEASURES, LABEL))
 
 
 def select_clean_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """After cleaning, rank all measures by their correlation with the grade and mark those above 0.1."""
+    """After cleaning, rank all measures by their correlation with the grade and mark those above 0.1.
+
+    Returns a row per measure, strongest first. The report ``selected_features`` says how many are marked.
+    """
     with scratch_scope():
         ranking = rank_features(clean_records(spark, data_dir, keep=()), MEASURES, LABEL)
     write_report(selection_summary(ranking), output_folder(spark, output_dir), "selected_features")
@@ -43,12 +49,19 @@ def select_clean_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank correlations with the grade: a check on the ranking that outliers cannot distort."""
+    """Rank correlations with the grade: a check on the ranking that outliers cannot distort.
+
+    Returns a row per measure, over the records in which it and the grade are finite.
+    """
     return rank_correlations(read_records(spark, data_dir), MEASURES, LABEL)
 
 
 def selected_feature_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the grade on the z-scores of just the selected measures, and save that model with its scaler."""
+    """Fit the grade on the z-scores of just the selected measures, and save that model with its scaler.
+
+    A measure is selected if its correlation with the cleaned grade is above 0.1 in magnitude. Returns a row per
+    coefficient and one for the intercept.
+    """
     schema = "feature string, coefficient double"
     with scratch_scope():
         moments = table_moments(clean_records(spark, data_dir, keep=()), [*MEASURES, LABEL])
@@ -65,7 +78,10 @@ def selected_feature_fit(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature list greedily, adding the measure that lowers the error most until none helps."""
+    """Build the feature list greedily, adding the measure that lowers the error most until none helps.
+
+    Returns a row per added measure with the RMSE after it. A gain of 0.01% or less does not count as help.
+    """
     moments = table_moments(read_records(spark, data_dir), [*MEASURES, LABEL])
     steps = [] if moments is None else select_forward(moments)
     rows = [(step, MEASURES[place], rmse) for step, (place, rmse) in enumerate(steps, start=1)]
@@ -73,7 +89,11 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last term from the earlier ones without each feature in turn, to show what it adds."""
+    """Predict the last term from the earlier ones without each feature in turn, to show what it adds.
+
+    Returns a row per feature left out and one named ``none``. The row without the exam score tells how well grades
+    can be forecast before the exam.
+    """
     holdouts = walk_forward(term_moments(spark, data_dir))
     rows = []
     for left_out in ("none", *FEATURES) if holdouts else ():

@@ -29,19 +29,28 @@ def ridge_coefficients(spark: SparkSession, moments: Moments | None, n_rows: int
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge regression of the grade on the seven features, in their own units."""
+    """The ridge regression of the grade on the seven features, in their own units.
+
+    Returns a row per coefficient and one for the intercept, or nothing if no record is usable.
+    """
     return ridge_coefficients(spark, table_moments(read_records(spark, data_dir), [*FEATURES, LABEL]))
 
 
 def class_weighted_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge regression with rows weighted so that every grade counts equally."""
+    """The ridge regression with rows weighted so that every grade counts equally.
+
+    Rare grades then pull on the model as much as common ones. The result has the layout of ``ridge_fit``.
+    """
     grades = moments_by(read_records(spark, data_dir), [*FEATURES, LABEL], LABEL).values()
     balanced = pool(grade.with_unit_weight() for grade in grades)
     return ridge_coefficients(spark, balanced, n_rows=sum(int(grade.n) for grade in grades))
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the twelve standardised measures under a half L1, half L2 penalty, which drops the useless ones."""
+    """Weights of the twelve standardised measures under a half L1, half L2 penalty, which drops the useless ones.
+
+    Returns a row per measure, exactly 0 for those that drop out, and one for the intercept.
+    """
     moments = table_moments(read_records(spark, data_dir), [*MEASURES, LABEL])
     rows = []
     if moments is not None:
@@ -51,12 +60,18 @@ def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw from the distinct, complete records equally many of every grade."""
+    """Draw from the distinct, complete records equally many of every grade.
+
+    The rarest grade is kept whole. The draw depends only on the rows' values, so every rerun makes the same.
+    """
     return undersample(distinct_rows(drop_missing(read_records(spark, data_dir))), LABEL)
 
 
 def grade_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the grade as a category from all terms but the last, save the classifier, and predict the last term."""
+    """Learn the grade as a category from all terms but the last, save the classifier, and predict the last term.
+
+    Returns each usable record of the last term with its most likely grade and that grade's probability.
+    """
     holdouts = walk_forward(term_moments(spark, data_dir))
     if not holdouts:
         return small_table(spark, [], f"record_id bigint, {LABEL} int, predicted_grade int, probability double")

@@ -7,13 +7,11 @@ from gradewright.functions import statistics
 from gradewright.functions.numbers import clamp
 from gradewright.operators import forms
 from gradewright.operators.asof import asof_join
-from gradewright.operators.columns import snake_case_columns
 from gradewright.operators.outliers import independent_fences
 from gradewright.operators.scoring import LinearModel, predict_with_all
-from gradewright.plans.inputs import LIVE_RUN, saved_model, saved_models
+from gradewright.plans.inputs import LIVE_RUN, read_input, saved_model, saved_models
 from gradewright.schema import FEATURES, HIGHEST_GRADE, LABEL, LOWEST_GRADE
 from gradewright.sources import filesystem
-from gradewright.sources.csv_files import read_csv_text
 from gradewright.sources.models import ModelStore
 from gradewright.sources.quarantine import OUTCOME, write_with_quarantine
 from gradewright.sources.scratch import output_folder
@@ -43,9 +41,8 @@ def forecast(
         model = saved_model(spark, model_dir, run)
     else:
         model = ModelStore(spark, model_dir).load_model(run)
-    raw = read_csv_text(spark, requests_path) if input_format == "csv" else spark.read.load(requests_path, input_format)
-    requests = with_expressions(snake_case_columns(raw), {"request_id": "bigint(request_id)"})
-    answers = forecast_grades(requests, model).distinct()
+    requests = read_input(spark, requests_path, input_format, infer_types=False)
+    answers = forecast_grades(with_expressions(requests, {"request_id": "bigint(request_id)"}), model).distinct()
     write_with_quarantine(answers, f"{output_dir}/forecasts", forms.IS_VALID)
     return read_answers(spark, output_dir)
 
@@ -57,30 +54,45 @@ def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def score_request_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole forecast job: check each request, and grade it by the live model or name its first bad field."""
+    """The whole forecast job: check each request, and grade it by the live model or name its first bad field.
+
+    Returns a row per request. A forecast lies between 0 and 3 and has two decimal places.
+    """
     return forecast(spark, table_path(data_dir, "score_requests"), data_dir, output_folder(spark, output_dir))
 
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each field of the form, how often it is valid, blank or malformed."""
+    """For each field of the form, how often it is valid, blank or malformed.
+
+    Every field is checked on its own, which shows where the form needs a better hint or a stricter input.
+    """
     return forms.field_errors(read_table(spark, data_dir, "score_requests"), FEATURES, "request_id")
 
 
 def ensemble_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each valid request by the mean of all saved runs, and show how much they disagree."""
+    """Forecast each valid request by the mean of all saved runs, and show how much they disagree.
+
+    Only the mean is clamped to the scale of grades; the lowest, highest and spread are those of raw predictions.
+    """
     requests = _valid_requests(spark, data_dir).select("request_id", *FEATURES).distinct()
     predicted = predict_with_all(requests, list(saved_models(spark, data_dir).values()))
     return with_expressions(predicted, {"prediction": _ON_THE_SCALE}).drop(*FEATURES)
 
 
 def requests_outside_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of valid requests that would be outliers among the records, where the model extrapolates."""
+    """The entries of valid requests that would be outliers among the records, where the model extrapolates.
+
+    Returns a row per request and such entry, with the fences of that feature over all raw records.
+    """
     fences = independent_fences(read_records(spark, data_dir), FEATURES)
     return forms.outside_fences(_valid_requests(spark, data_dir), fences, "request_id").distinct()
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per term, compare each recorded grade with the last forecast that its student got for the course before it."""
+    """Per term, compare each recorded grade with the last forecast that its student got for the course before it.
+
+    Returns how many records there are, how many had a valid request, and the bias and RMSE of those forecasts.
+    """
     keys = ["student_id", "course_id"]
     records = read_records(spark, data_dir).select("record_id", *keys, "term", "recorded_at", LABEL).dropna()
     requests = read_table(spark, data_dir, "score_requests").dropna(subset=keys)

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.operators.cleaning import Cleaning, clean
+from gradewright.operators.columns import snake_case_columns
 from gradewright.operators.duplicates import drop_missing
 from gradewright.operators.moments import Moments, moments_by
 from gradewright.operators.scaling import Scaler, collect_scaler, scaler_for
 from gradewright.operators.scoring import LinearModel
 from gradewright.schema import ANCHOR, FEATURES, HIGHEST_GRADE, LABEL
 from gradewright.session import run_together
+from gradewright.sources.csv_files import read_csv
 from gradewright.sources.models import collect_models, unpack_models
 from gradewright.sources.tables import read_records, read_table
 
@@ -18,6 +20,16 @@ from gradewright.sources.tables import read_records, read_table
 LIVE_RUN = 1
 
 
+def read_input(spark: SparkSession, path: str, input_format: str, infer_types: bool = True) -> DataFrame:
+    """A table in any of Spark's formats, with headers such as ``ExamScore`` read as ``exam_score``.
+
+    ``csv`` has one record per line, so large files are split; ``multiline-csv`` may have line breaks in its text.
+    """
+    if input_format in ("csv", "multiline-csv"):
+        return snake_case_columns(read_csv(spark, path, infer_types=infer_types, multi_line=input_format != "csv"))
+    return snake_case_columns(spark.read.load(path, input_format))
+
+
 def clean_grades(records: DataFrame, keep: Sequence[str] | None = None) -> Cleaning:
     """``clean`` with the grade as label and the exam score as its anchor."""
     return clean(records, LABEL, ANCHOR, HIGHEST_GRADE, keep)

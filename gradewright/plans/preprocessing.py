@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.frames import collect_summary, select_columns, small_table
 from gradewright.operators.cleaning import Cleaning
-from gradewright.operators.columns import numeric_columns, preview, snake_case_columns
+from gradewright.operators.columns import numeric_columns, preview
 from gradewright.operators.correlation import rank_features
 from gradewright.operators.duplicates import duplicate_counts
 from gradewright.operators.labels import class_report, original_of
 from gradewright.operators.profile import describe, missing_counts
 from gradewright.operators.scaling import standardise, z_name
 from gradewright.plans.features import selection_summary, strongest
-from gradewright.plans.inputs import clean_grades
+from gradewright.plans.inputs import clean_grades, read_input
 from gradewright.schema import LABEL
 from gradewright.session import run_together
 from gradewright.sources.csv_files import read_csv, write_csv
@@ -31,11 +31,10 @@ ZSCORED_EXPORT = "zscored_csv"
 def preprocess(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
     """Clean and standardise a table, replace the exports and reports in ``output_dir``, and return the z-scored rows.
 
-    The table needs a final grade and an exam score; every other int or double column counts as a measure. A CSV
-    input has its types inferred, and headers such as ``ExamScore`` are read as ``exam_score``.
+    The table needs a final grade and an exam score; every other int or double column counts as a measure.
+    The formats ``csv`` and ``multiline-csv`` have their types inferred.
     """
-    raw = read_csv(spark, input_path) if input_format == "csv" else spark.read.load(input_path, input_format)
-    records = snake_case_columns(raw)
+    records = read_input(spark, input_path, input_format)
     cleaning, _ = run_together(
         spark,
         lambda: clean_grades(records),
@@ -90,12 +89,18 @@ def _report_description(cleaning: Cleaning, output_dir: str) -> None:
 
 
 def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole preprocessing job: profile, clean, repair the grade, remove outliers, standardise, rank and export."""
+    """The whole preprocessing job: profile, clean, repair the grade, remove outliers, standardise, rank and export.
+
+    Returns the clean rows with a z-score for every numeric column. See ``preprocess``.
+    """
     return preprocess(spark, table_path(data_dir, "student_records"), output_folder(spark, output_dir))
 
 
 def export_records_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all records as CSV that spreadsheets open, and return what reads back from it."""
+    """Export all records as CSV that spreadsheets open, and return what reads back from it.
+
+    Every value comes back unchanged, except that empty text becomes null.
+    """
     records = read_records(spark, data_dir)
     return read_csv(spark, _export_records(records, output_dir), records.schema)
 

@@ -19,33 +19,52 @@ QUICK_RANK_ERROR = 0.01
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column's type and number of nulls."""
+    """Every column's type and number of nulls.
+
+    Returns a row per column, even for an empty table. NaN and empty text count as values.
+    """
     return profile.missing_counts(read_records(spark, data_dir))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which combinations of null or NaN columns cost how many rows when incomplete rows are dropped."""
+    """Which combinations of null or NaN columns cost how many rows when incomplete rows are dropped.
+
+    Returns a row per combination that occurs, with its share of the table. Complete rows have the empty combination.
+    """
     return profile.missing_combinations(read_records(spark, data_dir))
 
 
 def missingness_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the rows dropped as incomplete differ from those kept, in which case dropping them skews every result."""
+    """Whether the rows dropped as incomplete differ from those kept, in which case dropping them skews every result.
+
+    Returns a row per numeric column with both means, and their difference in deviations of the kept rows.
+    """
     records = read_records(spark, data_dir)
     return profile.incomplete_row_shifts(records, numeric_columns(records))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows there are, how many differ, and how many are surplus copies."""
+    """How many rows there are, how many differ, and how many are surplus copies.
+
+    Returns one row. Rows that share a ``record_id`` but differ anywhere else, if only in letter case, are not copies.
+    """
     return duplicate_counts(count_copies(read_records(spark, data_dir), keep=()))
 
 
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that come in several versions, all of which survive deduplication, and where they disagree."""
+    """The records that come in several versions, all of which survive deduplication, and where they disagree.
+
+    Returns a row per such ``record_id``, with its number of versions and the names of the columns that differ.
+    """
     return conflicts(read_records(spark, data_dir), "record_id")
 
 
 def domain_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the values outside the ranges of hours, percents, codes and grades, and quarantine their rows."""
+    """Count the values outside the ranges of hours, percents, codes and grades, and quarantine their rows.
+
+    Returns a row per checked column. The offending rows go to ``out_of_range``, with the names of the columns at
+    fault.
+    """
     records = read_records(spark, data_dir)
     quarantine = f"{output_folder(spark, output_dir)}/out_of_range"
     counts, _ = run_together(
@@ -57,13 +76,20 @@ def domain_violations(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean, spread and quartiles of every numeric column, to two places."""
+    """Range, mean, spread and quartiles of every numeric column, to two places.
+
+    Only finite values count. Variance and deviation are those of a sample, and a quartile may be off by a
+    ten-thousandth of the ranks.
+    """
     records = read_records(spark, data_dir)
     return profile.describe(records, numeric_columns(records))
 
 
 def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles of every numeric column, both as observed values and interpolated."""
+    """Exact quartiles of every numeric column, both as observed values and interpolated.
+
+    Returns a row per column and percent, over finite values. The result is the same on every cluster.
+    """
     records = read_records(spark, data_dir)
     rows = [
         (column, round(100 * p), own.n, observed, interpolated)
@@ -74,22 +100,35 @@ def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick outlier fences for every measure, each over the whole table."""
+    """Quick outlier fences for every measure, each over the whole table.
+
+    A look ahead at what cleaning would cut: no row is removed, and a quartile may be off by 1% of the ranks.
+    """
     return fence_table(read_records(spark, data_dir), MEASURES, rank_error=QUICK_RANK_ERROR)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per grade, and whether the largest grade is more than three times the smallest."""
+    """Rows per grade, and whether the largest grade is more than three times the smallest.
+
+    Returns a row per grade as stored, also for grades outside the scale. If they are imbalanced, see
+    ``class_weighted_ridge`` and ``balanced_resample``.
+    """
     return class_report(read_records(spark, data_dir), LABEL)
 
 
 def estimate_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched counts of different values and rows, which expose constants, codes and heavy duplication."""
+    """Sketched counts of different values and rows, which expose constants, codes and heavy duplication.
+
+    Returns a row per column and one named ``*`` for whole rows. The estimates are typically within 1%.
+    """
     return profile.distinct_estimates(read_records(spark, data_dir))
 
 
 def preview_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five records by id, in the columns that cleaning treats as numeric."""
+    """The first five records by id, in the columns that cleaning treats as numeric.
+
+    Ties are broken by the other columns in turn, so the preview is the same every time.
+    """
     records = read_records(spark, data_dir)
     columns = ["record_id", *numeric_columns(records)]
     return preview(select_columns(records, columns), order_by=columns)

@@ -16,38 +16,56 @@ WORST_PER_COURSE = 3
 
 
 def store_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put the saved models into a model store, one folder per run, and load them back."""
+    """Put the saved models into a model store, one folder per run, and load them back.
+
+    Returns a row per run and feature, in each run's own feature order.
+    """
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/models")
     store.save(unpack_models(read_table(spark, data_dir, "saved_models")))
     return store.load()
 
 
 def coefficient_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report how stable each coefficient and the intercept are across the saved runs."""
+    """Report how stable each coefficient and the intercept are across the saved runs.
+
+    Returns their means and population deviations, which also go to the report ``coefficients``.
+    """
     summary = summarise_coefficients(unpack_models(read_table(spark, data_dir, "saved_models")))
     return write_report(summary, output_folder(spark, output_dir), "coefficients")
 
 
 def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's raw prediction for every record; null where a feature is not finite."""
+    """The live model's raw prediction for every record; null where a feature is not finite.
+
+    Predictions are neither clamped nor rounded, and a record needs no grade to get one.
+    """
     predicted = predict(read_records(spark, data_dir), saved_model(spark, data_dir))
     return predicted.select("record_id", LABEL, "prediction")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report RMSE and R² of every saved run on the current records."""
+    """Report RMSE and R² of every saved run on the current records.
+
+    Returns a row per run, which also goes to the report ``metrics``. Errors are taken against the grade as stored.
+    """
     metrics = compare_models(read_records(spark, data_dir), saved_models(spark, data_dir), LABEL)
     return write_report(metrics.drop("bias"), output_folder(spark, output_dir), "metrics")
 
 
 def grade_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each actual grade, how often the live model's prediction is nearest to which grade."""
+    """For each actual grade, how often the live model's prediction is nearest to which grade.
+
+    Returns a row per pair of grades that occurs. The shares of one actual grade add up to 1.
+    """
     predicted = predict_labelled(read_records(spark, data_dir), saved_model(spark, data_dir), LABEL)
     return confusion(predicted, LABEL, LOWEST_GRADE, HIGHEST_GRADE, "predicted_grade")
 
 
 def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three different records per course that the live model explains worst: likely entry errors."""
+    """The three different records per course that the live model explains worst: likely entry errors.
+
+    ``residual`` is the grade minus the raw prediction. Ties go to the smaller ``record_id``.
+    """
     records = read_records(spark, data_dir).where("course_id IS NOT NULL")
     different = distinct_rows(records, ["course_id", "record_id", *FEATURES, LABEL])
     predicted = predict_labelled(different, saved_model(spark, data_dir), LABEL)

@@ -16,13 +16,19 @@ from gradewright.sources.tables import read_records, read_table, write_table
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the mean and sample deviation of every numeric column."""
+    """Fit and store the mean and sample deviation of every numeric column.
+
+    Returns the table ``scaler``, a row per column over its finite values. A constant column gets deviation 1.
+    """
     records = read_records(spark, data_dir)
     return write_table(fit_scales(records, numeric_columns(records)), f"{output_folder(spark, output_dir)}/scaler")
 
 
 def standardise_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append z-scores to the line items, whose numeric columns are found by their type."""
+    """Append z-scores to the line items, whose numeric columns are found by their type.
+
+    Every row stays. A z-score is null where its value is not finite, or if its column has fewer than two values.
+    """
     items = read_table(spark, data_dir, "lineitem")
     return standardise(items, numeric_columns(items))
 
@@ -45,5 +51,8 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each term's features have moved from the saved scaler that forecasts rely on."""
+    """How far each term's features have moved from the saved scaler that forecasts rely on.
+
+    Returns a row per term and feature. A ``mean_shift`` far from 0 or a ``std_ratio`` far from 1 calls for a refit.
+    """
     return drift_from(read_records(spark, data_dir).where("term IS NOT NULL"), saved_scaler(spark, data_dir), ["term"])

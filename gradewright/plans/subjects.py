@@ -21,7 +21,10 @@ def with_subject(records: DataFrame, courses: DataFrame, census: DataFrame | Non
 
 
 def subject_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students and exam results of the distinct, complete records by subject and term, with subtotals and a total."""
+    """Students and exam results of the distinct, complete records by subject and term, with subtotals and a total.
+
+    A subtotal has a null term and the total also a null subject. Students are counted exactly at every level.
+    """
     records = read_records(spark, data_dir)
     complete = distinct_rows(drop_missing(records), ["course_id", "term", "student_id", ANCHOR, LABEL])
     groups = with_subject(complete, read_table(spark, data_dir, "courses"), census=records).rollup("subject", "term")
@@ -38,6 +41,9 @@ def subject_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's bias, RMSE and R² in each subject."""
+    """The live model's bias, RMSE and R² in each subject.
+
+    A positive ``bias`` means that the model predicts a higher number than the stored grade.
+    """
     predicted = predict_labelled(read_records(spark, data_dir), saved_model(spark, data_dir), LABEL)
     return regression_metrics(with_subject(predicted, read_table(spark, data_dir, "courses")), LABEL, ["subject"])

@@ -73,7 +73,10 @@ def train(spark: SparkSession, zscored_export: str, model_dir: str) -> DataFrame
 
 
 def train_grade_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole training job: clean and standardise the records, export the model's columns and train on them."""
+    """The whole training job: clean and standardise the records, export the model's columns and train on them.
+
+    Returns a row per run with the sizes of both sides, the coefficients of the z-scores, and the test RMSE and R².
+    """
     folder = output_folder(spark, output_dir)
     with scratch_scope():
         zscored = standardise(clean_records(spark, data_dir, keep=()), FEATURES)

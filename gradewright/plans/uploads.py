@@ -29,7 +29,10 @@ def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column names and the types that fit them, which shows where numbers would be read as text."""
+    """Each file's column names and the types that fit them, which shows where numbers would be read as text.
+
+    Returns a row per file and header field. The type is the narrowest of int, bigint, double and string.
+    """
     return infer_schemas(read_table(spark, data_dir, "upload_lines"))
 
 
@@ -54,5 +57,8 @@ def preprocess_upload_folder(spark: SparkSession, upload_dir: str, output_dir: s
 
 
 def preprocess_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the uploaded lines to the clean and z-scored exports, and return the z-scored rows."""
+    """Take the uploaded lines to the clean and z-scored exports, and return the z-scored rows.
+
+    The readable lines of all files are pooled and cleaned like records, so equal lines count once across files.
+    """
     return _preprocess_lines(read_table(spark, data_dir, "upload_lines"), output_folder(spark, output_dir))

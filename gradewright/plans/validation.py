@@ -19,12 +19,18 @@ CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each record on the training or, with probability 0.2, the test side."""
+    """Put each record on the training or, with probability 0.2, the test side.
+
+    Every row is drawn on its own, copies too. The same files and settings give the same split.
+    """
     return with_side(read_records(spark, data_dir).select("record_id", "term", LABEL))
 
 
 def repeated_holdout_by_student(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten holdouts of the clean records that keep each student on one side and agree on every cluster."""
+    """Ten holdouts of the clean records that keep each student on one side and agree on every cluster.
+
+    Returns a row per run with the sizes of both sides and the ridge model's errors on the test side.
+    """
     with scratch_scope():
         rows = clean_records(spark, data_dir, keep=["student_id"])
         holdouts = repeated_holdouts(rows, FEATURES, LABEL, key="student_id")
@@ -33,7 +39,10 @@ def repeated_holdout_by_student(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def leak_free_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An honest test: label direction, fences and model come from training students only, and test outliers stay."""
+    """An honest test: label direction, fences and model come from training students only, and test outliers stay.
+
+    Returns one row. Its error is what to expect in use, where nobody cleans the records that are predicted.
+    """
     usable = drop_missing(read_records(spark, data_dir), infinite_too=True)
     with scratch_scope():
         rows = stage(with_side(distinct_rows(usable, ["student_id", *MEASURES, LABEL]), key="student_id"))
@@ -49,7 +58,10 @@ def leak_free_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare ridge penalties by predicting each term from all others. A tie goes to the larger penalty."""
+    """Compare ridge penalties by predicting each term from all others. A tie goes to the larger penalty.
+
+    Returns a row per penalty with the RMSE pooled over all terms, or nothing if there are fewer than two terms.
+    """
     terms = term_moments(spark, data_dir)
     n = sum(int(term.n) for term in terms.values())
     errors = {}
@@ -62,7 +74,10 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay retraining: predict each term with a model of all earlier ones."""
+    """Replay retraining: predict each term with a model of all earlier ones.
+
+    Returns a row per term but the first. A rising error means that the past has stopped describing the present.
+    """
     holdouts = walk_forward(term_moments(spark, data_dir))
     rows = [(term, own.n_train, own.n_test, *own.metrics) for term, own in holdouts.items()]
     return small_table(spark, rows, "term string, n_train bigint, n_test bigint, rmse double, r2 double")

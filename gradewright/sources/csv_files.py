@@ -42,34 +42,32 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> None:
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_types: bool = True,
+    multi_line: bool = True,
+) -> DataFrame:
     """Read CSV files that share one header, with or without a byte-order mark.
 
-    Types are inferred unless a ``schema`` is given, in which case a value that does not fit it is an error.
+    With a ``schema``, a value that does not fit it is an error. Without one, types are inferred or all are text.
+    Only if no value holds a line break, ``multi_line`` can be turned off to let many tasks share a large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    df = reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema, mode="FAILFAST")
-    return _without_mark(df)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read every column as text."""
-    return _without_mark(spark.read.options(**_DIALECT, multiLine=True).csv(path))
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    df = reader.csv(path, inferSchema=infer_types) if schema is None else reader.csv(path, schema, mode="FAILFAST")
+    return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
 
 
 def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read the named columns as the given types, wherever they stand, without a pass to infer the others."""
-    header = read_csv_text(spark, path).columns
+    header = read_csv(spark, path, infer_types=False).columns
     if absent := [column for column in types if column not in header]:
         raise ValueError(f"{path} lacks the columns {absent}")
     schema = schema_of({column: types.get(column, "string") for column in header})
     return select_columns(read_csv(spark, path, schema), types)
 
 
-def _without_mark(df: DataFrame) -> DataFrame:
-    return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in a folder as ``(file_id, line_no, raw_line)``, with the path as ``file_id``.
 

@@ -14,7 +14,10 @@ from gradewright.streaming.runtime import read_arrivals, run_appends, run_upsert
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Answer each request exactly once, however late its copies come, and quarantine the invalid ones."""
+    """Answer each request exactly once, however late its copies come, and quarantine the invalid ones.
+
+    Returns all answers in ``forecasts`` so far, which equal those of ``score_request_batch``.
+    """
     folder = output_folder(spark, output_dir)
     answers = forecast_grades(read_arrivals(spark, data_dir, "score_requests"), saved_model(spark, data_dir))
     run_appends(answers.dropDuplicates(["request_id"]), forms.IS_VALID, folder, "forecasts", interval)
@@ -24,7 +27,10 @@ def stream_score_requests(
 def stream_latest_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each student's forecast per course at that of their last valid request. Late ones replace nothing."""
+    """Keep each student's forecast per course at that of their last valid request. Late ones replace nothing.
+
+    Returns the table ``latest_forecasts``. Of requests sent at the same instant the greatest id wins.
+    """
     keys = ["student_id", "course_id"]
     requests = forms.valid_requests(read_arrivals(spark, data_dir, "score_requests").dropna(subset=keys), FEATURES)
     prediction = forms.as_forecast(saved_model(spark, data_dir).prediction, LOWEST_GRADE, HIGHEST_GRADE)

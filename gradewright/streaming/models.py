@@ -55,7 +55,10 @@ def _sliding_windows(days: DataFrame) -> DataFrame:
 def stream_ridge_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Publish after every batch the ridge model of all records so far, from their moments and without rereading."""
+    """Publish after every batch the ridge model of all records so far, from their moments and without rereading.
+
+    Returns the newest version in ``model``, which equals ``ridge_fit`` on the same records.
+    """
     folder = output_folder(spark, output_dir)
     seen = VersionedTable(spark, f"{folder}/moments", MOMENTS_SCHEMA)
     published = VersionedTable(spark, f"{folder}/model", RIDGE_SCHEMA)

@@ -36,7 +36,10 @@ def stream_clean_records(
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count incomplete rows, null cells and late deliveries for the day on which each grade was recorded."""
+    """Count incomplete rows, null cells and late deliveries for the day on which each grade was recorded.
+
+    Returns the table ``daily_quality``. A row is late if it came more than 24 hours after it was recorded.
+    """
     records = read_arrivals(spark, data_dir, "student_records")
     null_cells = " + ".join(f"int({quote(column)} IS NULL)" for column in records.columns)
     days = aggregate(
@@ -53,7 +56,10 @@ def stream_daily_quality(
 def stream_course_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each course's exam statistics current, and whether its grade looks coded in reverse."""
+    """Keep each course's exam statistics current, and whether its grade looks coded in reverse.
+
+    Returns the table ``course_statistics``, over all records with a course, an exam score and a grade.
+    """
     records = read_arrivals(spark, data_dir, "student_records").select("course_id", ANCHOR, LABEL).dropna()
     exams = {"exam_mean": statistics.mean(ANCHOR), "exam_std": statistics.sample_std(ANCHOR)}
     courses = group_codings(records, ["course_id"], LABEL, ANCHOR, **exams)

@@ -82,7 +82,10 @@ class UploadLedger:
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append readable lines to a typed table, quarantine the others, and return a receipt for every file."""
+    """Append readable lines to a typed table, quarantine the others, and return a receipt for every file.
+
+    A receipt counts the file's lines by status. ``UploadLedger`` reads both tables from the output folder.
+    """
     folder = output_folder(spark, output_dir)
     ledger = UploadLedger(spark, folder)
     run_batches(read_arrivals(spark, data_dir, "upload_lines").drop("uploaded_at"), ledger.load, folder, interval)

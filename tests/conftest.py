@@ -13,7 +13,16 @@ from tests.helpers import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs spend most of their time compiling code and reserving memory.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(SHARED_FOLDER, None) is None:

@@ -64,6 +64,11 @@ def test_cleaning_works_on_any_column_names(spark):
     assert standardise(cleaning.rows, ["hours.per week"]).columns[-1] == "hours.per week_z"
 
 
+def test_cleaning_names_the_columns_that_it_cannot_use(spark):
+    with pytest.raises(ValueError, match="grade.*score"):
+        clean(small_table(spark, [("A",)], "grade string"), "grade", "score", top=3)
+
+
 @pytest.mark.parametrize(("largest", "flagged"), [(3, False), (4, True)])
 def test_imbalance_starts_strictly_above_three(spark, largest, flagged):
     report = class_report(column(spark, *[0] * largest, 1, None), "x")

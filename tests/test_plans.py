@@ -34,7 +34,6 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
         (cleaning.filter_value_outliers, 0),
         (cleaning.distinct_complete_records, 1),
         (profiling.missing_profile, 1),
-        (profiling.estimate_distinct_counts, 1),
         (scaling.scaler_drift, 1),
         (charts.histograms, 1),
         (charts.scatter_points, 1),
@@ -43,6 +42,7 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
         (courses.course_quartiles_approx, 1),
         (forecasts.ensemble_forecasts, 1),
         (courses.course_outlier_removal, 2),
+        (profiling.estimate_distinct_counts, 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(spark, small_dir, query, shuffles):
