@@ -13,7 +13,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gradewright", description="Profile, clean, explore and model student records.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in (*FILE_JOBS, *QUERIES):
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=description), job)
     return parser

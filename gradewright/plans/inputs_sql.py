@@ -58,7 +58,7 @@ def names(columns: Iterable[str]) -> str:
 def cells(columns: Sequence[str], source: str = "student_records") -> str:
     """``names``, and ``cells``: each row once per column in which it has a finite value ``v``."""
     one = f"SELECT *, {{i}} AS place, '{{c}}' AS feature, {{c}}::DOUBLE AS v FROM {source} WHERE isfinite({{c}})"
-    return f"{names(columns)}, cells AS ({union(one, columns)})"
+    return f"{names(columns)}, cells AS NOT MATERIALIZED ({union(one, columns)})"
 
 
 def inside(column: str, window: str = "") -> str:

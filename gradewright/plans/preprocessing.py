@@ -15,7 +15,7 @@ from gradewright.operators.profile import describe, missing_counts
 from gradewright.operators.scaling import standardise, z_name
 from gradewright.plans.features import selection_summary, strongest
 from gradewright.plans.inputs import clean_grades, read_input
-from gradewright.schema import LABEL
+from gradewright.schema import FEATURES, LABEL
 from gradewright.session import run_together
 from gradewright.sources.csv_files import read_csv, write_csv
 from gradewright.sources.reports import write_report
@@ -29,12 +29,14 @@ ZSCORED_EXPORT = "zscored_csv"
 
 
 def preprocess(spark: SparkSession, input_path: str, output_dir: str, input_format: str = "parquet") -> DataFrame:
-    """Clean and standardise a table, replace the exports and reports in ``output_dir``, and return the z-scored rows.
+    """Clean and standardise a table, replace its exports and reports, and return the z-scored rows.
 
     The table needs a final grade and an exam score; every other int or double column counts as a measure.
     The formats ``csv`` and ``multiline-csv`` have their types inferred.
     """
     records = read_input(spark, input_path, input_format)
+    if unused := [feature for feature in FEATURES if feature not in numeric_columns(records)]:
+        log.warning("training will need %s, but they are absent or not read as int or double", ", ".join(unused))
     cleaning, _ = run_together(
         spark,
         lambda: clean_grades(records),

@@ -15,7 +15,7 @@ from gradewright.plans.charts_sql import BUILD_CHART_TABLES
 from gradewright.plans.cleaning_sql import CLEAN_RECORDS_EXACT, CLEANING_FUNNEL
 from gradewright.plans.forecasts import forecast, forecast_grades, score_request_batch
 from gradewright.plans.inputs_sql import CLEAN
-from gradewright.plans.preprocessing import CLEAN_EXPORT, ZSCORED_EXPORT, check_export_types, preprocess_records
+from gradewright.plans.preprocessing import CLEAN_EXPORT, ZSCORED_EXPORT, check_export_types, preprocess, preprocess_records
 from gradewright.plans.preprocessing_sql import EXPORT_RECORDS_CSV
 from gradewright.plans.training import Z_FEATURES, train, train_grade_models
 from gradewright.plans.uploads import ingest_uploads, preprocess_upload_folder
@@ -256,6 +256,12 @@ def test_the_selected_model_is_saved_ready_to_score(spark, small_dir, tmp_path):
     assert list(model.scaler) == model.features
 
 
+def test_preprocessing_warns_of_a_feature_that_is_read_as_text(spark, tmp_path, caplog):
+    (tmp_path / "students.csv").write_text(f"{school.HEADER}\n1,many,80,70,75,1,1,1,2\n")
+    zscored = preprocess(spark, str(tmp_path / "students.csv"), str(tmp_path), input_format="csv")
+    assert "study_hours_z" not in zscored.columns and "training will need study_hours," in caplog.text
+
+
 def test_command_line_takes_a_plain_csv_file_to_forecasts(spark, tmp_path: Path, caplog, capsys):
     rng = random.Random(5)
     records = [school.record(rng, 0) for _ in range(400)]
