@@ -4,8 +4,10 @@ Rows are copies if all their columns are equal: null equals null, NaN equals NaN
 Every task merges its own copies before the shuffle, so a row repeated a billion times is sent once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate, with_expressions
@@ -38,6 +40,27 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     return count_copies(df, keep).drop(COPIES)
 
 
+def first_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of a stream with each key. Only the keys are kept as state."""
+    return thin_copies(stream, keys).dropDuplicates(list(keys))
+
+
+def thin_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key has just gone by in the same Arrow batch, without a shuffle.
+
+    Unlike an aggregate, a stream's deduplication merges nothing before its shuffle. A key with a third of all rows
+    would arrive in one task; after this it has one row in ten thousand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(batch.num_rows)})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return df.mapInArrow(thin, df.schema)
+
+
 def duplicate_counts(counted: DataFrame) -> DataFrame:
     """All, different and surplus rows, from ``count_copies``."""
     totals = aggregate(counted, n_rows=f"coalesce(sum({COPIES}), 0)", n_distinct="count(*)")

@@ -63,6 +63,8 @@ def _train(spark: SparkSession, prepared: str, store: ModelStore) -> None:
     results = VersionedTable(spark, f"{store.path}/results", RUN_SCHEMA)
     if missing := sorted(set(RUNS) - set(store.runs())):
         trained = fit_runs(spark.read.parquet(f"{prepared}/zscored"), missing)
+        if not trained.scaler:
+            raise ValueError("no record is left after cleaning, so there is nothing to train on")
         results.write(trained.results.coalesce(1), version=len(results.versions()))
         store.save(trained.models, trained.scaler)
     report_runs(store, compute_summary(latest_per_key(results.read(), ["run"], ["version"])))

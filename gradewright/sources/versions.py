@@ -15,6 +15,7 @@ from gradewright.operators.ranking import latest_per_key
 from gradewright.operators.skew import lookup_join
 from gradewright.sources import filesystem
 from gradewright.sources.scratch import scratch_scope, stage
+from gradewright.sources.tables import write_table
 
 # Beyond this many, listing and opening the upserts of a table costs more than a new snapshot.
 _MAX_UPSERTS = 200
@@ -40,7 +41,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> None:
         if not self.has(version):
-            df.write.parquet(self.folder(version), mode="overwrite", partitionBy=partition_by)
+            write_table(df, self.folder(version), partition_by)
             filesystem.mark_complete(self.spark, self.folder(version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
@@ -72,12 +73,6 @@ class KeyedTable:
         self.keys = keys
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
 
-    def _upserts_after(self, snapshot: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/upserts-after-{snapshot}", self._snapshots.schema)
-
-    def _current_snapshot(self) -> int | None:
-        return max(self._snapshots.versions(), default=None)
-
     def next_version(self) -> int:
         """0 for a table that has not been written yet."""
         snapshot = self._current_snapshot()
@@ -114,6 +109,12 @@ class KeyedTable:
             newer = stage(latest_per_key(newer, self.keys, ["version"]))
         return self._replace(stored, newer.drop("version"))
 
+    def _current_snapshot(self) -> int | None:
+        return max(self._snapshots.versions(), default=None)
+
+    def _upserts_after(self, snapshot: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/upserts-after-{snapshot}", self._snapshots.schema)
+
     def _is_outweighed(self, snapshot: int) -> bool:
         upserts = self._upserts_after(snapshot)
         stored = filesystem.size_in_bytes(self.spark, self._snapshots.folder(snapshot))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.operators import forms
+from gradewright.operators.duplicates import first_per_key
 from gradewright.operators.ranking import latest_per_key
 from gradewright.plans.forecasts import forecast_grades, read_answers
 from gradewright.plans.inputs import saved_model
@@ -20,7 +21,7 @@ def stream_score_requests(
     """
     folder = output_folder(spark, output_dir)
     answers = forecast_grades(read_arrivals(spark, data_dir, "score_requests"), saved_model(spark, data_dir))
-    run_appends(answers.dropDuplicates(["request_id"]), forms.IS_VALID, folder, "forecasts", interval)
+    run_appends(first_per_key(answers, ["request_id"]), forms.IS_VALID, folder, "forecasts", interval)
     return read_answers(spark, folder)
 
 

@@ -6,6 +6,7 @@ from gradewright.frames import aggregate, with_expressions
 from gradewright.functions import statistics
 from gradewright.functions.rows import fingerprint, is_complete, missing_cells
 from gradewright.functions.sql import first_name_where, quote
+from gradewright.operators.duplicates import first_per_key
 from gradewright.operators.labels import group_codings
 from gradewright.operators.scaling import apply_scaler, z_name
 from gradewright.plans.inputs import saved_scaler
@@ -26,7 +27,7 @@ def stream_clean_records(
     """
     records = read_arrivals(spark, data_dir, "student_records")
     hashes = fingerprint(records.columns)
-    different = with_expressions(records, hashes).dropDuplicates(["record_id", *hashes]).drop(*hashes)
+    different = first_per_key(with_expressions(records, hashes), ["record_id", *hashes]).drop(*hashes)
     first_missing = first_name_where(missing_cells(records.dtypes, infinite_too=True))
     checked = apply_scaler(different, saved_scaler(spark, data_dir)).selectExpr("*", f"{first_missing} AS bad_column")
     stored = run_appends(checked, "bad_column IS NULL", output_folder(spark, output_dir), "records", interval)

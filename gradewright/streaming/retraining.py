@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from gradewright.frames import small_table
 from gradewright.functions.sql import literal, pick
 from gradewright.operators import forms
+from gradewright.operators.duplicates import first_per_key
 from gradewright.operators.moments import (
     MOMENTS_SCHEMA,
     Moments,
@@ -139,7 +140,7 @@ def _records_and_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     in_range = " AND ".join(f"{column} BETWEEN {low} AND {high}" for column, (low, high) in VALID_RANGES.items())
     records = read_arrivals(spark, data_dir, "student_records").where(in_range).select("received_at", *FEATURES, LABEL)
     requests = read_arrivals(spark, data_dir, "score_requests").select("request_id", "received_at", *FEATURES)
-    checked = forms.check_requests(requests, FEATURES).dropDuplicates(["request_id"])
+    checked = first_per_key(forms.check_requests(requests, FEATURES), ["request_id"])
     both = checked.unionByName(records, allowMissingColumns=True)
     return both.selectExpr("* EXCEPT (received_at)", "trunc(received_at, 'WEEK') AS week")
 

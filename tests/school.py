@@ -167,6 +167,24 @@ def one_row_tables() -> dict[str, list[dict]]:
     }
 
 
+def constant_grade_records() -> list[dict]:
+    rng = random.Random(4)
+    return [record(rng, record_id, final_grade=2, attendance=80.1) for record_id in range(120)]
+
+
+def upright_extreme_records() -> list[dict]:
+    """Grades that need no repair, beside the largest and smallest values that the columns can hold."""
+    rng = random.Random(5)
+    extremes = [
+        *({column: value} for column in ("motivation", "age") for value in (2**31 - 1, -(2**31))),
+        *({column: value} for column in ("study_hours", "platform_minutes") for value in (1e15, -1e12, 5e-324)),
+        *({"recorded_at": time, "received_at": time} for time in (datetime(1, 1, 20), datetime(9999, 12, 31, 23))),
+        {"student_id": -(2**63), "course_id": 2**63 - 1},
+    ]
+    rows = [record(rng, record_id, **given) for record_id, given in enumerate([{}] * 200 + extremes)]
+    return [row | {"final_grade": 3 - row["final_grade"]} for row in rows]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """Tables with every kind of dirt. One row, one course, one file and one student each hold a large share."""
     rng = random.Random(3)

@@ -15,7 +15,13 @@ from gradewright.plans.charts_sql import BUILD_CHART_TABLES
 from gradewright.plans.cleaning_sql import CLEAN_RECORDS_EXACT, CLEANING_FUNNEL
 from gradewright.plans.forecasts import forecast, forecast_grades, score_request_batch
 from gradewright.plans.inputs_sql import CLEAN
-from gradewright.plans.preprocessing import CLEAN_EXPORT, ZSCORED_EXPORT, check_export_types, preprocess, preprocess_records
+from gradewright.plans.preprocessing import (
+    CLEAN_EXPORT,
+    ZSCORED_EXPORT,
+    check_export_types,
+    preprocess,
+    preprocess_records,
+)
 from gradewright.plans.preprocessing_sql import EXPORT_RECORDS_CSV
 from gradewright.plans.training import Z_FEATURES, train, train_grade_models
 from gradewright.plans.uploads import ingest_uploads, preprocess_upload_folder
@@ -141,6 +147,11 @@ def test_end_to_end_forecasts_match_a_fit_on_all_clean_rows(spark, medium_dir):
     assert (actual.prediction - expected.prediction).abs().median() <= 0.01 + 2 / math.sqrt(len(rows))
 
 
+def test_end_to_end_stops_if_there_is_nothing_to_train_on(spark, empty_dir):
+    with pytest.raises(ValueError, match="no record is left"):
+        end_to_end.records_to_forecasts(spark, empty_dir)
+
+
 def test_end_to_end_resumes_without_redoing_stages_or_runs(spark, small_dir, tmp_path, monkeypatch):
     mark_complete = filesystem.mark_complete
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gradewright.frames import small_table
 from gradewright.operators.asof import asof_join
+from gradewright.operators.duplicates import thin_copies
 from gradewright.operators.ranking import value_counts, with_ranks
 from gradewright.operators.skew import colocate, hot_keys, lookup_join, with_group_aggregates
 from gradewright.session import ROWS_PER_TASK
@@ -16,12 +17,13 @@ from tests.helpers import settings
 pytestmark = pytest.mark.usefixtures("at_scale")
 
 N = 6000
+PARTITIONS = 16
 
 
 @pytest.fixture(params=["-1", "NULL"])
 def skewed(spark, request) -> DataFrame:
     key = f"IF(id % 3 = 0, {request.param}, id % 500) AS key"
-    return spark.range(0, N, numPartitions=16).selectExpr(key, "double(id) AS value", "id % 3 = 0 AS is_hot")
+    return spark.range(0, N, numPartitions=PARTITIONS).selectExpr(key, "double(id) AS value", "id % 3 = 0 AS is_hot")
 
 
 def assert_spread(df: DataFrame) -> None:
@@ -57,6 +59,12 @@ def test_group_aggregates_are_whole_although_the_group_is_not(skewed):
     assert all(row.size == sizes[row.key] for row in sized.collect())
 
 
+def test_thinning_leaves_every_key_but_few_copies(skewed):
+    rows = thin_copies(skewed, ["key"]).collect()
+    assert {row.key for row in rows} == {row.key for row in skewed.collect()}
+    assert sum(row.is_hot for row in rows) == PARTITIONS
+
+
 def test_ranks_run_on_across_slices(skewed):
     ranked = with_ranks(value_counts(skewed, ["key"], is_hot="any(is_hot)"), ["key"])
     assert_spread(ranked)

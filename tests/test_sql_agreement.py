@@ -1,10 +1,13 @@
 """Every query whose result SQL can state must return what DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gradewright.catalogue import QUERIES
 from gradewright.plans import changes, charts, courses, features, forecasts, saved_models, subjects, uploads
 from gradewright.streaming.uploads import stream_ingest_uploads
+from tests import school
 from tests.helpers import assert_same_rows, run_sql, sql_of
 
 STATED = [query for query in QUERIES if sql_of(query)]
@@ -37,6 +40,17 @@ def test_query_agrees_with_its_sql(spark, query, data_dir):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
 
 
+@pytest.mark.parametrize("records", [school.constant_grade_records, school.upright_extreme_records])
+def test_queries_agree_on_degenerate_records_while_sharing_a_session(spark, records, tmp_path, subtests):
+    data_dir = school.write_tables(tmp_path, school.awkward_tables() | {"student_records": records()})
+    queries = [query for query in STATED if "student_records" in sql_of(query)]
+    with ThreadPoolExecutor(4) as threads:
+        results = list(threads.map(lambda query: query(spark, data_dir).toArrow(), queries))
+    for query, result in zip(queries, results):
+        with subtests.test(query.__name__):
+            assert_same_rows(result, run_sql(data_dir, sql_of(query)))
+
+
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("query", SIZE_AWARE)
 def test_plans_for_huge_tables_give_the_same_result(spark, query, awkward_dir):
