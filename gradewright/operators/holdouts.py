@@ -79,10 +79,12 @@ def _side_moments(
     df: DataFrame, columns: Sequence[str], tests: Sequence[str]
 ) -> list[tuple[Moments | None, Moments | None]]:
     """For each condition, the moments of the rows that fail it and of those that meet it."""
-    places = range(len(tests))
-    bits = " + ".join(f"IF({test}, {1 << place}, 0)" for place, test in enumerate(tests))
-    sides = moments_by(df, columns, bits, lambda met: [2 * place + (met >> place & 1) for place in places])
-    return [(sides.get(2 * place), sides.get(2 * place + 1)) for place in places]
+    bits = [1 << place for place in range(len(tests))]
+    groups = sorted(moments_by(df, columns, " + ".join(f"IF({t}, {bit}, 0)" for t, bit in zip(tests, bits))).items())
+    return [
+        (pool(own for met, own in groups if not met & bit), pool(own for met, own in groups if met & bit))
+        for bit in bits
+    ]
 
 
 def leave_one_out(groups: Mapping[Any, Moments], penalty: float = PENALTY) -> dict[Any, Holdout]:

@@ -1,38 +1,33 @@
 """Sizes, means and cross products of columns: all that a linear model needs to know about its rows.
 
-Moments of separate rows can be pooled. One pass over a table therefore serves any number of fits and evaluations
-on any union of its groups. Tasks summarise Arrow batches with NumPy, which is several times faster than the
-dozens of covariance aggregates it replaces, and only summaries are shuffled.
-
-Products are taken around each chunk's own mean and pooled by the formula of Chan, Golub and LeVeque (1979), so a
-large offset in a column costs no precision.
+Spark adds up the values and their products in an ordinary aggregate. The moments of separate rows can then be
+pooled, so one pass over a table serves any number of fits and evaluations on any union of its groups.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, starmap
+from itertools import batched, combinations_with_replacement
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import gradewright
-from gradewright.frames import collect_summary, small_table, where_finite
-from gradewright.functions.sql import quote
-from gradewright.operators.skew import colocate
+from gradewright.frames import aggregate, collect_summary, small_table, where_finite
+from gradewright.functions.sql import array_of, quote, schema_of
+from gradewright.operators.skew import join_on, with_group_aggregates
 
-# The code below travels with its tasks, so executors do not need the package installed.
+# Code that runs in tasks travels with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(gradewright)
 
 MOMENTS_SCHEMA = "n bigint, mean array<double>, low array<double>, high array<double>, scatter array<double>"
 
-# A task hands on its summaries once it holds this many groups.
-_OPEN_GROUPS = 2048
-
-# With many groups, one Arrow batch has too few rows of each to be worth a summary.
-_BATCHES_PER_CHUNK = 5
+# Spark generates no code for an aggregate with more than 100 fields, which makes it several times slower.
+_MAX_AGGREGATES = 70
 
 
 @dataclass(frozen=True)
@@ -48,9 +43,6 @@ class Moments:
     high: np.ndarray
     scatter: np.ndarray
 
-    def __getitem__(self, groups: Any) -> "Moments":
-        return Moments(*(field[groups] for field in vars(self).values()))
-
     @property
     def covariance(self) -> np.ndarray:
         """Of the population."""
@@ -59,7 +51,7 @@ class Moments:
     @property
     def std(self) -> np.ndarray:
         """Of the population; exactly 0 for a constant column."""
-        return np.sqrt(np.einsum("...ii->...i", self.covariance))
+        return np.sqrt(np.einsum("...ii->...i", self.covariance).clip(min=0))
 
     @property
     def correlation(self) -> np.ndarray:
@@ -67,6 +59,12 @@ class Moments:
         products = self.std[..., :, None] * self.std[..., None, :]
         return self.covariance / np.where(products > 0, products, 1.0)
 
+    @property
+    def needs_centring(self) -> bool:
+        """Whether a column lies so far from 0, for its spread, that plain sums leave its variance under six digits."""
+        rounding = 1e-10 * min(self.n, 1e6) * self.mean**2
+        return bool(np.any((self.low < self.high) & (np.diag(self.covariance) < rounding)))
+
     def of_columns(self, places: Sequence[int]) -> "Moments":
         vectors = (field[..., places] for field in (self.mean, self.low, self.high))
         return Moments(self.n, *vectors, self.scatter[..., places, :][..., places])
@@ -77,9 +75,15 @@ class Moments:
 
 
 def pool(parts: Iterable[Moments | None]) -> Moments | None:
-    """The moments of all the parts' rows together. None stands for no rows."""
-    stacks = [part[np.newaxis] for part in parts if part is not None]
-    return _pool_runs(_concatenate(stacks), np.array([0]))[0] if stacks else None
+    """The moments of all the parts' rows together (Chan, Golub and LeVeque, 1979). None stands for no rows."""
+    if not (fields := [vars(part).values() for part in parts if part is not None]):
+        return None
+    sizes, means, lows, highs, scatters = map(np.stack, zip(*fields))
+    low, high = lows.min(axis=0), highs.max(axis=0)
+    # Clipping keeps the mean of a constant column exact, and with it its deviations at 0.
+    mean = np.clip(sizes @ means / sizes.sum(), low, high)
+    between = (means - mean).T * sizes @ (means - mean)
+    return Moments(sizes.sum(), mean, low, high, scatters.sum(axis=0) + between)
 
 
 def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
@@ -87,29 +91,20 @@ def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     return pool(moments_by(df, columns, "0").values())
 
 
-def moments_by(
-    df: DataFrame, columns: Sequence[str], group: str, counts_for: Callable[[Any], Iterable] = lambda value: (value,)
-) -> dict[Any, Moments]:
+def moments_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[Any, Moments]:
     """``table_moments`` for each value of the expression ``group``, which must have few: terms, classes, folds.
 
-    Results may overlap: ``counts_for`` gives the keys, of the value's own type, of all that its rows belong to.
+    If a large offset in a column turns out to have cost precision, a second pass sums around each group's means.
     """
-    rows = _grouped_rows(df, columns, group)
-    schema = _grouped_schema(rows, MOMENTS_SCHEMA)
-
-    def distribute(values: pa.Array, moments: Moments) -> tuple[pa.Array, Moments]:
-        places, keys = zip(*((i, key) for i, value in enumerate(values.to_pylist()) for key in counts_for(value)))
-        return pa.array(keys, values.type), moments[list(places)]
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return starmap(_to_batch, _fold(starmap(distribute, _summarise(batches))))
-
-    # Rebalancing splits a group that very many tasks report on, so no one task has to pool all their summaries.
-    pooled = rows.mapInArrow(summarise, schema).hint("rebalance", "_group").mapInArrow(_pool_summaries, schema)
-    parts: dict[Any, list[Moments]] = {}
-    for key, *fields in collect_summary(pooled):
-        parts.setdefault(key, []).append(_from_row(*fields))
-    return {key: pool(own) for key, own in parts.items()}
+    rows, k = _grouped_rows(df, columns, group), len(columns)
+    centres = [f"_centre_{i}" for i in range(k)]
+    found = _collect_moments(rows.selectExpr("*", *(f"0D AS {centre}" for centre in centres)), k, {})
+    if not any(moments.needs_centring for moments in found.values()):
+        return found
+    means = {key: moments.mean for key, moments in found.items()}
+    schema = schema_of({"_group": dict(rows.dtypes)["_group"], **dict.fromkeys(centres, "double")})
+    table = small_table(df.sparkSession, [(key, *mean) for key, mean in means.items()], schema)
+    return _collect_moments(join_on(rows, F.broadcast(table), ["_group"]), k, means)
 
 
 def map_group_moments(
@@ -119,113 +114,82 @@ def map_group_moments(
     function: Callable[[Moments], Mapping[str, np.ndarray]],
     schema: str,
 ) -> DataFrame:
-    """One row per ``key``, for any number of keys. ``function`` turns a stack of moments into the ``schema``."""
-    rows = colocate(_grouped_rows(df, columns, quote(key)), ["_group"]).sortWithinPartitions("_group")
+    """One row per ``key``, for any number of keys. ``function`` turns a stack of moments into the ``schema``.
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return starmap(_to_batch, _summarise(batches))
+    Sums are taken around each key's own minimum. Python sees only their results, a batch of keys at a time.
+    """
+    k = len(columns)
+    minima = {f"_centre_{i}": f"min(_value_{i})" for i in range(k)}
+    sums = _sum_products(with_group_aggregates(_grouped_rows(df, columns, quote(key)), ["_group"], **minima), k)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, moments in _fold(map(_from_batch, batches)):
-            yield pa.record_batch({"_group": keys, **function(moments)})
+        for batch in batches:
+            keys, _, n, *lists = batch.columns
+            totals, low, high = (field.flatten().to_numpy().reshape(len(keys), -1) for field in lists)
+            yield pa.record_batch({key: keys, **function(_from_sums(n.to_numpy(), totals, low, high, centre=low))})
 
-    summaries = rows.mapInArrow(summarise, _grouped_schema(rows, MOMENTS_SCHEMA))
-    together = summaries.repartition("_group").sortWithinPartitions("_group")
-    return together.mapInArrow(finish, _grouped_schema(rows, schema)).withColumnRenamed("_group", key)
+    return sums.mapInArrow(finish, f"{quote(key)} {dict(df.dtypes)[key]}, {schema}")
 
 
 def moments_to_table(spark: SparkSession, moments: Moments | None) -> DataFrame:
-    rows = [] if moments is None else [(int(moments.n), *(field.ravel() for field in _arrays_of(moments)))]
+    rows = [(int(moments.n), moments.mean, moments.low, moments.high, moments.scatter.ravel())] if moments else []
     return small_table(spark, rows, MOMENTS_SCHEMA)
 
 
 def moments_from_table(df: DataFrame) -> Moments | None:
-    return pool(_from_row(*row) for row in collect_summary(df))
+    return pool(
+        Moments(*map(np.array, (n, mean, low, high)), np.reshape(scatter, (len(mean), -1)))
+        for n, mean, low, high, scatter in collect_summary(df)
+    )
 
 
 def _grouped_rows(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    values = (f"double({quote(column)}) AS _{place}" for place, column in enumerate(columns))
+    values = (f"double({quote(column)}) AS _value_{i}" for i, column in enumerate(columns))
     return where_finite(df, columns).selectExpr(f"{group} AS _group", *values)
 
 
-def _grouped_schema(rows: DataFrame, fields: str) -> str:
-    return f"_group {dict(rows.dtypes)['_group']}, {fields}"
-
-
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Moments]]:
-    return _fold(map(_summarise_chunk, batched(batches, _BATCHES_PER_CHUNK)))
-
-
-def _pool_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return starmap(_to_batch, _fold(map(_from_batch, batches)))
-
-
-def _fold(parts: Iterable[tuple[pa.Array, Moments]]) -> Iterator[tuple[pa.Array, Moments]]:
-    """Pool the summaries that share a key, in bounded memory. If keys come in order, each leaves exactly once."""
-    keys = moments = None
-    for more_keys, more in parts:
-        if keys is not None:
-            more_keys, more = pa.concat_arrays([keys, more_keys]), _concatenate([moments, more])
-        keys, order, starts = _runs_of(more_keys)
-        moments = _pool_runs(more[order], starts)
-        if len(keys) > _OPEN_GROUPS:
-            yield keys[:-1], moments[:-1]
-            keys, moments = keys[-1:], moments[-1:]
-    if keys is not None:
-        yield keys, moments
-
+def _sum_products(rows: DataFrame, k: int, shares: int = 1) -> DataFrame:
+    """Per group, the ``totals`` of the centred values and then of their products, and the values' ranges.
 
-def _runs_of(keys: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different keys as they first appear, an order that brings equal ones together, and where each starts."""
-    encoded = keys.dictionary_encode(null_encoding="encode")
-    codes = encoded.indices.to_numpy()
-    sizes = np.bincount(codes)
-    return encoded.dictionary, np.argsort(codes, kind="stable"), np.cumsum(sizes) - sizes
-
-
-def _summarise_chunk(batches: Sequence[pa.RecordBatch]) -> tuple[pa.Array, Moments]:
-    groups, *columns = pa.concat_batches(batches).columns
-    keys, order, starts = _runs_of(groups)
-    values = np.stack([column.to_numpy()[order] for column in columns])
-    n = np.diff(starts, append=len(order))
-    low, high, total = (combine.reduceat(values, starts, axis=1) for combine in (np.minimum, np.maximum, np.add))
-    mean = np.clip(total / n, low, high)
-    values -= np.repeat(mean, n, axis=1)
-    scatter = np.stack([deviations @ deviations.T for deviations in np.split(values, starts[1:], axis=1)])
-    return keys, Moments(n, mean.T, low.T, high.T, scatter)
-
-
-def _pool_runs(parts: Moments, starts: np.ndarray) -> Moments:
-    n = np.add.reduceat(parts.n, starts)
-    low, high = np.minimum.reduceat(parts.low, starts), np.maximum.reduceat(parts.high, starts)
-    # Clipping keeps the mean of a constant column exact, and with it its deviations at 0.
-    mean = np.clip(np.add.reduceat(parts.n[:, None] * parts.mean, starts) / n[:, None], low, high)
-    shifts = parts.mean - np.repeat(mean, np.diff(starts, append=len(parts.n)), axis=0)
-    between = np.einsum("g,gi,gj->gij", parts.n, shifts, shifts)
-    return Moments(n, mean, low, high, np.add.reduceat(parts.scatter + between, starts))
-
-
-def _concatenate(stacks: Sequence[Moments]) -> Moments:
-    return Moments(*map(np.concatenate, zip(*(vars(stack).values() for stack in stacks))))
-
-
-def _arrays_of(moments: Moments) -> tuple[np.ndarray, ...]:
-    return moments.mean, moments.low, moments.high, moments.scatter
-
-
-def _to_batch(keys: pa.Array, moments: Moments) -> pa.RecordBatch:
-    lists = (
-        pa.ListArray.from_arrays(np.arange(len(keys) + 1) * field[0].size, field.ravel())
-        for field in _arrays_of(moments)
-    )
-    return pa.record_batch([keys, moments.n, *lists], names=["_group", *vars(moments)])
-
-
-def _from_batch(batch: pa.RecordBatch) -> tuple[pa.Array, Moments]:
-    keys, n, *lists = batch.columns
-    mean, low, high, scatter = (field.flatten().to_numpy().reshape(len(keys), -1) for field in lists)
-    return keys, Moments(n.to_numpy(), mean, low, high, scatter.reshape(*mean.shape, -1))
-
-
-def _from_row(n: int, mean: list, low: list, high: list, scatter: list) -> Moments:
-    return Moments(np.int64(n), np.array(mean), np.array(low), np.array(high), np.reshape(scatter, (len(mean), -1)))
+    With several ``shares``, a group has as many rows, and the terms of each array are dealt out among them.
+    """
+    values = [f"_value_{i}" for i in range(k)]
+    centred = [f"_centred_{i}" for i in range(k)]
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(centred, 2)]
+    rows = rows.selectExpr("*", *(f"_value_{i} - _centre_{i} AS _centred_{i}" for i in range(k)))
+    rows = rows.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS _share" if shares > 1 else "0 AS _share")
+
+    def of_own_share(terms: Sequence[str]) -> str:
+        choices = " ".join(f"WHEN {share} THEN {term}" for share, term in enumerate(terms[:-1]))
+        return f"CASE _share {choices} ELSE {terms[-1]} END" if choices else terms[-1]
+
+    def of_all(function: str, terms: Sequence[str]) -> str:
+        return array_of(f"{function}({of_own_share(some)})" for some in batched(terms, shares))
+
+    totals, low, high = of_all("sum", [*centred, *products]), of_all("min", values), of_all("max", values)
+    return aggregate(rows, ["_group", "_share"], n="count(*)", totals=totals, low=low, high=high)
+
+
+def _collect_moments(rows: DataFrame, k: int, centres: Mapping[Any, np.ndarray]) -> dict[Any, Moments]:
+    sizes = {"totals": k + math.comb(k + 1, 2), "low": k, "high": k}
+    shares: dict[Any, list] = {}
+    for row in collect_summary(_sum_products(rows, k, math.ceil(sum(sizes.values()) / _MAX_AGGREGATES))):
+        shares.setdefault(row["_group"], []).append(row)
+    found = {}
+    for key, own in shares.items():
+        own.sort(key=lambda row: row["_share"])
+        arrays = (np.column_stack([row[name] for row in own]).ravel()[:size] for name, size in sizes.items())
+        found[key] = _from_sums(np.int64(own[0].n), *arrays, centre=centres.get(key, 0.0))
+    return found
+
+
+def _from_sums(
+    n: np.ndarray, totals: np.ndarray, low: np.ndarray, high: np.ndarray, centre: np.ndarray | float
+) -> Moments:
+    k = low.shape[-1]
+    sums, i, j = totals[..., :k], *np.triu_indices(k)
+    offset, varies = sums / n[..., None], low < high
+    scatter = np.empty((*low.shape, k))
+    around_mean = totals[..., k:] - sums[..., i] * offset[..., j]
+    scatter[..., i, j] = scatter[..., j, i] = np.where(varies[..., i] & varies[..., j], around_mean, 0.0)
+    return Moments(n, np.clip(centre + offset, low, high), low, high, scatter)

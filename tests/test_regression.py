@@ -52,6 +52,24 @@ def test_offsets_and_units_cost_no_precision(spark):
     assert fit.coefficients[3] == 0
 
 
+def test_each_group_may_have_an_offset_of_its_own(spark):
+    rows = make_rows()
+    offsets = np.resize([0, 1e9, -1e7], len(rows))
+    df = frame_of(spark, np.column_stack([offsets, rows + offsets[:, None]]), ["offset", *COLUMNS])
+    together = {offset: fit_ridge(own).coefficients for offset, own in moments_by(df, COLUMNS, "offset").items()}
+    for model in fit_ridge_per_key(df, "offset", FEATURES, "y").collect():
+        expected = pytest.approx(least_squares(rows[offsets == model.offset])[0], abs=1e-6)
+        assert together[model.offset] == expected and np.array(model[2:6]) == expected
+
+
+@pytest.mark.parametrize("width", [1, 10, 25])
+def test_moments_of_any_number_of_columns(spark, width):
+    rows, names = np.random.default_rng(0).normal(3, 2, (50, width)), [f"c{place}" for place in range(width)]
+    moments = table_moments(frame_of(spark, rows, names), names)
+    assert moments.covariance == pytest.approx(np.atleast_2d(np.cov(rows.T, ddof=0)))
+    assert [list(moments.low), list(moments.high)] == [list(rows.min(axis=0)), list(rows.max(axis=0))]
+
+
 def test_without_a_penalty_equal_features_share_their_weight(spark):
     x = np.arange(10.0)
     moments = table_moments(frame_of(spark, np.column_stack([x, x, 2 * x + 1]), "aby"), list("aby"))
