@@ -3,14 +3,15 @@
 Each pair of columns uses the rows in which both hold finite numbers, whatever the other columns hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, collect_summary, finite_pairs, select_columns, small_table
+from gradewright.frames import aggregate, collect_summary, finite_columns, finite_pairs, select_columns, small_table
 from gradewright.functions.sql import literal, pick, quote
 from gradewright.functions.statistics import SETTLED_PLACES, group_pearson, pearson
+from gradewright.operators.moments import moments_by, pool
 from gradewright.operators.ranking import top_per_key, value_counts, with_ranks
 from gradewright.operators.skew import colocate, lookup_join
 from gradewright.sources.scratch import scratch_scope, stage
@@ -18,6 +19,9 @@ from gradewright.sources.scratch import scratch_scope, stage
 # A feature matters if its correlation with the label is strictly above this in magnitude.
 RELEVANCE_THRESHOLD = 0.1
 
+# Each column doubles the number of ways in which a row can have gaps.
+_MAX_PATTERN_COLUMNS = 10
+
 _NO_ROWS = (0, None)
 
 
@@ -34,13 +38,27 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[t
 
 
 def all_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The whole symmetric matrix as ``(column_a, column_b, n, r)``."""
+    """The whole symmetric matrix as ``(column_a, column_b, n, r)``. The diagonal is exactly 1, or null."""
     pairs = list(combinations_with_replacement(columns, 2))
-    found = {frozenset(pair): result for pair, result in zip(pairs, pair_correlations(df, pairs))}
+    results = _from_gap_patterns(df, columns) if len(columns) <= _MAX_PATTERN_COLUMNS else pair_correlations(df, pairs)
+    found = {frozenset((a, b)): (n, 1.0 if a == b and r else r) for (a, b), (n, r) in zip(pairs, results)}
     rows = [(a, b, *found[frozenset((a, b))]) for a in columns for b in columns]
     return small_table(df.sparkSession, rows, "column_a string, column_b string, n bigint, r double")
 
 
+def _from_gap_patterns(df: DataFrame, columns: Sequence[str]) -> Iterator[tuple[int, float | None]]:
+    """Rows are grouped by the columns that they lack, so that each is summarised once and not once per pair."""
+    gaps = " + ".join(f"IF({quote(column)} IS NULL, {1 << place}, 0)" for place, column in enumerate(columns))
+    filled = (f"coalesce({name}, 0D) AS {name}" for name in map(quote, columns))
+    groups = moments_by(finite_columns(df, columns).selectExpr(f"{gaps} AS _gaps", *filled), columns, "_gaps")
+    for a, b in combinations_with_replacement(range(len(columns)), 2):
+        rows = pool(own for lacking, own in sorted(groups.items()) if not lacking & (1 << a | 1 << b))
+        if rows is None:
+            yield _NO_ROWS
+        else:
+            yield int(rows.n), float(rows.correlation[a, b].clip(-1, 1)) if rows.std[a] and rows.std[b] else None
+
+
 def rank_features(
     df: DataFrame, features: Sequence[str], label: str, threshold: float = RELEVANCE_THRESHOLD
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradewright.frames import compute_summary, small_table, where_finite
 from gradewright.functions.sql import all_of, array_of, first_name_where, literal, quote, quote_all
-from gradewright.operators.quantiles import Distribution, bucket_counts, column_quantiles, read_distributions
+from gradewright.operators.quantiles import Distribution, collect_distributions, column_quantiles
 from gradewright.operators.ranking import group_quantiles, value_counts
 from gradewright.operators.skew import join_on, split_hot
 from gradewright.sources.scratch import stage
@@ -132,7 +132,7 @@ def _count_inside_guesses(
         .selectExpr("position", "IF(position <= _passed, numbers[position], NULL) AS value")
         .where("value <= double('inf')")
     )
-    distributions = read_distributions(bucket_counts(values, pivots).toArrow(), len(columns))
+    distributions = collect_distributions(values, pivots)
     return [distributions[step] for step in steps]
 
 

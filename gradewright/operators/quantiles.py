@@ -128,6 +128,12 @@ def add_counts(first: pa.Table, second: pa.Table) -> pa.Table:
     return added.rename_columns({"n_sum": "n", "low_min": "low", "high_max": "high"}).select(first.column_names)
 
 
+def collect_distributions(values: DataFrame, pivots: Sequence[Sequence[float]]) -> list[Distribution]:
+    """Make one pass of ``bucket_counts`` and fetch the distribution of each position."""
+    counts = bucket_counts(values, pivots).drop("pivot", "bucket")
+    return read_distributions(counts.toArrow(), len(pivots))
+
+
 def read_distributions(counts: pa.Table, n_columns: int) -> list[Distribution]:
     """One distribution per position, from fetched ``bucket_counts``."""
     table = counts.sort_by("low")
@@ -151,8 +157,8 @@ def column_quantiles(
     pivots = {column: (hints or {}).get(column, ()) for column in columns}
     found: dict[str, Quantiles] = {}
     while pending := [column for column in columns if column not in found]:
-        counts = bucket_counts(finite_values(df, pending), [pivots[column] for column in pending])
-        for column, distribution in zip(pending, read_distributions(counts.toArrow(), len(pending))):
+        distributions = collect_distributions(finite_values(df, pending), [pivots[column] for column in pending])
+        for column, distribution in zip(pending, distributions):
             if quantiles := _read_quantiles(distribution, probabilities, rank_error):
                 found[column] = quantiles
             else:

@@ -4,6 +4,7 @@ import math
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gradewright.frames import small_table
@@ -11,7 +12,7 @@ from gradewright.operators import forms
 from gradewright.operators.boxes import box_plots
 from gradewright.operators.cleaning import clean
 from gradewright.operators.columns import numeric_columns, snake_case_columns
-from gradewright.operators.correlation import pair_correlations, rank_features
+from gradewright.operators.correlation import all_correlations, pair_correlations, rank_features
 from gradewright.operators.distributions import choose_bins, density, histogram
 from gradewright.operators.duplicates import count_copies, drop_missing, duplicate_counts
 from gradewright.operators.labels import class_report, repair_coding
@@ -80,6 +81,16 @@ def test_correlation_skips_incomplete_pairs_and_is_null_for_a_constant(spark):
     assert pair_correlations(df, [("a", "b"), ("k", "b")]) == [(3, pytest.approx(13 / 14)), (4, None)]
 
 
+@pytest.mark.parametrize("width", [4, 12])
+def test_matrix_equals_pandas_for_narrow_and_wide_tables(spark, width):
+    rng = np.random.default_rng(0)
+    values = np.where(rng.random((300, width)) < 0.2, np.nan, rng.normal(1e6, 1, (300, width)))
+    names = [f"c{place}" for place in range(width)]
+    found = all_correlations(frame_of(spark, values, names), names).toPandas().r.to_numpy().reshape(width, width)
+    assert found == pytest.approx(pd.DataFrame(values).corr().to_numpy(), abs=1e-8)
+    assert set(found.diagonal()) == {1}
+
+
 def test_ranking_keeps_ties_in_order_and_selects_strictly_above_the_threshold(spark):
     df = frame_of(spark, np.array([[5, 5, 5], [1, 3, 2], [0.3, 0.2, 0.1], [2, 4, 6], [1, 2, 3]]).T, "khndy")
     ranking = rank_features(df, list("khnd"), "y", threshold=0.5).collect()
