@@ -4,6 +4,7 @@ import math
 
 from gradewright.functions.sql import quote
 
+# The share of rows that a holdout tests on, and the seed of its first run.
 TEST_SHARE = 0.2
 SEED = 42
 

@@ -12,6 +12,7 @@ from gradewright.functions.splits import SEED, TEST_SHARE, held_out
 from gradewright.operators.moments import Moments, moments_by, pool
 from gradewright.operators.regression import PENALTY, Fit, Metrics, evaluate, fit_ridge
 
+# The numbers of the ten holdouts.
 RUNS = range(1, 11)
 
 # Each run doubles the number of groups in a pass.

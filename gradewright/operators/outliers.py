@@ -20,6 +20,7 @@ from gradewright.operators.ranking import group_quantiles, value_counts
 from gradewright.operators.skew import join_on, split_hot
 from gradewright.sources.scratch import stage
 
+# How many interquartile ranges a value may lie beyond the quartiles.
 FENCE_FACTOR = 1.5
 
 _OUTER_QUARTILES = (0.25, 0.75)
@@ -33,6 +34,8 @@ _FENCE_COLUMNS = "q1 double, q3 double, iqr double, lo double, hi double"
 
 @dataclass(frozen=True)
 class Fence:
+    """A column's quartiles, and the range from ``lo`` to ``hi`` that they allow."""
+
     column: str
     q1: float
     q3: float

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from gradewright.functions.sql import schema_of
 from gradewright.operators.moments import Moments, map_group_moments
 
+# The strength of the penalty, for features on the scale of their deviations.
 PENALTY = 0.01
 
 _CONVERGED = 1e-14

@@ -20,6 +20,7 @@ TOP_FEATURES = 10
 
 
 def strongest(ranking: DataFrame) -> DataFrame:
+    """The top ten of a ranking."""
     return ranking.where(f"place <= {TOP_FEATURES}").drop("selected")
 
 

@@ -21,6 +21,7 @@ _ON_THE_SCALE = clamp("prediction", LOWEST_GRADE, HIGHEST_GRADE)
 
 
 def forecast_grades(requests: DataFrame, model: LinearModel) -> DataFrame:
+    """``score_requests`` for the seven features and the scale of grades."""
     return forms.score_requests(requests, FEATURES, model, LOWEST_GRADE, HIGHEST_GRADE)
 
 

@@ -46,6 +46,7 @@ def term_moments(spark: SparkSession, data_dir: str) -> dict[str, Moments]:
 
 
 def saved_scaler(spark: SparkSession, data_dir: str) -> Scaler:
+    """The saved means and deviations, in feature order."""
     return scaler_for(collect_scaler(read_table(spark, data_dir, "saved_scaler")), FEATURES)
 
 
@@ -57,6 +58,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> dict[int, LinearModel]:
 
 
 def saved_model(spark: SparkSession, data_dir: str, run: int = LIVE_RUN) -> LinearModel:
+    """One of the ``saved_models``; by default the live one."""
     models = saved_models(spark, data_dir)
     if run not in models:
         raise ValueError(f"the saved models in {data_dir} have no run {run}")

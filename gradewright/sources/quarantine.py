@@ -15,6 +15,7 @@ IS_ACCEPTED = f"{OUTCOME} = '{ACCEPTED}'"
 
 
 def with_outcome(df: DataFrame, accept_when: str) -> DataFrame:
+    """Add the ``outcome``. A row for which the condition is null is quarantined."""
     return df.selectExpr("*", f"IF({accept_when}, '{ACCEPTED}', '{QUARANTINED}') AS {OUTCOME}")
 
 
