@@ -1,7 +1,8 @@
 """The Spark session, the library's settings in it, and running several actions on it at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -13,7 +14,7 @@ BROADCAST_BYTES = "spark.gradewright.broadcastBytes"
 BYTES_PER_BATCH = "spark.gradewright.bytesPerBatch"
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The library itself works with any session."""
     defaults = {
         "spark.app.name": "gradewright",
@@ -23,7 +24,23 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.maxConcurrentOutputFileWriters": "4",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=defaults | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def rows_per_task(spark: SparkSession) -> int:

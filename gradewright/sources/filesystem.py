@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path whose contents are not an earlier output, so that a mistyped one costs nobody their files."""
     system, location = _locate(spark, path)

@@ -5,9 +5,10 @@ task instead of the shuffle behind it, and each pass reads only the columns it n
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,28 @@ def stage(df: DataFrame) -> DataFrame:
 
     They stay readable until the enclosing ``scratch_scope`` ends, or until the application does.
     """
+    return _stage_in(_staged_in_scope.get(), df)
+
+
+def _stage_in(scope: list[TemporaryFolder] | None, df: DataFrame) -> DataFrame:
     folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession), "gradewright-stage")
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(folder)
+    if scope is not None:
+        scope.append(folder)
     return write_table(df, f"{folder.path}/rows")
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends. Write or collect results before leaving."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged inside the block when it ends.
+
+    Write or collect results before leaving, or hand them to the function that the block is given: it stages a
+    table that outlasts the block.
+    """
+    keep = partial(_stage_in, _staged_in_scope.get())
     staged: list[TemporaryFolder] = []
     token = _staged_in_scope.set(staged)
     try:
-        yield
+        yield keep
     finally:
         _staged_in_scope.reset(token)
         for folder in staged:

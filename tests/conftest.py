@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gradewright.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from gradewright.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, settings
 from gradewright.sources.scratch import SHARED_FOLDER
 from tests import school
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")

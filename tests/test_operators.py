@@ -19,7 +19,8 @@ from gradewright.operators.labels import class_report, repair_coding
 from gradewright.operators.profile import missing_counts
 from gradewright.operators.scaling import Scale, standardise
 from gradewright.operators.scoring import LinearModel
-from tests.helpers import frame_of, rows_of, settings
+from gradewright.session import settings
+from tests.helpers import frame_of, rows_of
 
 
 def column(spark, *values):

@@ -10,7 +10,8 @@ from gradewright.operators.moments import moments_by, moments_from_table, moment
 from gradewright.operators.regression import evaluate, fit_elastic_net, fit_ridge, fit_ridge_per_key
 from gradewright.operators.scaling import assemble_features, collect_scaler, fit_scales, scaler_of
 from gradewright.operators.scoring import LinearModel, predict, predict_labelled, regression_metrics
-from tests.helpers import assert_same_rows, frame_of, least_squares, settings
+from gradewright.session import settings
+from tests.helpers import assert_same_rows, frame_of, least_squares
 
 FEATURES = ["a", "b", "noise", "constant"]
 COLUMNS = [*FEATURES, "y"]

@@ -11,8 +11,7 @@ from gradewright.operators.asof import asof_join
 from gradewright.operators.duplicates import thin_copies
 from gradewright.operators.ranking import value_counts, with_ranks
 from gradewright.operators.skew import colocate, hot_keys, lookup_join, with_group_aggregates
-from gradewright.session import ROWS_PER_TASK
-from tests.helpers import settings
+from gradewright.session import ROWS_PER_TASK, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 

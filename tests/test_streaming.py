@@ -12,7 +12,7 @@ import pytest
 
 from gradewright.plans.forecasts_sql import SCORE_REQUEST_BATCH
 from gradewright.plans.uploads_sql import INGEST_UPLOADS
-from gradewright.session import BYTES_PER_BATCH
+from gradewright.session import BYTES_PER_BATCH, settings
 from gradewright.streaming.forecasts import stream_latest_forecasts, stream_score_requests
 from gradewright.streaming.models import stream_model_errors, stream_ridge_refresh
 from gradewright.streaming.outliers import stream_adaptive_outliers
@@ -20,7 +20,7 @@ from gradewright.streaming.records import stream_clean_records, stream_course_st
 from gradewright.streaming.retraining import stream_drift_retraining
 from gradewright.streaming.uploads import UploadLedger, stream_ingest_uploads
 from tests import school
-from tests.helpers import assert_same_rows, run_sql, settings, sql_of
+from tests.helpers import assert_same_rows, run_sql, sql_of
 
 
 def forget_last_commit(output_dir: Path) -> None:
