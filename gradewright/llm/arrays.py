@@ -56,7 +56,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive symbols, built by doubling."""
-    hashes = symbols.astype(np.uint64) + np.uint64(length)
+    hashes = symbols.astype(np.uint64) + np.uint64(length << 32)
     reach = 1
     while reach < length:
         step = min(reach, length - reach)
