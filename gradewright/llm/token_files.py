@@ -17,23 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from gradewright.frames import aggregate
-from gradewright.llm.arrays import flat_bytes, slices, text_batches, whole_groups, with_columns
+from gradewright.llm.arrays import slices, text_batches, whole_groups, with_columns
 from gradewright.llm.documents import KEY, keyed, workspace
+from gradewright.llm.encoding import encode_by_words, encode_whole, works_by_words
 from gradewright.llm.seekable import SeekableReader, SeekableWriter
-from gradewright.llm.symbols import Words
 from gradewright.operators.skew import join_on, lookup_join
 from gradewright.sources import filesystem
 from gradewright.sources.tables import write_table
 
-# Each Python worker remembers the ids of this many short words, in about 100 MB. Others are encoded as they come.
-_KNOWN_WORDS = 690_000
-_LONGEST_KNOWN_WORD = 32
-_WORDS_PER_CALL = 200
-
-_READ_BYTES = 4 << 20
-
-# Shows whether a tokenizer pays any attention to the white space between words.
-_PROBE = " It's  in New York,\tat 10 000 ft.\r\n\nNaïve ideas of\x0bthe\x0c東京 tower ... "
+_BYTES_AT_ONCE = 4 << 20
 
 
 def write_token_files(
@@ -54,20 +46,20 @@ def write_token_files(
     tokenizer.no_padding()
     id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
     ending = np.array(end_id, id_type).tobytes()
-    by_words = _ignores_spacing(tokenizer)
+    by_words = works_by_words(tokenizer)
     # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
     frames_uri = filesystem.full_uri(spark, f"{folder}/frames")
 
     def encode(texts: pa.Array) -> list[bytes]:
         model, known = shared.value
-        encoded = _encode_words(texts, model, id_type, known) if by_words else _encode_whole(texts, model, id_type)
+        encoded = encode_by_words(texts, model, id_type, known) if by_words else encode_whole(texts, model, id_type)
         return [ids + ending for ids in encoded]
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(frames_uri)
         system.create_dir(root)
-        pending = text_batches(batches, min(file_bytes, 4 << 20))
+        pending = text_batches(batches, min(file_bytes, _BYTES_AT_ONCE))
         for number, first in enumerate(pending):
             name = f"part-{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex}.zst"
             with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as file:
@@ -128,7 +120,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
 def _read_frames(reader: SeekableReader, entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ids_before, id_bytes = entries["ids_before"][0].as_py(), entries["id_bytes"][0].as_py()
-    for part in slices(entries["n_tokens"].to_numpy(), _READ_BYTES // 4):
+    for part in slices(entries["n_tokens"].to_numpy(), _BYTES_AT_ONCE // 4):
         frames = entries["frame"][part].to_numpy()
         ids = [np.frombuffer(reader.read(frame), f"<u{id_bytes}") for frame in frames.tolist()]
         yield with_columns(
@@ -137,32 +129,3 @@ def _read_frames(reader: SeekableReader, entries: pa.RecordBatch) -> Iterator[pa
             n_tokens=np.fromiter(map(len, ids), np.int64),
             ids=pa.array([document.astype("<u4").tobytes() for document in ids], pa.binary()),
         )
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words one after another, so that no word needs encoding twice."""
-    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
-    whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
-
-
-def _encode_whole(texts: pa.Array, tokenizer: Tokenizer, id_type: np.dtype) -> list[bytes]:
-    return [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, id_type).tobytes() for text in texts]
-
-
-def _encode_words(texts: pa.Array, tokenizer: Tokenizer, id_type: np.dtype, known: dict[bytes, bytes]) -> list[bytes]:
-    words = Words(texts)
-    vocabulary = words.vocabulary.to_numpy(False)
-    ids = list(map(known.get, vocabulary))
-    unknown = [code for code, found in enumerate(ids) if found is None]
-    for codes in itertools.batched(unknown, _WORDS_PER_CALL):
-        new_words = [vocabulary[code].decode() for code in codes]
-        encoding = tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, id_type).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(codes) + 1)) * id_type.itemsize
-        for code, (begin, end) in zip(codes, itertools.pairwise(cuts.tolist())):
-            ids[code] = packed[begin:end]
-            if len(known) < _KNOWN_WORDS and len(vocabulary[code]) <= _LONGEST_KNOWN_WORD:
-                known[vocabulary[code]] = ids[code]
-    data, offsets = flat_bytes(pa.array(ids, pa.large_binary()).take(words.codes))
-    return [data[begin:end].tobytes() for begin, end in itertools.pairwise(offsets[words.offsets].tolist())]

@@ -2,16 +2,19 @@
 
 import io
 import os
+import random
 import struct
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 import zstandard
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from gradewright.llm.encoding import encode_by_words, encode_whole, works_by_words
 from gradewright.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from gradewright.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import awkward_documents, corpus, in_corpus_order, prose
@@ -51,6 +54,15 @@ def test_damage_is_noticed():
             SeekableReader(io.BytesIO(cut))
 
 
+def test_encoding_word_by_word_is_exact_and_used_only_where_it_is():
+    tokenizer, id_type, draw = Tokenizer.from_file(tokenizer_file()), np.dtype("<u2"), random.Random(0)
+    pieces = [*"asZ.,'! \n\x1f\x85\u0301\u00a0éÉİΣ7東🙂", "Re", "ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array(["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5000)])
+    known, expected = {}, encode_whole(texts, tokenizer, id_type)
+    assert [encode_by_words(texts, tokenizer, id_type, known) for _ in range(2)] == [expected] * 2 and known
+    assert works_by_words(tokenizer) and not works_by_words(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")))
+
+
 @pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
 def test_awkward_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, at_scale, tmp_path, name, end_id):
     rows = awkward_documents() + [(50, "it 's <|endoftext|>x ΟΔΟΣ é ́ \x1f\u0085 1234")]
