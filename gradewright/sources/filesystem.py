@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
 
-# What Spark leaves in a folder: part files, partitions, markers, work in progress, and checksums of these.
-_OUTPUT_NAME = re.compile(r"\.?(part-|_|spark-staging-).*|\w+=.*")
-_ENTRIES_CHECKED = 100
+# What Spark leaves in a folder: part files, markers, work in progress, and checksums of these.
+_OUTPUT_NAME = re.compile(rf"\.?(part-\d.*|spark-staging-.*|_SUCCESS|{_COMPLETE}|_temporary)(\.crc)?")
+_PARTITION_NAME = re.compile(r"\w+=.*")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,14 +32,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path whose contents are not an earlier output, so that a mistyped one costs nobody their files."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return
-    entries = system.listStatusIterator(location)
-    for _ in range(_ENTRIES_CHECKED):
-        if not entries.hasNext():
-            return
-        if not _OUTPUT_NAME.fullmatch(name := entries.next().getPath().getName()):
-            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+    folders = [system.makeQualified(location).toString()] if system.exists(location) else []
+    while folders:
+        system, location = _locate(spark, folder := folders.pop())
+        if not system.isDirectory(location):
+            raise FileExistsError(f"{folder} is a file, and not part of an earlier output")
+        # The listing leaves the JVM as one text, "{path,path}", however long it is.
+        paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        for name in re.split(f"(?:^|,){re.escape(folder.rstrip('/'))}/", listing[1:-1]):
+            if _PARTITION_NAME.fullmatch(name):
+                folders.append(f"{folder}/{name}")
+            elif name and not _OUTPUT_NAME.fullmatch(name):
+                raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier output")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -70,15 +75,24 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
-class TemporaryFolder:
-    """A folder that this object creates, and that goes when it is removed or when the application ends."""
+class OwnFolder:
+    """A folder that this object creates, and therefore may remove. Nothing else is ever deleted."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{path} exists already")
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that goes when it is removed or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.deleteOnExit(self._location)
