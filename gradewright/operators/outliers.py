@@ -6,19 +6,21 @@ nearly constant loses all its other values.
 
 import math
 import sys
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewright.frames import compute_summary, small_table, where_finite
+from gradewright.frames import select_columns, small_table, where_finite
 from gradewright.functions.sql import all_of, array_of, first_name_where, literal, quote, quote_all
 from gradewright.operators.quantiles import Distribution, collect_distributions, column_quantiles
 from gradewright.operators.ranking import group_quantiles, value_counts
-from gradewright.operators.skew import join_on, split_hot
-from gradewright.sources.scratch import stage
+from gradewright.operators.skew import lookup_join, split_hot
+from gradewright.session import run_together
+from gradewright.sources.scratch import scratch_scope, stage
 
 # How many interquartile ranges a value may lie beyond the quartiles.
 FENCE_FACTOR = 1.5
@@ -29,6 +31,9 @@ _NO_BOUNDS = (-math.inf, math.inf)
 # Keeps a pass of ``sequential_fences`` over a very wide table from counting far beyond what it can settle.
 _COLUMNS_PER_PASS = 16
 
+# Up to this many hot groups are fenced one by one, in about three passes each.
+_FEW_GROUPS = 8
+
 _FENCE_COLUMNS = "q1 double, q3 double, iqr double, lo double, hi double"
 
 
@@ -226,17 +231,39 @@ def remove_group_outliers(
     """Remove outliers column by column within each group, by the exact quartiles of the group's remaining rows.
 
     Groups that fit a task are shuffled once and pass through one window per column. The rows of larger groups
-    stay where they are, and their quartiles come from distributed value counts. ``census`` is as in ``split_hot``.
+    stay where they are. A few such groups get their ``sequential_fences`` side by side, and the quartiles of many
+    come from distributed value counts. ``census`` is as in ``split_hot``.
     """
     small, large = split_hot(where_finite(df, columns), keys, census)
-    large = None if large is None else stage(large)
+    kept = [_fence_in_turn(small, keys, columns, k, _with_window_quartiles)]
+    if large is not None:
+        large = stage(large)
+        groups = select_columns(large, keys).distinct().take(_FEW_GROUPS + 1)
+        if len(groups) > _FEW_GROUPS:
+            kept.append(_fence_in_turn(large, keys, columns, k, _with_counted_quartiles))
+        else:
+            parts = [_rows_of_group(large, keys, group) for group in groups]
+            fences = run_together(df.sparkSession, *(partial(sequential_fences, part, columns, k) for part in parts))
+            kept += map(apply_fences, parts, fences)
+    return reduce(DataFrame.unionByName, kept)
+
+
+def _rows_of_group(df: DataFrame, keys: Sequence[str], group: Sequence) -> DataFrame:
+    return reduce(DataFrame.where, (F.col(quote(key)).eqNullSafe(value) for key, value in zip(keys, group)), df)
+
+
+def _fence_in_turn(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    k: float,
+    with_quartiles: Callable[[DataFrame, Sequence[str], str], DataFrame],
+) -> DataFrame:
     reach = f"{literal(float(k))} * (_q3 - _q1)"
     for value in map(quote, columns):
         inside = f"{value} >= _q1 - {reach} AND {value} <= _q3 + {reach}"
-        small = _with_window_quartiles(small, keys, value).where(inside).drop("_q1", "_q3")
-        if large is not None:
-            large = _with_counted_quartiles(large, keys, value).where(inside).drop("_q1", "_q3")
-    return small if large is None else small.unionByName(large)
+        df = with_quartiles(df, keys, value).where(inside).drop("_q1", "_q3")
+    return df
 
 
 def _with_window_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -245,6 +272,7 @@ def _with_window_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> Da
 
 
 def _with_counted_quartiles(hot_rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    counts = value_counts(hot_rows.selectExpr(*map(quote, keys), f"double({value}) AS value"), keys)
-    quartiles = compute_summary(group_quantiles(counts, keys, {"_q1": 0.25, "_q3": 0.75}).drop("n"))
-    return join_on(hot_rows, F.broadcast(quartiles), keys)
+    with scratch_scope() as keep:
+        counts = value_counts(hot_rows.selectExpr(*map(quote, keys), f"double({value}) AS value"), keys)
+        quartiles = keep(group_quantiles(counts, keys, {"_q1": 0.25, "_q3": 0.75}).drop("n"))
+    return lookup_join(hot_rows, quartiles, keys, "inner")

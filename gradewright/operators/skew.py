@@ -4,7 +4,9 @@ In all of them null is a key like any other. Whether a key counts as hot decides
 tasks, never what comes out.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,8 @@ from gradewright.functions.sql import all_of, quote, quote_all
 from gradewright.session import broadcast_bytes, rows_per_task
 from gradewright.sources.scratch import stage
 
-# Bounds the list of hot keys, which is broadcast. A key that is not among the largest 100,000 has less than a
-# 100,000th of the rows, and is processed whole like any small key.
-MAX_HOT_KEYS = MAX_SUMMARY_ROWS
+# So many of the largest hot keys are broadcast. Any others stay in a table.
+_BROADCAST_KEYS = MAX_SUMMARY_ROWS
 
 # Key sizes are estimated from this many rows of each task's worth, which is right to about a tenth.
 _PROBES_PER_TASK = 100
@@ -25,14 +26,41 @@ _PROBES_PER_TASK = 100
 SLICE = "_slice"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should take and how many ``_tasks`` each needs, or None."""
-    limit = rows_per_task(df.sparkSession)
+@dataclass(frozen=True)
+class HotKeys:
+    """Hot keys and how many ``_tasks`` each needs. None of the ``others`` needs more than ``others_need``."""
+
+    keys: Sequence[str]
+    largest: DataFrame
+    others: DataFrame | None = None
+    others_need: int = 1
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_tasks``, which is null unless its key is hot, without gathering a hot key in one task."""
+        marked = join_on(df, F.broadcast(self.largest), self.keys, "left")
+        if self.others is None:
+            return marked
+        spread = marked.selectExpr("*", f"spark_partition_id() % coalesce(_tasks, {self.others_need}) AS _share")
+        shares = f"explode(sequence(0, {self.others_need - 1})) AS _share"
+        copies = self.others.selectExpr(*map(quote, self.keys), "_tasks AS _other_tasks", shares)
+        joined = join_on(spread, copies.hint("merge"), [*self.keys, "_share"], "left")
+        return joined.selectExpr("* EXCEPT (_tasks, _other_tasks, _share)", "coalesce(_tasks, _other_tasks) AS _tasks")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All keys with more rows than one task should take, or None if there are none."""
+    spark = df.sparkSession
+    limit = rows_per_task(spark)
     probes = min(_PROBES_PER_TASK, limit)
     probed = df.select(*map(quote, keys)).sample(fraction=probes / limit, seed=0)
     tasks = aggregate(probed, keys, _tasks=f"int(ceil(count(*) / {probes}))").where("_tasks > 1")
-    largest = tasks.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS).collect()
-    return F.broadcast(small_table(df.sparkSession, largest, tasks.schema)) if largest else None
+    found = tasks.orderBy(F.desc("_tasks")).limit(_BROADCAST_KEYS).collect()
+    if not found:
+        return None
+    largest = small_table(spark, found, tasks.schema)
+    if len(found) < _BROADCAST_KEYS:
+        return HotKeys(keys, largest)
+    return HotKeys(keys, largest, stage(join_on(tasks, F.broadcast(largest), keys, "anti")), found[-1]["_tasks"])
 
 
 def split_hot(
@@ -45,7 +73,8 @@ def split_hot(
     hot = hot_keys(df if census is None else census, keys)
     if hot is None:
         return df, None
-    return join_on(df, hot, keys, "anti"), join_on(df, hot, keys, "semi")
+    marked = hot.mark(df)
+    return marked.where("_tasks IS NULL").drop("_tasks"), marked.where("_tasks IS NOT NULL").drop("_tasks")
 
 
 def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,21 +86,20 @@ def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = hot_keys(df, keys)
     if hot is None:
         return df.repartition(*map(quote, keys))
-    return _salt(df, hot, keys).repartition(*map(quote, keys), "_salt").drop("_salt")
+    return _salt(df, hot).repartition(*map(quote, keys), "_salt").drop("_salt")
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Add to every row the named aggregates of its group. Each must be a single aggregate function.
 
-    Small groups pass through a window. The rows of hot groups stay where they are and get their few results
-    by broadcast.
+    Small groups pass through a window. Hot groups are aggregated in parts, and their rows look the results up.
     """
     small, large = split_hot(df, keys)
     of_group = f"OVER (PARTITION BY {quote_all(keys)})"
     windowed = with_expressions(small, {name: f"{function} {of_group}" for name, function in aggregates.items()})
     if large is None:
         return windowed
-    return windowed.unionByName(join_on(large, F.broadcast(aggregate(large, keys, **aggregates)), keys))
+    return windowed.unionByName(lookup_join(large, stage(aggregate(large, keys, **aggregates)), keys, "inner"))
 
 
 def lookup_join(
@@ -88,10 +116,10 @@ def lookup_join(
     hot = hot_keys(rows if census is None else census, keys)
     if hot is None:
         return join_on(rows, lookup.hint("merge"), keys, how)
-    copies = join_on(lookup, hot, keys, "left").selectExpr(
+    copies = hot.mark(lookup).selectExpr(
         "* EXCEPT (_tasks)", "explode(sequence(0, coalesce(_tasks, 1) - 1)) AS _salt"
     )
-    return join_on(_salt(rows, hot, keys), copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(_salt(rows, hot), copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def ordered_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -100,7 +128,8 @@ def ordered_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     A running total over a huge group can then be taken slice by slice and patched with the slices' own totals.
     The cuts differ between evaluations, so the result is staged.
     """
-    ranged = df.repartitionByRange(*map(quote, order))
+    n_slices = max(math.ceil(df.count() / rows_per_task(df.sparkSession)), 1)
+    ranged = df.repartitionByRange(n_slices, *map(quote, order))
     return stage(ranged.selectExpr("*", f"spark_partition_id() AS {SLICE}"))
 
 
@@ -113,10 +142,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _salt(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salt(df: DataFrame, hot: HotKeys) -> DataFrame:
     # The input partition separates even exact copies and, unlike a random number, is the same when a task reruns.
-    marked = join_on(df, hot, keys, "left")
-    return marked.selectExpr("* EXCEPT (_tasks)", "spark_partition_id() % coalesce(_tasks, 1) AS _salt")
+    return hot.mark(df).selectExpr("* EXCEPT (_tasks)", "spark_partition_id() % coalesce(_tasks, 1) AS _salt")
 
 
 def _bytes_in_memory(df: DataFrame) -> int:

@@ -10,7 +10,7 @@ from gradewright.frames import small_table
 from gradewright.operators.asof import asof_join
 from gradewright.operators.duplicates import thin_copies
 from gradewright.operators.ranking import value_counts, with_ranks
-from gradewright.operators.skew import colocate, hot_keys, lookup_join, with_group_aggregates
+from gradewright.operators.skew import colocate, hot_keys, lookup_join, split_hot, with_group_aggregates
 from gradewright.session import ROWS_PER_TASK, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -33,10 +33,21 @@ def assert_spread(df: DataFrame) -> None:
 
 def test_only_the_hot_key_is_found(spark, skewed):
     with settings(spark, {ROWS_PER_TASK: "500"}):
-        (found,) = hot_keys(skewed, ["key"]).collect()
+        (found,) = hot_keys(skewed, ["key"]).largest.collect()
     assert found.key in (-1, None) and found["_tasks"] in (4, 5)
 
 
+def test_hot_keys_beyond_those_that_are_broadcast_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr("gradewright.operators.skew._BROADCAST_KEYS", 2)
+    df = spark.range(0, N, numPartitions=PARTITIONS).selectExpr("IF(id % 2 = 0, id % 10, id) AS key")
+    small, large = split_hot(df, ["key"])
+    assert Counter(row.key for row in large.collect()) == dict.fromkeys(range(0, 10, 2), N / 10)
+    assert small.count() == N / 2
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        homes = Counter(colocate(df, ["key"]).selectExpr("key", "spark_partition_id()").collect())
+    assert homes.total() == N and max(homes.values()) <= N / 10 / 2
+
+
 def test_colocating_keeps_small_keys_whole_and_spreads_the_hot_one(skewed):
     placed = colocate(skewed, ["key"])
     assert_spread(placed)
