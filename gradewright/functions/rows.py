@@ -33,6 +33,16 @@ def row_hash(columns: Sequence[str], seed: int) -> str:
     return f"xxhash64({seed}, {quote_all(columns)}, {', '.join(null_masks)})"
 
 
-def fingerprint(columns: Sequence[str], seed: int = 0) -> dict[str, str]:
-    """Two named hashes that together stand for the values. Among 10^12 rows, the odds of any clash are 10^-15."""
-    return {f"_hash_{half}": row_hash(columns, 2 * seed + half) for half in (1, 2)}
+def row_digest(dtypes: Sequence[tuple[str, str]], seed: int = 0) -> str:
+    """The SHA-256, as 32 bytes, of a row of scalars. It stands for the row where the values cannot be kept.
+
+    Each value is preceded by its length, so rows have the same input to the digest only if they are copies.
+    """
+
+    def cell(value: str, data_type: str) -> str:
+        # Adding zero turns -0.0 into 0.0.
+        text = f"string({value} + 0D)" if data_type in FLOATING_TYPES else f"string({value})"
+        return f"coalesce(concat(octet_length({text}), ':', {text}), '-')"
+
+    cells = (cell(quote(column), data_type) for column, data_type in dtypes)
+    return f"unhex(sha2(concat('{seed};', {', '.join(cells)}), 256))"

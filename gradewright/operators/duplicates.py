@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, with_expressions
-from gradewright.functions.rows import fingerprint, is_complete
-from gradewright.functions.sql import names_where, quote
+from gradewright.frames import aggregate, select_columns
+from gradewright.functions.rows import is_complete, missing_cells
+from gradewright.functions.sql import names_where, quote, quote_all
 from gradewright.operators.skew import lookup_join
 from gradewright.sources.scratch import stage
 
@@ -25,14 +25,9 @@ def drop_missing(df: DataFrame, infinite_too: bool = False) -> DataFrame:
 
 
 def count_copies(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Each different row once, with its number of ``_copies``.
-
-    All columns are compared, but only ``keep`` are returned. The others are shuffled as a 128-bit fingerprint.
-    """
-    keep = df.columns if keep is None else keep
-    others = [column for column in df.columns if column not in keep]
-    hashes = fingerprint(others) if others else {}
-    return aggregate(with_expressions(df, hashes), [*keep, *hashes], **{COPIES: "count(*)"}).drop(*hashes)
+    """Each different row once, with its number of ``_copies``. All columns are compared and ``keep`` returned."""
+    counted = aggregate(df, df.columns, **{COPIES: "count(*)"})
+    return counted if keep is None else select_columns(counted, [*keep, COPIES])
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -70,7 +65,7 @@ def duplicate_counts(counted: DataFrame) -> DataFrame:
 def conflicts(df: DataFrame, key: str) -> DataFrame:
     """``(key, n_versions, differing_columns)`` for every key whose rows are not all copies of one another.
 
-    Such keys are found from fingerprints, and only their rows are then compared column by column.
+    Only the rows of such keys are compared column by column.
     """
     versions = aggregate(distinct_rows(df, [key]), [key], n_versions="count(*)").where("n_versions > 1")
     differs = {
@@ -80,3 +75,28 @@ def conflicts(df: DataFrame, key: str) -> DataFrame:
     }
     disputed = lookup_join(df, stage(versions), [key], "inner")
     return aggregate(disputed, [key, "n_versions"], differing_columns=names_where(differs))
+
+
+def resolve_versions(df: DataFrame, key: str, arrival: str) -> DataFrame:
+    """Each different row once, with its key's ``n_versions`` and whether it ``is_winner`` among them.
+
+    The latest ``arrival`` wins, then the fewest nulls and NaN, then the greater value in the first column that differs.
+    """
+    n_missing = " + ".join(f"int({is_missing})" for is_missing in missing_cells(df.dtypes).values())
+    merit = f"struct({quote(arrival)} AS arrival, -({n_missing}) AS filled, struct({quote_all(df.columns)}) AS row)"
+    versions = stage(distinct_rows(df))
+    disputed = stage(aggregate(versions, [key], n_versions="count(*)").where("n_versions > 1"))
+    best = aggregate(lookup_join(versions, disputed, [key], "inner"), [key, "n_versions"], _best=f"max({merit})")
+    return lookup_join(versions, stage(best), [key]).selectExpr(
+        *map(quote, df.columns),
+        "coalesce(n_versions, 1) AS n_versions",
+        f"_best IS NULL OR _best = {merit} AS is_winner",
+    )
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The different rows that only one of two tables has, with the ``change`` ``added`` or ``removed``."""
+    sides = old.selectExpr("*", "'removed' AS _side").unionByName(new.selectExpr("*", "'added' AS _side"))
+    compared = aggregate(sides, old.columns, _is_old="any(_side = 'removed')", _is_new="any(_side = 'added')")
+    change = "IF(_is_new, 'added', 'removed') AS change"
+    return compared.where("_is_old != _is_new").selectExpr(change, *map(quote, old.columns))

@@ -4,29 +4,29 @@ import math
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import select_columns, with_expressions
-from gradewright.functions.rows import fingerprint
+from gradewright.frames import select_columns
+from gradewright.functions.rows import row_digest
 from gradewright.functions.splits import SEED
-from gradewright.functions.sql import quote, quote_all
+from gradewright.functions.sql import quote
 from gradewright.operators.labels import class_counts, imbalance
 from gradewright.operators.skew import lookup_join
-from gradewright.sources.scratch import stage
+from gradewright.sources.scratch import scratch_scope, stage
 
 
 def undersample(df: DataFrame, label: str, seed: int = SEED) -> DataFrame:
     """From distinct rows, draw exactly as many of each class as the smallest has, uniformly without replacement.
 
-    Every row's ticket is a seeded fingerprint of its values, and a class keeps its lowest tickets.
+    Every row's ticket is a seeded digest of its values, and a class keeps its lowest tickets.
     """
-    hashes = fingerprint(df.columns, seed)
-    ticketed = stage(with_expressions(df, hashes)).selectExpr("*", f"struct({quote_all(hashes)}) AS _ticket")
-    sizes = imbalance(class_counts(ticketed, label)).first()
-    if not sizes.n_classes:
-        return df.where("false")
-    range_bits = max(1, math.ceil(math.log2(sizes.max_n) / 2))
-    ranged = ticketed.selectExpr("*", f"shiftright({next(iter(hashes))}, {64 - range_bits}) AS _range")
-    marked = lookup_join(ticketed, stage(_nth_tickets(ranged, label, sizes.min_n)), [label], "inner")
-    return select_columns(marked.where("_ticket <= _last_ticket"), df.columns)
+    with scratch_scope() as keep:
+        ticketed = stage(df.selectExpr("*", f"{row_digest(df.dtypes, seed)} AS _ticket"))
+        sizes = imbalance(class_counts(ticketed, label)).first()
+        if not sizes.n_classes:
+            return df.where("false")
+        range_digits = max(1, math.ceil(math.log(sizes.max_n, 16) / 2))
+        ranged = ticketed.selectExpr("*", f"left(hex(_ticket), {range_digits}) AS _range")
+        marked = lookup_join(ticketed, stage(_nth_tickets(ranged, label, sizes.min_n)), [label], "inner")
+        return keep(select_columns(marked.where("_ticket <= _last_ticket"), df.columns))
 
 
 def _nth_tickets(ranged: DataFrame, label: str, n: int) -> DataFrame:

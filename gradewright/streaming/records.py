@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewright.frames import aggregate, with_expressions
+from gradewright.frames import aggregate
 from gradewright.functions import statistics
-from gradewright.functions.rows import fingerprint, is_complete, missing_cells
+from gradewright.functions.rows import is_complete, missing_cells, row_digest
 from gradewright.functions.sql import first_name_where, quote
 from gradewright.operators.duplicates import first_per_key
 from gradewright.operators.labels import group_codings
@@ -23,11 +23,11 @@ def stream_clean_records(
 ) -> DataFrame:
     """Drop copies however late they come, quarantine incomplete rows, and standardise the rest by the saved scaler.
 
-    A row is remembered by its id and a 128-bit fingerprint of all its values: 24 bytes, however long its remark is.
+    A row is remembered by the SHA-256 of all its values: 32 bytes, however long its remark is.
     """
     records = read_arrivals(spark, data_dir, "student_records")
-    hashes = fingerprint(records.columns)
-    different = first_per_key(with_expressions(records, hashes), ["record_id", *hashes]).drop(*hashes)
+    digested = records.selectExpr("*", f"{row_digest(records.dtypes)} AS _digest")
+    different = first_per_key(digested, ["_digest"]).drop("_digest")
     first_missing = first_name_where(missing_cells(records.dtypes, infinite_too=True))
     checked = apply_scaler(different, saved_scaler(spark, data_dir)).selectExpr("*", f"{first_missing} AS bad_column")
     stored = run_appends(checked, "bad_column IS NULL", output_folder(spark, output_dir), "records", interval)

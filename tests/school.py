@@ -43,6 +43,12 @@ ODD_TEXTS = (
     "long " * 5000 + "b",
 )
 
+# Two texts made up to have the same xxHash64 whatever its seed.
+COLLIDING_TEXTS = (
+    "!!!~~~~!xxxxxxxxxxxxxxxxxxxxxxxx!!!!~!~~xxxxxxxxxxxxxxxxxxxxxxxx",
+    '5#j^"SK"xxxxxxxxxxxxxxxxxxxxxxxx!!!!81>gxxxxxxxxxxxxxxxxxxxxxxxx',
+)
+
 ODD_NUMBERS = (
     *("+1", ".5", "1.", "7e1", "-0", "007", " 12 ", "\t3\r\n", "1E-400", "1e300", "-1.7e308", "9" * 40),
     *(None, "", "  ", "1,5", "80%", "nan", "inf", "1e999", "1d", "1f", "0x10", "1_0", ".", "e5", "1e", "--1", "1 2"),

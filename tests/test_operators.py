@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from gradewright.frames import small_table
+from gradewright.functions.rows import row_digest
 from gradewright.operators import forms
 from gradewright.operators.boxes import box_plots
 from gradewright.operators.cleaning import clean
@@ -35,11 +36,12 @@ def test_nan_is_not_counted_as_missing_but_is_dropped(spark):
 
 
 @pytest.mark.parametrize("keep", [None, ()])
-def test_fingerprints_tell_rows_apart_exactly_as_their_columns_do(spark, keep):
+def test_counts_and_digests_tell_rows_apart_exactly_as_their_columns_do(spark, keep):
     equal = [(0.0, "a", "b"), (-0.0, "a", "b"), (math.nan, None, None), (-math.nan, None, None)]
     different = [(1, "a", None), (1, None, "a"), (1, "a", ""), (1, "", "a"), (1, "A", ""), (None, None, None)]
     df = small_table(spark, equal + different, "x double, first string, second string")
     assert rows_of(duplicate_counts(count_copies(df, keep))) == [(10, 8, 2)]
+    assert df.selectExpr(row_digest(df.dtypes)).distinct().count() == 8
 
 
 def test_numeric_types_can_be_widened_and_headers_renamed(spark):
