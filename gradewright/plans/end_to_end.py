@@ -66,5 +66,5 @@ def _train(spark: SparkSession, prepared: str, store: ModelStore) -> None:
         if not trained.scaler:
             raise ValueError("no record is left after cleaning, so there is nothing to train on")
         results.write(trained.results.coalesce(1), version=len(results.versions()))
-        store.save(trained.models, trained.scaler)
+        store.save(trained.models)
     report_runs(store, compute_summary(latest_per_key(results.read(), ["run"], ["version"])))

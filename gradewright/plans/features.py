@@ -64,17 +64,18 @@ def selected_feature_fit(spark: SparkSession, data_dir: str, output_dir: str | N
     coefficient and one for the intercept.
     """
     schema = "feature string, coefficient double"
+    store = ModelStore(spark, f"{output_folder(spark, output_dir)}/selected_model")
     with scratch_scope():
         moments = table_moments(clean_records(spark, data_dir, keep=()), [*MEASURES, LABEL])
     if moments is None:
+        store.save(model_table(spark, {}), replace_all=True)
         return small_table(spark, [], schema)
     places = [place for place, r in enumerate(moments.correlation[:-1, -1]) if strength(r) > RELEVANCE_THRESHOLD]
     selected = [MEASURES[place] for place in places]
     rows = moments.of_columns([*places, -1])
     scaler = scaler_of(rows, selected)
     model = LinearModel.from_fit(fit_ridge(rows), selected).on_zscores(scaler)
-    store = ModelStore(spark, f"{output_folder(spark, output_dir)}/selected_model")
-    store.save(model_table(spark, {LIVE_RUN: model}), scaler)
+    store.save(model_table(spark, {LIVE_RUN: model}, scaler))
     return small_table(spark, [*zip(selected, model.coefficients.values()), (INTERCEPT, model.intercept)], schema)
 
 

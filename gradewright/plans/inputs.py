@@ -12,21 +12,23 @@ from gradewright.operators.scaling import Scaler, collect_scaler, scaler_for
 from gradewright.operators.scoring import LinearModel
 from gradewright.schema import ANCHOR, FEATURES, HIGHEST_GRADE, LABEL
 from gradewright.session import run_together
-from gradewright.sources.csv_files import read_csv
-from gradewright.sources.models import collect_models, unpack_models
+from gradewright.sources.csv_files import read_csv, read_csv_text
+from gradewright.sources.models import collect_models
 from gradewright.sources.tables import read_records, read_table
 
 # The run that answers forecasts unless another is asked for.
 LIVE_RUN = 1
 
 
-def read_input(spark: SparkSession, path: str, input_format: str, infer_types: bool = True) -> DataFrame:
+def read_input(spark: SparkSession, path: str, input_format: str, as_text: bool = False) -> DataFrame:
     """A table in any of Spark's formats, with headers such as ``ExamScore`` read as ``exam_score``.
 
     ``csv`` has one record per line, so large files are split; ``multiline-csv`` may have line breaks in its text.
+    Both have their types inferred, or else are read ``as_text`` by ``read_csv_text``.
     """
     if input_format in ("csv", "multiline-csv"):
-        return snake_case_columns(read_csv(spark, path, infer_types=infer_types, multi_line=input_format != "csv"))
+        read = read_csv_text if as_text else read_csv
+        return snake_case_columns(read(spark, path, multi_line=input_format != "csv"))
     return snake_case_columns(spark.read.load(path, input_format))
 
 
@@ -52,7 +54,7 @@ def saved_scaler(spark: SparkSession, data_dir: str) -> Scaler:
 
 def saved_models(spark: SparkSession, data_dir: str) -> dict[int, LinearModel]:
     """Every saved run together with the saved scaler, ready to score raw values."""
-    table = unpack_models(read_table(spark, data_dir, "saved_models"))
+    table = read_table(spark, data_dir, "saved_models")
     models, scaler = run_together(spark, lambda: collect_models(table), lambda: saved_scaler(spark, data_dir))
     return {run: model.on_raw_values(scaler) for run, model in models.items()}
 

@@ -21,8 +21,8 @@ def store_models(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Returns a row per run and feature, in each run's own feature order.
     """
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/models")
-    store.save(unpack_models(read_table(spark, data_dir, "saved_models")))
-    return store.load()
+    store.save(read_table(spark, data_dir, "saved_models"))
+    return unpack_models(store.load())
 
 
 def coefficient_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def coefficient_summary(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns their means and population deviations, which also go to the report ``coefficients``.
     """
-    summary = summarise_coefficients(unpack_models(read_table(spark, data_dir, "saved_models")))
+    summary = summarise_coefficients(read_table(spark, data_dir, "saved_models"))
     return write_report(summary, output_folder(spark, output_dir), "coefficients")
 
 

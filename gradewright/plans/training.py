@@ -38,22 +38,23 @@ class TrainedRuns(NamedTuple):
     scaler: Scaler
 
 
-def fit_runs(zscored: DataFrame, runs: Iterable[int] = RUNS) -> TrainedRuns:
-    """Fit and test the runs on stored z-scored rows. The raw features beside the z-scores give the scaler."""
-    spark = zscored.sparkSession
-    # A table of one row has no z-scores, but is still a table to split.
-    splits = repeated_holdouts(zscored.fillna(0.0, Z_FEATURES), _INPUTS[:-1], LABEL, runs)
-    all_rows = splits[min(splits)].all_rows
+def fit_runs(rows: DataFrame, runs: Iterable[int] = RUNS, key: str | None = None) -> TrainedRuns:
+    """Fit and test the runs on the z-scores of the rows' features. Rows with the same ``key`` stay on one side.
+
+    The fit does not depend on the features' units, so one pass over the raw values gives the scaler and all models.
+    """
+    spark = rows.sparkSession
+    holdouts = repeated_holdouts(rows, FEATURES, LABEL, runs, key)
+    all_rows = holdouts[min(holdouts)].all_rows
+    scaler = scaler_of(all_rows, FEATURES) if all_rows else {}
     results, models = [], {}
-    for run, split in splits.items():
-        holdout = split.of_columns(range(len(FEATURES), len(_INPUTS)))
+    for run, holdout in holdouts.items():
         fitted = [None] * (len(FEATURES) + 1)
         if holdout.fit:
-            models[run] = LinearModel.from_fit(holdout.fit, Z_FEATURES)
-            fitted = [*holdout.fit.coefficients, holdout.fit.intercept]
+            models[run] = model = LinearModel.from_fit(holdout.fit, FEATURES).on_zscores(scaler)
+            fitted = [*model.coefficients.values(), model.intercept]
         results.append((run, holdout.n_train, holdout.n_test, *fitted, *holdout.metrics))
-    scaler = scaler_of(all_rows, FEATURES) if all_rows else {}
-    return TrainedRuns(small_table(spark, results, RUN_SCHEMA), model_table(spark, models), scaler)
+    return TrainedRuns(small_table(spark, results, RUN_SCHEMA), model_table(spark, models, scaler), scaler)
 
 
 def report_runs(store: ModelStore, results: DataFrame) -> None:
@@ -63,15 +64,24 @@ def report_runs(store: ModelStore, results: DataFrame) -> None:
     write_report(summarise_coefficients(store.load()), store.path, "coefficients")
 
 
-def train(spark: SparkSession, zscored_export: str, model_dir: str) -> DataFrame:
-    """Train on the z-scored CSV export, reading it once, and replace the models and reports in ``model_dir``."""
-    results, models, scaler = fit_runs(read_csv_columns(spark, zscored_export, dict.fromkeys(_INPUTS, "double")))
-    store = ModelStore(spark, model_dir)
-    store.save(models, scaler, replace_all=True)
+def train_and_save(rows: DataFrame, model_dir: str, key: str | None = None) -> DataFrame:
+    """Run ``fit_runs``, replace the models and reports in ``model_dir``, and return the results."""
+    results, models, _ = fit_runs(rows, key=key)
+    store = ModelStore(rows.sparkSession, model_dir)
+    store.save(models, replace_all=True)
     report_runs(store, results)
     return results
 
 
+def train(spark: SparkSession, zscored_export: str, model_dir: str) -> DataFrame:
+    """Train on the z-scored CSV export, reading it once, and replace the models and reports in ``model_dir``.
+
+    Any CSV with the seven features and the grade will do, under headers such as ``study_hours`` or ``StudyHours``.
+    """
+    types = dict.fromkeys([*FEATURES, LABEL], "double")
+    return train_and_save(read_csv_columns(spark, zscored_export, types), model_dir)
+
+
 def train_grade_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole training job: clean and standardise the records, export the model's columns and train on them.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from gradewright.frames import aggregate, select_columns
 from gradewright.functions.sql import quote, schema_of
 from gradewright.functions.text import BYTE_ORDER_MARK
+from gradewright.operators.columns import snake_case_columns
 from gradewright.operators.skew import lookup_join
 from gradewright.sources.filesystem import check_replaceable
 from gradewright.sources.scratch import stage
@@ -15,6 +16,8 @@ from gradewright.sources.scratch import stage
 # Text may hold line breaks, so a file cannot be split on reading. This keeps each one a task's worth.
 ROWS_PER_FILE = 500_000
 
+MALFORMED_LINE = "malformed_line"
+
 # RFC 4180 quoting, with outer spaces kept. Unless told otherwise, the parser takes NUL for a second escape character.
 _DIALECT = {
     "header": True,
@@ -59,9 +62,21 @@ def read_csv(
     return df.toDF(*(column.removeprefix(BYTE_ORDER_MARK) for column in df.columns))
 
 
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read all columns as text, and add the ``malformed_line`` where a record has not the header's number of fields."""
+    header = read_csv(spark, path, infer_types=False, multi_line=multi_line).columns
+    # Fields are counted only if the parser skips none of them.
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, columnPruning=False)
+    schema = schema_of(dict.fromkeys([*header, MALFORMED_LINE], "string"))
+    return reader.csv(path, schema, columnNameOfCorruptRecord=MALFORMED_LINE)
+
+
 def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read the named columns as the given types, wherever they stand, without a pass to infer the others."""
-    header = read_csv(spark, path, infer_types=False).columns
+    """Read the named columns as the given types, wherever they stand, without a pass to infer the others.
+
+    A header such as ``ExamScore`` counts as ``exam_score``.
+    """
+    header = snake_case_columns(read_csv(spark, path, infer_types=False)).columns
     if absent := [column for column in types if column not in header]:
         raise ValueError(f"{path} lacks the columns {absent}")
     schema = schema_of({column: types.get(column, "string") for column in header})

@@ -1,54 +1,59 @@
 """Linear models as tables, and a folder that stores them run by run.
 
-A *model table* has a row per run and feature: ``(run, position, feature, coefficient, intercept)``. In its
-*packed* form it has a row per run, with ``features`` and ``coefficients`` as arrays.
+A *model table* has a row per ``run`` with its ``intercept`` and the arrays ``features`` and ``coefficients``. A run
+that reads z-scores may carry its scaler too, as ``means`` and ``stds`` in the order of its features.
 """
 
 from collections.abc import Iterable, Mapping
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gradewright.frames import aggregate, collect_summary, small_table
-from gradewright.operators.scaling import Scaler, collect_scaler
+from gradewright.operators.scaling import Z_SUFFIX, Scale, Scaler
 from gradewright.operators.scoring import LinearModel
 from gradewright.sources import filesystem
-from gradewright.sources.tables import write_table
 
 INTERCEPT = "intercept"
 
-MODEL_SCHEMA = "run bigint, position int, feature string, coefficient double, intercept double"
-_SCALER_SCHEMA = "feature string, mean double, std double"
+MODEL_SCHEMA = (
+    "run bigint, features array<string>, coefficients array<double>, intercept double, "
+    "means array<double>, stds array<double>"
+)
 
 
-def unpack_models(packed: DataFrame) -> DataFrame:
-    features = packed.selectExpr("*", "posexplode(features) AS (place, feature)")
-    return features.selectExpr(
-        "bigint(run) AS run", "place + 1 AS position", "feature", "coefficients[place] AS coefficient", "intercept"
-    )
-
-
-def model_table(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataFrame:
-    rows = [
-        (run, position, feature, coefficient, model.intercept)
-        for run, model in models.items()
-        for position, (feature, coefficient) in enumerate(model.coefficients.items(), start=1)
-    ]
+def model_table(spark: SparkSession, models: Mapping[int, LinearModel], scaler: Scaler | None = None) -> DataFrame:
+    rows = []
+    for run, model in models.items():
+        means = stds = None
+        if scaler is not None:
+            scales = model.on_raw_values(scaler).scaler.values()
+            means, stds = [scale.mean for scale in scales], [scale.std for scale in scales]
+        rows.append((run, model.features, list(model.coefficients.values()), model.intercept, means, stds))
     return small_table(spark, rows, MODEL_SCHEMA)
 
 
 def collect_models(table: DataFrame) -> dict[int, LinearModel]:
     """The models of a model table, by run."""
-    rows = sorted(collect_summary(table), key=lambda row: (row.run, row.position))
-    by_run = groupby(rows, key=lambda row: (row.run, row.intercept))
-    return {run: LinearModel({r.feature: r.coefficient for r in own}, intercept) for (run, intercept), own in by_run}
+    return {row.run: _model_of(row) for row in sorted(collect_summary(table), key=lambda row: row.run)}
+
+
+def _model_of(row: Row) -> LinearModel:
+    return LinearModel(dict(zip(row.features, row.coefficients, strict=True)), row.intercept)
+
+
+def unpack_models(table: DataFrame) -> DataFrame:
+    """A row per run and feature: ``(run, position, feature, coefficient, intercept)``."""
+    features = table.selectExpr("*", "posexplode(features) AS (place, feature)")
+    return features.selectExpr(
+        "bigint(run) AS run", "place + 1 AS position", "feature", "coefficients[place] AS coefficient", "intercept"
+    )
 
 
 def summarise_coefficients(table: DataFrame) -> DataFrame:
     """The mean and population deviation over the runs of each coefficient, matched by name, and of the intercept."""
-    intercepts = table.where("position = 1").selectExpr("NULL AS position", f"'{INTERCEPT}' AS feature", "intercept")
+    intercepts = table.selectExpr("NULL AS position", f"'{INTERCEPT}' AS feature", "intercept")
     summary = aggregate(
-        table.select("position", "feature", "coefficient").union(intercepts),
+        unpack_models(table).select("position", "feature", "coefficient").union(intercepts),
         ["feature"],
         coefficient_mean="avg(coefficient)",
         coefficient_std="stddev_pop(coefficient)",
@@ -58,9 +63,10 @@ def summarise_coefficients(table: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """A folder with ``runs/run=<n>`` for every model and the ``scaler`` that goes with them.
+    """A folder with ``runs/run=<n>`` for every model.
 
-    A run counts only once it is marked complete, so a stop while saving never leaves half a model to be loaded.
+    A run is a single row that holds its scaler too, and counts only once it is marked complete. A stop while saving
+    therefore never leaves half a model, or a model beside another one's scaler.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,15 +78,12 @@ class ModelStore:
         names = filesystem.complete_subfolders(self.spark, self._runs_path)
         return sorted(int(name.removeprefix("run=")) for name in names)
 
-    def save(self, table: DataFrame, scaler: Scaler | None = None, replace_all: bool = False) -> None:
+    def save(self, table: DataFrame, replace_all: bool = False) -> None:
         """Store a model table. Its runs replace earlier ones of the same number, or with ``replace_all`` all."""
         filesystem.check_replaceable(self.spark, self._runs_path)
-        if scaler is not None:
-            rows = [(feature, *scale) for feature, scale in scaler.items()]
-            write_table(small_table(self.spark, rows, _SCALER_SCHEMA).coalesce(1), f"{self.path}/scaler")
         writer = table.repartition("run").write.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         writer.parquet(self._runs_path, mode="overwrite", partitionBy="run")
-        for row in collect_summary(table.where("position = 1").select("run")):
+        for row in collect_summary(table.select("run")):
             filesystem.mark_complete(self.spark, self._folder(row.run))
 
     def load(self, runs: Iterable[int] | None = None) -> DataFrame:
@@ -93,12 +96,13 @@ class ModelStore:
         stored = self.spark.read.schema(MODEL_SCHEMA).option("basePath", self._runs_path).parquet(*folders)
         return stored.selectExpr("run", "* EXCEPT (run)")
 
-    def load_scaler(self) -> Scaler:
-        return collect_scaler(self.spark.read.schema(_SCALER_SCHEMA).parquet(f"{self.path}/scaler"))
-
     def load_model(self, run: int) -> LinearModel:
-        """One run together with the scaler, ready to score raw values."""
-        return collect_models(self.load([run]))[run].on_raw_values(self.load_scaler())
+        """One run together with its scaler, ready to score raw values."""
+        row = self.load([run]).first()
+        if row.means is None:
+            raise ValueError(f"run {run} in {self.path} was saved without a scaler")
+        columns = (feature.removesuffix(Z_SUFFIX) for feature in row.features)
+        return _model_of(row).on_raw_values(dict(zip(columns, map(Scale, row.means, row.stds))))
 
     def _folder(self, run: int) -> str:
         return f"{self._runs_path}/run={run}"
