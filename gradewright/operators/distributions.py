@@ -1,15 +1,15 @@
 """The tables behind histograms and their density curves. Only finite values count."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from gradewright.frames import aggregate, finite_values, small_table
-from gradewright.functions.numbers import equal_width_bin
-from gradewright.functions.sql import literal, pick
+from gradewright.functions.numbers import equal_width_bin, finite
+from gradewright.functions.sql import literal, pick, quote
 from gradewright.operators.profile import collect_statistics
 from gradewright.operators.quantiles import Quantiles, column_quantiles
 
@@ -39,15 +39,26 @@ class Bins:
         return (self.high - self.low) / self.count
 
 
-def choose_bins(df: DataFrame, columns: Sequence[str], count: int | None = None) -> dict[str, Bins]:
-    """The bins of each column that has values: ``count`` of them, or as many as suit its size and spread."""
+def whole_number_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The columns without a fraction in any finite value."""
+    fractions = aggregate(df, **{column: f"count_if({finite(quote(column))} % 1 != 0)" for column in columns}).first()
+    return [column for column in columns if not fractions[column]]
+
+
+def choose_bins(
+    df: DataFrame, columns: Sequence[str], count: int | None = None, whole_numbers: Collection[str] = ()
+) -> dict[str, Bins]:
+    """The bins of each column that has values: ``count`` of them, or as many as suit its size and spread.
+
+    Chosen bins are at least 1 wide in columns that have an integer type or are named in ``whole_numbers``.
+    """
     chosen = {}
     for column, own in column_quantiles(df, columns, () if count else (0.25, 0.75)).items():
         if own.n and own.minimum == own.maximum:
             chosen[column] = Bins(own.n, own.minimum - 0.5, own.maximum + 0.5, 1)
         elif own.n:
-            whole_numbers = isinstance(df.schema[column].dataType, IntegralType)
-            chosen[column] = Bins(own.n, own.minimum, own.maximum, count or _bin_count(own, whole_numbers))
+            is_whole = column in whole_numbers or isinstance(df.schema[column].dataType, IntegralType)
+            chosen[column] = Bins(own.n, own.minimum, own.maximum, count or _bin_count(own, is_whole))
     return chosen
 
 

@@ -1,18 +1,21 @@
 """The data behind the exploratory charts. Nothing is drawn: each result is a table for any plotting tool."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.operators.boxes import box_plots
+from gradewright.operators.columns import preview
 from gradewright.operators.correlation import all_correlations
-from gradewright.operators.distributions import choose_bins, density, histogram, scale_to_counts
+from gradewright.operators.distributions import choose_bins, density, histogram, scale_to_counts, whole_number_columns
 from gradewright.operators.labels import class_counts
 from gradewright.operators.scatter import grid_counts, point_counts
 from gradewright.plans.inputs import clean_records
 from gradewright.schema import LABEL, RECORD_TYPES
 from gradewright.session import run_together
 from gradewright.sources.csv_files import read_csv_columns, write_csv
+from gradewright.sources.reports import write_report
 from gradewright.sources.scratch import output_folder, scratch_scope, stage
 from gradewright.sources.tables import read_records, write_table
 
@@ -106,23 +109,45 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore(spark: SparkSession, clean_export: str, output_dir: str) -> DataFrame:
-    """Read the clean CSV export and replace one table per kind of chart under ``charts``.
+    """Read the clean CSV export, report a preview, and replace one table per kind of chart under ``charts``.
 
-    Returns all of them in one layout, ``(chart, series, x, y, amount)``.
+    Any CSV with the charted columns will do, under headers such as ``study_hours`` or ``StudyHours`` and with or
+    without decimals. Returns all tables in one layout, ``(chart, series, x, y, amount)``.
+    """
+    return _explore_export(spark, clean_export, output_dir)
+
+
+def _explore_export(
+    spark: SparkSession, path: str, output_dir: str, whole_numbers: Collection[str] | None = None
+) -> DataFrame:
+    with scratch_scope():
+        rows = stage(read_csv_columns(spark, path, dict.fromkeys(HEATMAP_COLUMNS, "double")))
+        drawn, _ = run_together(
+            spark,
+            lambda: write_charts(rows, output_dir, whole_numbers),
+            lambda: write_report(preview(rows), output_dir, "preview"),
+        )
+    return drawn
+
+
+def write_charts(rows: DataFrame, output_dir: str, whole_numbers: Collection[str] | None = None) -> DataFrame:
+    """Replace the chart tables of stored rows, and return them as ``explore`` does.
+
+    Columns of ``whole_numbers`` get no bins narrower than 1. Unless they are named, the values tell which they are.
     """
-    types = {column: RECORD_TYPES[column] for column in HEATMAP_COLUMNS}
     with scratch_scope():
-        tables = _chart_tables(stage(read_csv_columns(spark, clean_export, types)))
+        whole = whole_number_columns(rows, HISTOGRAM_COLUMNS) if whole_numbers is None else whole_numbers
+        tables = _chart_tables(rows, whole)
         writes = (partial(write_table, table, f"{output_dir}/charts/{kind}") for kind, table in tables.items())
-        stored = dict(zip(tables, run_together(spark, *writes)))
+        stored = dict(zip(tables, run_together(rows.sparkSession, *writes)))
     stored["box"] = stored["box"].unpivot(["feature", LABEL], _BOX_STATISTICS, "statistic", "value")
     return reduce(DataFrame.union, (_in_common_layout(kind, table) for kind, table in stored.items()))
 
 
-def _chart_tables(rows: DataFrame) -> dict[str, DataFrame]:
+def _chart_tables(rows: DataFrame, whole_numbers: Collection[str]) -> dict[str, DataFrame]:
     bins, curves, plots, matrix = run_together(
         rows.sparkSession,
-        lambda: choose_bins(rows, HISTOGRAM_COLUMNS),
+        lambda: choose_bins(rows, HISTOGRAM_COLUMNS, whole_numbers=whole_numbers),
         lambda: density(rows, HISTOGRAM_COLUMNS),
         lambda: box_plots(rows, BOX_COLUMNS, LABEL),
         lambda: all_correlations(rows, HEATMAP_COLUMNS),
@@ -152,4 +177,5 @@ def build_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     with scratch_scope():
         write_csv(clean_records(spark, data_dir, keep=()).select(*HEATMAP_COLUMNS), f"{folder}/chart_input")
-    return explore(spark, f"{folder}/chart_input", folder)
+    integers = [column for column in HISTOGRAM_COLUMNS if RECORD_TYPES[column] == "int"]
+    return _explore_export(spark, f"{folder}/chart_input", folder, integers)

@@ -12,6 +12,7 @@ from gradewright.operators.scoring import LinearModel, predict_with_all
 from gradewright.plans.inputs import LIVE_RUN, read_input, saved_model, saved_models
 from gradewright.schema import FEATURES, HIGHEST_GRADE, LABEL, LOWEST_GRADE
 from gradewright.sources import filesystem
+from gradewright.sources.csv_files import MALFORMED_LINE
 from gradewright.sources.models import ModelStore
 from gradewright.sources.quarantine import OUTCOME, write_with_quarantine
 from gradewright.sources.scratch import output_folder
@@ -36,15 +37,21 @@ def forecast(
     """Answer every request in a table of ids and typed features, replacing ``forecasts`` and its quarantine.
 
     ``model_dir`` is a model store, or a folder with the tables ``saved_models`` and ``saved_scaler``. Nothing is
-    written if the model or the scaler lacks a feature.
+    written if the model or the scaler lacks a feature. A CSV line with too many or too few fields is quarantined
+    whole, with ``malformed_line`` as its bad field.
     """
     if filesystem.exists(spark, table_path(model_dir, "saved_models")):
         model = saved_model(spark, model_dir, run)
     else:
         model = ModelStore(spark, model_dir).load_model(run)
-    requests = read_input(spark, requests_path, input_format, infer_types=False)
-    answers = forecast_grades(with_expressions(requests, {"request_id": "bigint(request_id)"}), model).distinct()
-    write_with_quarantine(answers, f"{output_dir}/forecasts", forms.IS_VALID)
+    answers = forecast_grades(read_input(spark, requests_path, input_format, as_text=True), model)
+    is_malformed = f"{MALFORMED_LINE} IS NOT NULL" if MALFORMED_LINE in answers.columns else "false"
+    checked = {
+        "request_id": f"IF({is_malformed}, try_cast(request_id AS bigint), bigint(request_id))",
+        "prediction": f"IF({is_malformed}, NULL, prediction)",
+        "bad_field": f"IF({is_malformed}, '{MALFORMED_LINE}', bad_field)",
+    }
+    write_with_quarantine(with_expressions(answers, checked).distinct(), f"{output_dir}/forecasts", forms.IS_VALID)
     return read_answers(spark, output_dir)
 
 
