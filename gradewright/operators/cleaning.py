@@ -46,6 +46,12 @@ class Cleaning:
     def _breaches(self) -> dict[str | None, int]:
         return {fate.breach: fate.n for fate in self._fates if fate.complete}
 
+    def duplicates(self) -> DataFrame:
+        """How many of the input rows are different, and how many are surplus copies."""
+        n_rows, n_distinct = sum(fate.n_input for fate in self._fates), sum(fate.n for fate in self._fates)
+        schema = "n_rows bigint, n_distinct bigint, n_duplicates bigint"
+        return small_table(self.rows.sparkSession, [(n_rows, n_distinct, n_rows - n_distinct)], schema)
+
     def steps(self) -> DataFrame:
         """The quartiles, fences and rows lost for each measure in turn."""
         return outlier_steps(self.rows.sparkSession, self.fences, self._breaches)

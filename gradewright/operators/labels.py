@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, where_finite, with_expressions
+from gradewright.frames import aggregate, collect_summary, small_table, where_finite, with_expressions
 from gradewright.functions.numbers import is_finite
-from gradewright.functions.sql import literal, quote
+from gradewright.functions.sql import literal, quote, schema_of
 from gradewright.functions.statistics import group_pearson, pearson, settled
 
 # A label that correlates with its anchor strictly below this is taken to be coded in reverse.
@@ -81,5 +81,7 @@ def imbalance(counts: DataFrame, by: Sequence[str] = (), threshold: float = IMBA
 def class_report(df: DataFrame, label: str, threshold: float = IMBALANCE_THRESHOLD) -> DataFrame:
     """The ``class_counts`` in ascending order, each with the whole table's ``imbalance``."""
     counts = class_counts(df, label)
-    verdict = imbalance(counts, threshold=threshold).selectExpr("struct(imbalance_ratio, imbalanced)")
-    return counts.withColumn("verdict", verdict.scalar()).select(quote(label), "n", "verdict.*").orderBy(quote(label))
+    classes = collect_summary(counts.orderBy(quote(label)))
+    ratio = max(row.n for row in classes) / min(row.n for row in classes) if classes else None
+    schema = schema_of({**dict(counts.dtypes), "imbalance_ratio": "double", "imbalanced": "boolean"})
+    return small_table(df.sparkSession, [(*row, ratio, ratio > threshold) for row in classes], schema)

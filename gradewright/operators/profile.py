@@ -117,11 +117,20 @@ def incomplete_row_shifts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).selectExpr("* EXCEPT (std)", "try_divide(mean_dropped - mean_kept, std) AS shift")
 
 
-def describe(df: DataFrame, columns: Sequence[str], rank_error: float = 1e-4, places: int = 2) -> DataFrame:
-    """Range, mean, spread and quartiles of each column's finite values, rounded."""
+def describe(
+    df: DataFrame,
+    columns: Sequence[str],
+    rank_error: float = 1e-4,
+    places: int = 2,
+    known: dict[str, Row] | None = None,
+) -> DataFrame:
+    """Range, mean, spread and quartiles of each column's finite values, rounded.
+
+    A caller that has the columns' ``collect_statistics`` already saves a pass by giving them as ``known``.
+    """
     summaries, quartiles = run_together(
         df.sparkSession,
-        lambda: collect_statistics(df, columns),
+        lambda: known or collect_statistics(df, columns),
         lambda: column_quantiles(df, columns, rank_error=rank_error),
     )
     rows = []

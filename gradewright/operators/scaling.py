@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradewright.frames import collect_summary, with_expressions
@@ -47,6 +47,11 @@ def collect_scaler(scales: DataFrame) -> Scaler:
     return {row.feature: Scale(row.mean, row.std) for row in collect_summary(scales)}
 
 
+def scaler_from_statistics(summaries: Mapping[str, Row]) -> Scaler:
+    """What ``fit_scales`` would find for the columns of ``collect_statistics``."""
+    return {column: Scale(own.mean, 1.0 if own.std == 0 else own.std) for column, own in summaries.items()}
+
+
 def scaler_of(moments: Moments, columns: Sequence[str]) -> Scaler:
     """What ``fit_scales`` would find for the first columns of the summarised rows."""
     n = int(moments.n)

@@ -9,10 +9,9 @@ from gradewright.frames import collect_summary, select_columns, small_table
 from gradewright.operators.cleaning import Cleaning
 from gradewright.operators.columns import numeric_columns, preview
 from gradewright.operators.correlation import rank_features
-from gradewright.operators.duplicates import duplicate_counts
 from gradewright.operators.labels import class_report, original_of
-from gradewright.operators.profile import describe, missing_counts
-from gradewright.operators.scaling import standardise, z_name
+from gradewright.operators.profile import collect_statistics, describe, missing_counts
+from gradewright.operators.scaling import apply_scaler, scaler_from_statistics, z_name
 from gradewright.plans.features import selection_summary, strongest
 from gradewright.plans.inputs import clean_grades, read_input
 from gradewright.schema import FEATURES, LABEL
@@ -42,30 +41,34 @@ def preprocess(spark: SparkSession, input_path: str, output_dir: str, input_form
         lambda: clean_grades(records),
         lambda: write_report(missing_counts(records), output_dir, "missing_values"),
     )
-    reports = (_report_losses, _report_classes, _report_features, _report_description)
     zscored, *_ = run_together(
         spark,
         lambda: export_clean(cleaning.rows, output_dir),
-        *(partial(report, cleaning, output_dir) for report in reports),
+        *(partial(report, cleaning, output_dir) for report in (_report_losses, _report_classes, _report_features)),
     )
     return zscored
 
 
 def export_clean(rows: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the clean and the z-scored export. Every numeric column gets a z-score, the grades included."""
-    numeric = numeric_columns(rows)
+    """Replace the clean and the z-scored export, and describe every numeric column. Each gets a z-score."""
+    spark, numeric = rows.sparkSession, numeric_columns(rows)
 
     def export_zscored() -> DataFrame:
-        zscored = standardise(rows, numeric)
-        write_csv(zscored, f"{output_dir}/{ZSCORED_EXPORT}")
-        write_report(preview(select_columns(zscored, map(z_name, numeric))), output_dir, "zscore_preview")
+        summaries = collect_statistics(rows, numeric)
+        zscored = apply_scaler(rows, scaler_from_statistics(summaries))
+        run_together(
+            spark,
+            lambda: write_csv(zscored, f"{output_dir}/{ZSCORED_EXPORT}"),
+            lambda: write_report(preview(select_columns(zscored, map(z_name, numeric))), output_dir, "zscore_preview"),
+            lambda: write_report(describe(rows, numeric, known=summaries), output_dir, "description"),
+        )
         return zscored
 
-    return run_together(rows.sparkSession, export_zscored, lambda: write_csv(rows, f"{output_dir}/{CLEAN_EXPORT}"))[0]
+    return run_together(spark, export_zscored, lambda: write_csv(rows, f"{output_dir}/{CLEAN_EXPORT}"))[0]
 
 
 def _report_losses(cleaning: Cleaning, output_dir: str) -> None:
-    write_report(duplicate_counts(cleaning.counted), output_dir, "duplicates")
+    write_report(cleaning.duplicates(), output_dir, "duplicates")
     write_report(cleaning.steps(), output_dir, "outliers")
     write_report(cleaning.funnel(), output_dir, "funnel")
 
@@ -86,10 +89,6 @@ def _report_features(cleaning: Cleaning, output_dir: str) -> None:
     write_report(selection_summary(ranking), output_dir, "selected_features")
 
 
-def _report_description(cleaning: Cleaning, output_dir: str) -> None:
-    write_report(describe(cleaning.rows, numeric_columns(cleaning.rows)), output_dir, "description")
-
-
 def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole preprocessing job: profile, clean, repair the grade, remove outliers, standardise, rank and export.
 
