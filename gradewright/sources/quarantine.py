@@ -13,6 +13,10 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 IS_ACCEPTED = f"{OUTCOME} = '{ACCEPTED}'"
 
+# A stream's third outcome, for rows that it cannot judge yet.
+WAITING = "waiting"
+IS_WAITING = f"{OUTCOME} = '{WAITING}'"
+
 
 def with_outcome(df: DataFrame, accept_when: str) -> DataFrame:
     """Add the ``outcome``. A row for which the condition is null is quarantined."""

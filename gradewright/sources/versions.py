@@ -2,10 +2,13 @@
 
 Each write goes to a new numbered folder that counts only once it is marked complete. A stop in mid-write leaves
 the earlier state as it was, and repeating a finished write does nothing, so a replayed batch is harmless.
-Nothing is ever deleted here: superseded folders are history, left to the storage's retention rules.
+A table removes the superseded folders that it has written itself. The few that each earlier run leaves behind
+are ignored, and left to the storage's retention rules.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,12 +17,10 @@ from gradewright.frames import small_table
 from gradewright.operators.ranking import latest_per_key
 from gradewright.operators.skew import lookup_join
 from gradewright.sources import filesystem
+from gradewright.sources.filesystem import OwnFolder
 from gradewright.sources.scratch import scratch_scope, stage
 from gradewright.sources.tables import write_table
 
-# Beyond this many, listing and opening the upserts of a table costs more than a new snapshot.
-_MAX_UPSERTS = 200
-
 
 class VersionedTable:
     """A series of numbered tables with one schema, such as the outputs of a stream's batches."""
@@ -28,6 +29,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own: dict[int, OwnFolder] = {}
 
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -40,9 +42,14 @@ class VersionedTable:
         return sorted(int(name.removeprefix("version=")) for name in names)
 
     def write(self, df: DataFrame, version: int, partition_by: str | None = None) -> None:
-        if not self.has(version):
-            write_table(df, self.folder(version), partition_by)
-            filesystem.mark_complete(self.spark, self.folder(version))
+        if not self.has(version) and (created := _write_complete(df, self.folder(version), partition_by)):
+            self._own[version] = created
+
+    def advance(self, state: DataFrame, version: int) -> None:
+        """Write a state that supersedes all earlier ones. The one just before it stays, for a replayed batch."""
+        self.write(state, version)
+        for superseded in [own for own in self._own if own < version - 1]:
+            self._own.pop(superseded).remove()
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, with their ``version``."""
@@ -60,65 +67,94 @@ class VersionedTable:
         return self.read([version - 1] if version else []).drop("version")
 
 
+class _Layer(NamedTuple):
+    """The rows of the upserts from version ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+
 class KeyedTable:
-    """A table that takes upserts: a snapshot, plus the rows that have replaced some of its keys since.
+    """A table that takes upserts, kept as layers in which the rows of a newer one replace those of all older ones.
 
-    An upsert writes only its own rows. Once those outweigh the snapshot they are folded into a new one, so
-    the cost of rewriting stays in proportion to what was upserted.
+    An upsert writes its rows as a new layer. It takes older layers in only where those after them have grown to
+    their size. Sizes therefore halve from layer to layer, which keeps the layers few, and a large one is rewritten
+    only after as much again has been upserted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = keys
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self._own: dict[_Layer, OwnFolder] = {}
 
     def next_version(self) -> int:
         """0 for a table that has not been written yet."""
-        snapshot = self._current_snapshot()
-        return 0 if snapshot is None else max(self._upserts_after(snapshot).versions(), default=snapshot) + 1
+        return layers[-1].last + 1 if (layers := self._layers()) else 0
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Let each row replace all stored rows with its key. Only the very first write may repeat a key.
 
         A ``version`` that is already stored is skipped; a stream passes its batch number.
         """
-        upcoming = self.next_version()
+        layers = self._layers()
+        upcoming = layers[-1].last + 1 if layers else 0
         version = upcoming if version is None else version
         if version < upcoming:
             return
-        snapshot = self._current_snapshot()
-        if snapshot is None:
-            self._snapshots.write(rows, version)
-        elif self._is_outweighed(snapshot):
-            with scratch_scope():
-                self._snapshots.write(self._replace(self.read(), stage(rows)), version)
-        else:
-            self._upserts_after(snapshot).write(rows, version)
-
-    def read(self) -> DataFrame:
-        snapshot = self._current_snapshot()
-        if snapshot is None:
-            return self._snapshots.latest()
-        stored = self._snapshots.read([snapshot]).drop("version")
-        upserts = self._upserts_after(snapshot)
-        if not (versions := upserts.versions()):
-            return stored
-        newer = upserts.read(versions)
-        if len(versions) > 1:
-            newer = stage(latest_per_key(newer, self.keys, ["version"]))
-        return self._replace(stored, newer.drop("version"))
-
-    def _current_snapshot(self) -> int | None:
-        return max(self._snapshots.versions(), default=None)
-
-    def _upserts_after(self, snapshot: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/upserts-after-{snapshot}", self._snapshots.schema)
-
-    def _is_outweighed(self, snapshot: int) -> bool:
-        upserts = self._upserts_after(snapshot)
-        stored = filesystem.size_in_bytes(self.spark, self._snapshots.folder(snapshot))
-        return len(upserts.versions()) >= _MAX_UPSERTS or filesystem.size_in_bytes(self.spark, upserts.path) > stored
+        absorbed = self._outweighed(layers)
+        layer = _Layer(absorbed[0].first if absorbed else upcoming, version)
+        with scratch_scope():
+            merged = self._replace(self._read(absorbed), stage(rows)) if absorbed else rows
+            if created := _write_complete(merged.sortWithinPartitions(*self.keys), self._folder(layer)):
+                self._own[layer] = created
+        for superseded in self._own.keys() - {*layers, layer}:
+            self._own.pop(superseded).remove()
+
+    def read(self, keys_where: str = "true") -> DataFrame:
+        """The current rows, or those whose keys meet a condition. Files are sorted by key, so a range reads little.
+
+        The result stays readable during the next upsert, but not beyond the one after it.
+        """
+        return self._read(self._layers(), keys_where)
+
+    def _layers(self) -> list[_Layer]:
+        """The layers that make up the table, oldest first."""
+        names = filesystem.complete_subfolders(self.spark, self.path)
+        stored = (_Layer(*map(int, name.removeprefix("versions=").split("-"))) for name in names)
+        current: list[_Layer] = []
+        for layer in sorted(stored, key=lambda layer: -layer.last):
+            if not current or layer.last < current[0].first:
+                current.insert(0, layer)
+        return current
+
+    def _outweighed(self, layers: list[_Layer]) -> list[_Layer]:
+        """The oldest layer that is no larger than those after it together, and all of those."""
+        sizes = [filesystem.size_in_bytes(self.spark, self._folder(layer)) for layer in layers]
+        return next((layers[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), [])
+
+    def _read(self, layers: Sequence[_Layer], keys_where: str = "true") -> DataFrame:
+        if not layers:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        oldest, *newer = (reader.parquet(self._folder(layer)).where(keys_where) for layer in layers)
+        if len(newer) > 1:
+            aged = (rows.selectExpr("*", f"{place} AS _layer") for place, rows in enumerate(newer))
+            newer = [stage(latest_per_key(reduce(DataFrame.union, aged), self.keys, ["_layer"]).drop("_layer"))]
+        return reduce(self._replace, newer, oldest)
 
     def _replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return lookup_join(stored, rows.select(*self.keys), self.keys, "anti").unionByName(rows)
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self.path}/versions={layer.first}-{layer.last}"
+
+
+def _write_complete(df: DataFrame, folder: str, partition_by: str | None = None) -> OwnFolder | None:
+    """Write a table and mark it complete. Returns its folder if that is new."""
+    spark = df.sparkSession
+    created = None if filesystem.exists(spark, folder) else OwnFolder(spark, folder)
+    write_table(df, folder, partition_by)
+    filesystem.mark_complete(spark, folder)
+    return created

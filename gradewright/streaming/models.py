@@ -65,7 +65,7 @@ def stream_ridge_refresh(
 
     def refresh(batch: DataFrame, number: int) -> None:
         moments = pool([moments_from_table(seen.before(number)), table_moments(batch, batch.columns)])
-        seen.write(moments_to_table(spark, moments), number)
+        seen.advance(moments_to_table(spark, moments), number)
         published.write(ridge_coefficients(spark, moments).coalesce(1), number)
 
     run_batches(read_arrivals(spark, data_dir, "student_records").select(*FEATURES, LABEL), refresh, folder, interval)

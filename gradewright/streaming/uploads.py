@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewright.frames import aggregate
-from gradewright.functions.sql import schema_of
+from gradewright.functions.sql import literal, schema_of
 from gradewright.operators.skew import lookup_join
 from gradewright.operators.uploads import IS_READABLE, data_lines, header_layouts, parse_by_layout
 from gradewright.schema import UPLOAD_TYPES
-from gradewright.sources.quarantine import ACCEPTED, IS_ACCEPTED, OUTCOME, QUARANTINED
+from gradewright.sources.quarantine import ACCEPTED, IS_ACCEPTED, IS_WAITING, OUTCOME, QUARANTINED, WAITING
 from gradewright.sources.scratch import output_folder, stage
-from gradewright.sources.versions import VersionedTable
+from gradewright.sources.versions import KeyedTable, VersionedTable
 from gradewright.streaming.runtime import read_arrivals, run_batches
 
-_WAITING = "waiting"
-_IS_WAITING = f"{OUTCOME} = '{_WAITING}'"
-
 _LINE_TYPES = {"file_id": "bigint", "line_no": "int", "raw_line": "string", "status": "string"}
 _LAYOUT_TYPES = {"file_id": "bigint", "n_fields": "int", **{f"place_{i}": "int" for i in range(len(UPLOAD_TYPES))}}
 
 # What a batch counts for each file that it has a line of.
 _TALLIES = {
     f"n_{kind}": f"count_if(kind = '{kind}')"
-    for kind in ("ok", "bad_header", "malformed", "bad_value", "header", _WAITING)
+    for kind in ("ok", "bad_header", "malformed", "bad_value", "header", WAITING)
 }
 
 
@@ -30,19 +27,30 @@ class UploadLedger:
 
     A line that comes before its file's header is stored as waiting. The batch that brings the header reads it
     again and judges it; as a header comes only once, so does that. Until then it counts as ``bad_header``.
+
+    Of the past, a batch reads only the lines that still wait and the headers in the range of the files it continues.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         line_types = {**_LINE_TYPES, **UPLOAD_TYPES, OUTCOME: "string"}
         tally_types = dict.fromkeys(["file_id", *_TALLIES], "bigint")
-        self._layouts = VersionedTable(spark, f"{folder}/headers", schema_of(_LAYOUT_TYPES))
+        self._layouts = KeyedTable(spark, f"{folder}/headers", schema_of(_LAYOUT_TYPES), ["file_id"])
+        self._waiting = VersionedTable(spark, f"{folder}/waiting", schema_of(_LINE_TYPES))
         self._lines = VersionedTable(spark, f"{folder}/lines", schema_of(line_types))
         self._tallies = VersionedTable(spark, f"{folder}/tallies", schema_of(tally_types))
 
     def load(self, batch: DataFrame, number: int) -> None:
-        self._layouts.write(header_layouts(batch, UPLOAD_TYPES), number)
-        self._lines.write(self._judge(data_lines(batch), number), number, partition_by=OUTCOME)
-        judged = self._lines.read([number]).selectExpr("file_id", f"IF({_IS_WAITING}, {OUTCOME}, status) AS kind")
+        lines, headers = data_lines(batch), stage(header_layouts(batch, UPLOAD_TYPES))
+        layouts, waiting = headers, self._waiting.before(number)
+        if number:
+            layouts = headers.union(self._earlier_layouts(lines, headers))
+            lines = lines.union(lookup_join(waiting, headers, ["file_id"], "semi").drop("status"))
+            waiting = lookup_join(waiting, headers, ["file_id"], "anti")
+        self._lines.write(_judge(lines, layouts), number, partition_by=OUTCOME)
+        stored = self._lines.read([number])
+        self._waiting.advance(waiting.union(stored.where(IS_WAITING).select(*_LINE_TYPES)), number)
+        self._layouts.upsert(headers, number)
+        judged = stored.selectExpr("file_id", f"IF({IS_WAITING}, {OUTCOME}, status) AS kind")
         arrived = batch.selectExpr("file_id", "IF(line_no = 1, 'header', NULL) AS kind")
         self._tallies.write(aggregate(judged.union(arrived), ["file_id"], **_TALLIES), number)
 
@@ -52,9 +60,8 @@ class UploadLedger:
 
     def quarantined(self) -> DataFrame:
         """The unreadable lines and those that still have no header, with their raw text and status."""
-        lines = self._lines.read()
-        headless = lookup_join(lines.where(_IS_WAITING), self._layouts.read().select("file_id"), ["file_id"], "anti")
-        return lines.where(f"{OUTCOME} = '{QUARANTINED}'").unionByName(headless).select(*_LINE_TYPES)
+        unreadable = self._lines.read().where(f"{OUTCOME} = '{QUARANTINED}'")
+        return unreadable.select(*_LINE_TYPES).union(self._waiting.latest())
 
     def receipts(self) -> DataFrame:
         """For every file, how many of its lines have each status."""
@@ -67,16 +74,17 @@ class UploadLedger:
             n_bad_value="sum(n_bad_value)",
         )
 
-    def _judge(self, lines: DataFrame, number: int) -> DataFrame:
-        layouts = self._layouts.read([number]).drop("version")
-        if number:
-            waiting = self._lines.read(range(number)).where(_IS_WAITING).select(*lines.columns)
-            released = lookup_join(waiting, layouts.select("file_id"), ["file_id"], "semi")
-            continued = self._layouts.read(range(number)).join(lines.select("file_id").distinct(), "file_id", "semi")
-            lines, layouts = lines.union(released), layouts.union(stage(continued.drop("version")))
-        joined = lookup_join(lines, layouts.selectExpr("*", "true AS has_header"), ["file_id"])
-        outcome = f"IF(has_header, IF({IS_READABLE}, '{ACCEPTED}', '{QUARANTINED}'), '{_WAITING}') AS {OUTCOME}"
-        return parse_by_layout(joined, UPLOAD_TYPES).selectExpr("* EXCEPT (has_header)", outcome)
+    def _earlier_layouts(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """The stored layouts of the files that have lines but no header in this batch."""
+        continued = stage(lines.select("file_id").distinct().join(headers, "file_id", "anti"))
+        low, high = map(literal, aggregate(continued, low="min(file_id)", high="max(file_id)").first())
+        return stage(self._layouts.read(f"file_id BETWEEN {low} AND {high}").join(continued, "file_id", "semi"))
+
+
+def _judge(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    joined = lookup_join(lines, layouts.selectExpr("*", "true AS has_header"), ["file_id"])
+    outcome = f"IF(has_header, IF({IS_READABLE}, '{ACCEPTED}', '{QUARANTINED}'), '{WAITING}') AS {OUTCOME}"
+    return parse_by_layout(joined, UPLOAD_TYPES).selectExpr("* EXCEPT (has_header)", outcome)
 
 
 def stream_ingest_uploads(

@@ -11,14 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gradewright.frames import collect_summary, small_table
+from gradewright.operators.scaling import Scale
 from gradewright.operators.scoring import LinearModel
 from gradewright.plans.changes import merge_record_changes, refresh_scaler_after_changes
 from gradewright.sources.csv_files import read_csv, read_csv_columns, write_csv
+from gradewright.sources.filesystem import check_replaceable
 from gradewright.sources.models import ModelStore, collect_models, model_table
 from gradewright.sources.reports import write_report
 from gradewright.sources.scratch import scratch_scope, shared_folder, stage
 from gradewright.sources.tables import write_table
-from gradewright.sources.versions import KeyedTable
+from gradewright.sources.versions import KeyedTable, VersionedTable
 from tests import school
 from tests.helpers import assert_same_rows, file_stamps, rows_of, run_sql, sql_of
 
@@ -59,6 +61,17 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["thesis.txt", "_notes", "a=b.txt", "run=1/thesis.txt"])
+def test_one_foreign_file_is_found_among_thousands_of_parts(spark, tmp_path, name):
+    (tmp_path / "run=1").mkdir()
+    for number in range(2000):
+        (tmp_path / f"part-{number:05}.parquet").touch()
+    check_replaceable(spark, str(tmp_path))
+    (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=Path(name).name):
+        check_replaceable(spark, str(tmp_path))
+
+
 def test_a_report_is_one_plain_file(spark, tmp_path):
     write_report(small_table(spark, [(1, None), (2, 0.25)], "run int, rmse double"), str(tmp_path), "metrics")
     assert (tmp_path / "reports/metrics.csv").read_bytes() == b"run,rmse\n1,\n2,0.25\n"
@@ -81,7 +94,39 @@ def test_saving_a_run_again_replaces_only_that_run(spark, tmp_path):
         store.load([3])
 
 
-def test_upserts_are_folded_into_snapshots_and_replays_do_nothing(spark, tmp_path):
+def test_a_model_and_its_scaler_are_replaced_together_or_not_at_all(spark, tmp_path):
+    store, old, new = ModelStore(spark, str(tmp_path)), {"a": Scale(1.0, 2.0)}, {"a": Scale(5.0, 6.0)}
+    model = LinearModel({"a_z": 1.0}, 0.5)
+    store.save(model_table(spark, {1: model, 2: model}, old))
+    failing = model_table(spark, {1: model}, new).selectExpr("*", "string(raise_error('stopped')) AS fault")
+    with pytest.raises(PySparkException):
+        store.save(failing)
+    store.save(model_table(spark, {2: model}, new))
+    assert (store.load_model(1).scaler, store.load_model(2).scaler) == (old, new)
+
+
+def test_tiny_upserts_leave_a_large_layer_alone_and_few_folders_behind(spark, tmp_path):
+    def rows(keys: range, version: int):
+        return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id", f"{version} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.upsert(rows(range(100_000), 0))
+    large = file_stamps(tmp_path)
+    for version in range(1, 13):
+        table.upsert(rows(range(version, version + 2), version))
+    assert large.items() <= file_stamps(tmp_path).items() and len(list(tmp_path.iterdir())) <= 5
+    assert rows_of(table.read("id < 15")) == [*((key, key) for key in range(13)), (13, 12), (14, 0)]
+
+
+def test_a_table_removes_only_the_states_that_it_wrote_itself(spark, tmp_path):
+    for versions in (range(2), range(2, 6)):
+        table = VersionedTable(spark, str(tmp_path), "id bigint")
+        for version in versions:
+            table.advance(spark.range(1), version)
+    assert table.versions() == [0, 1, 4, 5]
+
+
+def test_upserts_are_merged_and_replays_do_nothing(spark, tmp_path):
     schema = "key int, value int"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
     for version in range(6):
@@ -90,7 +135,7 @@ def test_upserts_are_folded_into_snapshots_and_replays_do_nothing(spark, tmp_pat
         table.upsert(small_table(spark, [(0, -1)], schema), version)
         expected |= rows
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-    assert 1 < len(list((tmp_path / "snapshots").iterdir())) < 6
+    assert len(list(tmp_path.iterdir())) <= 4
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -116,18 +161,19 @@ def test_changes_may_arrive_over_several_merges_in_any_order(spark, awkward_dir,
     assert file_stamps(tmp_path / "out") == before
 
 
-def test_scalers_follow_a_growing_change_log_and_leave_other_courses_alone(spark, tmp_path):
+def test_scalers_follow_a_growing_change_log_and_leave_other_courses_alone(spark, tmp_path, monkeypatch):
     tables = school.awkward_tables()
     changes = tables["record_changes"]
     data_dir = school.write_tables(tmp_path / "data", tables | {"record_changes": []})
+    upserts, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows: upserts.append(rows.collect()) or upsert(table, rows))
     for delivery in (changes[::2], changes[1::2], []):
         school.add_file(data_dir, "record_changes", delivery)
         refreshed = refresh_scaler_after_changes(spark, data_dir, str(tmp_path / "out"))
         assert_same_rows(refreshed, run_sql(data_dir, sql_of(refresh_scaler_after_changes)))
     changed = {change["record_id"] for change in changes}
     touched = {row.get("course_id") for row in [*tables["student_records"], *changes] if row["record_id"] in changed}
-    upserted = spark.read.parquet(str(tmp_path / "out/course_scalers/upserts-after-0"))
-    assert {row.course_id for row in upserted.collect()} <= touched
+    assert {row.course_id for rows in upserts[1:] for row in rows} <= touched
     assert {row.course_id for row in refreshed.collect()} - touched
 
 
