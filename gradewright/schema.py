@@ -61,6 +61,7 @@ UPLOAD_TYPES = {column: RECORD_TYPES[column] for column in ("student_id", *FEATU
 TABLE_TYPES = {
     "student_records": RECORD_TYPES,
     "record_changes": {"change_id": "bigint", "changed_at": "timestamp_ntz", "is_removal": "boolean", **RECORD_TYPES},
+    "drifting_records": {name: RECORD_TYPES[name] for name in ("record_id", "term", "received_at", *FEATURES, LABEL)},
     "upload_lines": {"file_id": "bigint", "line_no": "int", "uploaded_at": "timestamp_ntz", "raw_line": "string"},
     "score_requests": {
         "request_id": "bigint",

@@ -2,82 +2,134 @@
 
 The state is one table of bucket counts per measure. Counts add up from batch to batch and their size does not
 grow with the records. They give the quartiles of codes and scores exactly and all others to within 0.4% of their
-value. A batch that spans several months of arrivals, as when catching up, is judged month by month.
+value. A month of arrivals closes with the first record of a later one, and only closed months shape the fences. As
+long as files come in order of arrival, it therefore makes no difference where batches begin and end.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
 from datetime import date
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewright.frames import finite_values, small_table
-from gradewright.functions.sql import names_where
-from gradewright.operators.outliers import Fence, estimate_fence
+from gradewright.frames import collect_summary, finite_values, small_table, with_expressions
+from gradewright.functions.numbers import is_finite
+from gradewright.functions.sql import any_of, literal, names_where, schema_of
+from gradewright.operators.outliers import estimate_fence
 from gradewright.operators.quantiles import COUNTS_SCHEMA, add_counts, bucket_counts, read_distributions
-from gradewright.schema import MEASURES
-from gradewright.sources.quarantine import IS_ACCEPTED, OUTCOME, with_outcome
-from gradewright.sources.scratch import output_folder
+from gradewright.schema import MEASURES, RECORD_TYPES
+from gradewright.sources.quarantine import ACCEPTED, IS_WAITING, OUTCOME, QUARANTINED, WAITING
+from gradewright.sources.scratch import output_folder, stage
 from gradewright.sources.versions import VersionedTable
 from gradewright.streaming.runtime import read_arrivals, run_batches
 
-# A measure has no fence until this many of its values have been seen.
-WARM_UP_VALUES = 100
+_MONTHS_PER_FETCH = 12
 
-_FENCES_SCHEMA = "month date, " + ", ".join(f"{column}_lo double, {column}_hi double" for column in MEASURES)
+_ENDS = [f"{column}_{end}" for column in MEASURES for end in ("lo", "hi")]
+_END_TYPES = dict.fromkeys(_ENDS, "double")
+_VERDICT_TYPES = {**RECORD_TYPES, **_END_TYPES, "outlier_columns": "string", OUTCOME: "string"}
+
+# The ends of the fences that exist so far, by name.
+Ends = dict[str, float]
 
 
 def stream_adaptive_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    warm_up_values: int = 100,
 ) -> DataFrame:
-    """Quarantine records that lie outside the quartile fences of all records so far, and name the measures at fault.
+    """Quarantine records outside the quartile fences of all earlier months, and name the measures at fault.
 
-    Fences are learned from quarantined records too, since they would otherwise close in on the middle. A verdict
-    is final, and the fences behind it are kept in ``fences``. Null and NaN are not outliers; infinities are.
+    A measure has no fence until closed months hold ``warm_up_values`` of its values. A record that needs such a
+    fence waits for the first one, and has no verdict until then. Fences are learned from quarantined records too,
+    since they would otherwise close in on the middle. A verdict is final, and is stored in ``records`` with the
+    fences behind it. Null and NaN are not outliers; infinities are.
     """
     folder = output_folder(spark, output_dir)
-    records = read_arrivals(spark, data_dir, "student_records").selectExpr("*", "trunc(received_at, 'MM') AS month")
-    seen = VersionedTable(spark, f"{folder}/counts", COUNTS_SCHEMA)
-    history = VersionedTable(spark, f"{folder}/fences", _FENCES_SCHEMA)
-    verdicts = VersionedTable(spark, f"{folder}/records", _judge(records, _fence_table(spark, {})).schema)
-
-    def process(batch: DataFrame, number: int) -> None:
-        counts, by_month = _learn(seen.before(number).toArrow(), batch)
-        fences = _fence_table(spark, by_month)
-        verdicts.write(_judge(batch, fences), number, partition_by=OUTCOME)
-        history.write(fences.coalesce(1), number)
-        seen.write(spark.createDataFrame(counts, seen.schema).coalesce(1), number)
-
-    run_batches(records, process, folder, interval)
-    return verdicts.read().selectExpr(
-        "record_id", "received_at", f"NOT ({IS_ACCEPTED}) AS is_outlier", "outlier_columns"
-    )
-
-
-def _learn(counts: pa.Table, batch: DataFrame) -> tuple[pa.Table, dict[date, list[Fence]]]:
-    """Add the batch to the counts month by month, noting the fences at the end of each."""
-    arrived = bucket_counts(finite_values(batch, MEASURES, ["month"]), [()] * len(MEASURES), ["month"]).toArrow()
-    fences = {}
-    for month in sorted(arrived["month"].unique().to_pylist()):
-        counts = add_counts(counts, arrived.filter(pc.field("month") == month).drop_columns("month"))
-        distributions = zip(MEASURES, read_distributions(counts, len(MEASURES)))
-        fences[month] = [estimate_fence(column, own) for column, own in distributions if own.n >= WARM_UP_VALUES]
-    return counts, fences
-
-
-def _fence_table(spark: SparkSession, by_month: Mapping[date, Sequence[Fence]]) -> DataFrame:
-    rows = []
-    for month, fences in by_month.items():
-        ends = {fence.column: (fence.lo, fence.hi) for fence in fences}
-        rows.append((month, *(end for column in MEASURES for end in ends.get(column, (None, None)))))
-    return small_table(spark, rows, _FENCES_SCHEMA)
-
-
-def _judge(records: DataFrame, monthly_fences: DataFrame) -> DataFrame:
+    ledger = _FenceLedger(spark, folder, warm_up_values)
+    run_batches(read_arrivals(spark, data_dir, "student_records"), ledger.load, folder, interval)
+    is_outlier = "outlier_columns != '' AS is_outlier"
+    return ledger.records().selectExpr("record_id", "received_at", is_outlier, "outlier_columns")
+
+
+class _FenceLedger:
+    """The counts of the closed months and of the open one, and the verdicts of every batch.
+
+    Waiting records are read again only when a measure gets its first fence. Those that are still waiting lie in the
+    batches from ``waiting_since`` on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, warm_up_values: int):
+        self._spark = spark
+        self._warm_up_values = max(warm_up_values, 1)
+        self._closed = VersionedTable(spark, f"{folder}/closed_counts", COUNTS_SCHEMA)
+        self._open = VersionedTable(spark, f"{folder}/open_counts", COUNTS_SCHEMA)
+        self._progress = VersionedTable(spark, f"{folder}/progress", "open_month date, waiting_since bigint")
+        self._verdicts = VersionedTable(spark, f"{folder}/records", schema_of(_VERDICT_TYPES))
+
+    def load(self, batch: DataFrame, number: int) -> None:
+        open_month, waiting_since = self._progress.before(number).first() or (None, 0)
+        closed, still_open = self._closed.before(number).toArrow(), self._open.before(number).toArrow()
+        # A record that is delivered after its month has closed counts towards the open one.
+        records = batch.withColumn("month", F.greatest(F.trunc("received_at", "MM"), F.lit(open_month)))
+        known, by_month = self._ends(closed), {}
+        for month, arrived in _monthly_counts(records):
+            if month != open_month:
+                closed, still_open, open_month = add_counts(closed, still_open), still_open[:0], month
+            by_month[month], still_open = self._ends(closed), add_counts(still_open, arrived)
+        earliest: Ends = {}
+        for month in reversed(by_month):
+            by_month[month] = earliest = earliest | by_month[month]
+
+        fenced = _with_fences(records, by_month)
+        if earliest.keys() - known.keys():
+            filled = {name: f"coalesce({name}, {literal(end)})" for name, end in earliest.items()}
+            waiting = self._verdicts.read(range(waiting_since, number)).where(IS_WAITING)
+            fenced, waiting_since = fenced.union(with_expressions(waiting, filled).select(fenced.columns)), number
+        self._verdicts.write(_judge(fenced), number, partition_by=OUTCOME)
+        for table, counts in ((self._closed, closed), (self._open, still_open)):
+            table.advance(self._spark.createDataFrame(counts, table.schema).coalesce(1), number)
+        self._progress.advance(small_table(self._spark, [(open_month, waiting_since)], self._progress.schema), number)
+
+    def records(self) -> DataFrame:
+        """Every record once, judged or still waiting."""
+        _, waiting_since = self._progress.latest().first() or (None, 0)
+        return self._verdicts.read().where(f"NOT {IS_WAITING} OR version >= {waiting_since}")
+
+    def _ends(self, counts: pa.Table) -> Ends:
+        ends = {}
+        for column, distribution in zip(MEASURES, read_distributions(counts, len(MEASURES))):
+            if distribution.n >= self._warm_up_values:
+                fence = estimate_fence(column, distribution)
+                ends |= {f"{column}_lo": fence.lo, f"{column}_hi": fence.hi}
+        return ends
+
+
+def _monthly_counts(records: DataFrame) -> Iterator[tuple[date, pa.Table]]:
+    """The bucket counts of each month in turn. Only a few months are held at a time."""
+    counts = stage(bucket_counts(finite_values(records, MEASURES, ["month"]), [()] * len(MEASURES), ["month"]))
+    months = sorted(row.month for row in collect_summary(records.select("month").distinct()))
+    for some in batched(months, _MONTHS_PER_FETCH):
+        fetched = counts.where(F.col("month").between(some[0], some[-1])).toArrow()
+        for month in some:
+            yield month, fetched.filter(pc.field("month") == month).drop_columns("month")
+
+
+def _with_fences(records: DataFrame, by_month: dict[date, Ends]) -> DataFrame:
     """The fences have one row per calendar month, however many records there are, so they can be broadcast."""
-    outside = {c: f"({c} < {c}_lo OR {c} > {c}_hi) AND NOT isnan({c})" for c in MEASURES}
-    fenced = records.join(F.broadcast(monthly_fences), "month", "left")
-    named = fenced.selectExpr("*", f"{names_where(outside)} AS outlier_columns").drop(*monthly_fences.columns)
-    return with_outcome(named, "outlier_columns = ''")
+    rows = [(month, *map(ends.get, _ENDS)) for month, ends in by_month.items()]
+    fences = small_table(records.sparkSession, rows, schema_of({"month": "date", **_END_TYPES}))
+    return records.join(F.broadcast(fences), "month").drop("month")
+
+
+def _judge(fenced: DataFrame) -> DataFrame:
+    must_wait = any_of(f"{is_finite(c)} AND {c}_lo IS NULL" for c in MEASURES)
+    outside = {c: f"IF({is_finite(c)}, {c} < {c}_lo OR {c} > {c}_hi, abs({c}) = double('inf'))" for c in MEASURES}
+    named = fenced.selectExpr("*", f"IF({must_wait}, NULL, {names_where(outside)}) AS outlier_columns")
+    outcome = f"IF(outlier_columns IS NULL, '{WAITING}', IF(outlier_columns = '', '{ACCEPTED}', '{QUARANTINED}'))"
+    return named.selectExpr("*", f"{outcome} AS {OUTCOME}")

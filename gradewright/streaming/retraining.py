@@ -1,25 +1,27 @@
 """Forecasts that switch to a retrained model when the live one has drifted, without a stop.
 
-Records and requests share one stream. Graded records gather as evidence, week by week of arrival. Once there are
-enough, the live model's error on them is compared with what a fresh fit would reach:
+Graded records gather as evidence, week by week of arrival. A week closes with the first record of a later one. If
+there is then enough evidence, the live model's error on it is compared with what a fresh fit would reach:
 
 - If it is hardly worse, the evidence is dropped.
 - If it is worse, but by no more than chance explains, the evidence goes on gathering.
-- Otherwise the fresh fit goes live, for the requests that arrive from the next week or the next batch on.
+- Otherwise the fresh fit goes live, for the requests that arrive from the next week on.
 
 Comparing two models on the same rows tells drift from mere noise: a hard term raises both errors and changes nothing.
+
+Records and requests are two streams, and the records catch up first. A request waits until they have reached its
+week. As long as files come in order of arrival, it therefore makes no difference where batches begin and end.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from gradewright.frames import small_table
-from gradewright.functions.sql import literal, pick
+from gradewright.frames import collect_summary, small_table
+from gradewright.functions.sql import array_of, literal, pick, schema_of
 from gradewright.operators import forms
 from gradewright.operators.duplicates import first_per_key
 from gradewright.operators.moments import (
@@ -47,10 +49,17 @@ SIGNIFICANCE = 5
 _PARAMETERS = len(FEATURES) + 1
 
 # With this many graded records, a fresh model's own sampling error takes up half the tolerance.
-MIN_EVIDENCE = _PARAMETERS / DRIFT_TOLERANCE
+MIN_EVIDENCE = round(_PARAMETERS / DRIFT_TOLERANCE)
 
 _LIVE_SCHEMA = "model_version int, n_fitted double, coefficients array<double>, intercept double"
 _CHECKS_SCHEMA = f"week date, n bigint, live_rmse double, fresh_rmse double, drifted boolean, {_LIVE_SCHEMA}"
+_ANSWER_TYPES = {
+    "request_id": "bigint",
+    "model_version": "int",
+    "prediction": "double",
+    "bad_field": "string",
+    "is_final": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -99,69 +108,107 @@ def check_drift(week: date, live: LiveModel, evidence: Moments) -> DriftCheck:
     return DriftCheck(week, n, live_rmse, fresh_rmse, suspect, drifted, fresh if drifted else live)
 
 
-def stream_drift_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Answer each request once with the model that is live when it arrives, retraining whenever the error drifts.
+class ModelHistory:
+    """What the records have taught so far: the models, each with the week after which it went live, and the evidence.
 
-    Only records inside the valid ranges are learned from. Every check and the model after it are kept in ``checks``.
+    Every check is kept in ``checks``.
     """
-    folder = output_folder(spark, output_dir)
-    first = LiveModel(0, math.inf, saved_model(spark, data_dir).to_fit(FEATURES))
-    arrivals = _records_and_requests(spark, data_dir)
-    live_table = VersionedTable(spark, f"{folder}/live_model", _LIVE_SCHEMA)
-    evidence_table = VersionedTable(spark, f"{folder}/evidence", MOMENTS_SCHEMA)
-    check_table = VersionedTable(spark, f"{folder}/checks", _CHECKS_SCHEMA)
-    forecasts = VersionedTable(spark, f"{folder}/forecasts", _answer(arrivals, first, []).schema)
 
-    def process(batch: DataFrame, number: int) -> None:
-        rows = stage(batch)
-        stored = live_table.before(number).first()
-        opening = live = LiveModel.from_row(stored) if stored else first
-        evidence, checks = moments_from_table(evidence_table.before(number)), []
-        for week, graded in sorted(moments_by(rows, [*FEATURES, LABEL], "week").items()):
-            evidence = pool([evidence, graded])
-            if evidence.n >= MIN_EVIDENCE:
-                checks.append(check := check_drift(week, live, evidence))
-                live = check.afterwards
+    def __init__(self, spark: SparkSession, folder: str, first: Fit, min_evidence: int):
+        if min_evidence <= _PARAMETERS:
+            raise ValueError(f"a model of {_PARAMETERS} parameters needs more than {_PARAMETERS} records")
+        self._spark = spark
+        self._first = LiveModel(0, math.inf, first)
+        self._min_evidence = min_evidence
+        self._switches = VersionedTable(spark, f"{folder}/models", f"week date, {_LIVE_SCHEMA}")
+        self._evidence = VersionedTable(spark, f"{folder}/evidence", MOMENTS_SCHEMA)
+        self._open_week = VersionedTable(spark, f"{folder}/open_week", "week date")
+        self._checks = VersionedTable(spark, f"{folder}/checks", _CHECKS_SCHEMA)
+
+    def learn(self, records: DataFrame, number: int) -> None:
+        """Take in one batch. A record that is delivered after its week has closed counts towards the open one."""
+        switches = _collect_switches(self._switches.before(number))
+        (open_week,) = self._open_week.before(number).first() or (None,)
+        evidence, checks = moments_from_table(self._evidence.before(number)), []
+        for week, graded in sorted(moments_by(records, [*FEATURES, LABEL], "week").items()):
+            if open_week and week > open_week and evidence.n >= self._min_evidence:
+                checks.append(check := check_drift(open_week, [self._first, *switches.values()][-1], evidence))
+                if check.drifted:
+                    switches[open_week] = check.afterwards
                 if check.drifted or not check.suspect:
                     evidence = None
-        forecasts.write(_answer(rows, opening, checks), number, partition_by=OUTCOME)
-        check_table.write(small_table(spark, (check.row for check in checks), _CHECKS_SCHEMA).coalesce(1), number)
-        evidence_table.write(moments_to_table(spark, evidence), number)
-        live_table.write(small_table(spark, [live.row], _LIVE_SCHEMA), number)
+            evidence, open_week = pool([evidence, graded]), max(week, open_week or week)
+        spark, models = self._spark, [(week, *model.row) for week, model in switches.items()]
+        self._checks.write(small_table(spark, (check.row for check in checks), _CHECKS_SCHEMA).coalesce(1), number)
+        self._evidence.advance(moments_to_table(spark, evidence), number)
+        self._switches.advance(small_table(spark, models, self._switches.schema).coalesce(1), number)
+        self._open_week.advance(small_table(spark, [(open_week,)], self._open_week.schema), number)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add the ``model_version`` of each request's ``week``, its ``prediction``, and if that ``is_final``."""
+        (open_week,) = self._open_week.latest().first() or (None,)
+        switches = _collect_switches(self._switches.latest())
+        fits = [model.fit for model in (self._first, *switches.values())]
+        weeks = f"cast({array_of(map(_as_date, switches))} AS array<date>)"
+        terms = (f"{pick(fit.coefficients[i] for fit in fits)} * {feature}" for i, feature in enumerate(FEATURES))
+        prediction = " + ".join([pick(float(fit.intercept) for fit in fits), *terms])
+        return (
+            requests.selectExpr("*", f"array_size(filter({weeks}, switch -> switch < week)) AS position")
+            .selectExpr("*", f"{prediction} AS raw_prediction")
+            .selectExpr(
+                *requests.columns,
+                "position AS model_version",
+                f"{forms.as_forecast('raw_prediction', LOWEST_GRADE, HIGHEST_GRADE)} AS prediction",
+                f"coalesce(week <= {_as_date(open_week)}, false) AS is_final",
+            )
+        )
+
+
+def _collect_switches(table: DataFrame) -> dict[date, LiveModel]:
+    return {row.week: LiveModel.from_row(row) for row in sorted(collect_summary(table))}
+
 
-    run_batches(arrivals, process, folder, interval)
-    return forecasts.read().select("request_id", "model_version", "prediction", "bad_field")
+def _as_date(day: date | None) -> str:
+    return f"date({literal(day and str(day))})"
 
 
-def _records_and_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records have a grade and requests a ``request_id``; both have the features and a ``week`` of arrival."""
+def stream_drift_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    min_evidence: int = MIN_EVIDENCE,
+    records_table: str = "student_records",
+) -> DataFrame:
+    """Answer each request with the model that was live in its week of arrival, retraining when the error drifts.
+
+    Only records inside the valid ranges are learned from, and a check needs ``min_evidence`` of them. An answer
+    ``is_final``, and goes to ``forecasts`` once, when the records have reached its week. Until then the request lies
+    in ``waiting``, and the result shows what the newest model makes of it.
+    """
+    folder = output_folder(spark, output_dir)
+    history = ModelHistory(spark, folder, saved_model(spark, data_dir).to_fit(FEATURES), min_evidence)
+    week = "trunc(received_at, 'WEEK') AS week"
     in_range = " AND ".join(f"{column} BETWEEN {low} AND {high}" for column, (low, high) in VALID_RANGES.items())
-    records = read_arrivals(spark, data_dir, "student_records").where(in_range).select("received_at", *FEATURES, LABEL)
-    requests = read_arrivals(spark, data_dir, "score_requests").select("request_id", "received_at", *FEATURES)
-    checked = first_per_key(forms.check_requests(requests, FEATURES), ["request_id"])
-    both = checked.unionByName(records, allowMissingColumns=True)
-    return both.selectExpr("* EXCEPT (received_at)", "trunc(received_at, 'WEEK') AS week")
-
-
-def _answer(rows: DataFrame, opening: LiveModel, checks: Sequence[DriftCheck]) -> DataFrame:
-    switches = [check for check in checks if check.drifted]
-    fits = [opening.fit, *(check.afterwards.fit for check in switches)]
-    weeks = ", ".join(f"date({literal(str(check.week))})" for check in switches)
-    n_switches = f"array_size(filter(cast(array({weeks}) AS array<date>), switch -> switch < week))"
-    terms = (f"{pick(fit.coefficients[i] for fit in fits)} * {feature}" for i, feature in enumerate(FEATURES))
-    prediction = " + ".join([pick(float(fit.intercept) for fit in fits), *terms])
-    answers = (
-        rows.where("request_id IS NOT NULL")
-        .selectExpr("*", f"{n_switches} AS position")
-        .selectExpr("*", f"{prediction} AS raw_prediction")
-        .selectExpr(
-            "request_id",
-            f"{opening.version} + position AS model_version",
-            f"{forms.as_forecast('raw_prediction', LOWEST_GRADE, HIGHEST_GRADE)} AS prediction",
-            "bad_field",
-            "raw_fields",
-        )
-    )
-    return with_outcome(answers, forms.IS_VALID)
+    records = read_arrivals(spark, data_dir, records_table).where(in_range).selectExpr(week, *FEATURES, LABEL)
+    typed = read_arrivals(spark, data_dir, "score_requests").selectExpr("request_id", week, *FEATURES)
+    requests = first_per_key(forms.check_requests(typed, FEATURES), ["request_id"])
+    waiting = VersionedTable(spark, f"{folder}/waiting", requests.schema)
+    forecasts = VersionedTable(spark, f"{folder}/forecasts", f"{schema_of(_ANSWER_TYPES)}, {OUTCOME} string")
+
+    def catch_up() -> None:
+        run_batches(records, history.learn, f"{folder}/learning", interval=None)
+
+    def process(batch: DataFrame, number: int) -> None:
+        if interval:
+            catch_up()
+        answers = stage(history.answer(batch.union(waiting.before(number))))
+        final = answers.where("is_final").select(*_ANSWER_TYPES, "raw_fields")
+        forecasts.write(with_outcome(final, forms.IS_VALID), number, partition_by=OUTCOME)
+        # In a replay more answers may be final than were stored, so the stored ones decide who goes on waiting.
+        unanswered = answers.select(requests.columns).join(forecasts.read([number]), "request_id", "anti")
+        waiting.advance(unanswered, number)
+
+    catch_up()
+    run_batches(requests, process, folder, interval)
+    return forecasts.read().select(*_ANSWER_TYPES).union(history.answer(waiting.latest()).select(*_ANSWER_TYPES))

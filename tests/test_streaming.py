@@ -5,6 +5,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -108,15 +109,73 @@ def test_fences_follow_the_records_seen_so_far(spark, tmp_path):
     assert_same_rows(verdicts, stream_adaptive_outliers(spark, data_dir))
     assert verdicts.count() == sum(map(len, deliveries))
     probes = verdicts.where("record_id < 5").orderBy("record_id").collect()
-    assert ["study_hours" in row.outlier_columns for row in probes] == [False, True, False, False, True]
+    assert ["study_hours" in row.outlier_columns for row in probes] == [True, True, False, False, True]
 
-    last = spark.read.parquet(str(tmp_path / "out/fences")).orderBy("month").collect()[-1]
+    last = spark.read.parquet(str(tmp_path / "out/records")).where("record_id = 2").first()
     for measure in ("exam_score", "platform_minutes"):
-        values = [row[measure] for delivery in deliveries for row in delivery]
+        values = [row[measure] for delivery in deliveries[:-1] for row in delivery]
         q1, q3 = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
         assert last[f"{measure}_hi"] == pytest.approx(q3 + 1.5 * (q3 - q1), rel=0.01)
 
 
+def test_records_have_no_verdict_until_there_is_a_fence(spark, tmp_path):
+    data_dir = school.write_tables(tmp_path, {"student_records": arrivals(random.Random(0), range(200), day=0)})
+    assert [row.is_outlier for row in stream_adaptive_outliers(spark, data_dir).collect()] == [None] * 200
+
+
+def deliver_in_order(data_dir: str, table: str, rows: list[dict], n_files: int) -> None:
+    for part in batched(sorted(rows, key=lambda row: row["received_at"]), math.ceil(len(rows) / n_files)):
+        school.add_file(data_dir, table, part)
+        time.sleep(0.01)
+
+
+@pytest.mark.parametrize(
+    ("stream", "record_files", "request_files"),
+    [(stream_adaptive_outliers, 5, 1), (stream_drift_retraining, 5, 1), (stream_drift_retraining, 2, 3)],
+)
+def test_the_size_of_batches_changes_no_answer(spark, tmp_path, stream, record_files, request_files):
+    """Files end in the middle of weeks and months. Halfway through, teachers begin to code grades the other way up."""
+    rng, records = random.Random(0), []
+    for n in range(7000):
+        row = school.record(rng, n, received_at=school.START + timedelta(minutes=20 * n))
+        records.append(row | ({"final_grade": 3 - row["final_grade"]} if n > 3500 else {"sleep_hours": None}))
+    records[3]["sleep_hours"] = 20.0
+    requests = [school.request(row, row["record_id"], received_at=row["received_at"]) for row in records[::10]]
+    data_dir = str(tmp_path)
+    for table, rows in school.saved_tables().items():
+        school.add_file(data_dir, table, rows)
+    deliver_in_order(data_dir, "student_records", records, record_files)
+    deliver_in_order(data_dir, "score_requests", requests, request_files)
+    at_once = stream(spark, data_dir).toArrow()
+    with settings(spark, {BYTES_PER_BATCH: "1"}):
+        assert_same_rows(stream(spark, data_dir), at_once)
+    assert len(at_once.column(1).unique()) > 1 and not at_once.column(1).null_count
+
+
+def test_a_request_waits_until_the_records_reach_its_week(spark, tmp_path):
+    rng = random.Random(0)
+    star = school.record(rng, 0, exam_score=95)
+    asked = [school.request(star, n, received_at=school.START + timedelta(weeks=1)) for n in range(2)]
+    data_dir = school.write_tables(tmp_path / "data", {"score_requests": asked[:1]})
+    early = stream_drift_retraining(spark, data_dir, str(tmp_path / "out")).first()
+    assert (early.model_version, early.is_final) == (0, False)
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(stream_drift_retraining, spark, data_dir, str(tmp_path / "out"), "100 milliseconds")
+        try:
+            while not job.done() and not any("Waiting" in query.status["message"] for query in spark.streams.active):
+                time.sleep(0.05)
+            turned = [row | {"final_grade": 3 - row["final_grade"]} for row in arrivals(rng, range(600), day=0)]
+            school.add_file(data_dir, "student_records", turned + arrivals(rng, range(600, 610), day=7))
+            school.add_file(data_dir, "score_requests", asked[1:])
+            while not job.done() and not (tmp_path / "out/checkpoint/commits/1").exists():
+                time.sleep(0.05)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    answers = job.result().collect()
+    assert [(row.model_version, round(row.prediction), row.is_final) for row in answers] == [(1, 3, True)] * 2
+
+
 def test_forecasts_switch_to_a_new_model_only_after_drift(spark, tmp_path):
     """From week 3 on, teachers code grades the other way up."""
     rng = random.Random(0)
@@ -143,10 +202,15 @@ def test_noise_alone_does_not_keep_replacing_the_model(spark, medium_dir):
     assert max(row.model_version for row in stream_drift_retraining(spark, medium_dir).collect()) <= 2
 
 
+def test_a_school_that_changes_its_grading_three_times_gets_new_models(spark, medium_dir):
+    answers = stream_drift_retraining(spark, medium_dir, records_table="drifting_records").collect()
+    assert max(row.model_version for row in answers) >= 3
+
+
 def test_without_evidence_the_saved_model_answers(spark, tmp_path):
     data_dir = school.write_tables(tmp_path, {"score_requests": school.awkward_tables()["score_requests"]})
     expected = f"SELECT request_id, 0 AS model_version, prediction, bad_field FROM ({SCORE_REQUEST_BATCH})"
-    assert_same_rows(stream_drift_retraining(spark, data_dir), run_sql(data_dir, expected))
+    assert_same_rows(stream_drift_retraining(spark, data_dir).drop("is_final"), run_sql(data_dir, expected))
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
