@@ -4,6 +4,7 @@ from gradewright.plans import (
     changes,
     charts,
     cleaning,
+    course_forecasts,
     courses,
     diagnostics,
     end_to_end,
@@ -31,8 +32,11 @@ FILE_JOBS = (
     preprocessing.preprocess,
     uploads.preprocess_upload_folder,
     charts.explore,
+    uploads.explore_upload_folder,
     training.train,
+    uploads.train_from_upload_folder,
     forecasts.forecast,
+    course_forecasts.forecast_by_course,
 )
 
 # Jobs that take (spark, data_dir).
@@ -43,6 +47,8 @@ QUERIES = (
     uploads.ingest_uploads,
     uploads.infer_upload_schemas,
     uploads.preprocess_uploads,
+    uploads.explore_uploads,
+    uploads.train_from_uploads,
     training.train_grade_models,
     charts.histograms,
     charts.density_curves,
@@ -85,6 +91,8 @@ QUERIES = (
     scaling.feature_vectors,
     scaling.scaler_drift,
     changes.merge_record_changes,
+    changes.refresh_clean_table,
+    changes.resolve_record_versions,
     changes.refresh_scaler_after_changes,
     features.top_correlations,
     features.select_clean_features,
@@ -121,6 +129,7 @@ QUERIES = (
     courses.course_class_balance,
     courses.course_quartiles_approx,
     courses.course_ridge_models,
+    course_forecasts.course_forecasts,
     subjects.subject_term_summary,
     subjects.subject_model_errors,
     stream_score_requests,

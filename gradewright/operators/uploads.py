@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate, select_columns, with_expressions
-from gradewright.functions.sql import all_of, any_of, literal, pick, quote
+from gradewright.functions.sql import all_of, any_of, first_name_where, literal, pick, quote
 from gradewright.functions.text import (
     BYTE_ORDER_MARK,
     ascii_lower,
@@ -56,12 +56,12 @@ def header_layouts(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     return placed.selectExpr("file_id", f"IF({is_usable}, array_size(names), NULL) AS n_fields", *places)
 
 
-def parse_by_layout(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def parse_by_layout(lines: DataFrame, types: Mapping[str, str], **refusals: str) -> DataFrame:
     """Add a ``status`` and the typed values to ``data_lines`` that are joined to their ``header_layouts``.
 
     The status is the first that applies of ``bad_header``, ``malformed`` (badly quoted, or not the header's number
-    of fields), ``bad_value`` (neither empty nor a number of its type) and ``ok``. Only ok lines carry values, and
-    only the others keep their ``raw_line``.
+    of fields), ``bad_value`` (neither empty nor a number of its type), the ``refusals`` (named conditions on the
+    values) and ``ok``. Only ok lines carry values, and only the others keep their ``raw_line``.
     """
     places = {column: f"place_{i}" for i, column in enumerate(types)}
     texts = {column: f"_text_{i}" for i, column in enumerate(types)}
@@ -70,7 +70,7 @@ def parse_by_layout(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         WHEN n_fields IS NULL THEN 'bad_header'
         WHEN array_size(_fields) IS DISTINCT FROM n_fields THEN 'malformed'
         WHEN {unreadable} THEN 'bad_value'
-        ELSE 'ok'
+        ELSE coalesce({first_name_where(refusals)}, 'ok')
     END"""
     parsed = lines
     for step in (
@@ -87,10 +87,10 @@ def parse_by_layout(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return select_columns(parsed, [*carried, "status", *types])
 
 
-def parse_uploads(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def parse_uploads(lines: DataFrame, types: Mapping[str, str], **refusals: str) -> DataFrame:
     """``(file_id, line_no, raw_line, status, *types)`` for every data line, read by its own file's header."""
     layouts = stage(header_layouts(lines, types))
-    return parse_by_layout(lookup_join(data_lines(lines), layouts, ["file_id"]), types)
+    return parse_by_layout(lookup_join(data_lines(lines), layouts, ["file_id"]), types, **refusals)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

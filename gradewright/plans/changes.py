@@ -6,14 +6,19 @@ takes the place of every row with that ``record_id``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradewright.functions.sql import schema_of
+from gradewright.operators.duplicates import differences, drop_missing, resolve_versions
+from gradewright.operators.labels import original_of
 from gradewright.operators.ranking import latest_per_key
 from gradewright.operators.scaling import fit_scales
 from gradewright.operators.skew import colocate, lookup_join
-from gradewright.schema import FEATURES
+from gradewright.plans.inputs import clean_grades, clean_records
+from gradewright.schema import FEATURES, LABEL, RECORD_TYPES
 from gradewright.session import run_together
+from gradewright.sources.quarantine import IS_ACCEPTED, OUTCOME, with_outcome
 from gradewright.sources.scratch import output_folder, scratch_scope, stage
-from gradewright.sources.tables import read_records, read_table
-from gradewright.sources.versions import KeyedTable
+from gradewright.sources.tables import read_records, read_table, write_table
+from gradewright.sources.versions import KeyedTable, VersionedTable
 
 _RECORD = ["record_id"]
 _PRECEDENCE = ["changed_at", "change_id"]
@@ -42,6 +47,44 @@ def _newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return latest_per_key(rivals, _RECORD, [*_PRECEDENCE, "is_applied"]).where("NOT is_applied").drop("is_applied")
 
 
+def refresh_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored clean table up to date with the changes, and return the rows that they add and remove.
+
+    Fences and the grade's direction are decided anew, so rows may come or go that no change touches; the others are
+    marked ``is_direct``. ``clean`` gets a new version only if its rows differ, and keeps the one before any change.
+    """
+    folder = output_folder(spark, output_dir)
+    clean = VersionedTable(spark, f"{folder}/clean", schema_of(RECORD_TYPES | {original_of(LABEL): "int"}))
+
+    def load_if_new() -> None:
+        if not clean.has(0):
+            clean.write(clean_records(spark, data_dir), 0)
+
+    with scratch_scope():
+        cleaning, _ = run_together(
+            spark, lambda: clean_grades(drop_missing(merge_record_changes(spark, data_dir, folder))), load_if_new
+        )
+        touched = read_table(spark, data_dir, "record_changes").selectExpr(*_RECORD, "true AS is_touched").distinct()
+        marked = lookup_join(stage(differences(clean.before(1), cleaning.rows)), stage(touched), _RECORD)
+        moved = marked.selectExpr("change", "is_touched IS true AS is_direct", *clean.schema.names)
+        published, newest = write_table(moved, f"{folder}/clean_changes"), clean.versions()[-1]
+        if not (differences(clean.latest(), cleaning.rows) if newest else published).isEmpty():
+            clean.write(cleaning.rows, newest + 1)
+    return published
+
+
+def resolve_record_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose one whole version of every record that comes with different values, and quarantine the others.
+
+    The last to arrive wins, and among those the most complete. Returns the winners with their ``n_versions``, as
+    stored in ``resolved``, from where cleaning can take them.
+    """
+    with scratch_scope():
+        judged = with_outcome(resolve_versions(read_records(spark, data_dir), "record_id", "received_at"), "is_winner")
+        stored = write_table(judged.drop("is_winner"), f"{output_folder(spark, output_dir)}/resolved", OUTCOME)
+    return stored.where(IS_ACCEPTED).drop(OUTCOME)
+
+
 def refresh_scaler_after_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep stored per-course means and deviations equal to a fresh fit on the records with all changes so far.
 

@@ -6,24 +6,26 @@ from itertools import product
 from gradewright.plans.charts import BOX_COLUMNS, HEATMAP_COLUMNS, HISTOGRAM_COLUMNS, SCATTER_PAIRS
 from gradewright.plans.inputs_sql import CLEAN, cells, pearson
 
+_IS_INTEGER = "feature = 'exam_score'"
 
-def _bins(source: str) -> str:
+
+def _bins(source: str, is_whole: str) -> str:
     return f"""
         {cells(HISTOGRAM_COLUMNS, source)},
         shapes AS (
             SELECT feature, count(*) AS total, min(v) AS low, max(v) - min(v) AS extent,
                 quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr, stddev_samp(v) * pow(total, -0.2) AS h,
                 least(if(iqr > 0, extent * pow(total, 1 / 3) / (2 * iqr), NULL), 2 * sqrt(total)) AS by_spread,
-                ceil(greatest(1 + log2(total), by_spread)) AS wanted
+                ceil(greatest(1 + log2(total), by_spread)) AS wanted, {is_whole} AS is_whole
             FROM cells GROUP BY feature),
         bins AS (
-            SELECT *, if(extent = 0, 1, if(feature = 'exam_score', least(wanted, extent), wanted))::INT AS k
+            SELECT *, if(extent = 0, 1, if(is_whole, least(wanted, extent), wanted))::INT AS k
             FROM shapes)"""
 
 
-def _histograms(source: str) -> str:
+def _histograms(source: str, is_whole: str = _IS_INTEGER) -> str:
     return f"""
-        WITH {_bins(source)}, filled AS (
+        WITH {_bins(source, is_whole)}, filled AS (
             SELECT feature, if(extent = 0, 0, least(floor((v - low) * k / extent), k - 1)) AS bin, count(*) AS n
             FROM cells JOIN bins USING (feature) GROUP BY ALL)
         SELECT feature, bin::INT AS bin, if(extent = 0, low - 0.5, low + bin * extent / k) AS lo,
@@ -31,9 +33,9 @@ def _histograms(source: str) -> str:
         FROM (SELECT *, unnest(range(k)) AS bin FROM bins) LEFT JOIN filled USING (feature, bin)"""
 
 
-def _density_curves(source: str) -> str:
+def _density_curves(source: str, is_whole: str = _IS_INTEGER) -> str:
     return f"""
-        WITH {_bins(source)},
+        WITH {_bins(source, is_whole)},
         grid AS (SELECT *, low + point * extent / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM bins)),
         heights AS (
             SELECT feature, point::INT AS point, x, total * extent / k AS rows_per_bin,
@@ -84,6 +86,20 @@ def _correlation_matrix(source: str) -> str:
     )
 
 
+def all_charts(source: str, is_whole: str = _IS_INTEGER) -> str:
+    return f"""
+        SELECT 'histogram' AS chart, feature AS series, lo AS x, hi AS y, n::DOUBLE AS amount
+            FROM ({_histograms(source, is_whole)})
+        UNION ALL SELECT 'density', feature, x, NULL, scaled FROM ({_density_curves(source, is_whole)})
+        UNION ALL SELECT 'bar', 'final_grade', final_grade, NULL, count(*)
+            FROM {source} WHERE final_grade IS NOT NULL GROUP BY final_grade
+        UNION ALL SELECT 'scatter', x_column || '~' || y_column, x, y, n FROM ({_scatter_points(source)})
+        UNION ALL SELECT 'box', feature || '~' || statistic, final_grade, NULL, amount
+            FROM ({_box_stats(source)}) UNPIVOT (amount FOR statistic IN (q1, median, q3, whisker_lo, whisker_hi))
+        UNION ALL SELECT 'flier', feature, final_grade, flier, n FROM ({_box_fliers(source)})
+        UNION ALL SELECT 'heatmap', column_a || '~' || column_b, NULL, NULL, r FROM ({_correlation_matrix(source)})"""
+
+
 HISTOGRAMS = _histograms("student_records")
 DENSITY_CURVES = _density_curves("student_records")
 SCATTER_POINTS = _scatter_points("student_records")
@@ -100,13 +116,4 @@ SCATTER_GRID = f"""
         count(*) AS n, avg(x) AS x_mean, avg(y) AS y_mean
     FROM ranged GROUP BY ALL"""
 
-BUILD_CHART_TABLES = f"""
-    WITH {CLEAN}
-    SELECT 'histogram' AS chart, feature AS series, lo AS x, hi AS y, n::DOUBLE AS amount FROM ({_histograms("clean")})
-    UNION ALL SELECT 'density', feature, x, NULL, scaled FROM ({_density_curves("clean")})
-    UNION ALL SELECT 'bar', 'final_grade', final_grade, NULL, count(*) FROM clean GROUP BY final_grade
-    UNION ALL SELECT 'scatter', x_column || '~' || y_column, x, y, n FROM ({_scatter_points("clean")})
-    UNION ALL SELECT 'box', feature || '~' || statistic, final_grade, NULL, amount
-        FROM ({_box_stats("clean")}) UNPIVOT (amount FOR statistic IN (q1, median, q3, whisker_lo, whisker_hi))
-    UNION ALL SELECT 'flier', feature, final_grade, flier, n FROM ({_box_fliers("clean")})
-    UNION ALL SELECT 'heatmap', column_a || '~' || column_b, NULL, NULL, r FROM ({_correlation_matrix("clean")})"""
+BUILD_CHART_TABLES = f"WITH {CLEAN} {all_charts('clean')}"

@@ -1,17 +1,24 @@
 """CSV files as teachers upload them, each with its own header and its own mistakes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewright.frames import aggregate
+from gradewright.frames import aggregate, select_columns
+from gradewright.functions.rows import is_complete
+from gradewright.functions.sql import any_of
+from gradewright.operators.columns import preview
 from gradewright.operators.uploads import IS_READABLE, infer_schemas, parse_uploads
+from gradewright.plans.charts import HEATMAP_COLUMNS, write_charts
 from gradewright.plans.inputs import clean_grades
 from gradewright.plans.preprocessing import export_clean
-from gradewright.schema import UPLOAD_TYPES
+from gradewright.plans.training import train_and_save
+from gradewright.schema import FEATURES, UPLOAD_TYPES, VALID_RANGES
 from gradewright.session import run_together
 from gradewright.sources.csv_files import read_lines
 from gradewright.sources.quarantine import IS_ACCEPTED, OUTCOME, write_with_quarantine
 from gradewright.sources.reports import write_report
-from gradewright.sources.scratch import output_folder
+from gradewright.sources.scratch import output_folder, scratch_scope
 from gradewright.sources.tables import read_table
 
 
@@ -62,3 +69,67 @@ def preprocess_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     The readable lines of all files are pooled and cleaned like records, so equal lines count once across files.
     """
     return _preprocess_lines(read_table(spark, data_dir, "upload_lines"), output_folder(spark, output_dir))
+
+
+def _load_valid_lines(lines: DataFrame, columns: Iterable[str], output_dir: str, allow_gaps: bool) -> DataFrame:
+    """Store the readable lines whose values lie in the valid ranges, and quarantine all others with their text.
+
+    Only the ``columns`` are required, and any feature among them may have decimals.
+    """
+    types = {column: "double" if column in FEATURES else UPLOAD_TYPES[column] for column in columns}
+    ranges = {column: ends for column, ends in VALID_RANGES.items() if column in types}
+    is_outside = any_of(f"{column} NOT BETWEEN {low} AND {high}" for column, (low, high) in ranges.items())
+    has_gap = "false" if allow_gaps else f"NOT {is_complete(list(types.items()))}"
+    parsed = parse_uploads(lines, types, out_of_range=is_outside, incomplete=has_gap)
+    return write_with_quarantine(parsed, f"{output_dir}/uploads", IS_READABLE).where(IS_ACCEPTED)
+
+
+def _explore_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    rows = _load_valid_lines(lines, HEATMAP_COLUMNS, output_dir, allow_gaps=True)
+    first = select_columns(preview(rows, order_by=["file_id", "line_no"]), ["position", *HEATMAP_COLUMNS])
+    cells = write_report(first, output_dir, "preview").unpivot("position", None, "series", "amount")
+    listed = cells.selectExpr("'preview'", "series", "double(position)", "NULL", "amount")
+    return write_charts(select_columns(rows, HEATMAP_COLUMNS), output_dir).union(listed)
+
+
+def explore_upload_folder(spark: SparkSession, upload_dir: str, output_dir: str) -> DataFrame:
+    """Preview a CSV file or a folder of them, each read by its own header, and build every chart from their lines.
+
+    Unreadable and out-of-range lines are quarantined. Nothing else is cleaned, and each chart skips empty fields.
+    """
+    with scratch_scope():
+        return _explore_lines(read_lines(spark, upload_dir), output_dir)
+
+
+def explore_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Preview the uploaded lines and build every chart from them, as ``explore_upload_folder`` does for files.
+
+    Returns what ``explore`` does, and a row of the chart ``preview`` for each cell of the first five lines.
+    """
+    with scratch_scope():
+        return _explore_lines(read_table(spark, data_dir, "upload_lines"), output_folder(spark, output_dir))
+
+
+def _train_on_lines(lines: DataFrame, model_dir: str) -> DataFrame:
+    rows = _load_valid_lines(lines, UPLOAD_TYPES, model_dir, allow_gaps=False)
+    return train_and_save(rows, model_dir, key="student_id")
+
+
+def train_from_upload_folder(spark: SparkSession, upload_dir: str, model_dir: str) -> DataFrame:
+    """Train ten models on a CSV file or a folder of them, each read by its own header, and replace the stored ones.
+
+    Unreadable, incomplete and out-of-range lines are quarantined. Grades stay as written, and all lines of a student
+    fall on the same side of a split.
+    """
+    with scratch_scope():
+        return _train_on_lines(read_lines(spark, upload_dir), model_dir)
+
+
+def train_from_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and store ten models on the uploaded lines, as ``train_from_upload_folder`` does for files.
+
+    Returns a row per run with the sizes of both sides, the coefficients of the z-scores, and the test RMSE and R².
+    """
+    model_dir = f"{output_folder(spark, output_dir)}/models"
+    with scratch_scope():
+        return _train_on_lines(read_table(spark, data_dir, "upload_lines"), model_dir)

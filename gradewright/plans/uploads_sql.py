@@ -1,7 +1,23 @@
 """Reading the uploaded files in DuckDB SQL."""
 
-from gradewright.plans.inputs_sql import each, fenced, number, repaired, zscores
-from gradewright.schema import FEATURES, UPLOAD_TYPES
+from collections.abc import Iterable, Mapping
+
+from gradewright.plans.charts import HEATMAP_COLUMNS
+from gradewright.plans.charts_sql import all_charts
+from gradewright.plans.inputs_sql import (
+    RIDGE_PREDICTION,
+    UNWEIGHTED,
+    each,
+    errors,
+    fenced,
+    number,
+    repaired,
+    ridge,
+    trains,
+    union,
+    zscores,
+)
+from gradewright.schema import FEATURES, UPLOAD_TYPES, VALID_RANGES
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
@@ -20,22 +36,54 @@ _SPLIT = f"""
     data AS (FROM split LEFT JOIN headers USING (file_id) WHERE line_no != 1)"""
 
 _NAME = "replace('{c}', '_', '')"
-_NUMBERS = ", ".join(f"{number(f'{column}_text', kind)} AS {column}" for column, kind in UPLOAD_TYPES.items())
 
-INGEST_UPLOADS = f"""
-    WITH {_SPLIT},
-    texts AS (
-        SELECT *, {each(f"trim(fields[list_position(names, {_NAME})], ' ') AS {{c}}_text", UPLOAD_TYPES)} FROM data),
-    numbers AS (SELECT *, {_NUMBERS} FROM texts),
-    judged AS (
-        SELECT *, CASE
-            WHEN names IS NULL OR {each(f"len([1 FOR name IN names IF name = {_NAME}]) != 1", UPLOAD_TYPES, " OR ")}
-                THEN 'bad_header'
-            WHEN fields IS NULL OR len(fields) != len(names) THEN 'malformed'
-            WHEN {each("({c}_text != '' AND {c} IS NULL)", UPLOAD_TYPES, " OR ")} THEN 'bad_value'
-            ELSE 'ok' END AS status
-        FROM numbers)
-    SELECT file_id, line_no, status, {each("if(status = 'ok', {c}, NULL) AS {c}", UPLOAD_TYPES)} FROM judged"""
+
+def _parsed(types: Mapping[str, str]) -> str:
+    numbers = ", ".join(f"{number(f'{column}_text', kind)} AS {column}" for column, kind in types.items())
+    return f"""
+        WITH {_SPLIT},
+        texts AS (
+            SELECT *, {each(f"trim(fields[list_position(names, {_NAME})], ' ') AS {{c}}_text", types)} FROM data),
+        numbers AS (SELECT *, {numbers} FROM texts),
+        judged AS (
+            SELECT *, CASE
+                WHEN names IS NULL OR {each(f"len([1 FOR name IN names IF name = {_NAME}]) != 1", types, " OR ")}
+                    THEN 'bad_header'
+                WHEN fields IS NULL OR len(fields) != len(names) THEN 'malformed'
+                WHEN {each("({c}_text != '' AND {c} IS NULL)", types, " OR ")} THEN 'bad_value'
+                ELSE 'ok' END AS status
+            FROM numbers)
+        SELECT file_id, line_no, status, {each("if(status = 'ok', {c}, NULL) AS {c}", types)} FROM judged"""
+
+
+def _valid_lines(columns: Iterable[str]) -> str:
+    types = {column: "double" if column in FEATURES else UPLOAD_TYPES[column] for column in columns}
+    inside = (f"coalesce({c} BETWEEN {low} AND {high}, true)" for c, (low, high) in VALID_RANGES.items() if c in types)
+    return f"used AS MATERIALIZED (FROM ({_parsed(types)}) WHERE status = 'ok' AND {' AND '.join(inside)})"
+
+
+INGEST_UPLOADS = _parsed(UPLOAD_TYPES)
+
+EXPLORE_UPLOADS = f"""
+    WITH {_valid_lines(HEATMAP_COLUMNS)},
+    shown AS (SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS place FROM used QUALIFY place <= 5)
+    {all_charts("used", "bool_and(v = floor(v))")}
+    UNION ALL {union("SELECT 'preview', '{c}', place, NULL, {c} FROM shown", HEATMAP_COLUMNS)}"""
+
+_AS_ZSCORES = each("coalesce({c}_z, 0) AS {c}", FEATURES)
+
+TRAIN_FROM_UPLOADS = f"""
+    WITH {_valid_lines(UPLOAD_TYPES)},
+    scaled AS (SELECT student_id, final_grade, {zscores(FEATURES)} FROM used WHERE COLUMNS(*) IS NOT NULL),
+    sides AS (
+        SELECT model, final_grade, {_AS_ZSCORES}, {trains("42 * model")} AS trains
+        FROM (SELECT *, unnest(range(1, 11)) AS model FROM scaled)),
+    training AS (SELECT *, {UNWEIGHTED} FROM sides WHERE trains), {ridge()}
+    SELECT model::INT AS run, coalesce(max(n), 0) AS n_train, count(final_grade) AS n_test,
+        {each("max(b_{c}) AS b_{c}", FEATURES)}, max(intercept) AS intercept, {errors(RIDGE_PREDICTION)}
+    FROM range(1, 11) AS runs (model) LEFT JOIN ridge USING (model)
+        LEFT JOIN (FROM sides WHERE NOT trains) USING (model)
+    GROUP BY 1"""
 
 INFER_UPLOAD_SCHEMAS = f"""
     WITH {_SPLIT},
