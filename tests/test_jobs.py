@@ -11,6 +11,7 @@ import pytest
 from gradewright import cli
 from gradewright.operators.scoring import LinearModel
 from gradewright.plans import charts, cleaning, courses, end_to_end, features, profiling, saved_models, scaling
+from gradewright.plans.changes import refresh_clean_table, resolve_record_versions
 from gradewright.plans.charts_sql import BUILD_CHART_TABLES
 from gradewright.plans.cleaning_sql import CLEAN_RECORDS_EXACT, CLEANING_FUNNEL
 from gradewright.plans.forecasts import forecast, forecast_grades, score_request_batch
@@ -24,24 +25,22 @@ from gradewright.plans.preprocessing import (
 )
 from gradewright.plans.preprocessing_sql import EXPORT_RECORDS_CSV
 from gradewright.plans.training import Z_FEATURES, train, train_grade_models
-from gradewright.plans.uploads import ingest_uploads, preprocess_upload_folder
+from gradewright.plans.uploads import (
+    explore_upload_folder,
+    ingest_uploads,
+    preprocess_upload_folder,
+    train_from_upload_folder,
+)
 from gradewright.plans.uploads_sql import PREPROCESS_UPLOADS
 from gradewright.schema import FEATURES, LABEL, MEASURES, RECORD_TYPES
+from gradewright.session import settings
 from gradewright.sources import filesystem
 from gradewright.sources.csv_files import read_csv
 from gradewright.sources.models import ModelStore, collect_models
 from gradewright.sources.tables import read_table, table_path
+from gradewright.streaming.records import stream_clean_records
 from tests import school
-from tests.helpers import (
-    as_matrix,
-    assert_same_rows,
-    file_stamps,
-    least_squares,
-    read_report,
-    rows_of,
-    run_sql,
-    settings,
-)
+from tests.helpers import as_matrix, assert_same_rows, file_stamps, least_squares, read_report, rows_of, run_sql
 
 
 def clean_matrix(data_dir: str) -> np.ndarray:
@@ -267,6 +266,86 @@ def test_the_selected_model_is_saved_ready_to_score(spark, small_dir, tmp_path):
     assert list(model.scaler) == model.features
 
 
+def test_a_model_without_features_replaces_the_earlier_one(spark, small_dir, tmp_path):
+    features.selected_feature_fit(spark, small_dir, str(tmp_path / "out"))
+    data_dir = school.write_tables(tmp_path / "data", {"student_records": school.constant_grade_records()})
+    ((_, intercept),) = features.selected_feature_fit(spark, data_dir, str(tmp_path / "out")).collect()
+    assert ModelStore(spark, str(tmp_path / "out/selected_model")).load_model(1) == LinearModel({}, intercept, {})
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [(saved_models.coefficient_summary, "coefficients"), (saved_models.evaluate_saved_models, "metrics")],
+)
+def test_a_report_holds_the_rows_that_its_job_returns(spark, small_dir, tmp_path, query, name):
+    rows = query(spark, small_dir, str(tmp_path)).collect()
+    assert read_report(tmp_path, name) == [{key: str(value) for key, value in row.asDict().items()} for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("query", "name"), [(scaling.fit_scaler, "scaler"), (courses.course_ridge_models, "course_models")]
+)
+def test_a_table_holds_the_rows_that_its_job_returns(spark, small_dir, tmp_path, query, name):
+    returned = query(spark, small_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / name)), returned)
+
+
+def test_the_selected_features_are_reported(spark, small_dir, tmp_path):
+    ranking = features.select_clean_features(spark, small_dir, str(tmp_path)).collect()
+    names = [row.feature for row in ranking if row.selected]
+    assert read_report(tmp_path, "selected_features") == [{"n_selected": str(len(names)), "features": " ".join(names)}]
+
+
+def test_rows_whose_hashes_collide_are_no_copies(spark, tmp_path):
+    records = [school.record(random.Random(0), 1, remark=remark) for remark in school.COLLIDING_TEXTS]
+    data_dir = school.write_tables(tmp_path, {"student_records": records})
+    assert profiling.duplicate_report(spark, data_dir).first().n_distinct == 2
+    assert cleaning.cleaning_funnel(spark, data_dir).collect()[-1].n_after == 2
+    assert stream_clean_records(spark, data_dir).count() == 2
+
+
+def test_winners_and_quarantined_versions_are_all_the_different_rows(spark, awkward_dir, tmp_path):
+    winners = resolve_record_versions(spark, awkward_dir, str(tmp_path))
+    together = winners.union(spark.read.parquet(str(tmp_path / "resolved/outcome=quarantined")))
+    assert_same_rows(together.drop("n_versions"), read_table(spark, awkward_dir, "student_records").distinct())
+
+
+def test_the_clean_table_follows_the_changes_once(spark, awkward_dir, tmp_path):
+    moved = refresh_clean_table(spark, awkward_dir, str(tmp_path))
+    old, new = (spark.read.parquet(str(tmp_path / f"clean/version={version}")) for version in (0, 1))
+    added, removed = (moved.where(moved.change == change).select(old.columns) for change in ("added", "removed"))
+    assert_same_rows(old.exceptAll(removed).union(added), new)
+    before = file_stamps(tmp_path / "clean")
+    refresh_clean_table(spark, awkward_dir, str(tmp_path))
+    assert file_stamps(tmp_path / "clean") == before
+
+
+def test_a_plain_file_with_its_own_headers_and_half_points_is_charted_and_trained_on(spark, tmp_path):
+    rng = random.Random(5)
+    marks = [{"exam_score": 40 + n / 2, "attendance": 80, "assignment_completion": n} for n in range(100)]
+    lines = [school.csv_line(school.record(rng, 0, **given)) for given in marks]
+    (file := tmp_path / "students.csv").write_text("\n".join([school.HEADER, *lines]))
+    for explore, fit in ((charts.explore, train), (explore_upload_folder, train_from_upload_folder)):
+        drawn = explore(spark, str(file), str(folder := tmp_path / explore.__name__))
+        assert sum(row.amount for row in drawn.where("chart = 'histogram' AND series = 'exam_score'").collect()) == 100
+        assert [row["exam_score"] for row in read_report(folder, "preview")] == ["40.0", "40.5", "41.0", "41.5", "42.0"]
+        fit(spark, str(file), str(folder / "models"))
+        assert read_report(folder / "models", "training_rows") == [{"n_rows": "100"}]
+        assert ModelStore(spark, str(folder / "models")).load_model(1).scaler["exam_score"].mean == pytest.approx(64.75)
+
+
+@pytest.mark.parametrize("input_format", ["csv", "multiline-csv"])
+def test_a_request_line_of_the_wrong_width_is_quarantined(spark, awkward_dir, tmp_path, input_format):
+    form = school.HEADER.replace("StudentId", "RequestId").removesuffix(",FinalGrade")
+    lines = ["1,1,5,95,40,75,1,1,1", "2,1.5,95,40", "3,1.5,95,40,75,1,1,1", '4,"1,5",95,40,75,1,1,1']
+    (tmp_path / "asked.csv").write_text("\n".join([form, *lines]))
+    answers = forecast(spark, str(tmp_path / "asked.csv"), awkward_dir, str(tmp_path), input_format=input_format)
+    verdicts = [(prediction is None, bad_field) for _, prediction, bad_field in rows_of(answers)]
+    assert verdicts == [(True, "malformed_line"), (True, "malformed_line"), (False, None), (True, "study_hours")]
+    kept = spark.read.parquet(str(tmp_path / "forecasts/outcome=quarantined")).where("malformed_line IS NOT NULL")
+    assert sorted(row.malformed_line for row in kept.collect()) == lines[:2]
+
+
 def test_preprocessing_warns_of_a_feature_that_is_read_as_text(spark, tmp_path, caplog):
     (tmp_path / "students.csv").write_text(f"{school.HEADER}\n1,many,80,70,75,1,1,1,2\n")
     zscored = preprocess(spark, str(tmp_path / "students.csv"), str(tmp_path), input_format="csv")
@@ -276,6 +355,7 @@ def test_preprocessing_warns_of_a_feature_that_is_read_as_text(spark, tmp_path,
 def test_command_line_takes_a_plain_csv_file_to_forecasts(spark, tmp_path: Path, caplog, capsys):
     rng = random.Random(5)
     records = [school.record(rng, 0) for _ in range(400)]
+    records[0]["exam_score"] += 0.5
     lines = [school.csv_line(row) for place, row in enumerate(records) if row[LABEL] or place % 4 == 0]
     (tmp_path / "students.csv").write_text("\r\n".join([school.HEADER, *lines]), encoding="utf-8-sig")
     with caplog.at_level(logging.INFO, logger="gradewright"):
@@ -283,6 +363,9 @@ def test_command_line_takes_a_plain_csv_file_to_forecasts(spark, tmp_path: Path,
     assert "exam_score_z" in capsys.readouterr().out
     assert "has been reversed" in caplog.text and "grades are imbalanced" in caplog.text
 
+    cli.main(["explore", str(tmp_path / CLEAN_EXPORT), str(tmp_path)])
+    assert "histogram" in capsys.readouterr().out
+
     cli.main(["train", str(tmp_path / ZSCORED_EXPORT), str(tmp_path / "models"), "--save", str(tmp_path / "runs")])
     runs = spark.read.parquet(str(tmp_path / "runs")).collect()
     assert len(runs) == 10 and all(run.b_exam_score > 0.5 for run in runs)

@@ -11,7 +11,10 @@ from gradewright.operators.holdouts import repeated_holdouts
 from gradewright.operators.outliers import sequential_fences
 from gradewright.operators.profile import describe
 from gradewright.plans import charts, cleaning, courses, forecasts, profiling, saved_models, scaling, subjects
-from tests.helpers import frame_of
+from gradewright.plans.preprocessing import preprocess_records
+from gradewright.plans.training import train_grade_models
+from gradewright.session import ROWS_PER_TASK, settings
+from tests.helpers import assert_same_rows, frame_of
 
 
 def plan_of(df: DataFrame) -> str:
@@ -61,9 +64,24 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(saved_models.largest_residuals(spark, small_dir)))
 
 
-def test_counting_copies_shuffles_only_fingerprints(spark, small_dir):
+def test_copies_are_merged_before_the_shuffle(spark, small_dir):
     plan = plan_of(profiling.duplicate_report(spark, small_dir))
-    assert re.search(r"hashpartitioning\(_hash_1#\d+L, _hash_2#\d+L, \d+\)", plan)
+    assert re.search(r"Exchange hashpartitioning\(record_id.*\n.*HashAggregate.*partial_count", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "ceiling"), [(preprocess_records, 30), (train_grade_models, 26), (charts.build_chart_tables, 46)]
+)
+def test_whole_jobs_keep_their_number_of_passes(spark, medium_dir, query, ceiling):
+    assert count_jobs(spark, lambda: query(spark, medium_dir)) <= ceiling
+
+
+def test_a_hot_course_takes_few_more_jobs_and_keeps_the_same_rows(spark, medium_dir):
+    results = []
+    with settings(spark, {ROWS_PER_TASK: "1500"}):
+        n_jobs = count_jobs(spark, lambda: results.append(courses.course_outlier_removal(spark, medium_dir).toArrow()))
+    assert 10 < n_jobs <= 25
+    assert_same_rows(*results, courses.course_outlier_removal(spark, medium_dir))
 
 
 def test_each_form_field_is_parsed_once(spark, small_dir):

@@ -6,6 +6,7 @@ import pytest
 
 from gradewright.catalogue import QUERIES
 from gradewright.plans import changes, charts, courses, features, forecasts, saved_models, subjects, uploads
+from gradewright.plans.course_forecasts import course_forecasts
 from gradewright.streaming.uploads import stream_ingest_uploads
 from tests import school
 from tests.helpers import assert_same_rows, run_sql, sql_of
@@ -16,6 +17,8 @@ STATED = [query for query in QUERIES if sql_of(query)]
 SIZE_AWARE = [
     changes.merge_record_changes,
     changes.refresh_scaler_after_changes,
+    changes.resolve_record_versions,
+    course_forecasts,
     charts.box_stats,
     charts.box_fliers,
     courses.course_label_repair,
