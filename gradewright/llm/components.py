@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         while True:
             links = stage(links)
             n_tasks = max(math.ceil(links.count() / rows_per_task(links.sparkSession)), 1)
-            stars = stage(links.repartition(n_tasks).mapInArrow(_contract, LINKS).distinct())
+            contracted = links.repartition(n_tasks).mapInArrow(_contract, LINKS)
+            stars = contracted if n_tasks == 1 else stage(contracted.distinct())
             roles = aggregate(_both_ways(stars), ["vertex"], n="count(*)", is_leaf="any(other < vertex)")
-            if not roles.where("is_leaf AND n > 1").count():
+            if n_tasks == 1 or not roles.where("is_leaf AND n > 1").count():
                 return keep(stars.withColumnRenamed("other", "component"))
             links = _small_star(stage(_large_star(stars)))
 

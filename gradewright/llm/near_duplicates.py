@@ -84,7 +84,7 @@ def near_duplicate_classes(
     leaf_size: int = 500,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row's ``doc_id``, its ``n_shingles``, the smallest id in its class (``component_id``), and if it is ``kept``.
+    """Each row's ``doc_id``, ``n_shingles``, the smallest id in its class (``component_id``), and if it is ``kept``.
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, or all its words as one
     shingle if it has fewer. Sets are linked if their Jaccard similarity reaches ``threshold``, and a class is whatever

@@ -43,7 +43,9 @@ def build_index(docs: DataFrame) -> DataFrame:
     return keyed(docs).mapInArrow(_index_shards, _INDEX)
 
 
-def search(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20) -> DataFrame:
+def search(
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 2 << 20
+) -> DataFrame:
     """Every place in a stored index where a window of an item (``item_id``, ``text``) occurs.
 
     A window is ``window`` consecutive terms of an item, or the whole item if that has fewer but not none. It occurs

@@ -28,7 +28,8 @@ def _spans_and_rest(symbols: Sequence, starts: list[int], length: int) -> tuple[
     for start in starts:
         is_removed[start : start + length] = [True] * length
     runs = [list(run) for removed, run in groupby(range(len(symbols)), is_removed.__getitem__) if removed]
-    return tuple((run[0], run[-1] + 1) for run in runs), [symbol for symbol, gone in zip(symbols, is_removed) if not gone]
+    rest = [symbol for symbol, removed in zip(symbols, is_removed) if not removed]
+    return tuple((run[0], run[-1] + 1) for run in runs), rest
 
 
 def without_repeated_bytes(rows: list[Document], length: int = 100) -> dict:
@@ -106,11 +107,11 @@ def identifier_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def licence_phrases(text: str | None) -> tuple[tuple[int, str], ...]:
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    phrases = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
     words = terms(text)
     return tuple(
         (start, label)
         for start in range(len(words))
         for label, phrase in phrases.items()
-        if words[start : start + len(phrase)] == phrase
+        if words[start : start + len(phrase.split())] == phrase.split()
     )

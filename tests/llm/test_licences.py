@@ -36,8 +36,8 @@ def test_key_phrases_are_mandatory_and_other_words_count_by_rarity_and_position(
 
 
 def test_awkward_rows_and_plain_phrases(spark):
-    licensed = [(50, "CC cc-BY; cc by\nGeneral_Public LICENSE cc"), (51, "all rights"), (None, "All rights reserved")] * 2
-    rows = awkward_documents() + licensed + [(52, "écc by all rights reservedé, the mit of a license")]
+    licensed = [(50, "CC cc-BY; cc by\nGeneral_Public LICENSE cc"), (51, "all rights"), (None, "All rights reserved")]
+    rows = awkward_documents() + licensed * 2 + [(52, "écc by all rights reservedé, the mit of a license")]
     scanned = scan_licences(corpus(spark, rows))
     expected = Counter((doc_id, len(terms(text)), licence_phrases(text)) for doc_id, text in rows)
     assert bag(scanned.select("doc_id", "n_words", "phrases")) == expected

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -32,10 +33,10 @@ def test_excess_is_shared_again_until_every_source_fits(spark, budget, expected)
     assert targets == pytest.approx(expected | {"unweighted": 0, "blank": 0})
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark, at_scale):
+def test_weights_repeat_in_code_point_order_with_null_last(spark, at_scale):
     sources = ["", "Z", "a", *sorted(f"s{n}" for n in range(100)), "é", "￮", "🙂", None]
     sized = measure(corpus(spark, [(1, "word", source) for source in sources * 2], SCHEMA))
-    assert dict(cyclic_weights(sized, (3, 1, 2)).collect()) == {name: (3, 1, 2)[n % 3] for n, name in enumerate(sources)}
+    assert dict(cyclic_weights(sized, (3, 1, 2)).collect()) == dict(zip(sources, cycle((3, 1, 2))))
 
 
 def test_sources_come_near_their_targets_whatever_the_partitioning(spark):

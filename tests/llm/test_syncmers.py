@@ -36,7 +36,8 @@ def test_anchors_are_the_kmers_whose_smallest_smer_lies_at_an_edge(spark):
 
 def test_likeness_follows_the_shared_part_wherever_it_moves(spark):
     a, b, c = (prose(seed, 400) for seed in range(3))
-    pairs = [(a, a), (None, ""), ("short", "short"), (a, b), (a, ""), ("short", "other"), (a + b, c + a), (a + b, b + a)]
+    pairs = [(a, a), (None, ""), ("short", "short"), (a, b), (a, ""), ("short", "other")]
+    pairs += [(a + b, c + a), (a + b, b + a)]
     compared = fingerprinted_pairs(spark, pairs).orderBy("pair_id")
     rows = compared.selectExpr(likeness("left", "right"), f"{as_text('left')} = {as_text('right')}").collect()
     *exact, half, swapped = (row[0] for row in rows)
