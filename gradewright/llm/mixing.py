@@ -101,7 +101,8 @@ def _fill_fractions(sized: DataFrame, targets: DataFrame, seed: int) -> DataFram
     dealt = drawn.where("wanted > 0").selectExpr("*", f"pmod(draw, ceil(n_rows / {_LOT_DOCUMENTS})) AS value")
     in_order = f"sort_array(collect_list(struct(draw, {', '.join(KEY)}, words)))"
     lots = stage(aggregate(dealt, ["source", "value"], n="sum(words)", wanted="max(wanted)", lot=in_order))
-    reached = with_ranks(lots, ["source"]).selectExpr("source", "n", "lot", "wanted - below AS room").where("room > 0")
+    rooms = with_ranks(lots.drop("lot"), ["source"]).selectExpr("source", "value", "wanted - below AS room")
+    reached = join_on(lots, rooms.where("room > 0").hint("merge"), ["source", "value"])
     first_fit = """aggregate(
         lot,
         struct(room AS room, slice(lot, 1, 0) AS taken),
