@@ -17,13 +17,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate
+from gradewright.frames import aggregate, with_expressions
 from gradewright.functions.sql import array_of, literal
 from gradewright.llm.components import LINKS, connected_components
 from gradewright.llm.documents import KEY, KEY_TYPES, keyed, keyed_rows, without, workspace
 from gradewright.llm.shingles import N_TOKENS, SIGNATURE, Similarity
 from gradewright.operators.skew import lookup_join
-from gradewright.sources.scratch import scratch_scope, stage
+from gradewright.session import rows_per_task
+from gradewright.sources.scratch import stage
 
 # The depth for which the number of trees is chosen. Most pairs meet at depth 1, where far fewer are missed.
 _PLANNED_DEPTH = 4
@@ -98,16 +99,8 @@ def near_duplicate_classes(
     texts = keyed(docs)
     with workspace(docs.sparkSession) as keep:
         signed = stage(texts.mapInArrow(partial(similarity.sign, seed), f"doc_id long, {KEY_TYPES}, {SIGNATURE}"))
-        sets = stage(_distinct_sets(signed))
-        confirm = partial(_confirmed_links, texts, sets, similarity)
-        members = _first_level(sets, forest)
-        crowds = connected_components(confirm(_crowd_tiles(members, forest)))
-        known = lookup_join(members, crowds, ["vertex"]).selectExpr(
-            "* EXCEPT (size, component)", "coalesce(component, vertex) AS component"
-        )
-        suspects = _screen(_leaves(known, sets, forest), sets, crowds, similarity, forest)
-        links = confirm(_tiles(suspects, _TEXT_BLOCK)).unionByName(crowds.withColumnRenamed("component", "other"))
-        return keep(_classes(signed, sets, connected_components(links)))
+        join = _SelfJoin(texts, stage(_distinct_sets(signed)), similarity, forest)
+        return keep(join.classes(signed))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -134,27 +127,107 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
-def _first_level(sets: DataFrame, forest: Forest) -> DataFrame:
-    """The members of the roots' children that are not alone there, with their node's ``size``."""
-    chosen = sets.selectExpr("*", f"explode({array_of(map(str, forest.first_tokens()))}) AS token")
-    members = chosen.selectExpr("xxhash64(token, tokens[token]) AS node", "vertex", "weight", "1L << token AS path")
-    with scratch_scope() as keep:
-        sizes = stage(aggregate(members, ["node"], size="sum(weight)", n="count(*)").where("n > 1").drop("n"))
-        return keep(members.join(sizes.hint("merge"), "node").selectExpr("*", "double('inf') AS parent_pairs"))
-
-
-def _crowd_tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Put each vertex with a third of its nodes large into random batches of two of them.
+class _SelfJoin:
+    """The steps from the distinct ``sets`` of some ``texts`` to their classes."""
+
+    def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity, forest: Forest):
+        spark = sets.sparkSession
+        self._texts = texts
+        self._sets = sets
+        self._similarity = similarity
+        self._forest = forest
+        self._n_files = max(math.ceil(sets.count() / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+    def classes(self, signed: DataFrame) -> DataFrame:
+        """The result for each signed row."""
+        members = self._first_level()
+        crowds = connected_components(self._confirmed_links(self._crowd_tiles(members)))
+        suspects = self._screen(self._leaves(_with_components(members, crowds)), crowds)
+        links = self._confirmed_links(_tiles(suspects, _TEXT_BLOCK))
+        components = connected_components(links.unionByName(crowds.withColumnRenamed("component", "other")))
+        placed = _with_components(self._sets, components)
+        leaders = self._stage(aggregate(placed, ["component"], leader=f"min(struct({_DOCUMENT}))"))
+        led = self._stage(placed.join(leaders.hint("merge"), "component").select("set_digest", "leader"))
+        return signed.join(led.hint("merge"), "set_digest", "left").selectExpr(
+            "doc_id",
+            *KEY,
+            "n_shingles",
+            "IF(leader IS NULL, doc_id, leader.doc_id) AS component_id",
+            f"leader IS NULL OR leader <=> struct({_DOCUMENT}) AS kept",
+        )
 
-    Near copies link up inside a batch, and through their second batches all over the crowd, however large it is.
-    """
-    draws = "sort_array(collect_list(struct(xxhash64(vertex, node), node)))"
-    large = aggregate(members.where(f"size > {forest.leaf_size}"), ["vertex", "weight"], nodes=f"{draws}.node")
-    crowded = large.where(f"3 * size(nodes) >= {len(forest.first_tokens())}")
-    chosen = stage(crowded.selectExpr("vertex", "weight", "explode(slice(nodes, 1, 2)) AS node"))
-    batches = stage(aggregate(chosen, ["node"], n_batches=f"ceil(sum(weight) / {_TEXT_BLOCK // 4})"))
-    tile = "xxhash64(node, pmod(xxhash64(node, vertex), n_batches)) AS tile"
-    return lookup_join(chosen, batches, ["node"]).selectExpr(tile, "vertex")
+    def _first_level(self) -> DataFrame:
+        """The members of the roots' children that are not alone there, with their node's ``size``."""
+        chosen = self._sets.selectExpr("*", f"explode({array_of(map(str, self._forest.first_tokens()))}) AS token")
+        members = chosen.selectExpr("xxhash64(token, tokens[token]) AS node", "vertex", "weight", "1L << token AS path")
+        sizes = self._stage(aggregate(members, ["node"], size="sum(weight)", n="count(*)").where("n > 1").drop("n"))
+        return self._stage(members.join(sizes.hint("merge"), "node").selectExpr("*", "double('inf') AS parent_pairs"))
+
+    def _crowd_tiles(self, members: DataFrame) -> DataFrame:
+        """Put each vertex with a third of its nodes large into random batches of two of them.
+
+        Near copies link up inside a batch, and through their second batches all over the crowd, however large it is.
+        """
+        drawn = "sort_array(collect_list(struct(xxhash64(vertex, node), node))).node"
+        large = aggregate(members.where(f"size > {self._forest.leaf_size}"), ["vertex", "weight"], nodes=drawn)
+        crowded = large.where(f"3 * size(nodes) >= {len(self._forest.first_tokens())}")
+        chosen = self._stage(crowded.selectExpr("vertex", "weight", "explode(slice(nodes, 1, 2)) AS node"))
+        batches = self._stage(aggregate(chosen, ["node"], n_batches=f"ceil(sum(weight) / {_TEXT_BLOCK // 4})"))
+        tile = "xxhash64(node, pmod(xxhash64(node, vertex), n_batches)) AS tile"
+        return lookup_join(chosen, batches, ["node"]).selectExpr(tile, "vertex")
+
+    def _leaves(self, members: DataFrame) -> DataFrame:
+        """Branch all trees level by level, and return the members of their leaves with each leaf's census."""
+        levels, is_leaf = [], self._forest.is_leaf()
+        while True:
+            nodes = self._stage(_census(members, "path", "parent_pairs"))
+            members = members.select("node", "vertex", "weight", "component")
+            levels.append((members, nodes))
+            if (inner := nodes.where(f"NOT {is_leaf}")).isEmpty():
+                members, nodes = (reduce(DataFrame.union, tables) for tables in zip(*levels))
+                return members.join(nodes.where(is_leaf).hint("merge"), "node")
+            choices = inner.selectExpr("node", "path", "pairs", f"{self._forest.next_tokens()} AS chosen")
+            branching = self._with_signature(lookup_join(members, choices, ["node"], "inner"), "tokens")
+            children = branching.selectExpr("*", "explode(chosen) AS token").selectExpr(
+                "xxhash64(node, token, tokens[token]) AS node",
+                "vertex",
+                "weight",
+                "component",
+                "path | (1L << token) AS path",
+                "pairs AS parent_pairs",
+            )
+            members = self._stage(children)
+
+    def _screen(self, leaves: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Compare the leaves by their sketches, and return those who look alike as new nodes with their census."""
+        sketched = _by_tile(self._with_signature(_tiles(leaves, self._forest.leaf_size), "sketch"))
+        screen = partial(self._similarity.screen, (1 - self._forest.recall) / 10)
+        groups = self._stage(sketched.mapInArrow(screen, "node long, vertex long").distinct())
+        # Each tree finds much the same group again, at times without its smallest vertex and so under another name.
+        names = self._stage(aggregate(groups, ["vertex"], name="min(node)").withColumnRenamed("vertex", "node"))
+        merged = lookup_join(groups, names, ["node"]).selectExpr("name AS node", "vertex").distinct()
+        members = self._stage(_with_components(self._with_signature(merged, "weight"), crowds))
+        return lookup_join(members, self._stage(_census(members)), ["node"], "inner")
+
+    def _confirmed_links(self, tiles: DataFrame) -> DataFrame:
+        """Links that connect whatever is similar inside a tile, judged on the full sets."""
+        tiles = tiles.select("tile", "vertex")
+        if tiles.isEmpty():
+            return tiles.selectExpr("vertex", "vertex AS other").limit(0)
+        wanted = self._stage(self._with_signature(tiles.select("vertex").distinct(), *KEY))
+        fetched = lookup_join(self._texts, wanted, KEY, "inner").select("vertex", "text").distinct()
+        return _by_tile(tiles.join(fetched.hint("merge"), "vertex")).mapInArrow(self._similarity.confirm, LINKS)
+
+    def _with_signature(self, members: DataFrame, *columns: str) -> DataFrame:
+        return members.join(self._sets.select("vertex", *columns).hint("merge"), "vertex")
+
+    def _stage(self, table: DataFrame) -> DataFrame:
+        """Shuffles are sized for texts, and would scatter a table of a few bytes per text over tiny files."""
+        return stage(table.repartition(self._n_files))
+
+
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    return with_expressions(lookup_join(members, components, ["vertex"]), {"component": "coalesce(component, vertex)"})
 
 
 def _census(members: DataFrame, *carried: str) -> DataFrame:
@@ -171,30 +244,6 @@ def _census(members: DataFrame, *carried: str) -> DataFrame:
     return nodes.where("outside > 0").selectExpr("*", "outside * (inside + outside / 2) AS pairs")
 
 
-def _leaves(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """Branch all trees level by level, and return the members of their leaves with each leaf's census."""
-    leaves = []
-    while True:
-        nodes = stage(_census(members, "path", "parent_pairs"))
-        members = members.select("node", "vertex", "weight", "component")
-        leaves.append(members.join(nodes.where(forest.is_leaf()).hint("merge"), "node"))
-        inner = nodes.where(f"NOT {forest.is_leaf()}")
-        if inner.isEmpty():
-            return reduce(DataFrame.unionByName, leaves)
-        choices = inner.selectExpr("node", "path", "pairs", f"{forest.next_tokens()} AS chosen")
-        branching = lookup_join(members, choices, ["node"], "inner")
-        with_tokens = branching.join(sets.select("vertex", "tokens").hint("merge"), "vertex")
-        children = with_tokens.selectExpr("*", "explode(chosen) AS token").selectExpr(
-            "xxhash64(node, token, tokens[token]) AS node",
-            "vertex",
-            "weight",
-            "component",
-            "path | (1L << token) AS path",
-            "pairs AS parent_pairs",
-        )
-        members = stage(children)
-
-
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Deal the members of nodes, given with their census, into tiles of two blocks each.
 
@@ -213,43 +262,5 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def _screen(leaves: DataFrame, sets: DataFrame, crowds: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    """Compare the leaves by their sketches, and return the groups that look alike as new nodes with their census."""
-    sketched = _tiles(leaves, forest.leaf_size).join(sets.select("vertex", "sketch").hint("merge"), "vertex")
-    screen = partial(similarity.screen, (1 - forest.recall) / 10)
-    groups = stage(_by_tile(sketched).mapInArrow(screen, "node long, vertex long").distinct())
-    # Each tree finds much the same group again, at times without its smallest vertex and so under another name.
-    names = stage(aggregate(groups, ["vertex"], name="min(node)").withColumnRenamed("vertex", "node"))
-    merged = lookup_join(groups, names, ["node"]).selectExpr("name AS node", "vertex").distinct()
-    weighed = lookup_join(sets.select("vertex", "weight"), crowds, ["vertex"]).join(merged.hint("merge"), "vertex")
-    members = stage(weighed.selectExpr("node", "vertex", "weight", "coalesce(component, vertex) AS component"))
-    return lookup_join(members, stage(_census(members)), ["node"], "inner")
-
-
-def _confirmed_links(texts: DataFrame, sets: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
-    """Links that connect whatever is similar inside a tile, judged on the full sets."""
-    tiles = stage(tiles.select("tile", "vertex"))
-    if tiles.isEmpty():
-        return tiles.selectExpr("vertex", "vertex AS other")
-    wanted = stage(sets.select(*KEY, "vertex").join(tiles.select("vertex").distinct().hint("merge"), "vertex"))
-    fetched = lookup_join(texts, wanted, KEY, "inner").select("vertex", "text").distinct()
-    return _by_tile(tiles.join(fetched.hint("merge"), "vertex")).mapInArrow(similarity.confirm, LINKS)
-
-
 def _by_tile(members: DataFrame) -> DataFrame:
     return members.repartition("tile").sortWithinPartitions("tile", "vertex")
-
-
-def _classes(signed: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    placed = lookup_join(sets, components, ["vertex"]).selectExpr(
-        "set_digest", f"struct({_DOCUMENT}) AS document", "coalesce(component, vertex) AS component"
-    )
-    leaders = stage(aggregate(placed, ["component"], leader="min(document)"))
-    led = stage(placed.join(leaders.hint("merge"), "component").select("set_digest", "leader"))
-    return signed.join(led.hint("merge"), "set_digest", "left").selectExpr(
-        "doc_id",
-        *KEY,
-        "n_shingles",
-        "IF(leader IS NULL, doc_id, leader.doc_id) AS component_id",
-        f"leader IS NULL OR leader <=> struct({_DOCUMENT}) AS kept",
-    )
