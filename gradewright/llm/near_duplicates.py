@@ -140,9 +140,11 @@ class _SelfJoin:
 
     def classes(self, signed: DataFrame) -> DataFrame:
         """The result for each signed row."""
-        members = self._first_level()
-        crowds = connected_components(self._confirmed_links(self._crowd_tiles(members)))
-        suspects = self._screen(self._leaves(_with_components(members, crowds)), crowds)
+        nodes = aggregate(self._first_level(self._sets), ["node"], size="sum(weight)", n="count(*)")
+        shared = self._stage(nodes.where("n > 1"))
+        crowds = connected_components(self._confirmed_links(self._crowd_tiles(shared)))
+        members = self._first_level(_with_components(self._sets, crowds), "component")
+        suspects = self._screen(self._leaves(members.join(shared.select("node").hint("merge"), "node")), crowds)
         links = self._confirmed_links(_tiles(suspects, _TEXT_BLOCK))
         components = connected_components(links.unionByName(crowds.withColumnRenamed("component", "other")))
         placed = _with_components(self._sets, components)
@@ -156,21 +158,28 @@ class _SelfJoin:
             f"leader IS NULL OR leader <=> struct({_DOCUMENT}) AS kept",
         )
 
-    def _first_level(self) -> DataFrame:
-        """The members of the roots' children that are not alone there, with their node's ``size``."""
-        chosen = self._sets.selectExpr("*", f"explode({array_of(map(str, self._forest.first_tokens()))}) AS token")
-        members = chosen.selectExpr("xxhash64(token, tokens[token]) AS node", "vertex", "weight", "1L << token AS path")
-        sizes = self._stage(aggregate(members, ["node"], size="sum(weight)", n="count(*)").where("n > 1").drop("n"))
-        return self._stage(members.join(sizes.hint("merge"), "node").selectExpr("*", "double('inf') AS parent_pairs"))
+    def _first_level(self, sets: DataFrame, *carried: str) -> DataFrame:
+        """The members of the children of all roots."""
+        chosen = sets.selectExpr("*", f"explode({array_of(map(str, self._forest.first_tokens()))}) AS token")
+        return chosen.selectExpr(
+            "xxhash64(token, tokens[token]) AS node",
+            "vertex",
+            "weight",
+            *carried,
+            "1L << token AS path",
+            "double('inf') AS parent_pairs",
+        )
 
-    def _crowd_tiles(self, members: DataFrame) -> DataFrame:
+    def _crowd_tiles(self, nodes: DataFrame) -> DataFrame:
         """Put each vertex with a third of its nodes large into random batches of two of them.
 
         Near copies link up inside a batch, and through their second batches all over the crowd, however large it is.
         """
         drawn = "sort_array(collect_list(struct(xxhash64(vertex, node), node))).node"
-        large = aggregate(members.where(f"size > {self._forest.leaf_size}"), ["vertex", "weight"], nodes=drawn)
-        crowded = large.where(f"3 * size(nodes) >= {len(self._forest.first_tokens())}")
+        large = nodes.where(f"size > {self._forest.leaf_size}")
+        members = lookup_join(self._first_level(self._sets), large, ["node"], "semi")
+        by_vertex = aggregate(members, ["vertex", "weight"], nodes=drawn)
+        crowded = by_vertex.where(f"3 * size(nodes) >= {len(self._forest.first_tokens())}")
         chosen = self._stage(crowded.selectExpr("vertex", "weight", "explode(slice(nodes, 1, 2)) AS node"))
         batches = self._stage(aggregate(chosen, ["node"], n_batches=f"ceil(sum(weight) / {_TEXT_BLOCK // 4})"))
         tile = "xxhash64(node, pmod(xxhash64(node, vertex), n_batches)) AS tile"
@@ -180,6 +189,7 @@ class _SelfJoin:
         """Branch all trees level by level, and return the members of their leaves with each leaf's census."""
         levels, is_leaf = [], self._forest.is_leaf()
         while True:
+            members = self._stage(members)
             nodes = self._stage(_census(members, "path", "parent_pairs"))
             members = members.select("node", "vertex", "weight", "component")
             levels.append((members, nodes))
@@ -188,7 +198,7 @@ class _SelfJoin:
                 return members.join(nodes.where(is_leaf).hint("merge"), "node")
             choices = inner.selectExpr("node", "path", "pairs", f"{self._forest.next_tokens()} AS chosen")
             branching = self._with_signature(lookup_join(members, choices, ["node"], "inner"), "tokens")
-            children = branching.selectExpr("*", "explode(chosen) AS token").selectExpr(
+            members = branching.selectExpr("*", "explode(chosen) AS token").selectExpr(
                 "xxhash64(node, token, tokens[token]) AS node",
                 "vertex",
                 "weight",
@@ -196,7 +206,6 @@ class _SelfJoin:
                 "path | (1L << token) AS path",
                 "pairs AS parent_pairs",
             )
-            members = self._stage(children)
 
     def _screen(self, leaves: DataFrame, crowds: DataFrame) -> DataFrame:
         """Compare the leaves by their sketches, and return those who look alike as new nodes with their census."""
