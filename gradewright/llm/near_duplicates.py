@@ -33,7 +33,7 @@ _PLANNED_DEPTH = 4
 _DENSE = 0.9
 
 # Texts are compared in blocks of this weight. A text weighs 1, and 1 more for each _SHINGLES_PER_WEIGHT shingles.
-_TEXT_BLOCK = 250
+_TEXT_BLOCK = 100
 _SHINGLES_PER_WEIGHT = 5000
 
 _DOCUMENT = f"{', '.join(KEY)}, doc_id"
@@ -181,7 +181,7 @@ class _SelfJoin:
         by_vertex = aggregate(members, ["vertex", "weight"], nodes=drawn)
         crowded = by_vertex.where(f"3 * size(nodes) >= {len(self._forest.first_tokens())}")
         chosen = self._stage(crowded.selectExpr("vertex", "weight", "explode(slice(nodes, 1, 2)) AS node"))
-        batches = self._stage(aggregate(chosen, ["node"], n_batches=f"ceil(sum(weight) / {_TEXT_BLOCK // 4})"))
+        batches = self._stage(aggregate(chosen, ["node"], n_batches=f"ceil(sum(weight) / {_TEXT_BLOCK // 2})"))
         tile = "xxhash64(node, pmod(xxhash64(node, vertex), n_batches)) AS tile"
         return lookup_join(chosen, batches, ["node"]).selectExpr(tile, "vertex")
 
