@@ -67,8 +67,12 @@ def _earliest_copies(segments: DataFrame) -> DataFrame:
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
+    """Each document's disjoint runs as one list, with those that touch merged."""
     # A document's runs come from all over the cluster, so there is nothing to combine before they have met.
-    return aggregate(runs.repartition(*KEY), KEY, runs="collect_list(struct(start, n_windows))")
+    edges = aggregate(runs.repartition(*KEY), KEY, begins="collect_list(start)", ends="collect_list(start + n_windows)")
+    outer_edges = "sort_array(array_except(begins, ends)), sort_array(array_except(ends, begins))"
+    merged = f"zip_with({outer_edges}, (low, high) -> struct(low AS start, high - low AS n_windows))"
+    return edges.selectExpr(*KEY, f"{merged} AS runs")
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
