@@ -1,42 +1,41 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as SQL expressions.
 
-A k-mer of UTF-8 bytes is an anchor if the smallest of its inner s-mers, by hash, is its first or its last. The choice
-depends on nothing outside the k-mer, so a passage has the same anchors in every text that holds it, and any ``k - s``
-consecutive k-mers include one. About 2 in ``k - s + 1`` k-mers are anchors.
+A k-mer, here a run of k words, is an anchor if the smallest of its inner s-mers, by hash, is its first or its last.
+The choice depends on nothing outside the k-mer, so a passage has the same anchors in every text that holds it, and any
+``k - s`` consecutive k-mers include one. About 2 in ``k - s + 1`` k-mers are anchors.
 """
 
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate
+from gradewright.functions.sql import literal
 from gradewright.llm.documents import keyed
 from gradewright.operators.skew import join_on
 
-K, S = 32, 8
+K, S = 8, 2
 
-# A text is scanned in overlapping pieces with this many k-mers, so that a long one needs no array per byte.
-_PIECE = 1 << 14
+# Words end at ASCII white space. From Thai on, many scripts have no spaces, so there each character counts as a word.
+WORD = r"[^\x20\x09-\x0D\x{0E00}-\x{10FFFF}]+|[\x{0E00}-\x{10FFFF}]"
 
 
 def fingerprint(text: str, k: int = K, s: int = S) -> str:
-    """The anchors of a text in order: structs of the byte ``position`` from 0 and the k-mer's 32-bit ``hash``.
+    """The anchors of a text in order: structs of the ``position`` in words from 0 and the k-mer's 32-bit ``hash``.
 
     Where s-mers tie for smallest, one at an edge is enough. A text too short to have an anchor is its own single
-    anchor, and a null or empty text has none. Equal texts have equal fingerprints.
+    anchor, and a text that is null or has no word has none. Equal texts have equal fingerprints.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and smaller than k")
     span = k - s
-    first_is_least = _all_in_turn([f"first <= smers[at + {shift}]" for shift in range(1, span + 1)])
-    last_is_least = _all_in_turn([f"smers[at + {span}] <= smers[at + {shift}]" for shift in reversed(range(span))])
-    kmer = f"struct(origin + at AS position, hash(substring(piece, at + 1, {k})) AS hash)"
-    is_anchor = f"at < size(smers) - {span} AND ({first_is_least} OR {last_is_least})"
-    smers = f"transform(sequence(1, length(piece) - {s - 1}), start -> hash(substring(piece, start, {s})))"
-    in_piece = _let("smers", smers, f"array_compact(transform(smers, (first, at) -> IF({is_anchor}, {kmer}, NULL)))")
-    from_origin = _let("piece", f"substring(data, origin + 1, {_PIECE + k - 1})", in_piece)
-    found = f"flatten(transform(sequence(0, length(data) - {k}, {_PIECE}), origin -> {from_origin}))"
-    whole = "filter(array(struct(0 AS position, hash(data) AS hash)), anchor -> length(data) > 0)"
-    anchors = _let("found", f"IF(length(data) < {k}, array(), {found})", f"IF(size(found) > 0, found, {whole})")
-    return _let("data", f"binary(coalesce(string({text}), ''))", anchors)
+    is_closed = f"least(smers[at], smers[at + {span}]) = smallest[at]"
+    starts = f"filter(sequence(0, size(words) - {k}), at -> {is_closed})"
+    covering = ", ".join(f"smers[at + {shift}]" for shift in (*range(0, span, s), span))
+    chosen = f"transform({starts}, at -> struct(at AS position, hash({covering}) AS hash))"
+    found = _let("smers", _sliding("hash", "words", s), _let("smallest", _sliding("least", "smers", span + 1), chosen))
+    whole = "filter(array(struct(0 AS position, hash(words) AS hash)), anchor -> size(words) > 0)"
+    anchors = _let("found", f"IF(size(words) < {k}, array(), {found})", f"IF(size(found) > 0, found, {whole})")
+    split = f"regexp_extract_all(coalesce(string({text}), ''), {literal(WORD)}, 0)"
+    return _let("words", f"transform({split}, word -> hash(word))", anchors)
 
 
 def as_text(anchors: str) -> str:
@@ -65,8 +64,8 @@ def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     """Locate what the fingerprints ``left`` and ``right`` of each ``pair_id`` have in common.
 
     The n-th occurrence of a hash on the left is matched with its n-th on the right. Matches that have the same shift
-    and no gap between them form a passage: ``left_start``, ``right_start``, ``n_bytes`` and ``n_anchors``. Its ends
-    lie less than ``k - s`` bytes inside the true ones. Pairs without a match get no row.
+    and no gap between them form a passage: ``left_start``, ``right_start``, ``n_words`` and ``n_anchors``. Its ends
+    lie less than ``k - s`` words inside the true ones. Pairs without a match get no row.
     """
 
     def occurrences(side: str) -> DataFrame:
@@ -86,7 +85,7 @@ def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
         ["pair_id", "shift", "chain"],
         left_start="min(left_start)",
         right_start="min(right_start)",
-        n_bytes=f"max(left_start) - min(left_start) + {k}",
+        n_words=f"max(left_start) - min(left_start) + {k}",
         n_anchors="count(*)",
     ).drop("shift", "chain")
 
@@ -103,6 +102,11 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _all_in_turn(conditions: list[str]) -> str:
-    """A conjunction nested so that its first false condition ends it at once."""
-    return " AND (".join(conditions) + ")" * (len(conditions) - 1)
+def _sliding(combine: str, values: str, length: int) -> str:
+    """For every start in an array, its next ``length`` values joined by a function of two. The reach doubles."""
+    reach = 1
+    while reach < length:
+        step = min(reach, length - reach)
+        values = _let("run", values, f"zip_with(run, slice(run, {step + 1}, size(run)), (x, y) -> {combine}(x, y))")
+        reach += step
+    return values
