@@ -14,6 +14,7 @@ from gradewright.llm.mixing import apply_mix
 from gradewright.llm.near_duplicates import drop_near_duplicates
 from gradewright.llm.phrase_index import decontaminate
 from gradewright.llm.queries import read_documents, store_and_verify, training_mix
+from gradewright.sources.filesystem import is_complete, mark_complete
 from gradewright.sources.scratch import output_folder, scratch_scope
 from gradewright.sources.tables import read_table, write_table
 
@@ -55,13 +56,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the result of the last.
 
-    Each result is written as Parquet under its stage's name, and the token files under ``tokens``. Without
-    ``output_dir`` they lie in the shared folder until the application ends.
+    Each result is written as Parquet under its stage's name, and the token files under ``tokens``. A restart with the
+    same ``output_dir`` skips the stages that are complete, so take a new one for fresh data. Without ``output_dir``
+    all results lie in the shared folder until the application ends.
     """
     folder = output_folder(spark, output_dir)
     docs = read_documents(spark, sf_dir)
     for name, function in STAGES:
-        apply = partial(function, output_dir=folder) if function is write_tokens else function
-        with scratch_scope():
-            docs = write_table(apply(spark, docs, sf_dir), f"{folder}/{name}")
+        if not is_complete(spark, path := f"{folder}/{name}"):
+            apply = partial(function, output_dir=folder) if function is write_tokens else function
+            with scratch_scope():
+                write_table(apply(spark, docs, sf_dir), path)
+            mark_complete(spark, path)
+        docs = spark.read.parquet(path)
     return docs

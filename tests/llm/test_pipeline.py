@@ -5,6 +5,7 @@ from itertools import accumulate
 
 import corpus_pipeline
 from gradewright.frames import small_table
+from tests.helpers import file_stamps
 from tests.llm.corpus import bag, corpus, edited, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -34,5 +35,8 @@ def test_each_stage_drops_what_it_is_meant_to_and_nothing_else(spark, tmp_path):
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
 
 
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_all_stages_and_a_restart_repeats_none(spark, tmp_path):
     assert [table.count() for table in run_on(spark, tmp_path, [])] == [0] * 5
+    before = file_stamps(tmp_path)
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert file_stamps(tmp_path) == before
