@@ -15,6 +15,9 @@ from gradewright.functions.sql import array_of, literal, quote, struct_of
 # Summaries have a row per column, class, term or model. Anything longer points at a wrong grouping column.
 MAX_SUMMARY_ROWS = 100_000
 
+WEIGHT = "_weight"
+TOTAL_WEIGHT = f"sum({WEIGHT})"
+
 
 def aggregate(df: DataFrame, by: Sequence[str] = (), /, **expressions: str) -> DataFrame:
     """Group by the ``by`` columns and compute the named SQL aggregates."""
@@ -61,6 +64,21 @@ def finite_values(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = (
     return df.selectExpr(*map(quote, keep), f"posexplode({values}) AS (position, value)").where(is_finite("value"))
 
 
+def weighted_values(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``finite_values`` with the number of rows that each stands for in ``_weight``: 1 unless ``df`` is a ``tally``."""
+    weighted = df if WEIGHT in df.columns else df.selectExpr("*", f"1L AS {WEIGHT}")
+    return finite_values(weighted, columns, [*keep, WEIGHT])
+
+
+def tally(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """A row for each value of each column in each group, with the other columns null and its count in ``_weight``.
+
+    Quantiles, histograms, densities and box plots take this in place of the rows, and so share one pass over them.
+    """
+    sets = [[quote(by), quote(column)] for column in columns]
+    return df.groupingSets(sets, *map(quote, [by, *columns])).agg(F.count("*").alias(WEIGHT))
+
+
 def finite_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot to ``(*keep, position, x, y)``: a row per pair of columns in which both numbers are finite."""
     xs = array_of(f"double({quote(x)})" for x, _ in pairs)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, finite_values
+from gradewright.frames import WEIGHT, aggregate, weighted_values
 from gradewright.functions.sql import literal, pick, quote
 from gradewright.operators.outliers import FENCE_FACTOR
 from gradewright.operators.ranking import group_quantiles, value_counts
@@ -29,7 +29,8 @@ def box_plots(df: DataFrame, features: Sequence[str], group: str, k: float = FEN
     A whisker ends at the most extreme value within ``k`` interquartile ranges of the box, and never inside it.
     """
     keys = ["position", group]
-    counts = value_counts(finite_values(df.where(f"{quote(group)} IS NOT NULL"), features, [group]), keys)
+    cells = weighted_values(df.where(f"{quote(group)} IS NOT NULL"), features, [group])
+    counts = cells.withColumnRenamed(WEIGHT, "n") if WEIGHT in df.columns else value_counts(cells, keys)
     quartiles = group_quantiles(counts, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75}, interpolate=True)
     values = lookup_join(counts, stage(quartiles.drop("n")), keys)
     reach = f"({literal(float(k))} * (q3 - q1) + {_ON_THE_FENCE})"

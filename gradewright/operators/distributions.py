@@ -4,10 +4,10 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegralType
 
-from gradewright.frames import aggregate, finite_values, small_table
+from gradewright.frames import TOTAL_WEIGHT, WEIGHT, aggregate, collect_summary, small_table, weighted_values
 from gradewright.functions.numbers import equal_width_bin, finite
 from gradewright.functions.sql import literal, pick, quote
 from gradewright.operators.profile import collect_statistics
@@ -24,6 +24,8 @@ _KERNEL_REACH = 39
 # Pooling values this finely changes a density by well under 1%, even in its far tails.
 _POOLS_PER_BANDWIDTH = 64
 
+_MEAN = f"sum({WEIGHT} * value) / {TOTAL_WEIGHT}"
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -76,7 +78,7 @@ def histogram(df: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     if not bins:
         return small_table(df.sparkSession, [], "feature string, bin int, lo double, hi double, n bigint")
     low, high, count = (pick(getattr(own, name) for own in bins.values()) for name in ("low", "high", "count"))
-    filled = finite_values(df, bins).selectExpr("position", f"{equal_width_bin('value', low, high, count)} AS bin", "1")
+    filled = weighted_values(df, bins).selectExpr("position", equal_width_bin("value", low, high, count), WEIGHT)
     empty = _positions(df, len(bins)).selectExpr("position", f"explode(sequence(0, {count} - 1))", "0")
     counts = aggregate(filled.union(empty).toDF("position", "bin", "n"), ["position", "bin"], n="sum(n)")
     return counts.selectExpr(
@@ -95,7 +97,8 @@ def density(df: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, e
     ``exact``, close values are pooled too, so that a continuous column costs no more than a coarse one.
     A column with fewer than two different values has no curve.
     """
-    varying = {name: own for name, own in collect_statistics(df, columns).items() if own.std}
+    summarise = _tally_statistics if WEIGHT in df.columns else collect_statistics
+    varying = {name: own for name, own in summarise(df, columns).items() if own.std}
     if not varying:
         return small_table(df.sparkSession, [], "feature string, point int, x double, density double")
     low, high, size = (pick(own[name] for own in varying.values()) for name in ("minimum", "maximum", "n"))
@@ -107,8 +110,8 @@ def density(df: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, e
         return f"int(greatest(0D, least({points - 1}D, rint({place}))))"
 
     pool = "value" if exact else f"floor((value - {low}) * {_POOLS_PER_BANDWIDTH} / {bandwidth})"
-    values = finite_values(df, varying).selectExpr("*", f"{pool} AS pool")
-    pools = aggregate(values, ["position", "pool"], n="count(*)", value="min(value)" if exact else "avg(value)")
+    values = weighted_values(df, varying).selectExpr("*", f"{pool} AS pool")
+    pools = aggregate(values, ["position", "pool"], n=TOTAL_WEIGHT, value="min(value)" if exact else _MEAN)
     reached = f"sequence({point_at(-_KERNEL_REACH)}, {point_at(_KERNEL_REACH)})"
     weights = (
         pools.selectExpr("*", f"explode({reached}) AS point")
@@ -125,6 +128,26 @@ def density(df: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, e
     )
 
 
+def _tally_statistics(counted: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """The size, range and sample deviation of each column that has values in a ``tally``.
+
+    If a column lies so far from 0 that plain sums of squares lose precision, a second pass sums around the means.
+    """
+
+    def around(centre: str) -> dict[int, Row]:
+        first, second = (f"sum({WEIGHT} * pow(value - {centre}, {power}))" for power in (1, 2))
+        variance = f"greatest({second} - pow({first}, 2) / {TOTAL_WEIGHT}, 0D) / ({TOTAL_WEIGHT} - 1)"
+        figures = {"n": TOTAL_WEIGHT, "minimum": "min(value)", "maximum": "max(value)", "mean": _MEAN}
+        std = f"IF(min(value) = max(value), NULL, sqrt({variance}))"
+        summaries = aggregate(weighted_values(counted, columns), ["position"], **figures, std=std)
+        return {row.position: row for row in sorted(collect_summary(summaries))}
+
+    found = around("0D")
+    if any(own.std is not None and own.std < abs(own.mean) / 100 for own in found.values()):
+        found = around(pick(found[place].mean if place in found else 0.0 for place in range(len(columns))))
+    return {columns[position]: own for position, own in found.items()}
+
+
 def scale_to_counts(curves: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
     """Add ``scaled``: the density in rows per bin, so that it can be laid over the histogram."""
     factors = ", ".join(f"{literal(column)}, {literal(own.n * own.width)}" for column, own in bins.items())

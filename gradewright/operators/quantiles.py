@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, finite_values
+from gradewright.frames import TOTAL_WEIGHT, WEIGHT, aggregate, weighted_values
 from gradewright.functions.numbers import leading_bits
 from gradewright.functions.sql import pick
 
@@ -96,7 +96,7 @@ class Quantiles:
 
 
 def bucket_counts(values: DataFrame, pivots: Sequence[Sequence[float]], by: Sequence[str] = ()) -> DataFrame:
-    """Count ``(position, value)`` rows in buckets around the pivots of their position.
+    """Count ``finite_values`` or ``weighted_values`` in buckets around the pivots of their position.
 
     Returns the ``by`` columns and those of ``COUNTS_SCHEMA``.
     """
@@ -112,7 +112,8 @@ def bucket_counts(values: DataFrame, pivots: Sequence[Sequence[float]], by: Sequ
         .selectExpr("*", f"{leading_bits('offset', _BUCKET_BITS)} AS bucket")
     )
     keys = [*by, "position", "pivot", "bucket"]
-    return aggregate(bucketed, keys, n="count(*)", low="min(value)", high="max(value)")
+    size = TOTAL_WEIGHT if WEIGHT in values.columns else "count(*)"
+    return aggregate(bucketed, keys, n=size, low="min(value)", high="max(value)")
 
 
 def _cut_between(left: float, right: float) -> float:
@@ -157,7 +158,7 @@ def column_quantiles(
     pivots = {column: (hints or {}).get(column, ()) for column in columns}
     found: dict[str, Quantiles] = {}
     while pending := [column for column in columns if column not in found]:
-        distributions = collect_distributions(finite_values(df, pending), [pivots[column] for column in pending])
+        distributions = collect_distributions(weighted_values(df, pending), [pivots[column] for column in pending])
         for column, distribution in zip(pending, distributions):
             if quantiles := _read_quantiles(distribution, probabilities, rank_error):
                 found[column] = quantiles

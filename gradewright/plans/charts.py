@@ -5,11 +5,18 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradewright.frames import TOTAL_WEIGHT, aggregate, tally
 from gradewright.operators.boxes import box_plots
 from gradewright.operators.columns import preview
 from gradewright.operators.correlation import all_correlations
-from gradewright.operators.distributions import choose_bins, density, histogram, scale_to_counts, whole_number_columns
-from gradewright.operators.labels import class_counts
+from gradewright.operators.distributions import (
+    Bins,
+    choose_bins,
+    density,
+    histogram,
+    scale_to_counts,
+    whole_number_columns,
+)
 from gradewright.operators.scatter import grid_counts, point_counts
 from gradewright.plans.inputs import clean_records
 from gradewright.schema import LABEL, RECORD_TYPES
@@ -136,26 +143,35 @@ def write_charts(rows: DataFrame, output_dir: str, whole_numbers: Collection[str
     Columns of ``whole_numbers`` get no bins narrower than 1. Unless they are named, the values tell which they are.
     """
     with scratch_scope():
-        whole = whole_number_columns(rows, HISTOGRAM_COLUMNS) if whole_numbers is None else whole_numbers
-        tables = _chart_tables(rows, whole)
+        tables = _chart_tables(rows, whole_numbers)
         writes = (partial(write_table, table, f"{output_dir}/charts/{kind}") for kind, table in tables.items())
         stored = dict(zip(tables, run_together(rows.sparkSession, *writes)))
     stored["box"] = stored["box"].unpivot(["feature", LABEL], _BOX_STATISTICS, "statistic", "value")
     return reduce(DataFrame.union, (_in_common_layout(kind, table) for kind, table in stored.items()))
 
 
-def _chart_tables(rows: DataFrame, whole_numbers: Collection[str]) -> dict[str, DataFrame]:
-    bins, curves, plots, matrix = run_together(
+def _chart_tables(rows: DataFrame, whole_numbers: Collection[str] | None) -> dict[str, DataFrame]:
+    """Only the charts of two columns read the rows themselves. All others come from one tally."""
+    counted, matrix = run_together(
         rows.sparkSession,
-        lambda: choose_bins(rows, HISTOGRAM_COLUMNS, whole_numbers=whole_numbers),
-        lambda: density(rows, HISTOGRAM_COLUMNS),
-        lambda: box_plots(rows, BOX_COLUMNS, LABEL),
+        lambda: stage(tally(rows, BOX_COLUMNS, LABEL)),
         lambda: all_correlations(rows, HEATMAP_COLUMNS),
     )
+
+    def suitable_bins() -> dict[str, Bins]:
+        whole = whole_number_columns(counted, HISTOGRAM_COLUMNS) if whole_numbers is None else whole_numbers
+        return choose_bins(counted, HISTOGRAM_COLUMNS, whole_numbers=whole)
+
+    bins, curves, plots = run_together(
+        rows.sparkSession,
+        suitable_bins,
+        lambda: density(counted, HISTOGRAM_COLUMNS),
+        lambda: box_plots(counted, BOX_COLUMNS, LABEL),
+    )
     return {
-        "histogram": histogram(rows, bins),
+        "histogram": histogram(counted, bins),
         "density": scale_to_counts(curves, bins),
-        "bar": class_counts(rows, LABEL),
+        "bar": aggregate(counted.dropna(subset=[LABEL]), [LABEL], n=f"{TOTAL_WEIGHT} DIV {len(BOX_COLUMNS)}"),
         "scatter": point_counts(rows, SCATTER_PAIRS),
         "box": plots.boxes,
         "flier": plots.fliers,

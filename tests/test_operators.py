@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gradewright.frames import small_table
+from gradewright.frames import small_table, tally
 from gradewright.functions.rows import row_digest
 from gradewright.operators import forms
 from gradewright.operators.boxes import box_plots
@@ -21,7 +21,7 @@ from gradewright.operators.profile import missing_counts
 from gradewright.operators.scaling import Scale, standardise
 from gradewright.operators.scoring import LinearModel
 from gradewright.session import settings
-from tests.helpers import frame_of, rows_of
+from tests.helpers import assert_same_rows, frame_of, rows_of
 
 
 def column(spark, *values):
@@ -140,3 +140,9 @@ def test_forecasts_are_clamped_and_a_bad_field_never_gets_one(spark, ansi):
         answers = forms.score_requests(requests, ["score"], model, low=0, high=3).collect()
     assert {row.typed: row.prediction for row in answers} == typed
     assert all((row.prediction is None) == (row.bad_field == "score") for row in answers)
+
+
+@pytest.mark.parametrize("offset", [0, 10**9])
+def test_a_tally_gives_the_same_density_as_its_rows(spark, offset):
+    rows = spark.range(500).selectExpr(f"double({offset} + id * id % 23) AS x", "double(NULL) AS y", "id % 3 AS grade")
+    assert_same_rows(density(tally(rows, ["x", "y"], "grade"), ["y", "x"]), density(rows, ["y", "x"]))
