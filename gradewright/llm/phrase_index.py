@@ -23,7 +23,7 @@ from gradewright.llm.symbols import Words
 from gradewright.operators.skew import lookup_join
 from gradewright.sources.scratch import stage
 
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 
 # Fills the end of a phrase that is shorter than the others.
