@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from gradewright.frames import small_table
 from gradewright.plans.forecasts_sql import SCORE_REQUEST_BATCH
 from gradewright.plans.uploads_sql import INGEST_UPLOADS
 from gradewright.session import BYTES_PER_BATCH, settings
@@ -88,6 +89,18 @@ def test_lines_that_come_before_their_header_are_loaded_once(spark, tmp_path):
     assert_same_rows(ledger.quarantined(), run_sql(data_dir, others))
 
 
+def test_a_late_batch_of_uploads_opens_few_folders_and_no_old_lines(spark, tmp_path):
+    ledger, line = UploadLedger(spark, str(tmp_path)), school.csv_line(school.record(random.Random(0), 1))
+    for number in range(6):
+        for file in (tmp_path / "lines").rglob("*.parquet"):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+        # A new header, a line that comes before its header, and a further line of the first file.
+        lines = [(number, 1, school.HEADER), (number + 1, 2, line), (0, number + 2, line)]
+        ledger.load(small_table(spark, lines, "file_id bigint, line_no int, raw_line string").coalesce(1), number)
+    assert dict(ledger.receipts().select("file_id", "n_ok").collect()) == {0: 6, **dict.fromkeys(range(1, 6), 1), 6: 0}
+    assert len(list((tmp_path / "waiting").iterdir())) == 2 and len(list((tmp_path / "headers").iterdir())) <= 4
+
+
 def arrivals(rng: random.Random, ids: range, day: int, **given: object) -> list[dict]:
     return [school.record(rng, record_id, received_at=school.START + timedelta(days=day), **given) for record_id in ids]
 
