@@ -68,6 +68,17 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def gram_numbers(codes: np.ndarray, length: int) -> np.ndarray:
+    """A number for every run of ``length`` consecutive codes. Within one call only equal runs share one."""
+    base = int(codes.max(initial=0)) + 1
+    numbers = codes.astype(np.int64)
+    for offset in range(1, length):
+        if (int(numbers.max(initial=0)) + 1) * base > np.iinfo(np.int64).max:
+            numbers = np.unique(numbers, return_inverse=True)[1]
+        numbers = numbers[:-1] * base + codes[offset:]
+    return numbers
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into consecutive slices, each of which exceeds ``limit`` by less than its last item."""
     cuts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit))

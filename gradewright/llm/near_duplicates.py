@@ -5,8 +5,8 @@ pair is expected to stay together in at least one child, while dissimilar sets p
 once it is small, or once its members are so alike that branching would only multiply the work. Independent trees
 raise the recall to its target. Sketches screen the pairs of a node, and full sets confirm every link.
 
-Only classes are wanted, which keeps crowds of copies cheap. Equal sets are one vertex. Vertices that lie in many large
-nodes are linked beforehand in random batches, and vertices already in one component are never compared again.
+Only classes are wanted, which keeps crowds of copies cheap. Equal word sequences are one vertex. Vertices in many
+large nodes are linked beforehand in random batches, and vertices already in one component are never compared again.
 """
 
 import math
@@ -99,7 +99,7 @@ def near_duplicate_classes(
     texts = keyed(docs)
     with workspace(docs.sparkSession) as keep:
         signed = stage(texts.mapInArrow(partial(similarity.sign, seed), f"doc_id long, {KEY_TYPES}, {SIGNATURE}"))
-        join = _SelfJoin(texts, stage(_distinct_sets(signed)), similarity, forest)
+        join = _SelfJoin(texts, stage(_vertices(signed)), similarity, forest)
         return keep(join.classes(signed))
 
 
@@ -116,11 +116,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return without(docs, surplus).union(once.select("row.*"))
 
 
-def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """A numbered ``vertex`` for each set that is not empty, with the signature and key of its earliest document."""
+def _vertices(signed: DataFrame) -> DataFrame:
+    """A numbered ``vertex`` for each sequence of words, with the signature and key of its earliest document."""
     earliest = f"min(struct({_DOCUMENT}, n_shingles, tokens, sketch))"
-    return aggregate(signed.where("n_shingles > 0"), ["set_digest"], earliest=earliest).selectExpr(
-        "set_digest",
+    return aggregate(signed.where("n_shingles > 0"), ["words_digest"], earliest=earliest).selectExpr(
+        "words_digest",
         "earliest.*",
         f"1 + earliest.n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight",
         "monotonically_increasing_id() AS vertex",
@@ -128,7 +128,7 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 class _SelfJoin:
-    """The steps from the distinct ``sets`` of some ``texts`` to their classes."""
+    """The steps from the numbered ``sets`` of some ``texts`` to their classes."""
 
     def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity, forest: Forest):
         spark = sets.sparkSession
@@ -149,8 +149,8 @@ class _SelfJoin:
         components = connected_components(links.unionByName(crowds.withColumnRenamed("component", "other")))
         placed = _with_components(self._sets, components)
         leaders = self._stage(aggregate(placed, ["component"], leader=f"min(struct({_DOCUMENT}))"))
-        led = self._stage(placed.join(leaders.hint("merge"), "component").select("set_digest", "leader"))
-        return signed.join(led.hint("merge"), "set_digest", "left").selectExpr(
+        led = self._stage(placed.join(leaders.hint("merge"), "component").select("words_digest", "leader"))
+        return signed.join(led.hint("merge"), "words_digest", "left").selectExpr(
             "doc_id",
             *KEY,
             "n_shingles",

@@ -1,4 +1,7 @@
-"""Sets of word shingles inside a task: their minwise signatures, and comparisons of a tile's members."""
+"""Sets of word shingles inside a task: their minwise signatures, and comparisons of a tile's members.
+
+Hashes of shingles only propose pairs. Set sizes and links are always decided on the words themselves.
+"""
 
 import hashlib
 import math
@@ -17,6 +20,7 @@ from gradewright.llm.arrays import (
     distinct,
     flat_bytes,
     gram_hashes,
+    gram_numbers,
     offsets_of,
     run_heads,
     text_batches,
@@ -31,7 +35,7 @@ from gradewright.llm.symbols import Words
 SKETCH_BYTES = 256
 N_TOKENS = 63
 
-SIGNATURE = "n_shingles long, set_digest binary, tokens array<int>, sketch binary"
+SIGNATURE = "n_shingles long, words_digest binary, tokens array<int>, sketch binary"
 
 _PRODUCTS_AT_ONCE = 1 << 17
 
@@ -43,13 +47,24 @@ class Similarity:
     shingle_words: int
     threshold: Fraction
 
-    def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The distinct shingles of each text as sorted 64-bit hashes."""
-        words = Words(pc.ascii_lower(texts))
-        shingles = gram_hashes(words.hashes, self.shingle_words)
+    def sets(self, words: Words) -> Iterator[np.ndarray]:
+        """The distinct shingles of each text, numbered exactly. The numbers mean nothing in another batch."""
+        shingles = gram_numbers(words.codes, self.shingle_words)
+        short_texts: dict[bytes, int] = {}
         for begin, end in pairwise(words.offsets.tolist()):
             if end - begin >= self.shingle_words:
                 yield distinct(shingles[begin : end - self.shingle_words + 1])
+            elif end > begin:
+                yield np.array([short_texts.setdefault(words.codes[begin:end].tobytes(), -1 - len(short_texts))])
+            else:
+                yield np.empty(0, np.int64)
+
+    def hashes(self, words: Words) -> Iterator[np.ndarray]:
+        """A 64-bit hash for every shingle of each text, which is the same in every batch."""
+        shingles = gram_hashes(words.hashes, self.shingle_words)
+        for begin, end in pairwise(words.offsets.tolist()):
+            if end - begin >= self.shingle_words:
+                yield shingles[begin : end - self.shingle_words + 1]
             else:
                 yield gram_hashes(words.hashes[begin:end], end - begin)
 
@@ -57,14 +72,15 @@ class Similarity:
         """Replace each ``text`` by the columns of ``SIGNATURE``."""
         orders = np.random.default_rng(seed).integers(1 << 32, size=(SKETCH_BYTES, 1), dtype=np.uint32) | 1
         for batch in text_batches(batches):
-            sets = list(self.sets(batch["text"]))
+            words = Words(pc.ascii_lower(batch["text"]))
+            plain_texts = words.join(np.arange(len(words.codes)), np.diff(words.offsets)).to_pylist()
             # The low half of a hash orders the shingles, which leaves the high half evenly spread even in the smallest.
-            tokens = np.stack([_smallest(shingles, orders) for shingles in sets]) >> np.uint64(32)
-            rows = np.arange(len(sets) + 1)
+            tokens = np.stack([_smallest(shingles, orders) for shingles in self.hashes(words)]) >> np.uint64(32)
+            rows = np.arange(len(batch) + 1)
             yield with_columns(
                 batch.drop_columns("text"),
-                n_shingles=np.fromiter(map(len, sets), np.int64),
-                set_digest=pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets]),
+                n_shingles=np.fromiter(map(len, self.sets(words)), np.int64),
+                words_digest=pa.array([hashlib.sha256(text).digest() for text in plain_texts]),
                 tokens=pa.ListArray.from_arrays(rows * N_TOKENS, tokens[:, :N_TOKENS].astype(np.int32).ravel()),
                 sketch=binary_array(tokens.astype(np.uint8).ravel(), rows * SKETCH_BYTES),
             )
@@ -96,7 +112,7 @@ class Similarity:
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the full sets of a ``tile``, and link each ``vertex`` to the first ``other`` that it can reach."""
         for batch in whole_groups(batches, "tile", "text", 1 << 20):
-            sets = [shingles for part in text_batches([batch]) for shingles in self.sets(part["text"])]
+            sets = list(self.sets(Words(pc.ascii_lower(batch["text"]))))
             tiles = pairwise([*np.flatnonzero(run_heads(batch["tile"].to_numpy())), len(batch)])
             vertices = batch["vertex"].to_numpy()
             others = vertices[np.concatenate([begin + self._first_reachable(sets[begin:end]) for begin, end in tiles])]

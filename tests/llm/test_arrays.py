@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradewright.llm.arrays import covered, gram_hashes, whole_groups
+from gradewright.llm.arrays import covered, gram_hashes, gram_numbers, whole_groups
 from gradewright.llm.symbols import Words, terms_of, terms_sql
 from tests.llm import brute_force
 from tests.llm.corpus import awkward_documents, corpus
@@ -45,6 +45,15 @@ def test_runs_have_equal_hashes_only_if_they_are_equal(symbols):
     assert len(hashed) == len({window for window, _ in hashed}) == len({value for _, value in hashed})
 
 
+@quick
+@given(st.lists(st.sampled_from([0, 1, 2**31 - 1]), max_size=40), st.integers(1, 8))
+def test_runs_have_equal_numbers_exactly_if_they_are_equal(codes, length):
+    numbers = gram_numbers(np.array(codes, np.int32), length)
+    numbered = set(zip(brute_force.windows(tuple(codes), length), numbers, strict=True))
+    assert len(numbered) == len({window for window, _ in numbered}) == len(set(numbers))
+    assert (numbers >= 0).all()
+
+
 @quick
 @given(st.lists(st.integers(0, 9), min_size=1).map(sorted), st.integers(1, 7), st.integers(1, 9))
 def test_groups_are_never_parted_lost_or_reordered(keys, batch_rows, limit):

@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from gradewright.frames import small_table
+from gradewright.llm.arrays import gram_hashes
 from gradewright.llm.components import LINKS, connected_components
 from gradewright.llm.near_duplicates import Forest, near_duplicate_classes
+from gradewright.llm.symbols import Words
 from tests.llm import brute_force
 from tests.llm.corpus import awkward_documents, bag, corpus, edited, per_row, prose
 
@@ -37,6 +40,15 @@ def test_crowds_and_a_common_passage_make_the_trees_branch(spark):
     assert_classes_are_exact(spark, list(enumerate(texts)), leaf_size=30)
 
 
+def test_words_decide_and_not_their_hashes(spark):
+    # Made up for the test: two pairs of words that were searched for until their hashes agreed.
+    colliding = ["w2479636 w3286941", "w2140233 w2362532"]
+    first, _, second = gram_hashes(Words(pa.array(colliding)).hashes, 2)
+    assert first == second
+    same_set = ["ha " * 5, "HA " * 9, "a b c d e a b c d", "b c d e a b c d e"]
+    assert_classes_are_exact(spark, list(enumerate(colliding + same_set)))
+
+
 def test_empty_corpus(spark):
     assert_classes_are_exact(spark, [])
 
