@@ -5,10 +5,12 @@ The choice depends on nothing outside the k-mer, so a passage has the same ancho
 ``k - s`` consecutive k-mers include one. About 2 in ``k - s + 1`` k-mers are anchors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate
-from gradewright.functions.sql import literal
+from gradewright.functions.sql import literal, quote
 from gradewright.llm.documents import keyed
 from gradewright.operators.skew import join_on
 
@@ -60,6 +62,26 @@ def fingerprints(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     return keyed(docs).selectExpr("doc_id", f"{fingerprint('text', k, s)} AS anchors")
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str], k: int = K, s: int = S) -> DataFrame:
+    """Compare each row's ``text`` with the texts in its columns ``others``, such as revisions or suspected sources.
+
+    Returns the whole input in ``row``, where no name of it can clash, and the ``anchors`` of its text. The struct
+    ``others`` has a field for each column named, with that text's ``anchors`` and their ``likeness`` to the row's own.
+    A null text is empty, and rows do not affect one another.
+    """
+    columns = {quote(name): f"anchors_{number}" for number, name in enumerate(others)}
+    printed = docs.selectExpr(
+        "struct(*) AS row",
+        f"{fingerprint('text', k, s)} AS anchors",
+        *(f"{fingerprint(name, k, s)} AS {anchors}" for name, anchors in columns.items()),
+    )
+    compared = (
+        f"struct({anchors} AS anchors, {likeness('anchors', anchors)} AS likeness) AS {name}"
+        for name, anchors in columns.items()
+    )
+    return printed.selectExpr("row", "anchors", f"struct({', '.join(compared)}) AS others")
+
+
 def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     """Locate what the fingerprints ``left`` and ``right`` of each ``pair_id`` have in common.
 

@@ -3,7 +3,7 @@
 from itertools import pairwise
 
 from gradewright.frames import small_table
-from gradewright.llm.syncmers import K, S, as_text, fingerprint, fingerprints, likeness, shared_passages
+from gradewright.llm.syncmers import K, S, as_text, compare_texts, fingerprint, fingerprints, likeness, shared_passages
 from tests.llm.brute_force import spaced_words, windows
 from tests.llm.corpus import awkward_documents, bag, corpus, per_row, prose
 
@@ -59,3 +59,16 @@ def test_shared_passages_are_located_in_both_texts(spark):
     assert [(row.pair_id, row.right_start - row.left_start) for row in passages] == [(0, 201), (0, -200)]
     for row, start in zip(passages, (0, 200)):
         assert 0 <= row.left_start - start < K - S and 0 <= start + 100 - row.left_start - row.n_words < K - S
+
+
+def test_a_text_is_compared_with_each_named_column_and_its_row_stays_whole(spark):
+    text, schema = prose(1, 400), "doc_id long, text string, anchors string, `first draft` string"
+    rows = [(1, text, text, prose(2, 400)), (2, text, f"{prose(1, 200)} {prose(3, 200)}", None), (None, None, "", text)]
+    docs = corpus(spark, [*rows, rows[0]], schema)
+    compared = compare_texts(docs, ["anchors", "first draft"])
+    assert bag(compared.select("row.*")) == bag(docs)
+    assert bag(compared.select("row.doc_id", "anchors")) == bag(fingerprints(docs))
+    alike = {found.row.doc_id: [other.likeness for other in found.others] for found in compared.collect()}
+    assert alike[1] == alike[None] == [1, 0]
+    assert 0.35 < alike[2][0] < 0.65 and alike[2][1] == 0
+    assert compare_texts(corpus(spark, [], schema), ["anchors"]).collect() == []
