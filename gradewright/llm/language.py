@@ -141,11 +141,12 @@ def _add_up(parts: list[GramCounts]) -> GramCounts:
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No n-gram spans two words, so the texts of one language in a batch are counted as a single text."""
     counter = _GramCounter()
     for batch in text_batches(batches):
         by_language = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            by_language[lang].append(counter.count(text))
-        for lang, parts in by_language.items():
-            grams, counts = _add_up(parts)
+            by_language[lang].append(text)
+        for lang, texts in by_language.items():
+            grams, counts = counter.count(" ".join(texts))
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
