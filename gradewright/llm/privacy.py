@@ -32,7 +32,7 @@ _STEM_LETTERS = 3
 _STEM = f"left(term, {_STEM_LETTERS}) || '*'"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 10, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 10, min_support: int = 1) -> DataFrame:
     """Each row's ``doc_id``, the ``spans`` of personal data in its text, and the ``sanitised`` text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``replacement``. Identifiers
@@ -42,6 +42,9 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int =
     ``min_support`` rows and reveals more than ``max_disclosure`` of the entity, it is replaced wherever it occurs
     in those rows. Texts without an identifier stay as they are, null ones become empty, and repeated rows count
     each time. See ``documents`` for odd ids.
+
+    Most entities stand in one row only, and a ``min_support`` above 1 leaves all terms beside them in place. Of ``n``
+    rows, a term reveals such an entity if fewer than ``n ** (1 - max_disclosure)`` have it, be it a name or not.
     """
     texts = keyed(docs)
     with workspace(docs.sparkSession) as keep:

@@ -37,12 +37,21 @@ def test_revealing_terms_are_generalised_or_else_removed(spark):
     result = {row.doc_id: row for row in sanitise(corpus(spark, rows + others)).collect()}
     assert result[1].sanitised == "Write to mar* [TERM]: [EMAIL]"
     assert [span[:3] for span in result[1].spans] == [("email", 32, 46), ("term", 9, 17), ("term", 18, 30)]
-    assert result[2].sanitised == "🙂 [EMAIL] is mar* [TERM]." + " the" * 20 + " [TERM]"
-    assert result[3].sanitised == "Zebulon is at [IP], card [CARD], phone [PHONE]"
-    assert result[4].sanitised == "call [PHONE] now" and [span.kind for span in result[4].spans] == ["ip", "phone"]
+    # In this corpus the emoji, "is", "at", "card", "phone", "call" and "now" are as rare as the names.
+    assert result[2].sanitised == "[TERM] [EMAIL] [TERM] mar* [TERM]." + " the" * 20 + " [TERM]"
+    assert result[3].sanitised == "[TERM] [TERM] [TERM] [IP], [TERM] [CARD], [TERM] [PHONE]"
+    assert result[4].sanitised == "[TERM] [PHONE] [TERM]"
+    assert [span.kind for span in result[4].spans] == ["ip", "phone", "term", "term"]
     assert all(result[doc_id].sanitised == text and not result[doc_id].spans for doc_id, text in others)
 
 
+def test_a_unique_name_beside_a_one_off_address_goes_and_common_words_stay(spark):
+    others = [(n, "the market is at the gate") for n in range(100, 300)]
+    rows = [(1, "Zebulon is at 10.0.0.1"), (2, "Marwenna is at mq@example.com"), (3, "Quillfeather is at the gate")]
+    result = {row.doc_id: row.sanitised for row in sanitise(corpus(spark, rows + others)).collect()}
+    assert result == dict(rows + others) | {1: "[TERM] is at [IP]", 2: "mar* is at [EMAIL]"}
+
+
 def test_the_threshold_is_a_share_of_the_information_of_the_entity(spark, at_scale):
     # Of 128 rows, 2 have the entity: 6 bits. A term in 4 rows gives away 5 of them, and one in 8 rows gives away 4.
     texts = ["four eight a@example.com"] * 2 + ["four eight"] * 2 + ["eight"] * 4 + ["plain"] * 120
