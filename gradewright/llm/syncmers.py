@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as SQL expressions.
 
-A k-mer, here a run of k words, is an anchor if the smallest of its inner s-mers, by hash, is its first or its last.
+A k-mer, here a run of k bytes, is an anchor if the smallest of its inner s-mers, by hash, is its first or its last.
 The choice depends on nothing outside the k-mer, so a passage has the same anchors in every text that holds it, and any
 ``k - s`` consecutive k-mers include one. About 2 in ``k - s + 1`` k-mers are anchors.
 """
@@ -10,34 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate
-from gradewright.functions.sql import literal, quote
+from gradewright.functions.sql import array_of, literal, quote
 from gradewright.llm.documents import keyed
 from gradewright.operators.skew import join_on
 
-K, S = 8, 2
+K, S = 32, 8
 
-# Words end at ASCII white space. From Thai on, many scripts have no spaces, so there each character counts as a word.
-WORD = r"[^\x20\x09-\x0D\x{0E00}-\x{10FFFF}]+|[\x{0E00}-\x{10FFFF}]"
+# Any run of ASCII white space but a single space.
+_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
+# A text is scanned in overlapping pieces with this many k-mers, so that a long one needs no array per byte.
+_PIECE = 1 << 14
 
 
 def fingerprint(text: str, k: int = K, s: int = S) -> str:
-    """The anchors of a text in order: structs of the ``position`` in words from 0 and the k-mer's 32-bit ``hash``.
+    """The anchors of a text in order: structs of the ``position`` in bytes from 0 and the k-mer's 32-bit ``hash``.
 
+    The bytes are the UTF-8 of the text's words with one space between, so line breaks and indents make no difference.
     Where s-mers tie for smallest, one at an edge is enough. A text too short to have an anchor is its own single
     anchor, and a text that is null or has no word has none. Equal texts have equal fingerprints.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and smaller than k")
-    span = k - s
-    is_closed = f"least(smers[at], smers[at + {span}]) = smallest[at]"
-    starts = f"filter(sequence(0, size(words) - {k}), at -> {is_closed})"
-    covering = ", ".join(f"smers[at + {shift}]" for shift in (*range(0, span, s), span))
-    chosen = f"transform({starts}, at -> struct(at AS position, hash({covering}) AS hash))"
-    found = _let("smers", _sliding("hash", "words", s), _let("smallest", _sliding("least", "smers", span + 1), chosen))
-    whole = "filter(array(struct(0 AS position, hash(words) AS hash)), anchor -> size(words) > 0)"
-    anchors = _let("found", f"IF(size(words) < {k}, array(), {found})", f"IF(size(found) > 0, found, {whole})")
-    split = f"regexp_extract_all(coalesce(string({text}), ''), {literal(WORD)}, 0)"
-    return _let("words", f"transform({split}, word -> hash(word))", anchors)
+    kmer = f"struct(origin + start AS position, hash(substring(piece, start + 1, {k})) AS hash)"
+    in_piece = f"transform({_closed_starts('piece', k, s)}, start -> {kmer})"
+    from_origin = _let("piece", f"substring(data, origin + 1, {_PIECE + k - 1})", in_piece)
+    found = f"flatten(transform(sequence(0, length(data) - {k}, {_PIECE}), origin -> {from_origin}))"
+    whole = "filter(array(struct(0 AS position, hash(data) AS hash)), anchor -> length(data) > 0)"
+    anchors = _let("found", f"IF(length(data) < {k}, array(), {found})", f"IF(size(found) > 0, found, {whole})")
+    spaced = f"trim(regexp_replace(coalesce(string({text}), ''), {literal(_SPACING)}, ' '))"
+    return _let("data", f"binary({spaced})", anchors)
 
 
 def as_text(anchors: str) -> str:
@@ -86,8 +88,8 @@ def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     """Locate what the fingerprints ``left`` and ``right`` of each ``pair_id`` have in common.
 
     The n-th occurrence of a hash on the left is matched with its n-th on the right. Matches that have the same shift
-    and no gap between them form a passage: ``left_start``, ``right_start``, ``n_words`` and ``n_anchors``. Its ends
-    lie less than ``k - s`` words inside the true ones. Pairs without a match get no row.
+    and no gap between them form a passage: ``left_start``, ``right_start``, ``n_bytes`` and ``n_anchors``. Its ends
+    lie less than ``k - s`` bytes inside the true ones. Pairs without a match get no row.
     """
 
     def occurrences(side: str) -> DataFrame:
@@ -107,7 +109,7 @@ def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
         ["pair_id", "shift", "chain"],
         left_start="min(left_start)",
         right_start="min(right_start)",
-        n_words=f"max(left_start) - min(left_start) + {k}",
+        n_bytes=f"max(left_start) - min(left_start) + {k}",
         n_anchors="count(*)",
     ).drop("shift", "chain")
 
@@ -124,11 +126,27 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _sliding(combine: str, values: str, length: int) -> str:
-    """For every start in an array, its next ``length`` values joined by a function of two. The reach doubles."""
-    reach = 1
-    while reach < length:
-        step = min(reach, length - reach)
-        values = _let("run", values, f"zip_with(run, slice(run, {step + 1}, size(run)), (x, y) -> {combine}(x, y))")
-        reach += step
-    return values
+def _closed_starts(data: str, k: int, s: int) -> str:
+    """Where the closed syncmers of at least ``k`` bytes begin, counted from 0.
+
+    The s-mers are hashed in blocks. All k-mers that begin in one block end in one later block and hold those between,
+    whose minimum rules out most of them at once. Only the others are compared with the rest of their s-mers.
+    """
+    span = k - s
+    width = max((size for size in range(1, span // 3 + 1) if span % size == 0), default=1)
+    reach = span // width
+    smers = array_of(f"hash(substring({data}, head + {at}, {s}))" for at in range(width))
+    blocks = f"transform(sequence(1, length({data}) - {s - 1}, {width}), head -> {smers})"
+    between = [f"minima[n + {step}]" for step in range(1, reach)]
+    ends = [f"array_min(slice(blocks[n], at + 1, {width}))", f"array_min(slice(blocks[n + {reach}], 1, at + 1))"]
+
+    def at_most(value: str, bounds: list[str]) -> str:
+        return " AND ".join(f"{value} <= {bound}" for bound in bounds) or "true"
+
+    may_close = at_most(f"least(minima[n], minima[n + {reach}])", between)
+    is_closed = at_most(f"least(blocks[n][at], blocks[n + {reach}][at])", between + ends)
+    start = f"n * {width} + at"
+    closed = f"filter(sequence(0, {width - 1}), at -> {is_closed} AND {start} <= length({data}) - {k})"
+    candidates = f"filter(sequence(0, size(blocks) - {reach + 1}), n -> {may_close})"
+    starts = f"flatten(transform({candidates}, n -> transform({closed}, at -> {start})))"
+    return _let("blocks", blocks, _let("minima", "transform(blocks, block -> array_min(block))", starts))

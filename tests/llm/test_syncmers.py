@@ -1,20 +1,20 @@
 """Closed syncmers, against their definition and their guarantees."""
 
+import base64
+import json
 from itertools import pairwise
 
+import pytest
+
 from gradewright.frames import small_table
 from gradewright.llm.syncmers import K, S, as_text, compare_texts, fingerprint, fingerprints, likeness, shared_passages
 from tests.llm.brute_force import spaced_words, windows
 from tests.llm.corpus import awkward_documents, bag, corpus, per_row, prose
 
 
-def words_of(text: str) -> tuple[str, ...]:
-    return tuple(spaced_words("".join(f" {character} " if character >= "\u0e00" else character for character in text)))
-
-
-def order_of(spark, smers: set[tuple[str, str]]) -> dict[tuple[str, str], int]:
-    hashed = small_table(spark, smers, "a string, b string").selectExpr("*", "hash(hash(a), hash(b))").toArrow()
-    return {(a, b): value for a, b, value in zip(*(column.to_pylist() for column in hashed.columns))}
+def hashes_of(spark, values: set[bytes]) -> dict[bytes, int]:
+    hashed = small_table(spark, zip(values), "value binary").selectExpr("value", "hash(value)").toArrow()
+    return dict(zip(*(column.to_pylist() for column in hashed.columns)))
 
 
 def fingerprinted_pairs(spark, pairs):
@@ -22,23 +22,40 @@ def fingerprinted_pairs(spark, pairs):
     return texts.selectExpr("pair_id", f"{fingerprint('a')} AS left", f"{fingerprint('b')} AS right")
 
 
-def test_anchors_are_the_kmers_whose_smallest_smer_lies_at_an_edge(spark):
-    rows = awkward_documents() + [(n, prose(n, n)) for n in range(1, 20)]
-    texts = {(doc_id, text or ""): words_of(text or "") for doc_id, text in rows}
-    order = order_of(spark, {smer for words in texts.values() for smer in windows(words, S)})
-    positions, kmers = {}, {}
-    for (doc_id, text), words in texts.items():
-        inner = windows([order[smer] for smer in windows(words, S)], K - S + 1)
-        starts = tuple(start for start, smers in enumerate(inner) if min(smers) in (smers[0], smers[-1]))
-        assert all(later - earlier <= K - S for earlier, later in pairwise([-1, *starts, len(inner)]))
-        positions[doc_id, text] = (starts or (0,) * bool(words),)
-        kmers[text] = [words[start : start + K] for start in starts] or [words]
-    docs = corpus(spark, rows)
-    assert bag(fingerprints(docs).select("doc_id", "anchors.position")) == per_row(rows, positions)
-    hashed = docs.selectExpr("text", f"{fingerprint('text')}.hash").collect()
-    named = {pair for text, hashes in hashed for pair in zip(kmers[text or ""], hashes)}
-    assert len(named) == len({kmer for kmer, _ in named}) == len({value for _, value in named})
-    assert fingerprints(corpus(spark, [])).collect() == []
+@pytest.mark.parametrize(("k", "s"), [(K, S), (8, 2), (4, 3)])
+def test_anchors_are_the_kmers_whose_smallest_smer_lies_at_an_edge(spark, k, s):
+    rows = awkward_documents() + [(n, prose(n, n)) for n in range(1, 20)] + [(n, prose(n, 20)[:n]) for n in range(60)]
+    texts = {(doc_id, text or ""): " ".join(spaced_words(text)).encode() for doc_id, text in rows}
+    order = hashes_of(spark, {smer for data in texts.values() for smer in windows(data, s)})
+    chosen = {}
+    for document, data in texts.items():
+        inner = windows([order[smer] for smer in windows(data, s)], k - s + 1)
+        starts = [start for start, smers in enumerate(inner) if min(smers) in (smers[0], smers[-1])]
+        assert all(later - earlier <= k - s for earlier, later in pairwise([-1, *starts, len(inner)]))
+        chosen[document] = [(start, data[start : start + k]) for start in starts] or [(0, data)] * bool(data)
+    named = hashes_of(spark, {kmer for anchors in chosen.values() for _, kmer in anchors})
+    expected = {document: (tuple((at, named[kmer]) for at, kmer in anchors),) for document, anchors in chosen.items()}
+    assert bag(fingerprints(corpus(spark, rows), k, s)) == per_row(rows, expected)
+    assert len(set(named.values())) == len(named)
+    assert fingerprints(corpus(spark, []), k, s).collect() == []
+
+
+def test_texts_of_few_words_stay_alike_after_an_edit(spark):
+    # The encoded text, the JSON and their corrupted copies are made up for the test.
+    encoded = base64.b64encode(prose(1, 400).encode()).decode()
+    minified = json.dumps(dict(enumerate(prose(2, 400).split())), separators=(",", ":"))
+    pairs = [(text, f"{text[:1000]}#{text[1001:]}") for text in (encoded, minified)]
+    opening = "Internationally distinguished mathematicians congratulated"
+    pairs += [(f"{opening} all of the young prize winners", f"{opening} one another")]
+    compared = fingerprinted_pairs(spark, pairs).orderBy("pair_id")
+    *unspaced, short = (row[0] for row in compared.selectExpr(likeness("left", "right")).collect())
+    assert all(0.95 < value <= 1 for value in unspaced) and 0 < short < 1
+
+
+def test_white_space_makes_no_difference(spark):
+    text = prose(1, 100)
+    pairs = [(text, gap + text.replace(" ", gap) + gap) for gap in (" ", "\n", "  ", " \r\n\t")]
+    assert all(row.left == row.right for row in fingerprinted_pairs(spark, pairs).collect())
 
 
 def test_likeness_follows_the_shared_part_wherever_it_moves(spark):
@@ -56,9 +73,11 @@ def test_shared_passages_are_located_in_both_texts(spark):
     first, second, *fillers = (prose(seed, 100) for seed in range(5))
     pairs = [(f"{first} {fillers[0]} {second}", f"{second} {fillers[1]} and {first}"), (first, fillers[2])]
     passages = sorted(shared_passages(fingerprinted_pairs(spark, pairs)).collect())
-    assert [(row.pair_id, row.right_start - row.left_start) for row in passages] == [(0, 201), (0, -200)]
-    for row, start in zip(passages, (0, 200)):
-        assert 0 <= row.left_start - start < K - S and 0 <= start + 100 - row.left_start - row.n_words < K - S
+    left, right = (text.encode() for text in pairs[0])
+    for row, passage in zip(passages, (first.encode(), second.encode()), strict=True):
+        start = left.index(passage)
+        assert (row.pair_id, row.right_start - row.left_start) == (0, right.index(passage) - start)
+        assert 0 <= row.left_start - start < K - S and 0 <= start + len(passage) - row.left_start - row.n_bytes < K - S
 
 
 def test_a_text_is_compared_with_each_named_column_and_its_row_stays_whole(spark):
