@@ -12,11 +12,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewright.frames import aggregate
+from gradewright.frames import aggregate, small_table
 from gradewright.llm.arrays import distinct, offsets_of, owners, ranges, slices, text_batches, with_columns
 from gradewright.llm.documents import KEY, KEY_TYPES, keyed, without, workspace
 from gradewright.llm.symbols import Words
@@ -31,6 +31,7 @@ _NO_TERM = -1
 _NOWHERE = 1 << 31
 
 _INDEX = f"shard long, term string, positions array<int>, doc_id long, {KEY_TYPES}, first_word long, n_words long"
+_BLOCKS = "block long, term string, code long, item_id string, phrases array<int>"
 _MATCHES = f"doc_id long, {KEY_TYPES}, item_id string, first_word long, last_word long, gaps long"
 
 
@@ -51,13 +52,23 @@ def search(
     A window is ``window`` consecutive terms of an item, or the whole item if that has fewer but not none. It occurs
     where its terms follow in order with at most ``slop`` others between them; ``gaps`` is their number, and 0 for an
     exact phrase. ``first_word`` and ``last_word`` count from 0 in the document. Ids become text, and null the empty
-    text. The items are sent to the executors in blocks of about ``block_bytes``, so there may be any number of them.
+    text.
+
+    The executors prepare the items in blocks of about ``block_bytes``. One block at a time is broadcast, searched and
+    released, so there may be any number of items. The search runs at once, and its matches are staged.
     """
-    texts = items.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text").dropna().distinct()
-    total = aggregate(texts, size="coalesce(sum(octet_length(item_id) + octet_length(text)), 0)").first().size
-    n_blocks = max(math.ceil(total / block_bytes), 1)
-    blocks = (texts.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {n}").toArrow() for n in range(n_blocks))
-    return reduce(DataFrame.unionByName, (_search_block(index, block, window, slop) for block in blocks))
+    spark = index.sparkSession
+    with workspace(spark) as keep:
+        blocks = stage(_item_blocks(items, window, block_bytes))
+        found = []
+        for (number,) in blocks.select("block").distinct().collect():
+            block = blocks.where(f"block = {number}")
+            sent = spark.sparkContext.broadcast(block.toArrow())
+            try:
+                found.append(keep(_search_block(index, block.select("term").dropna(), sent, window, slop)))
+            finally:
+                sent.destroy()
+    return reduce(DataFrame.unionByName, found) if found else small_table(spark, [], _MATCHES)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
@@ -105,14 +116,36 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from shard.add_column(0, "shard", pa.repeat(name, len(shard))).to_batches()
 
 
-def _search_block(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFrame:
-    spark = index.sparkSession
-    words = Words.terms(items["text"].combine_chunks())
-    terms = words.vocabulary.view(pa.string())
-    block = spark.sparkContext.broadcast((terms, items["item_id"].combine_chunks(), *_phrases(words, window)))
+def _item_blocks(items: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Each ``block`` has a row per ``term`` with its ``code``, and one per item with its ``phrases`` end to end."""
+
+    def prepare_block(block: pa.Table) -> pa.Table:
+        words = Words.terms(block["text"].combine_chunks())
+        item_of, phrases = _phrases(words, window)
+        offsets = offsets_of(np.bincount(item_of, minlength=len(block)) * window)
+        terms = pa.table({"term": words.vocabulary.view(pa.string()), "code": np.arange(len(words.vocabulary))})
+        rows = pa.table({"item_id": block["item_id"], "phrases": pa.ListArray.from_arrays(offsets, phrases.ravel())})
+        prepared = pa.concat_tables([terms, rows], promote_options="default")
+        return prepared.add_column(0, "block", pa.repeat(block["block"][0], len(prepared)))
+
+    texts = items.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text").dropna().distinct()
+    total = aggregate(texts, size="coalesce(sum(octet_length(item_id) + octet_length(text)), 0)").first().size
+    n_blocks = max(math.ceil(total / block_bytes), 1)
+    numbered = texts.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_blocks}) AS block")
+    return numbered.groupBy("block").applyInArrow(prepare_block, _BLOCKS)
+
+
+def _unpack_block(block: pa.Table, window: int) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
+    """The terms in the order of their codes, the ids of the items, and their windows as ``_phrases`` gives them."""
+    vocabulary = block.select(["term", "code"]).drop_null().sort_by("code")["term"].combine_chunks()
+    item_of = np.repeat(np.arange(len(block)), pc.list_value_length(block["phrases"]).fill_null(0).to_numpy() // window)
+    phrases = pc.list_flatten(block["phrases"]).to_numpy().reshape(-1, window)
+    return vocabulary, block["item_id"].combine_chunks(), item_of, phrases
+
 
+def _search_block(index: DataFrame, terms: DataFrame, block: Broadcast, window: int, slop: int) -> DataFrame:
     def search_shard(shard: pa.Table) -> pa.Table:
-        vocabulary, item_ids, item_of, phrases = block.value
+        vocabulary, item_ids, item_of, phrases = _unpack_block(block.value, window)
         rows = shard.filter(shard["term"].is_null()).sort_by([("first_word", "ascending"), ("n_words", "ascending")])
         offsets = offsets_of(rows["n_words"].to_numpy())
         phrase, first, last = _Postings(shard.filter(shard["term"].is_valid()), vocabulary).find(phrases, slop)
@@ -125,7 +158,7 @@ def _search_block(index: DataFrame, items: pa.Table, window: int, slop: int) ->
         }
         return pa.table(matches).filter(last < offsets[row + 1])
 
-    wanted = index.join(F.broadcast(spark.createDataFrame(pa.table({"term": terms}))), "term", "semi")
+    wanted = index.join(F.broadcast(terms), "term", "semi")
     return index.where("term IS NULL").unionByName(wanted).groupBy("shard").applyInArrow(search_shard, _MATCHES)
 
 

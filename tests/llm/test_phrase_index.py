@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+from pyspark import SparkContext, TaskContext
+
 from gradewright.frames import small_table
 from gradewright.llm.phrase_index import build_index, contamination, decontaminate, search
+from gradewright.llm.symbols import Words
 from gradewright.sources.tables import write_table
 from tests.llm.brute_force import phrase_matches, terms
 from tests.llm.corpus import awkward_documents, bag, corpus, prose
@@ -22,6 +25,34 @@ def test_a_stored_index_gives_every_exact_and_near_occurrence_in_any_number_of_b
         assert max(match[-1] for match in expected) == slop
 
 
+def test_items_are_split_in_tasks_and_one_block_is_broadcast_at_a_time(spark, tmp_path, monkeypatch):
+    items = [(n, prose(n, 10)) for n in range(8)]
+    index = write_table(build_index(corpus(spark, items)), str(tmp_path / "index"))
+    sent, broadcast, split = [], SparkContext.broadcast, Words.terms.__func__
+
+    def split_in_task(cls, texts):
+        assert TaskContext.get() is not None
+        return split(cls, texts)
+
+    def all_released() -> bool:
+        return not any(block._jbroadcast.isValid() for block in sent)
+
+    def broadcast_alone(context, value):
+        assert all_released()
+        sent.append(broadcast(context, value))
+        return sent[-1]
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast_alone)
+    monkeypatch.setattr(Words, "terms", classmethod(split_in_task))
+    found = search(index, small_table(spark, items, ITEMS), block_bytes=200)
+    assert bag(found.select("doc_id", "item_id")) == {(n, str(n)): 1 for n, _ in items}
+    assert len(sent) > 1 and all_released()
+
+
+def test_a_block_without_terms_matches_nothing(spark):
+    assert search(build_index(corpus(spark, [(1, "a b")])), small_table(spark, [(1, "...")], ITEMS)).collect() == []
+
+
 def test_awkward_rows_and_items(spark):
     rows = awkward_documents() + [(50, "The quick, very BROWN fox."), (51, "the quick"), (52, "brown fox")]
     items = [(1, prose(1, 30)), (1, prose(8, 12)), (10, prose(1, 10)), (9, "One!"), (None, "ha " * 20)]
