@@ -11,7 +11,7 @@ from gradewright.frames import aggregate, collect_summary, compute_summary, smal
 from gradewright.functions.rows import missing_cells
 from gradewright.functions.sql import array_of, first_name_where, literal, struct_of
 from gradewright.operators.columns import numeric_columns
-from gradewright.operators.duplicates import COPIES, count_copies
+from gradewright.operators.duplicates import COPIES, count_copies, count_stored_copies
 from gradewright.operators.labels import check_coding, original_of, reverse_code
 from gradewright.operators.outliers import Fence, apply_fences, first_breach, outlier_steps, sequential_fences
 from gradewright.operators.profile import WHOLE_ROW
@@ -91,20 +91,26 @@ class Cleaning:
         )
 
 
-def clean(df: DataFrame, label: str, anchor: str, top: int, keep: Sequence[str] | None = None) -> Cleaning:
+def clean(
+    df: DataFrame, label: str, anchor: str, top: int, keep: Sequence[str] | None = None, rescan: bool = False
+) -> Cleaning:
     """Clean a table whose ``label`` runs from 0 to ``top`` and ought to rise with ``anchor``.
 
     Outliers are removed from every numeric column but the label, in table order. If ``keep`` is given, columns
     that are neither in it nor numeric are compared but not carried along.
 
     The rows are shuffled once, to find the copies. Everything after that is a scan of the staged result.
+    With ``rescan`` only the rows that may have a copy are shuffled, and the others are staged only if ``keep`` narrows
+    them. The table then has to be as ``count_stored_copies`` needs it.
     """
     if unusable := [name for name in (label, anchor) if name not in df.columns or dict(df.dtypes)[name] == "string"]:
         raise ValueError(f"cleaning needs numbers in the columns {unusable}")
     measures = numeric_columns(df, exclude=(label, original_of(label)))
     kept = [name for name in df.columns if keep is None or name in (*keep, *measures, label, anchor)]
     marked = df.selectExpr("*", f"{first_name_where(missing_cells(df.dtypes))} AS {_FIRST_MISSING}")
-    counted = stage(count_copies(marked, [*kept, _FIRST_MISSING]))
+    counted = (count_stored_copies if rescan else count_copies)(marked, [*kept, _FIRST_MISSING])
+    if not rescan or kept != df.columns:
+        counted = stage(counted)
     complete = counted.where(_IS_COMPLETE).drop(COPIES, _FIRST_MISSING)
     coding, fences = run_together(
         df.sparkSession,

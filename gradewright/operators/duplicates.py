@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gradewright.frames import aggregate, select_columns
-from gradewright.functions.rows import is_complete, missing_cells
+from gradewright.frames import aggregate, select_columns, with_expressions
+from gradewright.functions.rows import FLOATING_TYPES, is_complete, missing_cells
 from gradewright.functions.sql import names_where, quote, quote_all
+from gradewright.operators.sieve import HASH, sift, with_hash
 from gradewright.operators.skew import lookup_join
 from gradewright.sources.scratch import stage
 
@@ -30,6 +31,23 @@ def count_copies(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     return counted if keep is None else select_columns(counted, [*keep, COPIES])
 
 
+def count_stored_copies(table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """``count_copies`` of a table that is cheap to read again and stays unchanged while the result is in use.
+
+    A row whose hash comes once has no copy, so it is neither shuffled nor written: the result reads it from the table.
+    Only the other rows are compared, by their values, and staged.
+    """
+    # Spark hashes no maps, and texts that a collation takes as equal can differ in their hashes.
+    hashed = with_hash(table, [name for name, kind in table.dtypes if "map<" not in kind and "collate" not in kind])
+    repeated = aggregate(hashed, [HASH], n="count(*)").where("n > 1")
+    suspects, singles = (rows.drop(HASH) for rows in sift(hashed, repeated))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    unsigned = {name: f"{quote(name)} + {kind}(0)" for name, kind in table.dtypes if kind in FLOATING_TYPES}
+    once = with_expressions(singles, {**unsigned, COPIES: "1L"})
+    counted = stage(count_copies(suspects, keep))
+    return select_columns(once, counted.columns).union(counted)
+
+
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` columns of each different row."""
     return count_copies(df, keep).drop(COPIES)

@@ -9,7 +9,7 @@ from gradewright.operators.outliers import remove_outliers, trim_repeatedly
 from gradewright.plans.inputs import clean_grades, clean_records
 from gradewright.schema import ANCHOR, HIGHEST_GRADE, LABEL, MEASURES
 from gradewright.sources.scratch import output_folder, scratch_scope, stage
-from gradewright.sources.tables import read_records, read_table, write_table
+from gradewright.sources.tables import read_records, read_table, records_path, write_table
 
 
 def distinct_complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per measure, starting from the distinct, complete records. It shows which fence costs the most rows.
     """
     with scratch_scope():
-        return clean_grades(drop_missing(read_records(spark, data_dir)), keep=()).steps()
+        return clean_grades(drop_missing(read_records(spark, data_dir)), keep=(), source=records_path(data_dir)).steps()
 
 
 def clean_records_exact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per stage with the rows before and after it, and the percentage of the former that it removes.
     """
     with scratch_scope():
-        return clean_grades(read_records(spark, data_dir), keep=()).funnel()
+        return clean_grades(read_records(spark, data_dir), keep=(), source=records_path(data_dir)).funnel()
 
 
 def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns a row per ``record_id``, reason and column at fault. The whole rows go to ``rejected``.
     """
     with scratch_scope():
-        rejected = clean_grades(read_records(spark, data_dir)).rejected()
+        rejected = clean_grades(read_records(spark, data_dir), source=records_path(data_dir)).rejected()
         quarantined = write_table(rejected, f"{output_folder(spark, output_dir)}/rejected")
     return aggregate(quarantined, ["record_id", "reason", "column_name"], n_rows="sum(n_rows)")
 

@@ -11,10 +11,11 @@ from gradewright.operators.moments import Moments, moments_by
 from gradewright.operators.scaling import Scaler, collect_scaler, scaler_for
 from gradewright.operators.scoring import LinearModel
 from gradewright.schema import ANCHOR, FEATURES, HIGHEST_GRADE, LABEL
-from gradewright.session import run_together
+from gradewright.session import broadcast_bytes, run_together
 from gradewright.sources.csv_files import read_csv, read_csv_text
+from gradewright.sources.filesystem import size_in_bytes
 from gradewright.sources.models import collect_models
-from gradewright.sources.tables import read_records, read_table
+from gradewright.sources.tables import read_records, read_table, records_path
 
 # The run that answers forecasts unless another is asked for.
 LIVE_RUN = 1
@@ -32,14 +33,20 @@ def read_input(spark: SparkSession, path: str, input_format: str, as_text: bool
     return snake_case_columns(spark.read.load(path, input_format))
 
 
-def clean_grades(records: DataFrame, keep: Sequence[str] | None = None) -> Cleaning:
-    """``clean`` with the grade as label and the exam score as its anchor."""
-    return clean(records, LABEL, ANCHOR, HIGHEST_GRADE, keep)
+def clean_grades(records: DataFrame, keep: Sequence[str] | None = None, source: str | None = None) -> Cleaning:
+    """``clean`` with the grade as label and the exam score as its anchor.
+
+    ``source`` is the path of the Parquet table that the records come straight from, if any. One too large to broadcast
+    is read again instead of being shuffled and copied. For a smaller one the additional jobs would not pay.
+    """
+    spark = records.sparkSession
+    rescan = source is not None and size_in_bytes(spark, source) > broadcast_bytes(spark)
+    return clean(records, LABEL, ANCHOR, HIGHEST_GRADE, keep, rescan)
 
 
 def clean_records(spark: SparkSession, data_dir: str, keep: Sequence[str] | None = None) -> DataFrame:
     """The clean records. Nobody asks about the incomplete ones here, so they are dropped before the shuffle."""
-    return clean_grades(drop_missing(read_records(spark, data_dir)), keep).rows
+    return clean_grades(drop_missing(read_records(spark, data_dir)), keep, records_path(data_dir)).rows
 
 
 def term_moments(spark: SparkSession, data_dir: str) -> dict[str, Moments]:

@@ -19,7 +19,7 @@ from gradewright.session import run_together
 from gradewright.sources.csv_files import read_csv, write_csv
 from gradewright.sources.reports import write_report
 from gradewright.sources.scratch import output_folder
-from gradewright.sources.tables import read_records, table_path
+from gradewright.sources.tables import read_records, records_path
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +31,15 @@ def preprocess(spark: SparkSession, input_path: str, output_dir: str, input_form
     """Clean and standardise a table, replace its exports and reports, and return the z-scored rows.
 
     The table needs a final grade and an exam score; every other int or double column counts as a measure.
-    The formats ``csv`` and ``multiline-csv`` have their types inferred.
+    The formats ``csv`` and ``multiline-csv`` have their types inferred. The returned rows may read a Parquet input
+    again, so it has to stay unchanged while they are in use.
     """
     records = read_input(spark, input_path, input_format)
     if unused := [feature for feature in FEATURES if feature not in numeric_columns(records)]:
         log.warning("training will need %s, but they are absent or not read as int or double", ", ".join(unused))
     cleaning, _ = run_together(
         spark,
-        lambda: clean_grades(records),
+        lambda: clean_grades(records, source=input_path if input_format == "parquet" else None),
         lambda: write_report(missing_counts(records), output_dir, "missing_values"),
     )
     zscored, *_ = run_together(
@@ -94,7 +95,7 @@ def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns the clean rows with a z-score for every numeric column. See ``preprocess``.
     """
-    return preprocess(spark, table_path(data_dir, "student_records"), output_folder(spark, output_dir))
+    return preprocess(spark, records_path(data_dir), output_folder(spark, output_dir))
 
 
 def export_records_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

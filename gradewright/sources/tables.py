@@ -11,6 +11,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def records_path(data_dir: str) -> str:
+    return table_path(data_dir, "student_records")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table, whether it is one file or a folder. Known tables need no job to find their schema."""
     reader = spark.read.schema(schema_of(TABLE_TYPES[table])) if table in TABLE_TYPES else spark.read

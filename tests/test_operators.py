@@ -15,7 +15,7 @@ from gradewright.operators.cleaning import clean
 from gradewright.operators.columns import numeric_columns, snake_case_columns
 from gradewright.operators.correlation import all_correlations, pair_correlations, rank_features
 from gradewright.operators.distributions import choose_bins, density, histogram
-from gradewright.operators.duplicates import count_copies, drop_missing, duplicate_counts
+from gradewright.operators.duplicates import count_copies, count_stored_copies, drop_missing, duplicate_counts
 from gradewright.operators.labels import class_report, repair_coding
 from gradewright.operators.profile import missing_counts
 from gradewright.operators.scaling import Scale, standardise
@@ -44,6 +44,23 @@ def test_counts_and_digests_tell_rows_apart_exactly_as_their_columns_do(spark, k
     assert df.selectExpr(row_digest(df.dtypes)).distinct().count() == 8
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_stored_copies_are_counted_by_value_however_crowded_the_filter_is(spark, request, crowded):
+    if crowded:
+        request.getfixturevalue("at_scale")
+    equal = [(0.0, "a", "b"), (-0.0, "a", "b"), (math.nan, None, None), (-math.nan, None, None)]
+    hashed_alike = [(1, "a", None), (1, None, "a"), (1, None, "a")]
+    single = [(-0.0, "alone", ""), (None, None, None), (math.inf, "", "")]
+    many = [(n % 700, "many", None) for n in range(1000)]
+    df = small_table(spark, equal + hashed_alike + single + many, "`x.y` double, first string, second string")
+    for keep in (None, ["first"], ()):
+        found, expected = (count(df, keep).collect() for count in (count_stored_copies, count_copies))
+        assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert count_stored_copies(df.limit(0)).collect() == []
+    unhashable = spark.range(3).selectExpr("map(1, 2) AS pairs", "IF(id = 0, 'a', 'A') COLLATE UTF8_LCASE AS text")
+    assert rows_of(count_stored_copies(unhashable, ())) == [(3,)]
+
+
 def test_numeric_types_can_be_widened_and_headers_renamed(spark):
     schema = "StudentId bigint, ExamScore int, `Sleep Hours` float, GPA decimal(3, 2), term_weeks double"
     df = snake_case_columns(small_table(spark, [(1, 1, 1.0, Decimal(1), 1.0)], schema))

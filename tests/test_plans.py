@@ -2,8 +2,10 @@
 
 import re
 from collections.abc import Callable
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +13,9 @@ from gradewright.operators.holdouts import repeated_holdouts
 from gradewright.operators.outliers import sequential_fences
 from gradewright.operators.profile import describe
 from gradewright.plans import charts, cleaning, courses, forecasts, profiling, saved_models, scaling, subjects
-from gradewright.plans.preprocessing import preprocess_records
+from gradewright.plans.preprocessing import preprocess, preprocess_records
 from gradewright.plans.training import train_grade_models
-from gradewright.session import ROWS_PER_TASK, settings
+from gradewright.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests.helpers import assert_same_rows, frame_of
 
 
@@ -69,6 +71,18 @@ def test_copies_are_merged_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange hashpartitioning\(record_id.*\n.*HashAggregate.*partial_count", plan)
 
 
+def test_preprocessing_a_large_table_copies_little_more_than_its_repeated_rows(spark, tmp_path):
+    ids = spark.range(10_200).selectExpr("id % 10000 AS record_id")
+    records = ids.selectExpr("*", "int(record_id % 100) AS exam_score", "int(record_id % 100 DIV 25) AS final_grade")
+    records.write.parquet(source := str(tmp_path / "records"))
+    with settings(spark, {BROADCAST_BYTES: "10000"}):
+        zscored = preprocess(spark, source, str(tmp_path / "out"))
+    staged = [urlparse(file).path for file in zscored.inputFiles() if source not in file]
+    assert 200 <= sum(pq.read_metadata(file).num_rows for file in staged) < 400
+    assert "Exchange hashpartitioning" not in plan_of(zscored)
+    assert_same_rows(zscored.select(*records.columns), records.distinct())
+
+
 @pytest.mark.parametrize(
     ("query", "ceiling"), [(preprocess_records, 30), (train_grade_models, 26), (charts.build_chart_tables, 46)]
 )

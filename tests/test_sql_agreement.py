@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from gradewright.catalogue import QUERIES
-from gradewright.plans import changes, charts, courses, features, forecasts, saved_models, subjects, uploads
+from gradewright.plans import changes, charts, cleaning, courses, features, forecasts, saved_models, subjects, uploads
 from gradewright.plans.course_forecasts import course_forecasts
+from gradewright.plans.preprocessing import preprocess_records
 from gradewright.streaming.uploads import stream_ingest_uploads
 from tests import school
 from tests.helpers import assert_same_rows, run_sql, sql_of
@@ -21,6 +22,10 @@ SIZE_AWARE = [
     course_forecasts,
     charts.box_stats,
     charts.box_fliers,
+    cleaning.clean_records_exact,
+    cleaning.cleaning_funnel,
+    cleaning.outlier_report,
+    cleaning.rejected_records,
     courses.course_label_repair,
     courses.course_outlier_removal,
     courses.course_zscores,
@@ -28,6 +33,7 @@ SIZE_AWARE = [
     courses.course_ridge_models,
     features.spearman_correlations,
     forecasts.forecast_accuracy,
+    preprocess_records,
     saved_models.largest_residuals,
     subjects.subject_term_summary,
     subjects.subject_model_errors,
