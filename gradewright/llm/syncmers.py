@@ -5,19 +5,20 @@ The choice depends on nothing outside the k-mer, so a passage has the same ancho
 ``k - s`` consecutive k-mers include one. About 2 in ``k - s + 1`` k-mers are anchors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from gradewright.frames import aggregate
-from gradewright.functions.sql import array_of, literal, quote
+from gradewright.functions.sql import all_of, array_of, literal, quote
 from gradewright.llm.documents import keyed
 from gradewright.operators.skew import join_on
 
 K, S = 32, 8
 
-# Any run of ASCII white space but a single space.
-_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Any run of ASCII white space but a single space. Other characters fail at the first test.
+_SPACING = r"\s(?:\s+|(?<! ))"
 
 # A text is scanned in overlapping pieces with this many k-mers, so that a long one needs no array per byte.
 _PIECE = 1 << 14
@@ -32,12 +33,12 @@ def fingerprint(text: str, k: int = K, s: int = S) -> str:
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and smaller than k")
-    kmer = f"struct(origin + start AS position, hash(substring(piece, start + 1, {k})) AS hash)"
-    in_piece = f"transform({_closed_starts('piece', k, s)}, start -> {kmer})"
+    in_piece = f"transform({_closed_starts('piece', k, s)}, start -> origin + start)"
     from_origin = _let("piece", f"substring(data, origin + 1, {_PIECE + k - 1})", in_piece)
     found = f"flatten(transform(sequence(0, length(data) - {k}, {_PIECE}), origin -> {from_origin}))"
+    kmers = f"transform(found, start -> struct(start AS position, hash(substring(data, start + 1, {k})) AS hash))"
     whole = "filter(array(struct(0 AS position, hash(data) AS hash)), anchor -> length(data) > 0)"
-    anchors = _let("found", f"IF(length(data) < {k}, array(), {found})", f"IF(size(found) > 0, found, {whole})")
+    anchors = _let("found", f"IF(length(data) < {k}, array(), {found})", f"IF(size(found) > 0, {kmers}, {whole})")
     spaced = f"trim(regexp_replace(coalesce(string({text}), ''), {literal(_SPACING)}, ' '))"
     return _let("data", f"binary({spaced})", anchors)
 
@@ -55,8 +56,7 @@ def likeness(left: str, right: str) -> str:
     A step is two neighbouring anchors with their distance, so anchors count fully only where they also keep their
     relative positions. Equal fingerprints, two empty ones included, have likeness 1.
     """
-    dice = "coalesce(try_divide(2 * size(array_intersect(ours, theirs)), size(ours) + size(theirs)), 1D)"
-    return _let("ours", _features(left), _let("theirs", _features(right), dice))
+    return _let("ours", _features(left), _let("theirs", _features(right), _dice("ours", "theirs")))
 
 
 def fingerprints(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
@@ -64,24 +64,35 @@ def fingerprints(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     return keyed(docs).selectExpr("doc_id", f"{fingerprint('text', k, s)} AS anchors")
 
 
-def compare_texts(docs: DataFrame, others: Sequence[str], k: int = K, s: int = S) -> DataFrame:
+def compare_texts(
+    docs: DataFrame, others: Sequence[str], k: int = K, s: int = S, known: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compare each row's ``text`` with the texts in its columns ``others``, such as revisions or suspected sources.
 
     Returns the whole input in ``row``, where no name of it can clash, and the ``anchors`` of its text. The struct
     ``others`` has a field for each column named, with that text's ``anchors`` and their ``likeness`` to the row's own.
     A null text is empty, and rows do not affect one another.
+
+    A caller that has a text's ``fingerprint`` already, for the same ``k`` and ``s``, saves scanning it again: ``known``
+    maps the column of the text to that of its fingerprint.
     """
-    columns = {quote(name): f"anchors_{number}" for number, name in enumerate(others)}
+
+    def anchors_of(name: str) -> str:
+        return quote(known[name]) if known and name in known else fingerprint(quote(name), k, s)
+
+    columns = {name: f"anchors_{number}" for number, name in enumerate(others)}
     printed = docs.selectExpr(
         "struct(*) AS row",
-        f"{fingerprint('text', k, s)} AS anchors",
-        *(f"{fingerprint(name, k, s)} AS {anchors}" for name, anchors in columns.items()),
+        f"{anchors_of('text')} AS anchors",
+        *(f"{anchors_of(name)} AS {anchors}" for name, anchors in columns.items()),
     )
+    # As columns, the features are found once for each text, and Spark compiles the set operations on them.
+    featured = printed.selectExpr("*", *(f"{_features(own)} AS {own}_set" for own in ("anchors", *columns.values())))
     compared = (
-        f"struct({anchors} AS anchors, {likeness('anchors', anchors)} AS likeness) AS {name}"
+        f"struct({anchors} AS anchors, {_dice('anchors_set', f'{anchors}_set')} AS likeness) AS {quote(name)}"
         for name, anchors in columns.items()
     )
-    return printed.selectExpr("row", "anchors", f"struct({', '.join(compared)}) AS others")
+    return featured.selectExpr("row", "anchors", f"struct({', '.join(compared)}) AS others")
 
 
 def shared_passages(pairs: DataFrame, k: int = K, s: int = S) -> DataFrame:
@@ -121,32 +132,47 @@ def _features(anchors: str) -> str:
     return f"array_union(cast({anchors}.hash AS array<bigint>), {steps})"
 
 
+def _dice(ours: str, theirs: str) -> str:
+    return f"coalesce(try_divide(2 * size(array_intersect({ours}, {theirs})), size({ours}) + size({theirs})), 1D)"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _closed_starts(data: str, k: int, s: int) -> str:
-    """Where the closed syncmers of at least ``k`` bytes begin, counted from 0.
+    """Where the closed syncmers of at least ``k`` bytes begin, in order and counted from 0.
 
     The s-mers are hashed in blocks. All k-mers that begin in one block end in one later block and hold those between,
-    whose minimum rules out most of them at once. Only the others are compared with the rest of their s-mers.
+    whose minimum is a bound for both edges. Only a block with an s-mer within the bound is searched, and such an s-mer
+    is compared with the rest of its k-mer only where the minima of the two outer blocks leave a doubt.
     """
     span = k - s
     width = max((size for size in range(1, span // 3 + 1) if span % size == 0), default=1)
     reach = span // width
-    smers = array_of(f"hash(substring({data}, head + {at}, {s}))" for at in range(width))
-    blocks = f"transform(sequence(1, length({data}) - {s - 1}, {width}), head -> {smers})"
-    between = [f"minima[n + {step}]" for step in range(1, reach)]
-    ends = [f"array_min(slice(blocks[n], at + 1, {width}))", f"array_min(slice(blocks[n + {reach}], 1, at + 1))"]
-
-    def at_most(value: str, bounds: list[str]) -> str:
-        return " AND ".join(f"{value} <= {bound}" for bound in bounds) or "true"
-
-    may_close = at_most(f"least(minima[n], minima[n + {reach}])", between)
-    is_closed = at_most(f"least(blocks[n][at], blocks[n + {reach}][at])", between + ends)
-    start = f"n * {width} + at"
-    closed = f"filter(sequence(0, {width - 1}), at -> {is_closed} AND {start} <= length({data}) - {k})"
-    candidates = f"filter(sequence(0, size(blocks) - {reach + 1}), n -> {may_close})"
-    starts = f"flatten(transform({candidates}, n -> transform({closed}, at -> {start})))"
-    return _let("blocks", blocks, _let("minima", "transform(blocks, block -> array_min(block))", starts))
+    heads = f"sequence(1, length({data}) - {s - 1}, {width})"
+    smers = array_of(f"hash(substring(run, {at + 1}, {s}))" for at in range(width))
+    blocks = f"transform(transform({heads}, head -> substring({data}, head, {width + s - 1})), run -> {smers})"
+    n_firsts = f"size(minima) - {reach}"
+    between = [f"slice(minima, {step + 1}, {n_firsts})" for step in range(1, reach)]
+    bounds = reduce(_pairwise_least, between) if between else f"array_repeat({2**31 - 1}, {n_firsts})"
+    first, last = "n", f"n + {reach}"
+    parts = {first: f"at + 1, {width}", last: "1, at + 1"}
+    is_smallest = all_of(
+        f"smer <= minima[{edge}] OR smer <= array_min(slice(blocks[{edge}], {part}))" for edge, part in parts.items()
+    )
+
+    def closed_at(edge: str) -> str:
+        closed = f"transform(blocks[{edge}], (smer, at) -> IF(smer <= bound AND {is_smallest}, n * {width} + at, -1))"
+        searched = f"transform(bounds, (bound, n) -> IF(minima[{edge}] <= bound, {closed}, array()))"
+        return f"array_remove(flatten({searched}), -1)"
+
+    either = f"sort_array(array_union({closed_at(first)}, {closed_at(last)}))"
+    minima = "transform(blocks, block -> array_min(block))"
+    starts = _let("blocks", blocks, _let("minima", minima, _let("bounds", bounds, either)))
+    return f"filter({starts}, start -> start <= length({data}) - {k})"
+
+
+def _pairwise_least(left: str, right: str) -> str:
+    return f"zip_with({left}, {right}, (one, other) -> least(one, other))"

@@ -22,7 +22,7 @@ def fingerprinted_pairs(spark, pairs):
     return texts.selectExpr("pair_id", f"{fingerprint('a')} AS left", f"{fingerprint('b')} AS right")
 
 
-@pytest.mark.parametrize(("k", "s"), [(K, S), (8, 2), (4, 3)])
+@pytest.mark.parametrize(("k", "s"), [(K, S), (8, 2), (4, 3), (6, 4), (12, 5)])
 def test_anchors_are_the_kmers_whose_smallest_smer_lies_at_an_edge(spark, k, s):
     rows = awkward_documents() + [(n, prose(n, n)) for n in range(1, 20)] + [(n, prose(n, 20)[:n]) for n in range(60)]
     texts = {(doc_id, text or ""): " ".join(spaced_words(text)).encode() for doc_id, text in rows}
@@ -91,3 +91,12 @@ def test_a_text_is_compared_with_each_named_column_and_its_row_stays_whole(spark
     assert alike[1] == alike[None] == [1, 0]
     assert 0.35 < alike[2][0] < 0.65 and alike[2][1] == 0
     assert compare_texts(corpus(spark, [], schema), ["anchors"]).collect() == []
+
+
+def test_known_fingerprints_give_the_same_comparison_without_another_scan(spark):
+    rows = [(1, prose(1, 400), prose(1, 200), prose(2, 50)), (2, None, "", "short"), (3, "a" * 99, "a" * 70, None)]
+    docs = corpus(spark, rows, "doc_id long, text string, draft string, source string")
+    printed = docs.selectExpr("*", f"{fingerprint('text')} AS anchors", f"{fingerprint('draft')} AS `of draft`")
+    blanked = printed.selectExpr("* EXCEPT (text, draft)", "'' AS text", "'' AS draft")
+    reused = compare_texts(blanked, ["draft", "source"], known={"text": "anchors", "draft": "of draft"})
+    assert reused.drop("row").collect() == compare_texts(docs, ["draft", "source"]).drop("row").collect()
