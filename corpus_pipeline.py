@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the stage
 before it kept. All but the last return rows of their input unchanged, further columns included. An empty input gives
 an empty output, and ``gradewright.llm.documents`` says how nulls, shared ids and repeated rows are treated.
+
+A stage's rows are read only when its caller writes them, so it leaves ``TEXT_BUFFERS`` set in the session. Values that
+the session has set itself stay, and ``run`` leaves the session as it found it.
 """
 
 from functools import partial
@@ -14,33 +17,51 @@ from gradewright.llm.mixing import apply_mix
 from gradewright.llm.near_duplicates import drop_near_duplicates
 from gradewright.llm.phrase_index import decontaminate
 from gradewright.llm.queries import read_documents, store_and_verify, training_mix
+from gradewright.session import settings
 from gradewright.sources.filesystem import is_complete, mark_complete
 from gradewright.sources.scratch import output_folder, scratch_scope
 from gradewright.sources.tables import read_table, write_table
 
+# The default buffers suit narrow rows. With whole texts each takes tens of megabytes in one piece, and an executor
+# carries the memory that it has grown for them into all later stages.
+TEXT_BUFFERS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A vectored read takes a whole column chunk at once, whatever the allocation size.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "parquet.read.allocation.size": str(256 << 10),
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size": str(128 << 10),
+}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that the corpus is labelled with."""
+    _use_text_buffers(spark)
     return keep_recognised(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of exact and near copies: that with the smallest id."""
+    _use_text_buffers(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    _use_text_buffers(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out whole documents until each source has its share. A repeated document keeps its id."""
+    _use_text_buffers(spark)
     return apply_mix(docs, training_mix(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row as token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as stored."""
+    _use_text_buffers(spark)
     return store_and_verify(docs, output_dir)
 
 
@@ -65,8 +86,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, function in STAGES:
         if not is_complete(spark, path := f"{folder}/{name}"):
             apply = partial(function, output_dir=folder) if function is write_tokens else function
-            with scratch_scope():
+            with settings(spark, _missing_buffers(spark)), scratch_scope():
                 write_table(apply(spark, docs, sf_dir), path)
             mark_complete(spark, path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _missing_buffers(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, value in TEXT_BUFFERS.items() if spark.conf.get(key, None) is None}
+
+
+def _use_text_buffers(spark: SparkSession) -> None:
+    for key, value in _missing_buffers(spark).items():
+        spark.conf.set(key, value)

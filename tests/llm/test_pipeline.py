@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
+
 import corpus_pipeline
 from gradewright.frames import small_table
 from tests.helpers import file_stamps
@@ -40,3 +42,27 @@ def test_an_empty_corpus_passes_all_stages_and_a_restart_repeats_none(spark, tmp
     before = file_stamps(tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
     assert file_stamps(tmp_path) == before
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_texts_are_still_read_in_small_batches_when_a_stage_has_returned(spark, tmp_path, name):
+    session, rows = spark.newSession(), [(n, prose(n, 30), "xa", "s0") for n in range(256)]
+    corpus(session, rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    items = small_table(session, [(1, prose(900, 20))], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = session.read.parquet(str(tmp_path / "documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, str(tmp_path))
+    assert {row.doc_id for row in result.collect()} == {row.doc_id for row in docs.collect()}
+    scan = docs._jdf.queryExecution().executedPlan().child()
+    assert len(rows) / scan.metrics().apply("numInputBatches").value() <= 64
+
+
+def test_a_run_respects_the_settings_of_its_session_and_leaves_none_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "8")
+    before = session.conf.getAll
+    (kept,) = run_on(session, tmp_path, [(1, prose(1, 100), "xa", "s0")])
+    assert kept.count() == 1 and session.conf.getAll == before
+    corpus_pipeline.keep_known_languages(session, kept, str(tmp_path))
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "8"
